@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from closebook.analytics.vectors import MIN_RETURNS, centred, dense_returns, return_series
 from closebook.operators.dedup import earliest_per_key
-from closebook.operators.history import join_valid_version
+from closebook.operators.history import valid_at
+from closebook.operators.joins import join_with_hot_keys
 from closebook.plans.prices import returns
 from closebook.session import checkpointed
 
@@ -24,9 +25,8 @@ _CANCELLATION = 1e-6
 
 def equal_weight_levels(prices: DataFrame, membership: DataFrame) -> DataFrame:
     """Each index's daily return and level, from the members that were known the day before."""
-    held = join_valid_version(
-        returns(prices), membership, "symbol", F.date_sub("price_date", 1), "inner"
-    )
+    was_member = valid_at(F.date_sub("price_date", 1))
+    held = join_with_hot_keys(returns(prices), membership, ["symbol"], also=was_member)
     growth = F.product(1 + F.col("return_pct") / 100).over(
         Window.partitionBy("index_name").orderBy("price_date")
     )
@@ -49,9 +49,9 @@ def peer_correlations(
     """
     members = checkpointed(members)
     sizes = members.groupBy("index_name").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    sized = join_with_hot_keys(members, sizes, ["index_name"])
     tiled = (
-        members.join(sizes, "index_name")
-        .join(return_series(prices, min_days), "symbol")
+        join_with_hot_keys(sized, return_series(prices, min_days), ["symbol"])
         .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -76,7 +76,8 @@ def _correlate_tile(tile: pa.RecordBatch, min_days: int) -> pa.Table:
     product = (values @ values.T)[a, b] - sums[a, b] * sums[b, a] / days
     spread_a = squares[a, b] - sums[a, b] ** 2 / days
     spread_b = squares[b, a] - sums[b, a] ** 2 / days
-    doubtful = (spread_a < _CANCELLATION * squares[a, b]) | (spread_b < _CANCELLATION * squares[b, a])
+    noise = _CANCELLATION * squares
+    doubtful = (spread_a < noise[a, b]) | (spread_b < noise[b, a])
     for pair in np.flatnonzero(doubtful):
         both = matrix[[a[pair], b[pair]]]
         both = both[:, ~np.isnan(both).any(axis=0)]

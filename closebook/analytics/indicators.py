@@ -41,7 +41,8 @@ def _indicators(histories: pa.Array) -> pa.Array:
     has_enough = np.zeros(len(closes), dtype=bool)
     for step in range(1, lengths.max(initial=0)):
         now = offsets[:-1][lengths > step] + step
-        averages[now] = averages[now - 1] + (closes[now, None] - averages[now - 1]) * 2 / (spans + 1)
+        before = averages[now - 1]
+        averages[now] = before + (closes[now, None] - before) * 2 / (spans + 1)
         weight = min(step, RSI_SPAN)
         mean_moves[now] = (mean_moves[now - 1] * (weight - 1) + moves[now]) / weight
         has_enough[now] = step >= RSI_SPAN

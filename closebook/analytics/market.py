@@ -54,7 +54,8 @@ def breadth(prices: DataFrame) -> DataFrame:
         F.sum("traded_value").alias("traded_value"),
     )
     net_advances = F.sum(F.col("advancers") - F.col("decliners")).over(Window.orderBy("price_date"))
-    return days.join(per_day(daily_median(moves, "price_date", "return_pct")), "price_date", "left").select(
+    medians = daily_median(moves, "price_date", "return_pct")
+    return days.join(per_day(medians), "price_date", "left").select(
         "price_date",
         "stocks",
         "advancers",
@@ -70,6 +71,7 @@ def betas(prices: DataFrame, min_returns: int = 60) -> DataFrame:
     """The least-squares line of each stock's log returns on those of the equal-weighted market."""
     moves = returns(prices)
     market = moves.groupBy("price_date").agg(F.avg("log_return").alias("market"))
+    varies = F.min("log_return") != F.max("log_return")
     return (
         moves.join(per_day(market), "price_date")
         .groupBy("symbol")
@@ -77,17 +79,12 @@ def betas(prices: DataFrame, min_returns: int = 60) -> DataFrame:
             F.count("*").alias("observations"),
             F.regr_slope("log_return", "market").alias("beta"),
             F.regr_intercept("log_return", "market").alias("alpha"),
-            F.when(varies("log_return"), F.regr_r2("log_return", "market")).alias("r_squared"),
+            F.when(varies, F.regr_r2("log_return", "market")).alias("r_squared"),
         )
         .where(F.col("observations") >= min_returns)
     )
 
 
-def varies(column: str) -> Column:
-    """An aggregate that says whether a group's values are not all equal."""
-    return F.min(column) != F.max(column)
-
-
 def momentum_groups(prices: DataFrame) -> DataFrame:
     """How each fifth of the market, ranked by last month's return, did this month."""
     by_month = Window.partitionBy("symbol").orderBy("month_start")
@@ -95,7 +92,7 @@ def momentum_groups(prices: DataFrame) -> DataFrame:
     is_unbroken = F.lag("month_start", 2).over(by_month) == F.add_months("month_start", -2)
     months = (
         prices.repartition("symbol")
-        .groupBy("symbol", F.trunc("price_date", "month").alias("month_start"))
+        .groupBy("symbol", _month_start())
         .agg(F.max_by("close_price", "price_date").alias("close_price"))
         .select(
             "month_start",
@@ -122,7 +119,7 @@ def return_quantiles(prices: DataFrame, accuracy: int = 4000) -> DataFrame:
     estimates = F.percentile_approx("return_pct", list(RETURN_QUANTILES.values()), accuracy)
     return (
         returns(prices)
-        .withColumn("month_start", F.trunc("price_date", "month"))
+        .select(_month_start(), "return_pct")
         .rollup("month_start")
         .agg(F.count("*").alias("observations"), estimates.alias("estimates"))
         .select(
@@ -141,7 +138,7 @@ def sector_rollup(prices: DataFrame, stock_versions: DataFrame) -> DataFrame:
     per_stock = (
         with_classification(with_returns(prices), stock_versions)
         .fillna(UNCLASSIFIED, ["sector", "industry"])
-        .groupBy("symbol", F.trunc("price_date", "month").alias("month_start"), "sector", "industry")
+        .groupBy("symbol", _month_start(), "sector", "industry")
         .agg(
             F.count("*").alias("price_rows"),
             F.sum("traded_value").alias("traded_value"),
@@ -162,3 +159,7 @@ def sector_rollup(prices: DataFrame, stock_versions: DataFrame) -> DataFrame:
         .agg(*(total.alias(name) for name, total in totals.items()))
         .select("month_start", grain.otherwise("industry").alias("grain"), *levels[1:], *totals)
     )
+
+
+def _month_start() -> Column:
+    return F.trunc("price_date", "month").alias("month_start")

@@ -34,11 +34,14 @@ def weekly_and_monthly_bars(prices: DataFrame) -> DataFrame:
     """Open, high, low, close and totals per week and per month, with the return on the last bar."""
     starts = F.array(
         *(
-            F.struct(F.lit(grain).alias("grain"), F.trunc("price_date", grain).alias("period_start"))
+            F.struct(
+                F.lit(grain).alias("grain"), F.trunc("price_date", grain).alias("period_start")
+            )
             for grain in ("week", "month")
         )
     )
-    previous = F.lag("close_price").over(Window.partitionBy("symbol", "grain").orderBy("period_start"))
+    in_order = Window.partitionBy("symbol", "grain").orderBy("period_start")
+    previous = F.lag("close_price").over(in_order)
     return (
         prices.repartition("symbol")
         .select("*", F.inline(starts))
@@ -73,7 +76,9 @@ def new_highs_and_lows(prices: DataFrame, days: int = 365) -> DataFrame:
 def moving_averages(prices: DataFrame, fast: int = 20, slow: int = 50) -> DataFrame:
     """Two simple moving averages, and the days on which the fast one crosses the slow one."""
     averages = {
-        f"sma_{count}": F.when(prices_so_far() >= count, F.avg("close_price").over(last_prices(count)))
+        f"sma_{count}": F.when(
+            prices_so_far() >= count, F.avg("close_price").over(last_prices(count))
+        )
         for count in (fast, slow)
     }
     is_above, was_above = F.col("is_above"), F.lag("is_above").over(by_symbol())

@@ -1,5 +1,6 @@
 """The run schedule and calendar arithmetic. Nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -34,6 +35,11 @@ def weekdays_between(first: date, last: date) -> list[date]:
     return [day for day in days_between(first, last) if day.weekday() < _SATURDAY]
 
 
+def on_run_dates(run_dates: Sequence[date] | None) -> Column:
+    """Whether a row's run date is one of these; None stands for all."""
+    return F.lit(True) if run_dates is None else F.col("run_date").isin(list(run_dates))
+
+
 def is_weekday(day: Column | str) -> Column:
     """True from Monday to Friday."""
     return F.weekday(day) < _SATURDAY

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from closebook.functions.measures import is_finite
+
 # Plain or scientific decimals. Spark's cast alone would also take '1d', '0x1p3' and 'NaN'.
 _DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 _ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d\z"
@@ -12,6 +14,7 @@ _NAMED_MONTH_DAY = r"\d\d-[A-Za-z]{3}-(?!0000)\d{4}"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ISO_INSTANT = rf"^(?!0000)\d{{4}}-\d\d-\d\dT{_TIME_OF_DAY}(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
+_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 _LONG_LIMIT = float(2**63)
 
 _STRICT_JSON = {
@@ -28,21 +31,22 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A decimal number, with optional sign, exponent and surrounding white space."""
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
 
 
 def parse_long(text: Column) -> Column:
     """A decimal number truncated toward zero, so that '1.5e6' and '12.9' are counts too."""
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(number < _LONG_LIMIT, number.try_cast("long"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (number < _LONG_LIMIT), number.try_cast("long"))
 
 
 def parse_date(text: Column) -> Column:
     """A date written as 2024-01-15 or as 15-Jan-2024."""
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date")).when(
-        text.rlike(rf"^{_NAMED_MONTH_DAY}\z"), F.try_to_date(text, "dd-MMM-yyyy")
-    )
+    month = F.find_in_set(F.upper(text.substr(4, 3)), F.lit(_MONTHS))
+    reordered = F.concat_ws("-", text.substr(8, 4), month, text.substr(1, 2))
+    iso = F.when(text.rlike(_ISO_DAY), text).when(text.rlike(rf"^{_NAMED_MONTH_DAY}\z"), reordered)
+    return iso.try_cast("date")
 
 
 def parse_date_of_time(text: Column) -> Column:
@@ -75,9 +79,13 @@ def parse_object(text: Column, fields: str) -> Column:
 
 
 def data_entries(document: Column) -> Column:
-    """The objects in a parsed body's ``data``: none if it is absent, null if the body is unsound."""
-    entries = F.coalesce(document["data"], F.array())
-    return F.when(document.isNotNull() & F.forall(entries, F.isnotnull), entries)
+    """The objects in a parsed body's ``data``: none if absent, null if the body is unsound."""
+
+    def entries_of(parsed: Column) -> Column:
+        entries = F.coalesce(parsed["data"], F.array())
+        return F.when(parsed.isNotNull() & F.forall(entries, F.isnotnull), entries)
+
+    return let(document, entries_of)
 
 
 def json_number(value: Column) -> Column:

@@ -8,6 +8,7 @@ from closebook.ingest.indexes import RUN_KEY
 from closebook.ingest.ledger import LEDGER_KEY, due_batches
 from closebook.ingest.verdicts import ACCEPTED, BATCH_KEY, FAILURES, MISSING, judge_payloads
 from closebook.operators.dedup import latest_per_key
+from closebook.operators.joins import join_with_hot_keys
 
 SKIPPED = "skipped"
 
@@ -40,9 +41,10 @@ def judge_batches(
     """
     skip = F.col("is_done").eqNullSafe(True) & F.lit(not force)
     due = due_batches(members).join(state.select(*LEDGER_KEY, "seq", "is_done"), LEDGER_KEY, "left")
-    fetched = with_last_payload(due, price_payloads).withColumn("body", F.when(~skip, F.col("body")))
-    outcome = F.when(skip, SKIPPED).when(F.isnull("payload_id"), MISSING).otherwise(F.col("outcome"))
-    return judge_payloads(fetched).withColumn("outcome", outcome).drop("is_done")
+    fetched = with_last_payload(due, price_payloads)
+    judged = judge_payloads(fetched.withColumn("body", F.when(~skip, F.col("body"))))
+    untried = F.when(skip, SKIPPED).when(F.isnull("payload_id"), MISSING)
+    return judged.withColumn("outcome", F.coalesce(untried, "outcome")).drop("is_done")
 
 
 def run_totals(runs: DataFrame, members: DataFrame, batches: DataFrame) -> DataFrame:
@@ -60,10 +62,9 @@ def run_totals(runs: DataFrame, members: DataFrame, batches: DataFrame) -> DataF
         "rows_read": attempts * F.col("rows_read"),
         "rows_written": F.col("rows_kept"),
     }
+    listed = members.groupBy(*RUN_KEY, F.col("symbol").alias("requested_symbol")).count()
     totals = (
-        members.groupBy(*RUN_KEY, F.col("symbol").alias("requested_symbol"))
-        .count()
-        .join(batches, list(BATCH_KEY))
+        join_with_hot_keys(listed, batches, BATCH_KEY)
         .groupBy(*RUN_KEY)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     )

@@ -7,7 +7,6 @@ from closebook.functions.keys import normalize_symbol
 from closebook.functions.parsing import (
     data_entries,
     json_number,
-    let,
     parse_date_of_time,
     parse_double,
     parse_long,
@@ -39,7 +38,7 @@ _QUOTE_FIELDS = {
 def listed_symbols(body: Column) -> Column:
     """For each entry of a body, its symbol if it is a member's and null otherwise."""
     document = parse_object(body, "data: array<struct<priority: variant, symbol: string>>")
-    return F.transform(let(document, data_entries), _member_symbol)
+    return F.transform(data_entries(document), _member_symbol)
 
 
 def constituents(payloads: DataFrame) -> DataFrame:

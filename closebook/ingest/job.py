@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook import schemas
+from closebook.functions.dates import on_run_dates
 from closebook.ingest.batches import judge_batches, run_totals
 from closebook.ingest.indexes import RUN_KEY, constituents
 from closebook.ingest.lake import Lake
 from closebook.ingest.ledger import DONE
-from closebook.ingest.verdicts import ACCEPTED, quarantine_rows
-from closebook.session import checkpointed
+from closebook.ingest.verdicts import ACCEPTED
+from closebook.session import checkpointed, side_by_side
 from closebook.sources.inputs import Payloads
 from closebook.sources.literals import literal_rows
 
@@ -37,46 +38,55 @@ class IngestRun:
         self.ingest_id = str(uuid.uuid4())
         self._started = time.monotonic()
         self._lake = lake
+        self._has_written = False
 
-        on_dates = F.lit(True) if run_dates is None else F.col("run_date").isin(list(run_dates))
         of_index = F.lit(True) if index_name is None else F.col("index_name") == index_name
-        indexes = payloads.indexes.where(on_dates & of_index)
+        indexes = payloads.indexes.where(on_run_dates(run_dates) & of_index)
+        prices = payloads.prices.where(on_run_dates(run_dates))
         self._runs = _expected_runs(indexes, run_dates, index_name)
         self._members = checkpointed(constituents(indexes))
-        prices, progress = payloads.prices.where(on_dates), lake.progress().where(on_dates)
-        self.batches = checkpointed(judge_batches(self._members, prices, progress, force))
+        self.batches = checkpointed(
+            judge_batches(self._members, prices, lake.progress(run_dates), force)
+        )
 
     def write_rows(self) -> None:
         """Store the accepted batches. Doing so again replaces them and doubles nothing."""
         self._lake.store_batches(self.batches)
-
-    def mark_done(self) -> None:
-        """Mark the accepted batches done, which must wait until their rows are stored."""
-        folder = F.concat(F.lit(f"{self._lake.prices.path}/run_date="), F.col("run_date"))
-        self._lake.record_progress(
-            self.batches.where(F.col("outcome") == ACCEPTED).select(
-                (F.coalesce("seq", F.lit(0)) + 1).alias("seq"),
-                "run_date",
-                F.col("requested_symbol").alias("symbol"),
-                F.lit(DONE).alias("status"),
-                folder.alias("lake_path"),
-            )
+        self._has_written = True
+
+    def record_outcome(self) -> None:
+        """Mark the stored batches done, and keep the failed ones and the summary of each run."""
+        if not self._has_written:
+            raise RuntimeError("a batch must be stored before it is marked done")
+        side_by_side(
+            self.batches.sparkSession,
+            [
+                lambda: self._lake.record_progress(self._done_marks()),
+                lambda: self._lake.record_failures(self.batches),
+                lambda: self._lake.run_summaries.append(self.summary()),
+            ],
         )
 
-    def report(self) -> None:
-        """Keep the failed batches with their reasons, and the summary of each run."""
-        self._lake.quarantine.append(quarantine_rows(self.batches))
-        self._lake.run_summaries.append(self.summary())
-
     def summary(self) -> DataFrame:
         """Totals and status per run date and index, with this invocation's id and time so far."""
         return run_totals(self._runs, self._members, self.batches).withColumns(
             {
+                "rows_written": F.col("rows_written") * int(self._has_written),
                 "ingest_id": F.lit(self.ingest_id),
                 "duration_seconds": F.lit(time.monotonic() - self._started),
             }
         )
 
+    def _done_marks(self) -> DataFrame:
+        prices = self._lake.prices
+        return self.batches.where(F.col("outcome") == ACCEPTED).select(
+            (F.coalesce("seq", F.lit(0)) + 1).alias("seq"),
+            "run_date",
+            F.col("requested_symbol").alias("symbol"),
+            F.lit(DONE).alias("status"),
+            F.concat(F.lit(f"{prices.path}/"), prices.partition_folder()).alias("lake_path"),
+        )
+
 
 def ingest(
     lake: Lake,
@@ -95,8 +105,7 @@ def ingest(
     run = IngestRun(lake, payloads, run_dates, index_name, force)
     if not dry_run:
         run.write_rows()
-        run.mark_done()
-        run.report()
+        run.record_outcome()
     return run
 
 

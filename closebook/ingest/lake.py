@@ -1,18 +1,24 @@
 """The raw lake and the tables that record how it was filled."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook import schemas
+from closebook.functions.dates import on_run_dates
 from closebook.ingest.batches import RUN_TOTALS
 from closebook.ingest.ledger import LEDGER_KEY, ledger_state
-from closebook.ingest.verdicts import ACCEPTED, BATCH_KEY, QUARANTINE, lake_rows
-from closebook.operators.merge import upsert_latest
+from closebook.ingest.verdicts import ACCEPTED, BATCH_KEY, QUARANTINE, lake_rows, quarantine_rows
+from closebook.operators.merge import fold_into, upsert_latest
 from closebook.sources.publishing import Mode
-from closebook.sources.tables import Table, write_together
+from closebook.sources.tables import Table, Write, write_together
 
-RUN_SUMMARIES = schemas.schema(RUN_TOTALS, ingest_id=schemas.STRING, duration_seconds=schemas.DOUBLE)
+RUN_SUMMARIES = schemas.schema(
+    RUN_TOTALS, ingest_id=schemas.STRING, duration_seconds=schemas.DOUBLE
+)
 
 
 class Lake:
@@ -28,21 +34,25 @@ class Lake:
 
         self.prices = by_run_date("prices", schemas.LAKE, "requested_symbol", "trade_date")
         self.ledger = by_run_date("ledger", schemas.LEDGER)
-        self.quarantine = Table(spark, root, "failed_payloads", QUARANTINE)
+        self.quarantine = by_run_date("failed_payloads", QUARANTINE)
         self.run_summaries = Table(spark, root, "run_summaries", RUN_SUMMARIES)
         self._earlier_ledger = earlier_ledger
 
-    def progress(self) -> DataFrame:
-        """The current state of each run date and symbol; empty without a ledger."""
-        entries = self.ledger.read()
+    def progress(self, run_dates: Sequence[date] | None = None) -> DataFrame:
+        """The current state of each symbol on some run dates, or on all; empty without a ledger."""
+        entries = self.ledger.read(self.ledger.folders_for(run_dates))
         if self._earlier_ledger is not None:
-            entries = entries.unionByName(self._earlier_ledger)
+            entries = entries.unionByName(self._earlier_ledger.where(on_run_dates(run_dates)))
         return ledger_state(entries)
 
     def record_progress(self, entries: DataFrame) -> None:
         """Fold marks into the stored ledger, where the greatest ``seq`` of a key wins."""
         upsert_latest(self.ledger, entries, LEDGER_KEY, ["seq"])
 
+    def record_failures(self, verdicts: DataFrame) -> None:
+        """Keep the failed payloads with their reasons, each once however often it is tried."""
+        fold_into(self.quarantine, quarantine_rows(verdicts), lambda rows: rows.distinct())
+
     def store_batches(self, verdicts: DataFrame) -> None:
         """Store the accepted payloads, at most one per batch, each replacing its batch whole.
 
@@ -60,7 +70,9 @@ class Lake:
         kept = stored.join(batches, list(BATCH_KEY), "left_anti")
         write_together(
             [
-                (self.prices, Mode.OVERWRITE_PARTITIONS, kept.unionByName(rows).where(rewritten)),
-                (self.prices, Mode.APPEND, rows.where(~rewritten)),
+                Write(
+                    self.prices, Mode.OVERWRITE_PARTITIONS, kept.unionByName(rows).where(rewritten)
+                ),
+                Write(self.prices, Mode.APPEND, rows.where(~rewritten)),
             ]
         )

@@ -65,7 +65,9 @@ def ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def price_history_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's records for the requested year and series, still as the text that was sent."""
     due = ledger.due_batches(index_constituents(spark, folder))
-    sent = records.sent_records(batches.with_last_payload(due, Inputs(spark, folder).price_payloads))
+    sent = records.sent_records(
+        batches.with_last_payload(due, Inputs(spark, folder).price_payloads)
+    )
     day, series = (records.typed_field(F.col("record"), name) for name in ("trade_date", "series"))
     return sent.where(verdicts.was_requested(day, series)).select(*BATCH_KEY, "pos", "record.*")
 
@@ -78,7 +80,8 @@ def map_raw_records(spark: SparkSession, folder: str) -> DataFrame:
 def fallback_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's symbol, series and date text, from the usual key or else from the other one."""
     texts = (records.text_field(F.col("record"), name).alias(name) for name in records.TEXT_KEYS)
-    return records.sent_records(Inputs(spark, folder).price_payloads).select("payload_id", "pos", *texts)
+    sent = records.sent_records(Inputs(spark, folder).price_payloads)
+    return sent.select("payload_id", "pos", *texts)
 
 
 def coerce_doubles(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +107,7 @@ def stamp_lineage(spark: SparkSession, folder: str) -> DataFrame:
 def enforce_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every price payload. Those that fail go to the quarantine."""
     judged = checkpointed(_verdicts(spark, folder).drop("kept"))
-    Lake(spark, scratch_folder(spark)).quarantine.append(verdicts.quarantine_rows(judged))
+    Lake(spark, scratch_folder(spark)).record_failures(judged)
     return judged.select("payload_id", *BATCH_KEY, "outcome", *COUNTS)
 
 
@@ -133,7 +136,9 @@ def lake_rewrite_batches(spark: SparkSession, folder: str) -> DataFrame:
     first = earliest_per_key(accepted, BATCH_KEY, ["payload_id"])
     last = latest_per_key(accepted, BATCH_KEY, ["payload_id"])
     lake.store_batches(first)
-    lake.store_batches(checkpointed(last.join(first.select("payload_id"), "payload_id", "left_anti")))
+    lake.store_batches(
+        checkpointed(last.join(first.select("payload_id"), "payload_id", "left_anti"))
+    )
     return _stored_rows(lake)
 
 
@@ -166,13 +171,17 @@ def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
     run = ingest(lake, inputs.payloads)
 
     outcome = F.col("outcome")
-    fate = F.when(outcome == verdicts.ACCEPTED, "written").when(outcome.isin(*verdicts.FAILURES), "failed")
+    fate = (
+        F.when(outcome == verdicts.ACCEPTED, "written")
+        .when(outcome.isin(*verdicts.FAILURES), "failed")
+        .otherwise(outcome)
+    )
     stored = lake.prices.read().groupBy(*BATCH_KEY).agg(F.count("*").alias("lake_rows"))
     return (
         run.batches.join(stored, list(BATCH_KEY), "left")
         .withColumnRenamed("requested_symbol", "symbol")
         .join(lake.progress(), LEDGER_KEY, "left")
-        .select(*LEDGER_KEY, fate.otherwise(outcome).alias("outcome"), "lake_rows", "is_done")
+        .select(*LEDGER_KEY, fate.alias("outcome"), "lake_rows", "is_done")
         .fillna({"lake_rows": 0, "is_done": False})
     )
 
@@ -180,7 +189,9 @@ def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The totals and the status of the run of each index on each date."""
     inputs, members = Inputs(spark, folder), checkpointed(index_constituents(spark, folder))
-    judged = batches.judge_batches(members, inputs.price_payloads, ledger.ledger_state(inputs.ledger))
+    judged = batches.judge_batches(
+        members, inputs.price_payloads, ledger.ledger_state(inputs.ledger)
+    )
     return batches.run_totals(inputs.index_payloads, members, judged)
 
 

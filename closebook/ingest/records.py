@@ -75,9 +75,8 @@ def raw_columns() -> list[Column]:
 
 def sent_records(payloads: DataFrame) -> DataFrame:
     """One row per ``record`` of every readable payload, with its place ``pos`` there."""
-    return payloads.select("*", F.posexplode(records_of(F.col("body"))).alias("pos", "record")).drop(
-        "body"
-    )
+    records = F.posexplode(records_of(F.col("body"))).alias("pos", "record")
+    return payloads.select("*", records).drop("body")
 
 
 def typed_records(payloads: DataFrame) -> DataFrame:

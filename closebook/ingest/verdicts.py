@@ -33,7 +33,7 @@ QUARANTINE = schemas.schema(
 
 
 def was_requested(trade_date: Column, series: Column) -> Column:
-    """Whether a record lies in the requested year and series. A null is no proof that it doesn't."""
+    """Whether a record lies in the requested year and series. A null counts as within."""
     in_year = trade_date.between(lookback_start("run_date"), F.col("run_date"))
     return F.coalesce(in_year & (F.trim(series) == EQUITY_SERIES), F.lit(True))
 
@@ -94,8 +94,8 @@ def _requested_keys(records: Column) -> Column:
 
 def _verdict(records: Column, keys: Column) -> Column:
     def is_incomplete(key: Column) -> Column:
-        identity = key["id"]
-        return identity["symbol"].isNull() | identity["trade_date"].isNull() | key["close_px"].isNull()
+        symbol, trade_date = key["id"]["symbol"], key["id"]["trade_date"]
+        return symbol.isNull() | trade_date.isNull() | key["close_px"].isNull()
 
     def is_first(key: Column, index: Column) -> Column:
         return ~key["id"].eqNullSafe(F.get(keys, index - 1)["id"])

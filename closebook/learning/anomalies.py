@@ -25,7 +25,10 @@ def anomaly_scores(prices: DataFrame, threshold: float = SUSPECT_SCORE) -> DataF
     )
     whole_history = Window.partitionBy("symbol")
     profiled = measured.withColumns(
-        {f"usual_{name}": F.percentile(name, [0.25, 0.5, 0.75]).over(whole_history) for name in signals}
+        {
+            f"usual_{name}": F.percentile(name, [0.25, 0.5, 0.75]).over(whole_history)
+            for name in signals
+        }
     )
 
     def scored(name: str, least_spread: float) -> Column:

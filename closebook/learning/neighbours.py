@@ -65,7 +65,8 @@ def nearest_series(series: DataFrame, count: int, probes: int, block_size: int)
     def search(tile: pa.Table) -> pa.Table:
         return _best_in_tile(tile.sort_by("symbol").combine_chunks().to_batches()[0], count)
 
-    found = tiled.groupBy("cell", "resident_block", "visitor_block").applyInArrow(search, _CANDIDATES)
+    tiles = tiled.groupBy("cell", "resident_block", "visitor_block")
+    found = tiles.applyInArrow(search, _CANDIDATES)
     best = top_per_key(found, ["symbol"], [F.desc("similarity"), "peer"], count)
     return best.select("symbol", "place", "peer", "similarity")
 

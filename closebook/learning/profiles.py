@@ -1,5 +1,7 @@
 """Grouping stocks by how they trade, and guessing sectors from how they move."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -10,10 +12,10 @@ from closebook.analytics.vectors import MIN_RETURNS
 from closebook.functions.measures import is_finite
 from closebook.operators.joins import broadcast_if_small
 from closebook.plans.prices import PRICE_KEY, returns, with_returns
-from closebook.session import checkpointed
+from closebook.session import checkpointed, side_by_side
 
 
-def trading_profiles(prices: DataFrame, clusters: int = 4, starts: int = 5) -> DataFrame:
+def trading_profiles(prices: DataFrame, clusters: int = 4, starts: int = 6) -> DataFrame:
     """Each stock's movement, liquidity and delivery share, and its k-means cluster on those.
 
     K-means can settle in a poor optimum, so the best of several ``starts`` is kept.
@@ -32,12 +34,14 @@ def trading_profiles(prices: DataFrame, clusters: int = 4, starts: int = 5) -> D
         .dropna()
         .withColumn("traits", array_to_vector(F.array(*traits)))
     )
-    if stocks.isEmpty():
+    if stocks.select(*traits).distinct().limit(2).count() < 2:
         return stocks.select("symbol", *traits, F.lit(0).alias("cluster_id"))
 
-    scaled = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(stocks).transform(stocks)
-    fits = (KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(scaled) for seed in range(starts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
+    scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
+    scaled = scaler.fit(stocks).transform(stocks)
+    searches = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in range(starts)]
+    models = side_by_side(prices.sparkSession, [partial(search.fit, scaled) for search in searches])
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(scaled).select("symbol", *traits, "cluster_id")
 
 
@@ -50,6 +54,7 @@ def suggest_sectors(prices: DataFrame, sectors: DataFrame) -> DataFrame:
     """
     whole_history = Window.partitionBy("symbol")
     usual_size = F.avg(F.abs("log_return")).over(whole_history)
+    move = F.coalesce(F.tanh(F.try_divide("log_return", 2 * usual_size)), F.lit(0.0))
     split = (
         F.when(F.isnull("sector"), "unlabelled")
         .when(F.substring(F.md5("symbol"), 1, 1).isin("0", "1", "2"), "test")
@@ -57,14 +62,12 @@ def suggest_sectors(prices: DataFrame, sectors: DataFrame) -> DataFrame:
     )
     moves = checkpointed(
         returns(prices)
-        .select(
-            *PRICE_KEY,
-            F.coalesce(F.tanh(F.try_divide("log_return", 2 * usual_size)), F.lit(0.0)).alias("move"),
-            F.count("*").over(whole_history).alias("moves"),
-        )
+        .select(*PRICE_KEY, move.alias("move"), F.count("*").over(whole_history).alias("moves"))
         .where(F.col("moves") >= MIN_RETURNS)
         .join(sectors.select("symbol", "sector"), "symbol", "left")
-        .select(*PRICE_KEY, "move", F.col("sector").alias("known_sector"), split.alias("data_split"))
+        .select(
+            *PRICE_KEY, "move", F.col("sector").alias("known_sector"), split.alias("data_split")
+        )
     )
     signatures = checkpointed(_sector_signatures(moves))
     fit = F.sum((F.col("move") - F.col("market")) * F.col("weight"))
@@ -83,12 +86,15 @@ def suggest_sectors(prices: DataFrame, sectors: DataFrame) -> DataFrame:
 def _sector_signatures(moves: DataFrame) -> DataFrame:
     """Per training sector and date: the market's mean move, and the sector's unit-length excess."""
     label = F.when(F.col("data_split") == "train", F.col("known_sector")).alias("sector")
-    day, excess = Window.partitionBy("price_date"), F.col("total") - F.col("stocks") * F.col("market")
+    day = Window.partitionBy("price_date")
+    excess = F.col("total") - F.col("stocks") * F.col("market")
     length = F.sqrt(F.sum(excess * excess).over(Window.partitionBy("sector")))
     return (
         moves.groupBy("price_date", label)
         .agg(F.sum("move").alias("total"), F.count("*").alias("stocks"))
         .withColumn("market", F.sum("total").over(day) / F.sum("stocks").over(day))
         .where(F.isnotnull("sector"))
-        .select("price_date", "sector", "stocks", "market", F.try_divide(excess, length).alias("weight"))
+        .select(
+            "price_date", "sector", "stocks", "market", F.try_divide(excess, length).alias("weight")
+        )
     )

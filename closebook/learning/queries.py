@@ -27,7 +27,9 @@ def volume_forecast(spark: SparkSession, folder: str, split: date = FIRST_TEST_D
     return forecasts.forecast_volume(_prices(spark, folder), split)
 
 
-def large_move_probability(spark: SparkSession, folder: str, split: date = FIRST_TEST_DATE) -> DataFrame:
+def large_move_probability(
+    spark: SparkSession, folder: str, split: date = FIRST_TEST_DATE
+) -> DataFrame:
     """The chance of a move beyond three percent, on the dates that the model was not trained on."""
     return forecasts.forecast_large_moves(_prices(spark, folder), split)
 

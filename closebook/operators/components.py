@@ -8,6 +8,7 @@ the edge list never grows. No node's neighbours are ever gathered: a pass needs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import join_with_hot_keys
 from closebook.session import checkpointed
 
 
@@ -26,25 +27,24 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+def _with_least_below(links: DataFrame, end: str) -> DataFrame:
+    """Add the ``least`` lower neighbour of one end of each link, null if it has none."""
+    least = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
+    return join_with_hot_keys(links, least, [end], "left")
 
 
 def _link_higher_neighbours(links: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the least node it knows."""
-    return links.join(_least_neighbours(links), F.col("low") == F.col("node"), "left").select(
-        "high", F.coalesce("least", "low").alias("low")
-    )
+    return _with_least_below(links, "low").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _link_lower_neighbours(links: DataFrame) -> DataFrame:
     """Point each node, and its lower neighbours, at the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return (
-        links.join(_least_neighbours(links), F.col("high") == F.col("node"))
-        .select(moved.alias("high"), F.col("least").alias("low"))
-        .distinct()
+    relinked = _with_least_below(links, "high").select(
+        moved.alias("high"), F.col("least").alias("low")
     )
+    return relinked.distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

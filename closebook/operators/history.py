@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import join_with_hot_keys
+
 
 @dataclass(frozen=True)
 class Tracking:
@@ -82,12 +84,15 @@ class Tracking:
             .distinct()
             .withColumn("_next", F.lead(self.at).over(self._in_time_order(self.scope)))
         )
-        return rows.select(*self.keys, *self.tracked, self.at).join(calendar, [*self.scope, self.at])
+        observed = rows.select(*self.keys, *self.tracked, self.at)
+        return join_with_hot_keys(observed, calendar, [*self.scope, self.at])
 
     def _until_first(self, rows: DataFrame, times: DataFrame) -> DataFrame:
         first = F.min(self.at).alias("_next")
         if self.scope:
-            return rows.join(times.groupBy(*self.scope).agg(first), list(self.scope), "left")
+            return join_with_hot_keys(
+                rows, times.groupBy(*self.scope).agg(first), self.scope, "left"
+            )
         return rows.withColumn("_next", times.agg(first).scalar())
 
     def _collapse(self, observed: DataFrame) -> DataFrame:
@@ -107,12 +112,3 @@ def valid_at(instant: Column) -> Column:
     """Whether a version's interval holds ``instant``."""
     not_ended = F.col("valid_to").isNull() | (instant < F.col("valid_to"))
     return (F.col("valid_from") <= instant) & not_ended
-
-
-def join_valid_version(
-    rows: DataFrame, versions: DataFrame, key: str, instant: Column, how: str = "left"
-) -> DataFrame:
-    """Give each row the columns of its key's versions that were valid at ``instant``."""
-    versions = versions.withColumnRenamed(key, "_version_key")
-    matches = (F.col(key) == F.col("_version_key")) & valid_at(instant)
-    return rows.join(versions, matches, how).drop("_version_key")

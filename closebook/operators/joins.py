@@ -1,6 +1,8 @@
-"""The only two places where a broadcast is asked for. Elsewhere Spark decides by measured size."""
+"""Joins that need a word about size or skew. Everywhere else Spark decides by measured size."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 200_000
@@ -12,5 +14,23 @@ def per_day(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast short rows that have been counted and are few; otherwise leave them to a shuffle."""
+    """Broadcast short rows that have been counted and are few; otherwise let them be shuffled."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
+
+
+def join_with_hot_keys(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    also: Column | None = None,
+) -> DataFrame:
+    """Join on ``keys``, and ``also`` a condition, when one key may hold much of ``rows``.
+
+    Adaptive execution splits an oversized partition across tasks, but only if both sides come
+    straight from a shuffle on which no other step relies. Joining on the keys packed into a struct
+    guarantees that. It also makes null keys match each other, so ``other`` should have none.
+    """
+    other = other.withColumn("_keys", F.struct(*keys)).drop(*keys)
+    matches = F.struct(*keys) == F.col("_keys")
+    return rows.join(other, matches if also is None else matches & also, how).drop("_keys")

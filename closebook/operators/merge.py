@@ -32,7 +32,7 @@ def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
     A source with other columns than the table, or with null or repeated keys, is refused before
     anything is written.
     """
-    table.require_stored_schema(source)
+    table.require_stored_schema(source.schema)
     source = checkpointed(source)
     require_unique_keys(source, keys)
     replace_keys(table, source, keys)

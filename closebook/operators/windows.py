@@ -33,5 +33,6 @@ def as_arrays(rows: DataFrame, key: str, day: str, *values: str) -> DataFrame:
     The calendar bounds their length: forty years of trading days are ten thousand elements.
     """
     series = F.sort_array(F.collect_list(F.struct(day, *values)))
-    gathered = rows.select(key, day, *values).repartition(key).groupBy(key).agg(series.alias("_all"))
+    by_key = rows.select(key, day, *values).repartition(key).groupBy(key)
+    gathered = by_key.agg(series.alias("_all"))
     return gathered.select(key, *(F.col("_all")[name].alias(name) for name in (day, *values)))

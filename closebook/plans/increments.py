@@ -6,13 +6,14 @@ before shuffling, so the shuffle grows with the change and not with the history.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook import schemas
 from closebook.operators.dedup import latest_per_key
+from closebook.operators.joins import broadcast_if_small, join_with_hot_keys
 from closebook.operators.merge import beyond_mark
 from closebook.plans.prices import (
     PRICE_KEY,
@@ -21,9 +22,13 @@ from closebook.plans.prices import (
     equity_versions,
     with_previous_close,
 )
+from closebook.session import checkpointed
 
 PRICE_COLUMNS = (*PRICE_KEY, *schemas.MEASURES.names, *VERSION)
 
+# How far behind the mark to look first for a previous close. It affects speed, never the result.
+_RECENT = timedelta(days=14)
+
 
 def marks_before_steps(
     raw: DataFrame, mark: date | None, step: Column, step_count: int
@@ -56,7 +61,9 @@ def rows_beyond_marks(raw: DataFrame, marks: Sequence[date | None], step: Column
         beyond_mark(versions, "price_date", marks[0]).where(is_new), PRICE_KEY, VERSION
     ).select(*PRICE_COLUMNS, "step", F.lit(True).alias("is_new"))
     newest_passed = latest_per_key(
-        versions.where(~is_new), ["symbol", "step"], ["price_date", *VERSION]
+        _possible_predecessors(versions, is_new, marks[0]),
+        ["symbol", "step"],
+        ["price_date", *VERSION],
     ).select(*PRICE_KEY, *VERSION, "close_price", "step")
 
     earlier = (
@@ -111,3 +118,25 @@ def restated_rows(fact: DataFrame, arrivals: DataFrame, first_date: date) -> Dat
     )
     changed = with_previous_close(winners).withColumn("change_type", change_type).where(must_store)
     return as_fact_rows(changed, "change_type")
+
+
+def _possible_predecessors(versions: DataFrame, is_new: Column, mark: date | None) -> DataFrame:
+    """The versions that are not new and may hold a new row's previous close.
+
+    For nearly every symbol those are in the last few days. The rest of the history is searched
+    only for the symbols, new or long suspended, that have nothing there, and not at all if none do.
+    """
+    if mark is None:
+        return versions.where(~is_new)
+    is_recent = F.col("price_date") >= mark - _RECENT
+    recent = versions.where(is_recent)
+    is_unsettled = F.bool_or(is_new) & ~F.bool_or(~is_new & (F.col("step") == 0))
+    unsettled = checkpointed(
+        recent.groupBy("symbol").agg(is_unsettled.alias("search")).where("search").select("symbol")
+    )
+    if not (count := unsettled.count()):
+        return recent.where(~is_new)
+    older = join_with_hot_keys(
+        versions.where(~is_recent), broadcast_if_small(unsettled, count), ["symbol"], "left_semi"
+    )
+    return recent.where(~is_new).unionByName(older)

@@ -10,7 +10,8 @@ from closebook.functions.dates import at_run_time
 from closebook.functions.keys import audit_stamps, normalize_symbol, surrogate_key
 from closebook.operators.components import connected_components
 from closebook.operators.dedup import latest_per_key
-from closebook.operators.history import Tracking, join_valid_version
+from closebook.operators.history import Tracking, valid_at
+from closebook.operators.joins import join_with_hot_keys
 from closebook.plans.prices import staged_versions
 from closebook.session import checkpointed
 
@@ -91,7 +92,8 @@ def as_history_rows(versions: DataFrame) -> DataFrame:
 
 def with_classification(prices: DataFrame, versions: DataFrame) -> DataFrame:
     """Give each price the version of its stock that was valid when that day's run was due."""
-    return join_valid_version(prices, versions, "symbol", at_run_time("price_date"))
+    matches = (F.col("symbol") == F.col("stock")) & valid_at(at_run_time("price_date"))
+    return prices.join(versions.withColumnRenamed("symbol", "stock"), matches, "left").drop("stock")
 
 
 def stock_families(extracts: DataFrame) -> DataFrame:
@@ -105,8 +107,9 @@ def stock_families(extracts: DataFrame) -> DataFrame:
         .groupBy("symbol", F.nullif("isin", F.lit("")).alias("isin"))
         .agg(F.max("snapshot_at").alias("last_seen"))
     )
-    anchors = sightings.groupBy("isin").agg(F.min("symbol").alias("anchor"))
-    components = connected_components(sightings.join(anchors, "isin"), "symbol", "anchor")
+    anchors = sightings.dropna(subset="isin").groupBy("isin").agg(F.min("symbol").alias("anchor"))
+    links = join_with_hot_keys(sightings, anchors, ["isin"])
+    components = connected_components(links, "symbol", "anchor")
     members = sightings.join(components, F.col("symbol") == F.col("node"), "left").withColumn(
         "family_id", F.coalesce("component", "symbol")
     )
@@ -117,4 +120,4 @@ def stock_families(extracts: DataFrame) -> DataFrame:
         F.min_by("symbol", latest_first).alias("current_symbol"),
     )
     symbols = members.select("symbol", "family_id").distinct()
-    return symbols.join(families, "family_id").select("symbol", *families.columns)
+    return join_with_hot_keys(symbols, families, ["family_id"]).select("symbol", *families.columns)

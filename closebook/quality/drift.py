@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.parsing import data_entries, let, parse_object
+from closebook.functions.parsing import data_entries, parse_object
 from closebook.ingest.records import KNOWN_KEYS
 from closebook.operators.joins import per_day
 from closebook.session import checkpointed
@@ -11,7 +11,7 @@ from closebook.session import checkpointed
 
 def key_usage(payloads: DataFrame) -> DataFrame:
     """Per run date and record key: how often it is sent, how often blank, and whether we map it."""
-    records = let(parse_object(F.col("body"), "data: array<map<string, string>>"), data_entries)
+    records = data_entries(parse_object(F.col("body"), "data: array<map<string, string>>"))
     is_blank = F.isnull("value") | F.col("value").isin("", "-")
     counts = checkpointed(
         payloads.select("run_date", F.explode(records).alias("record"))

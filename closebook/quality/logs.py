@@ -28,7 +28,7 @@ def log_events(lines: DataFrame) -> DataFrame:
 
 
 def run_reports(lines: DataFrame) -> DataFrame:
-    """Each run's span, stored batches and last status. A line that was shipped twice counts once."""
+    """Each run's span, stored batches and last status. A line shipped twice counts once."""
     stored_rows = F.when(F.isnotnull("symbol"), F.col("rows_written")).alias("stored_rows")
     events = (
         log_events(lines)

@@ -84,7 +84,9 @@ def missing_trading_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_prev_close(spark: SparkSession, folder: str) -> DataFrame:
     """The prices for which the feed names another previous close than we hold."""
-    return reconciliation.previous_close_mismatches(current_prices(Inputs(spark, folder).raw_prices))
+    return reconciliation.previous_close_mismatches(
+        current_prices(Inputs(spark, folder).raw_prices)
+    )
 
 
 def reconcile_index_quotes(spark: SparkSession, folder: str) -> DataFrame:

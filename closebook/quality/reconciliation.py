@@ -7,6 +7,7 @@ from closebook.functions.keys import normalize_symbol
 from closebook.functions.measures import is_finite
 from closebook.ingest.indexes import RUN_KEY
 from closebook.ingest.ledger import LEDGER_KEY, ledger_state
+from closebook.operators.joins import join_with_hot_keys
 from closebook.plans.prices import PRICE_KEY, by_symbol, with_previous_close
 
 # Prices are quoted to two places, so anything within half the last place is the same price.
@@ -14,7 +15,7 @@ PRICE_TOLERANCE = 0.005
 
 
 def previous_close_mismatches(prices: DataFrame) -> DataFrame:
-    """Prices whose previous close in the feed is not the one we hold: a gap, an error or a split."""
+    """Prices whose previous close in the feed is not ours: a gap, an error or a split."""
     feed, derived = F.col("feed_prev_close"), F.col("prev_close_price")
     return (
         with_previous_close(prices)
@@ -25,17 +26,13 @@ def previous_close_mismatches(prices: DataFrame) -> DataFrame:
 
 
 def quote_agreement(quotes: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per run date and index, how many quotes agree with the close of their day.
-
-    A stock that is in every index has many quotes but one price a day, which is the kind of skewed
-    join that adaptive execution splits.
-    """
-    matched = quotes.select(
-        *RUN_KEY,
-        normalize_symbol("symbol").alias("symbol"),
-        F.col("quote_date").alias("price_date"),
-        "last_price",
-    ).join(prices.select(*PRICE_KEY, "close_price"), list(PRICE_KEY), "left")
+    """Per run date and index, how many quotes agree with the close of their day."""
+    quoted = quotes.withColumns(
+        {"symbol": normalize_symbol("symbol"), "price_date": F.col("quote_date")}
+    )
+    matched = join_with_hot_keys(
+        quoted, prices.select(*PRICE_KEY, "close_price"), PRICE_KEY, "left"
+    )
     finding = (
         F.when(F.isnull("last_price") | F.isnull("price_date"), "unusable")
         .when(F.isnull("close_price"), "unpriced")
@@ -44,7 +41,8 @@ def quote_agreement(quotes: DataFrame, prices: DataFrame) -> DataFrame:
     )
     findings = ("unusable", "unpriced", "agreeing", "differing")
     return matched.groupBy(*RUN_KEY).agg(
-        F.count("*").alias("quotes"), *(F.count_if(finding == name).alias(name) for name in findings)
+        F.count("*").alias("quotes"),
+        *(F.count_if(finding == name).alias(name) for name in findings),
     )
 
 

@@ -1,7 +1,11 @@
 WITH bars AS (
     SELECT
         symbol, price_date, run_id, volume, delivery_volume,
-        nullif(COLUMNS('^((open|high|low|close)_price|vwap)$'), 'nan'::DOUBLE)
+        if(isnan(open_price), NULL, open_price) AS open_price,
+        if(isnan(high_price), NULL, high_price) AS high_price,
+        if(isnan(low_price), NULL, low_price) AS low_price,
+        if(isnan(close_price), NULL, close_price) AS close_price,
+        if(isnan(vwap), NULL, vwap) AS vwap
     FROM $current_prices
 ),
 rules AS (

@@ -26,7 +26,12 @@ FACT_CHECKS = (
     unique("price_key"),
 )
 
-DIMENSION_CHECKS = (not_null("stock_key"), not_null("symbol"), unique("stock_key"), unique("symbol"))
+DIMENSION_CHECKS = (
+    not_null("stock_key"),
+    not_null("symbol"),
+    unique("stock_key"),
+    unique("symbol"),
+)
 
 ACCEPTED_SERIES = ("EQ", "BE", "SM")
 WARN_AFTER = timedelta(days=1)

@@ -106,6 +106,8 @@ LINEAGE = schema(ingested_at=TIMESTAMP, run_id=STRING)
 
 MONTH = schema(price_year=INT, price_month=INT)
 
+PRICE = schema(schema(symbol=STRING, price_date=DATE), MEASURES, LINEAGE)
+
 STAGED = schema(schema(symbol=STRING, series=STRING, price_date=DATE), MEASURES, LINEAGE)
 
 ENRICHED = schema(

@@ -1,30 +1,37 @@
 """A table's files as rows, and rewriting folders that have too many."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.joins import broadcast_if_small
-from closebook.schemas import LONG, STRING, schema
-from closebook.sources.literals import literal_rows
+from closebook.schemas import LONG, STRING, TIMESTAMP, schema
+from closebook.sources.literals import literal_rows, no_rows
 from closebook.sources.tables import Table
 
+FILE_IDENTITY = schema(file_path=STRING, file_size=LONG, file_modification_time=TIMESTAMP)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def file_identity() -> list[Column]:
     """What tells a scanned row's file from every other, and from an older one of the same name."""
-    names = ("file_path", "file_size", "file_modification_time")
-    return [F.col(f"_metadata.{name}") for name in names]
+    return [F.col(f"_metadata.{name}") for name in FILE_IDENTITY.names]
 
 
-def data_files(table: Table) -> DataFrame:
-    """One row per data file of an existing table, with its partition values. No file is opened."""
-    folder = [F.col(name).cast(table.schema[name].dataType) for name in table.partition_by]
-    return table.spark.read.format("binaryFile").load(table.path).select(*file_identity(), *folder)
+def data_files(table: Table, folders: Iterable[str] | None = None) -> DataFrame:
+    """One row per data file of a table, or of some folders, with its partition. None is opened."""
+    partitions = {name: table.schema[name].dataType for name in table.partition_by}
+    files = table.load(table.spark.read.format("binaryFile"), folders)
+    if files is None:
+        return no_rows(table.spark, schema(FILE_IDENTITY, **partitions))
+    return files.select(
+        *file_identity(), *(F.col(name).cast(kind) for name, kind in partitions.items())
+    )
 
 
 def file_counts(table: Table) -> DataFrame:
-    """The number of ``files`` in each folder of an existing table, and their ``bytes``."""
+    """The number of ``files`` in each folder of a table, and their ``bytes``."""
     return (
         data_files(table)
         .groupBy(*table.partition_by)
@@ -38,20 +45,17 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     Each folder's rows are dealt to as many slots as it needs files, so a large folder is written
     by many tasks and a small one by one. Folders that are already compact are not read.
     """
-    if not table.exists():
-        return
-    slots = F.ceil(F.col("bytes") / target_file_bytes).alias("_slots")
-    crowded = file_counts(table).where(F.col("files") > slots)
-    plan = crowded.select(table.partition_label(), slots).collect()
-    if not plan:
+    needed = F.ceil(F.col("bytes") / target_file_bytes)
+    crowded = file_counts(table).where(F.col("files") > needed)
+    slots = dict(crowded.select(table.partition_folder(), needed).collect())
+    rows = table.scan(slots)
+    if rows is None:
         return
-    folders = literal_rows(table.spark, schema(_folder=STRING, _slots=LONG), plan)
+    folders = literal_rows(table.spark, schema(_folder=STRING, _slots=LONG), slots.items())
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = (
-        table.scan()
-        .withColumns({"_folder": table.partition_label(), "_origin": origin})
-        .where(F.col("_folder").isin([folder for folder, _ in plan]))
-        .join(broadcast_if_small(folders, len(plan)), "_folder")
-        .repartition(sum(count for _, count in plan), "_folder", F.pmod("_origin", "_slots"))
+    dealt = (
+        rows.withColumns({"_folder": table.partition_folder(), "_origin": origin})
+        .join(broadcast_if_small(folders, len(slots)), "_folder")
+        .repartition(sum(slots.values()), "_folder", F.pmod("_origin", "_slots"))
     )
-    table.as_distributed().overwrite_partitions(rows.select(*table.schema.names))
+    table.as_distributed().overwrite_partitions(dealt.select(*table.schema.names))

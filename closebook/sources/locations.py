@@ -27,7 +27,7 @@ class Location:
         return cls(path_class, resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved)
 
     def __truediv__(self, name: str) -> Self:
-        return self._at(self._path_class(self._path, name))
+        return self._at(self._path_class(self._path, name)) if name else self
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -45,12 +45,20 @@ class Location:
         """Whether a folder is here."""
         return self._file_system.isDirectory(self._path)
 
-    def children(self) -> list[Self]:
+    def children(self) -> Iterator[Self]:
         """What the folder holds, without the markers and checksums that Spark also skips."""
-        if not self.exists():
-            return []
-        found = (self._at(status.getPath()) for status in self._file_system.listStatus(self._path))
-        return [child for child in found if not child.name.startswith(("_", "."))]
+        if self.exists():
+            for status in self._file_system.listStatus(self._path):
+                child = self._at(status.getPath())
+                if not child.name.startswith(("_", ".")):
+                    yield child
+
+    def first_file(self) -> Self | None:
+        """Any one file below this folder."""
+        for child in self.children():
+            if file := child.first_file() if child.is_folder() else child:
+                return file
+        return None
 
     def touch(self) -> None:
         """Create an empty file. Fails if one is already here."""

@@ -1,18 +1,21 @@
 """Stored tables: Snappy Parquet in Hive-style folders, with a declared schema."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from typing import Self
+from functools import cached_property, partial
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.session import side_by_side
 from closebook.sources.literals import no_rows
 from closebook.sources.locations import Location
 from closebook.sources.publishing import Mode, finish_interrupted, pending_folder
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class SchemaChangeError(ValueError):
     """Rows were offered to a table whose columns differ from theirs."""
@@ -38,7 +41,11 @@ def schema_changes(stored: StructType, offered: StructType) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Table:
-    """The table in folder ``name`` of ``root``. Each write to it happens whole or not at all."""
+    """The table in folder ``name`` of ``root``. Each write to it happens whole or not at all.
+
+    Partition columns are dates or parts of dates. So the calendar bounds the number of partitions,
+    and their names can be handled as a list however large the table is.
+    """
 
     spark: SparkSession
     root: str
@@ -58,46 +65,82 @@ class Table:
         """The root folder on its file system."""
         return Location.of(self.spark, self.root)
 
+    @cached_property
+    def location(self) -> Location:
+        """The table's folder on its file system."""
+        return self.root_location / self.name
+
     def exists(self) -> bool:
         """Whether any data file has been published."""
         finish_interrupted(self.root_location)
-        return bool((self.root_location / self.name).children())
+        return self.location.first_file() is not None
+
+    def partition_folder(self) -> Column:
+        """The folder that a row belongs in, such as ``run_date=2024-01-15``."""
+        levels = []
+        for name in self.partition_by:
+            value = F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION))
+            levels.append(F.concat(F.lit(f"{name}="), value))
+        return F.concat_ws("/", *levels)
+
+    def folders_for(self, values: Iterable[object] | None) -> list[str] | None:
+        """The folders of some values of the first partition column; None stands for all."""
+        return None if values is None else [f"{self.partition_by[0]}={value}" for value in values]
+
+    def last_folder(self) -> str:
+        """The folder of the latest partition of an existing table."""
+        names = []
+        for _ in self.partition_by:
+            folders = (self.location / "/".join(names)).children()
+            latest_first = sorted(folders, key=lambda f: (len(f.name), f.name), reverse=True)
+            names.append(next(folder.name for folder in latest_first if folder.first_file()))
+        return "/".join(names)
+
+    def load(self, reader: DataFrameReader, folders: Iterable[str] | None) -> DataFrame | None:
+        """What ``reader`` makes of the table, or of some folders; None if there is no file.
+
+        Naming the folders spares Spark the listing of all others, which a filter would not.
+        """
+        if not self.exists():
+            return None
+        if folders is None:
+            return reader.load(self.path)
+        paths = [
+            f"{self.path}/{f}" for f in sorted(set(folders)) if (self.location / f).first_file()
+        ]
+        return reader.option("basePath", self.path).load(paths) if paths else None
 
-    def scan(self) -> DataFrame:
-        """The files of an existing table, with their ``_metadata``.
+    def scan(self, folders: Iterable[str] | None = None) -> DataFrame | None:
+        """The stored rows with their files' ``_metadata``; None if there is no file.
 
         Columns match by name, ignoring case. Extra ones are not read and absent ones are null.
         """
-        reader = self.spark.read.schema(self.schema)
-        return reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).parquet(self.path)
-
-    def read(self) -> DataFrame:
-        """The stored rows; none if the table is missing."""
-        if not self.exists():
+        reader = self.spark.read.format("parquet").schema(self.schema)
+        return self.load(
+            reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False), folders
+        )
+
+    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its folders. What is missing reads as empty."""
+        rows = self.scan(folders)
+        if rows is None:
             return no_rows(self.spark, self.schema)
-        return self.scan().selectExpr(*self.schema.names)
-
-    def partition_label(self) -> Column:
-        """A row's partition values as one text. A filter on it prunes folders."""
-        return F.concat_ws("/", *self.partition_by)
+        return rows.selectExpr(*self.schema.names)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with any of ``rows``; other folders stay shut."""
+        """The stored rows that share a partition with any of ``rows``."""
         if not self.partition_by or not self.exists():
             return self.read()
-        folder = self.partition_label()
-        touched = [row[0] for row in rows.select(folder).distinct().collect()]
-        return self.read().where(folder.isin(touched))
+        touched = rows.select(self.partition_folder()).distinct().collect()
+        return self.read(folder for (folder,) in touched)
 
-    def require_stored_schema(self, rows: DataFrame) -> None:
-        """Raise unless ``rows`` have the columns of the files, which older code may have written."""
+    def require_stored_schema(self, offered: StructType) -> None:
+        """Raise unless these are the columns of the files, which older code may have written."""
         stored = self.schema
         if self.exists():
-            found = self.spark.read.parquet(self.path).schema
-            stored = StructType(
-                [self.schema[f.name] if f.name in self.partition_by else f for f in found]
-            )
-        if changes := schema_changes(stored, rows.schema):
+            in_file = self.spark.read.parquet(str(self.location.first_file())).schema
+            stored = StructType([*in_file, *(self.schema[name] for name in self.partition_by)])
+        if changes := schema_changes(stored, offered):
             raise SchemaChangeError(self.name, changes)
 
     def as_distributed(self) -> Self:
@@ -106,16 +149,16 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
-        write_together([(self, Mode.APPEND, rows)])
+        write_together([Write(self, Mode.APPEND, rows)])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. ``rows`` may be derived from it."""
-        write_together([(self, Mode.OVERWRITE, rows)])
+        write_together([Write(self, Mode.OVERWRITE, rows)])
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into; an unpartitioned table is one."""
         mode = Mode.OVERWRITE_PARTITIONS if self.partition_by else Mode.OVERWRITE
-        write_together([(self, mode, rows)])
+        write_together([Write(self, mode, rows)])
 
     def write_files(self, rows: DataFrame, path: str) -> None:
         """Write ``rows`` to a new folder in this table's layout.
@@ -132,7 +175,12 @@ class Table:
         rows.write.partitionBy(*self.partition_by).parquet(path, compression="snappy")
 
 
-Write = tuple[Table, Mode, DataFrame]
+class Write(NamedTuple):
+    """Rows that are to be written to a table."""
+
+    table: Table
+    mode: Mode
+    rows: DataFrame
 
 
 def write_together(writes: Sequence[Write], receipt: str | None = None) -> None:
@@ -140,13 +188,19 @@ def write_together(writes: Sequence[Write], receipt: str | None = None) -> None:
 
     ``receipt`` names an empty file, relative to that folder, which appears along with the rows.
     """
-    if len({table.root for table, _, _ in writes}) != 1:
+    if len({write.table.root for write in writes}) != 1:
         raise ValueError("tables written together must share their root folder")
-    with pending_folder(writes[0][0].root_location) as pending:
-        for table, mode, rows in writes:
-            table.write_files(rows, str(pending / mode.value / table.name))
+    first = writes[0].table
+    with pending_folder(first.root_location) as pending:
+        side_by_side(
+            first.spark,
+            [
+                partial(table.write_files, rows, str(pending / f"{mode}/{table.name}"))
+                for table, mode, rows in writes
+            ],
+        )
         if receipt:
-            (pending / Mode.APPEND.value / receipt).touch()
+            (pending / f"{Mode.APPEND}/{receipt}").touch()
 
 
 def has_receipt(table: Table, receipt: str) -> bool:

@@ -17,7 +17,7 @@ _NEVER_TOO_OLD = "36500d"
 
 def landing_stream(table: Table) -> DataFrame:
     """The rows of the files in a table's folder, present and future, read with its schema."""
-    (table.root_location / table.name).make_folder()
+    table.location.make_folder()
     reader = table.spark.readStream.schema(table.schema).option("maxFileAge", _NEVER_TOO_OLD)
     return reader.parquet(table.path)
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from closebook.functions.dates import time_slot, utc_date
 from closebook.ingest.indexes import listed_symbols
+from closebook.operators.joins import join_with_hot_keys
 from closebook.operators.merge import upsert_latest
 from closebook.quality.logs import log_events
 from closebook.schemas import BINARY, BOOLEAN, DATE, LONG, STRING, TIMESTAMP, schema
@@ -61,7 +62,8 @@ class FetchHealth:
     def read(self) -> DataFrame:
         """One row per window that holds a request."""
         failures = F.col("throttled") + F.col("timeouts") + F.col("other_errors")
-        return self._totals.read().drop("day").withColumn("failure_rate", failures / F.col("requests"))
+        totals = self._totals.read().drop("day")
+        return totals.withColumn("failure_rate", failures / F.col("requests"))
 
     def _store(self, changed: DataFrame) -> None:
         upsert_latest(self._totals, checkpointed(changed), ["window_start"], ["requests"])
@@ -98,7 +100,7 @@ class UnansweredListings:
         return publish_each_batch(events, self._alerts, self._writes_for)
 
     def read(self, overdue_at: datetime | None = None) -> DataFrame:
-        """The listings without an answer; with ``overdue_at``, those whose hour had ended by then."""
+        """The listings without an answer; with ``overdue_at``, those whose hour was over."""
         alerts = self._alerts.read().where("NOT withdrawn").drop("withdrawn")
         if overdue_at is None:
             return alerts
@@ -117,28 +119,30 @@ class UnansweredListings:
         listed_at = F.col("listed_at")
         answered = (F.col("last") >= listed_at) | (F.col("first") <= listed_at + self.DEADLINE)
         answered = answered.eqNullSafe(True)
-        alerts = (
+        candidates = (
             self._alerts.read_partitions_of(events)
             .unionByName(listings, allowMissingColumns=True)
             .withColumn("slot", time_slot(listed_at, self.DEADLINE))
-            .join(answers, ["run_date", "symbol", "slot"], "left")
+        )
+        alerts = (
+            join_with_hot_keys(candidates, answers, ["run_date", "symbol", "slot"], "left")
             .where(F.isnotnull("withdrawn") | ~answered)
             .select(*self._LISTING.names, answered.alias("withdrawn"))
         )
         return [
-            (self._answers, Mode.OVERWRITE_PARTITIONS, answers),
-            (self._alerts, Mode.OVERWRITE_PARTITIONS, alerts),
+            Write(self._answers, Mode.OVERWRITE_PARTITIONS, answers),
+            Write(self._alerts, Mode.OVERWRITE_PARTITIONS, alerts),
         ]
 
     def _as_answer_times(self, answers: DataFrame) -> DataFrame:
-        """Offer each answer as the ``last`` of its clock hour and the ``first`` after the one before.
+        """Offer each answer as the ``last`` of its hour and the ``first`` after the hour before.
 
         A listing is answered exactly if its hour's last answer is not before it, or the next hour's
         first is in time. So it meets one row, however often its symbol is listed and fetched.
         """
         slot, at, never = time_slot("fetched_at", self.DEADLINE), F.col("fetched_at"), F.lit(None)
-        rows = F.stack(F.lit(2), slot, never, at, slot - 1, at, never).alias("slot", "first", "last")
-        return answers.select("run_date", "symbol", rows)
+        rows = F.stack(F.lit(2), slot, never, at, slot - 1, at, never)
+        return answers.select("run_date", "symbol", rows.alias("slot", "first", "last"))
 
 
 class Incidents:
@@ -191,8 +195,8 @@ class Incidents:
             (F.col("level") == "ERROR").cast("long").alias("errors"),
         )
         return [
-            (self._seen, Mode.APPEND, unseen.select("digest", "day")),
-            (self._slots, Mode.APPEND, self._summed(lines, "slot")),
+            Write(self._seen, Mode.APPEND, unseen.select("digest", "day")),
+            Write(self._slots, Mode.APPEND, self._summed(lines, "slot")),
         ]
 
     @staticmethod

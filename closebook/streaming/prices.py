@@ -14,9 +14,15 @@ from closebook.functions.measures import percent_change
 from closebook.ingest.lake import Lake
 from closebook.ingest.verdicts import judge_payloads, lake_rows, quarantine_rows
 from closebook.operators.dedup import latest_per_key, top_per_key
-from closebook.plans.prices import PRICE_KEY, VERSION, by_symbol, equity_versions, with_previous_close
+from closebook.plans.prices import (
+    PRICE_KEY,
+    VERSION,
+    by_symbol,
+    equity_versions,
+    with_previous_close,
+)
 from closebook.session import checkpointed
-from closebook.sources.files import data_files, file_identity
+from closebook.sources.files import file_identity
 from closebook.sources.publishing import Mode
 from closebook.sources.tables import Table, Write
 from closebook.streaming.landing import landing_stream
@@ -32,8 +38,8 @@ def ingest_continuously(payloads: DataFrame, lake: Lake) -> DataStreamWriter:
     def writes_for(batch: DataFrame) -> list[Write]:
         verdicts = checkpointed(judge_payloads(batch))
         return [
-            (lake.prices, Mode.APPEND, lake_rows(verdicts)),
-            (lake.quarantine, Mode.APPEND, quarantine_rows(verdicts)),
+            Write(lake.prices, Mode.APPEND, lake_rows(verdicts)),
+            Write(lake.quarantine, Mode.APPEND, quarantine_rows(verdicts)),
         ]
 
     return publish_each_batch(payloads, lake.prices, writes_for)
@@ -48,7 +54,7 @@ def load_continuously(lake: Table, warehouse: Warehouse) -> DataStreamWriter:
 
     def load(batch: DataFrame) -> None:
         files = batch.drop(*schemas.RAW_RECORD.names).distinct()
-        load_files(warehouse, batch, files, data_files(lake), str(uuid.uuid4()))
+        load_files(warehouse, lake, files, lambda _: batch, str(uuid.uuid4()))
 
     return each_batch(rows, warehouse.raw, load)
 
@@ -86,4 +92,6 @@ class PriceBoard:
         known = self._prices.read()
         versions = known.unionByName(equity_versions(raw).select(*known.columns))
         prices = latest_per_key(versions, PRICE_KEY, VERSION)
-        self._prices.overwrite(top_per_key(prices, ["symbol"], [F.desc("price_date")], 2).drop("place"))
+        self._prices.overwrite(
+            top_per_key(prices, ["symbol"], [F.desc("price_date")], 2).drop("place")
+        )

@@ -14,7 +14,9 @@ from closebook.sources.tables import Table, Write, has_receipt, write_together
 _STREAMS = "streams"
 
 
-def each_batch(stream: DataFrame, table: Table, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, table: Table, apply: Callable[[DataFrame], object]
+) -> DataStreamWriter:
     """Call ``apply``, for which a replay must be harmless, on every micro-batch.
 
     The stream's progress is kept under the root folder of ``table``, its main output.

@@ -40,6 +40,6 @@ class StockChangeFeed:
         is_news = F.col("snapshot_at") >= landed.agg(F.min("snapshot_at")).scalar()
         changes = STOCK_TRACKING.changes(stock_versions(lines)).where(is_news)
         return [
-            (self._feed, Mode.APPEND, changes),
-            (self._last_extract, Mode.OVERWRITE, newest_extract(lines)),
+            Write(self._feed, Mode.APPEND, changes),
+            Write(self._last_extract, Mode.OVERWRITE, newest_extract(lines)),
         ]

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook import schemas
 from closebook.operators.merge import high_water_mark, replace_keys
 from closebook.plans import increments
 from closebook.plans.prices import PRICE_KEY, current_prices, daily_fact
@@ -51,19 +52,17 @@ def restate_fact(fact: Table, raw_arrivals: DataFrame) -> DataFrame:
     if not fact.exists():
         rebuild_fact(fact, raw_arrivals)
         return fact.read().select(*PRICE_KEY, F.lit("inserted").alias("change_type"))
+    fact.require_stored_schema(schemas.VERSIONED_FACT)
     arrivals = checkpointed(current_prices(raw_arrivals).select(*increments.PRICE_COLUMNS))
     first_date = arrivals.agg(F.min("price_date")).first()[0] or date.max
     changes = checkpointed(increments.restated_rows(fact.read(), arrivals, first_date))
-    rows = changes.drop("change_type")
-    fact.require_stored_schema(rows)
-    replace_keys(fact, rows, PRICE_KEY)
+    replace_keys(fact, changes.drop("change_type"), PRICE_KEY)
     return changes.select(*PRICE_KEY, "change_type")
 
 
 def _extend(fact: Table, raw: DataFrame, step: Column, step_count: int) -> None:
     """Every key beyond the mark is new, so merging them is an append that rewrites no file."""
-    mark = high_water_mark(fact.read(), "price_date")
+    fact.require_stored_schema(schemas.VERSIONED_FACT)
+    mark = high_water_mark(fact.read([fact.last_folder()]), "price_date") if fact.exists() else None
     marks = increments.marks_before_steps(raw, mark, step, step_count)
-    rows = increments.rows_beyond_marks(raw, marks, step)
-    fact.require_stored_schema(rows)
-    fact.append(rows)
+    fact.append(increments.rows_beyond_marks(raw, marks, step))

@@ -6,11 +6,10 @@ from pyspark.sql.types import StructType
 from closebook import schemas
 from closebook.plans.prices import PRICE_KEY
 from closebook.quality.suite import CHECK_LABELS, CHECK_RESULTS
-from closebook.schemas import DATE, LONG, STRING, TIMESTAMP, schema
+from closebook.schemas import DATE, STRING, TIMESTAMP, schema
+from closebook.sources.files import FILE_IDENTITY
 from closebook.sources.tables import Table
 
-FILE_IDENTITY = schema(file_path=STRING, file_size=LONG, file_modification_time=TIMESTAMP)
-
 
 def monthly_table(spark: SparkSession, root: str, name: str, columns: StructType) -> Table:
     """Prices in folders by year and month, sorted so that a scan for one symbol skips the rest."""
@@ -34,9 +33,13 @@ class Warehouse:
 
         raw = schema(schemas.RAW_PRICES, load_id=STRING)
         self.raw = Table(spark, root, "raw_prices", raw, ["run_date"], ["trade_date", "symbol"])
-        self.loaded_files = table("loaded_files", schema(FILE_IDENTITY, run_date=DATE, load_id=STRING))
+        self.loaded_files = table(
+            "loaded_files", schema(FILE_IDENTITY, run_date=DATE, load_id=STRING)
+        )
 
-        self.staging = monthly_table(spark, root, "staging_prices", schema(schemas.STAGED, schemas.MONTH))
+        self.staging = monthly_table(
+            spark, root, "staging_prices", schema(schemas.STAGED, schemas.MONTH)
+        )
         self.curated = monthly_table(spark, root, "curated_prices", schemas.ENRICHED)
         self.fact = monthly_table(spark, root, "daily_prices", schemas.VERSIONED_FACT)
 
@@ -45,12 +48,9 @@ class Warehouse:
         self.history = table("stock_history", schemas.STOCK_HISTORY)
         self.classification_history = table("classification_history", schemas.STOCK_HISTORY)
 
-        self.check_results = table(
-            "check_results", schema(CHECK_RESULTS, gate_id=STRING, checked_at=TIMESTAMP)
-        )
-        self.quarantine = table(
-            "quarantined_prices", schema(schemas.RAW_PRICES, CHECK_LABELS, set_aside_at=TIMESTAMP)
-        )
+        self.check_results = table("check_results", schema(CHECK_RESULTS, checked_at=TIMESTAMP))
+        set_aside = schema(schemas.RAW_PRICES, CHECK_LABELS, set_aside_on=DATE)
+        self.quarantine = Table(spark, root, "quarantined_prices", set_aside, ["set_aside_on"])
 
     def raw_prices(self) -> DataFrame:
         """The whole raw table. ``load_id`` is null for the rows that were there from the start."""

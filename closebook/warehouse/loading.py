@@ -5,75 +5,93 @@ instance on a file with a wrongly typed column, adds neither. Lake files are nev
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook import schemas
-from closebook.operators.joins import broadcast_if_small
+from closebook.operators.joins import broadcast_if_small, join_with_hot_keys
 from closebook.session import checkpointed
-from closebook.sources.files import data_files, file_identity
+from closebook.sources.files import FILE_IDENTITY, data_files, file_identity
 from closebook.sources.publishing import Mode
-from closebook.sources.tables import Table, write_together
-from closebook.warehouse.layout import FILE_IDENTITY, Warehouse
+from closebook.sources.tables import Table, Write, write_together
+from closebook.warehouse.layout import Warehouse
 
 _FILE = [*FILE_IDENTITY.names, "run_date"]
 
 
 def load_lake(warehouse: Warehouse, lake: Table, run_dates: Sequence[date] | None = None) -> str:
     """Load the new files of some run dates' folders, or of all, and return the load's id."""
-    load_id = str(uuid.uuid4())
-    if lake.exists():
-        chosen = F.lit(True) if run_dates is None else F.col("run_date").isin(list(run_dates))
-        files = data_files(lake).where(chosen)
-        rows = lake.scan().select(*schemas.RAW_PRICES.names, *file_identity())
-        load_files(warehouse, rows, offered=files, present=files, load_id=load_id)
+    load_id, folders = str(uuid.uuid4()), lake.folders_for(run_dates)
+
+    def rows_in(new_folders: list[str]) -> DataFrame:
+        return lake.scan(new_folders).select(*schemas.RAW_PRICES.names, *file_identity())
+
+    load_files(warehouse, lake, data_files(lake, folders), rows_in, load_id)
     return load_id
 
 
 def load_files(
-    warehouse: Warehouse, rows: DataFrame, offered: DataFrame, present: DataFrame, load_id: str
+    warehouse: Warehouse,
+    lake: Table,
+    offered: DataFrame,
+    rows_in: Callable[[list[str]], DataFrame],
+    load_id: str,
 ) -> None:
-    """Append the ``rows`` of those ``offered`` files that were not loaded before.
+    """Append the rows of those ``offered`` lake files that were not loaded before.
 
-    ``present`` lists the files that the lake has now. A folder that has lost a loaded file was
-    rewritten, by a re-ingest or by compaction, and its new files repeat rows under new names.
-    From such a folder only the rows that the raw table doesn't hold yet are taken.
+    ``rows_in`` is given the folders of those files, and returns at least their rows.
+
+    A folder that has lost a loaded file was rewritten, by a re-ingest or by compaction, and its new
+    files repeat rows under new names. Of those, only what the raw table lacks is taken.
     """
     loaded = warehouse.loaded_files.read()
     new_files = checkpointed(offered.select(*_FILE).join(loaded, _FILE, "left_anti"))
     files_per_date = dict(new_files.groupBy("run_date").count().collect())
     if not files_per_date:
         return
-    in_new_folders = F.col("run_date").isin(list(files_per_date))
     new_paths = broadcast_if_small(new_files.select("file_path"), sum(files_per_date.values()))
-    added = rows.where(in_new_folders).join(new_paths, "file_path", "left_semi")
-    added = added.select(*schemas.RAW_PRICES.names)
+    added = join_with_hot_keys(
+        rows_in(lake.folders_for(files_per_date)), new_paths, ["file_path"], "left_semi"
+    ).selectExpr(*schemas.RAW_PRICES.names)
 
-    lost_files = loaded.where(in_new_folders).join(present, _FILE, "left_anti")
-    if rewritten := [row.run_date for row in lost_files.select("run_date").distinct().collect()]:
+    if rewritten := _rewritten_dates(lake, loaded.where(F.col("run_date").isin(*files_per_date))):
         suspect = F.col("run_date").isin(rewritten)
-        held = warehouse.raw.read().where(suspect).select(*added.columns)
+        held = warehouse.raw.read(warehouse.raw.folders_for(rewritten)).drop("load_id")
         added = added.where(~suspect).unionByName(added.where(suspect).exceptAll(held))
 
     stamp = F.lit(load_id)
     write_together(
         [
-            (warehouse.raw, Mode.APPEND, added.withColumn("load_id", stamp)),
-            (warehouse.loaded_files, Mode.APPEND, new_files.withColumn("load_id", stamp)),
+            Write(warehouse.raw, Mode.APPEND, added.withColumn("load_id", stamp)),
+            Write(warehouse.loaded_files, Mode.APPEND, new_files.withColumn("load_id", stamp)),
         ]
     )
 
 
-def load_history(warehouse: Warehouse) -> DataFrame:
-    """Per load and run date: the ``files`` it took in, and the ``rows`` and ``volume`` it added."""
-    keys = ["load_id", "run_date"]
-    files = warehouse.loaded_files.read().groupBy(*keys).agg(F.count("*").alias("files"))
+def load_history(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
+    """Per run date, the ``files`` that one load, or each, took in and the ``rows`` it added."""
+    keys, files, folders = ["load_id", "run_date"], warehouse.loaded_files.read(), None
+    if load_id:
+        files = files.where(F.col("load_id") == load_id)
+        folders = warehouse.raw.folders_for(_dates_of(files))
     rows = (
-        warehouse.raw.read()
+        warehouse.raw.read(folders)
         .groupBy(*keys)
         .agg(F.count("*").alias("rows"), F.sum("volume").alias("volume"))
     )
-    return files.join(rows, keys, "left").fillna(0, "rows")
+    file_counts = files.groupBy(*keys).agg(F.count("*").alias("files"))
+    return file_counts.join(rows, keys, "left").fillna(0, "rows")
+
+
+def _rewritten_dates(lake: Table, loaded: DataFrame) -> list[date]:
+    """The run dates of those ``loaded`` files that the lake no longer has."""
+    if not (known := _dates_of(loaded)):
+        return []
+    return _dates_of(loaded.join(data_files(lake, lake.folders_for(known)), _FILE, "left_anti"))
+
+
+def _dates_of(files: DataFrame) -> list[date]:
+    return [row.run_date for row in files.select("run_date").distinct().collect()]

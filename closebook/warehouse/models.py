@@ -5,12 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.dates import year_and_month
+from closebook.functions.dates import utc_date, year_and_month
 from closebook.operators.checks import union_all
 from closebook.plans import prices, stocks
 from closebook.quality.suite import offending_rows, passing_rows
-from closebook.sources.tables import Table
-from closebook.warehouse.fact import extend_fact, rebuild_fact
+from closebook.session import side_by_side
+from closebook.sources.publishing import Mode
+from closebook.sources.tables import Table, Write, write_together
+from closebook.warehouse.fact import extend_fact
 from closebook.warehouse.layout import Warehouse
 from closebook.warehouse.snapshots import Gate, snapshot_if_checks_pass
 
@@ -38,12 +40,14 @@ def full_refresh(warehouse: Warehouse, as_of: datetime, *, quarantine: bool = Fa
     With ``quarantine``, rows that fail a check are stored aside and left out of the models and
     the checks, which unblocks a gate that a few bad rows keep shut.
     """
-    raw = warehouse.raw_prices()
+    raw, writes = warehouse.raw_prices(), []
     if quarantine:
-        warehouse.quarantine.append(offending_rows(raw).withColumn("set_aside_at", F.lit(as_of)))
+        set_aside = offending_rows(raw).withColumn("set_aside_on", utc_date(F.lit(as_of)))
+        writes.append(Write(warehouse.quarantine, Mode.OVERWRITE_PARTITIONS, set_aside))
         raw = passing_rows(raw)
-    rebuild_fact(warehouse.fact, raw)
-    rebuild_dimension(warehouse, raw, as_of)
+    writes.append(Write(warehouse.fact, Mode.OVERWRITE, prices.daily_fact(raw)))
+    writes.append(Write(warehouse.dimension, Mode.OVERWRITE, stocks.stock_dimension(raw, as_of)))
+    write_together(writes)
     return snapshot_if_checks_pass(warehouse, raw, as_of)
 
 
@@ -51,7 +55,9 @@ def promote_layers(warehouse: Warehouse) -> None:
     """Store the staged prices without repeats and, from those, the enriched equity prices."""
     staged = prices.current_by_series(warehouse.raw_prices())
     warehouse.staging.overwrite(staged.withColumns(year_and_month("price_date")))
-    warehouse.curated.overwrite(prices.enriched_prices(prices.equity_only(warehouse.staging.read())))
+    warehouse.curated.overwrite(
+        prices.enriched_prices(prices.equity_only(warehouse.staging.read()))
+    )
 
 
 def build_models(warehouse: Warehouse, database: str, built_at: datetime) -> None:
@@ -63,8 +69,13 @@ def build_models(warehouse: Warehouse, database: str, built_at: datetime) -> Non
     raw = warehouse.raw_prices()
     prices.staged_prices(raw).createOrReplaceTempView(STAGED_VIEW)
     prices.enriched_prices(prices.current_prices(raw)).createOrReplaceTempView(ENRICHED_VIEW)
-    extend_fact(warehouse.fact, raw)
-    rebuild_dimension(warehouse, raw, built_at)
+    side_by_side(
+        warehouse.spark,
+        [
+            lambda: extend_fact(warehouse.fact, raw),
+            lambda: rebuild_dimension(warehouse, raw, built_at),
+        ],
+    )
     warehouse.spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :root",
         {"name": database, "root": warehouse.root},

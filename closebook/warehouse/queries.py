@@ -67,7 +67,9 @@ def fact_incremental_merge(
     return published_columns(warehouse.fact.read())
 
 
-def restate_late_data(spark: SparkSession, folder: str, built_at: datetime = FIRST_BUILD_AT) -> DataFrame:
+def restate_late_data(
+    spark: SparkSession, folder: str, built_at: datetime = FIRST_BUILD_AT
+) -> DataFrame:
     """A fact built at some time and then restated with all later rows, and how each row fared."""
     warehouse = _warehouse(spark, folder)
     raw, was_there = warehouse.raw_prices(), F.col("ingested_at") < built_at
@@ -81,21 +83,22 @@ def restate_late_data(spark: SparkSession, folder: str, built_at: datetime = FIR
     )
 
 
-def merge_upsert(spark: SparkSession, folder: str, stored_through: date = END_OF_FEBRUARY) -> DataFrame:
+def merge_upsert(
+    spark: SparkSession, folder: str, stored_through: date = END_OF_FEBRUARY
+) -> DataFrame:
     """Prices stored through a run date with those of later runs upserted, and each row's fate."""
-    columns = schemas.schema(
-        schemas.schema(symbol=schemas.STRING, price_date=schemas.DATE), schemas.MEASURES, schemas.LINEAGE
-    )
-    table = monthly_table(spark, scratch_folder(spark), "prices", schemas.schema(columns, schemas.MONTH))
+    columns = schemas.schema(schemas.PRICE, schemas.MONTH)
+    table = monthly_table(spark, scratch_folder(spark), "prices", columns)
     raw, is_stored = Inputs(spark, folder).raw_prices, F.col("run_date") <= stored_through
-    target, source = (
-        current_prices(raw.where(side)).select(*columns.names).withColumns(year_and_month("price_date"))
-        for side in (is_stored, ~is_stored)
-    )
+
+    def prices_of(rows: DataFrame) -> DataFrame:
+        return current_prices(rows).withColumns(year_and_month("price_date")).select(*columns.names)
+
+    target, source = prices_of(raw.where(is_stored)), prices_of(raw.where(~is_stored))
     table.overwrite(target)
     actions = checkpointed(merge_actions(table.read(), source, PRICE_KEY))
     upsert(table, source, PRICE_KEY)
-    merged = table.read().select(*columns.names)
+    merged = table.read().select(*schemas.PRICE.names)
     return merged.join(actions, list(PRICE_KEY), "left").fillna("kept", "merge_action")
 
 
@@ -271,7 +274,7 @@ def _write_in_fragments(lake: Table, rows: DataFrame, fragments: int) -> None:
     for number, part in enumerate(parts.children()):
         for folder in part.children():
             for file in folder.children():
-                file.merge_into(lake.root_location / f"{lake.name}/{folder.name}/{number}-{file.name}")
+                file.merge_into(lake.location / f"{folder.name}/{number}-{file.name}")
 
 
 def _load_in_two_deliveries(spark: SparkSession, folder: str) -> tuple[Warehouse, Table, list[str]]:

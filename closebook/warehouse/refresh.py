@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import days_between, weekdays_between
 from closebook.ingest.job import IngestRun, ingest
 from closebook.ingest.lake import Lake
+from closebook.session import side_by_side
 from closebook.sources.inputs import Payloads
 from closebook.warehouse.fact import extend_fact_run_by_run, restate_fact
 from closebook.warehouse.layout import Warehouse
@@ -58,18 +60,22 @@ class Refresher:
         return self._run(days_between(first, last), as_of, force=True)
 
     def _run(self, run_dates: Sequence[date], as_of: datetime | None, force: bool) -> Report:
-        warehouse, fact = self.warehouse, self.warehouse.fact
-        as_of = as_of or datetime.now(UTC)
+        warehouse, as_of = self.warehouse, as_of or datetime.now(UTC)
         run = ingest(self.lake, self.payloads, run_dates, self.index_name, force=force)
         load_id = load_lake(warehouse, self.lake.prices, run_dates)
-
         raw = warehouse.raw_prices()
-        arrives_with = F.when(F.isnotnull("load_id"), F.col("run_date"))
-        if not force:
-            extend_fact_run_by_run(fact, raw, run_dates, arrives_with)
-        elif fact.exists():
-            restate_fact(fact, warehouse.raw.read().where(F.col("run_date").isin(list(run_dates))))
-        else:
-            restate_fact(fact, raw)
-        rebuild_dimension(warehouse, raw, as_of)
+        update_fact = self._restate_fact if force else self._extend_fact
+        side_by_side(
+            warehouse.spark,
+            [lambda: update_fact(raw, run_dates), lambda: rebuild_dimension(warehouse, raw, as_of)],
+        )
         return Report(run, load_id, snapshot_if_checks_pass(warehouse, raw, as_of))
+
+    def _extend_fact(self, raw: DataFrame, run_dates: Sequence[date]) -> None:
+        arrives_with = F.when(F.isnotnull("load_id"), F.col("run_date"))
+        extend_fact_run_by_run(self.warehouse.fact, raw, run_dates, arrives_with)
+
+    def _restate_fact(self, raw: DataFrame, run_dates: Sequence[date]) -> None:
+        """Apply all that these dates ever loaded, in case an attempt stopped after its load."""
+        fact, loaded = self.warehouse.fact, self.warehouse.raw
+        restate_fact(fact, loaded.read(loaded.folders_for(run_dates)) if fact.exists() else raw)

@@ -1,6 +1,5 @@
 """Keeping type-2 histories of stocks, and the gate that decides whether a snapshot is taken."""
 
-import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -58,8 +57,10 @@ def snapshot_if_checks_pass(warehouse: Warehouse, raw: DataFrame, as_of: datetim
     """
     outcomes = check_layers(raw, warehouse.fact.read(), warehouse.dimension.read()).collect()
     results = literal_rows(warehouse.spark, CHECK_RESULTS, outcomes)
-    stamps = {"gate_id": F.lit(str(uuid.uuid4())), "checked_at": F.lit(as_of)}
-    warehouse.check_results.append(results.withColumns(stamps))
+    other_times = warehouse.check_results.read().where(F.col("checked_at") != as_of)
+    warehouse.check_results.overwrite(
+        other_times.unionByName(results.coalesce(1).withColumn("checked_at", F.lit(as_of)))
+    )
     passed = all(outcome.failures == 0 for outcome in outcomes)
     if passed:
         snapshot_dimension(warehouse, as_of)

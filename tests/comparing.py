@@ -8,22 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from closebook import sql_specs
-
-INPUT_TABLES = (
-    "raw_prices",
-    "price_payloads",
-    "index_payloads",
-    "ingest_ledger",
-    "stock_extracts",
-    "run_logs",
-)
+from tests.building import INPUT_SCHEMAS
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in ``folder``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
+        for table in INPUT_SCHEMAS:
             connection.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
