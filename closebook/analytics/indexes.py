@@ -5,7 +5,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.analytics.vectors import MIN_RETURNS, centred, dense_returns, return_series
+from closebook.analytics.vectors import (
+    MIN_RETURNS,
+    centred,
+    dense_returns,
+    in_symbol_order,
+    return_series,
+)
 from closebook.operators.dedup import earliest_per_key
 from closebook.operators.history import valid_at
 from closebook.operators.joins import join_with_hot_keys
@@ -58,7 +64,7 @@ def peer_correlations(
     )
 
     def correlate(tile: pa.Table) -> pa.Table:
-        return _correlate_tile(tile.sort_by("symbol").combine_chunks().to_batches()[0], min_days)
+        return _correlate_tile(in_symbol_order(tile), min_days)
 
     pairs = tiled.groupBy("index_name", "low", "high").applyInArrow(correlate, _PAIRS)
     return earliest_per_key(pairs, ["symbol_a", "symbol_b"], ["index_name"]).drop("index_name")

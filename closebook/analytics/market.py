@@ -71,7 +71,7 @@ def betas(prices: DataFrame, min_returns: int = 60) -> DataFrame:
     """The least-squares line of each stock's log returns on those of the equal-weighted market."""
     moves = returns(prices)
     market = moves.groupBy("price_date").agg(F.avg("log_return").alias("market"))
-    varies = F.min("log_return") != F.max("log_return")
+    varies = (F.min("log_return") != F.max("log_return")) & (F.min("market") != F.max("market"))
     return (
         moves.join(per_day(market), "price_date")
         .groupBy("symbol")

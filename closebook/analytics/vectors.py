@@ -1,7 +1,5 @@
 """Each stock's log returns as one sparse vector over the calendar."""
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,10 +24,9 @@ def moving_series(prices: DataFrame, min_returns: int = MIN_RETURNS) -> DataFram
     return return_series(prices, min_returns).where(F.array_min("returns") < F.array_max("returns"))
 
 
-def calendar_of(series: DataFrame) -> np.ndarray:
-    """The sorted days on which any of the series has a return."""
-    days = series.select(F.explode("days")).distinct().collect()
-    return np.array(sorted(day for (day,) in days), dtype=np.int32)
+def in_symbol_order(series: pa.Table) -> pa.RecordBatch:
+    """A task's group of series as one batch, whose order does not depend on the shuffle."""
+    return series.sort_by("symbol").combine_chunks().to_batches()[0]
 
 
 def dense_returns(series: pa.RecordBatch, calendar: np.ndarray | None = None) -> np.ndarray:
@@ -52,20 +49,3 @@ def unit_vectors(series: pa.RecordBatch, calendar: np.ndarray | None = None) ->
     """Centred returns scaled to length 1, so that dot products measure how alike stocks move."""
     vectors = centred(dense_returns(series, calendar))
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def sum_over_batches(
-    series: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
-) -> np.ndarray:
-    """Add up a matrix of fixed ``shape`` over all batches: within each task, then across tasks."""
-
-    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(contribution, batches), np.zeros(shape)).ravel()
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total[cells]})
-
-    sums = series.mapInArrow(task_total, "cell long, value double").groupBy("cell").sum("value")
-    cells, values = (column.to_numpy() for column in sums.toArrow().columns)
-    matrix = np.zeros(shape)
-    matrix.flat[cells] = values
-    return matrix

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from closebook.catalog import named_queries
 from closebook.ingest.job import IngestRun, ingest
@@ -13,12 +14,24 @@ from closebook.quality.suite import raw_freshness
 from closebook.session import build_session, checkpointed
 from closebook.sources.files import compact
 from closebook.sources.inputs import Inputs
+from closebook.streaming.landing import LandingInputs
+from closebook.streaming.monitors import FetchHealth, Incidents, UnansweredListings
+from closebook.streaming.prices import (
+    PriceBoard,
+    ingest_continuously,
+    load_continuously,
+    restate_continuously,
+)
+from closebook.streaming.sinks import drain
+from closebook.streaming.stocks import StockChangeFeed
 from closebook.warehouse import models
 from closebook.warehouse.layout import Warehouse
 from closebook.warehouse.loading import load_history, load_lake
 from closebook.warehouse.refresh import Refresher, Report
 from closebook.warehouse.snapshots import Gate, snapshot_extracts
 
+STREAMS = ("ingest", "load", "fact", "board", "changes", "health", "unanswered", "incidents")
+
 
 class Commands:
     """One method per command. Each returns whether all went well."""
@@ -100,6 +113,15 @@ class Commands:
         _print(age)
         return age.first().status != "error"
 
+    def follow(self) -> bool:
+        """Run a streaming job on input tables that are folders in which files land."""
+        writer, seconds = self._stream_writer(self._options.stream), self._options.every
+        if seconds is None:
+            drain(writer)
+        else:
+            writer.trigger(processingTime=f"{seconds} seconds").start().awaitTermination()
+        return True
+
     def query(self) -> bool:
         """Run a ready-made query on the input tables."""
         rows = named_queries()[self._options.name](self._spark, self._options.inputs)
@@ -109,6 +131,29 @@ class Commands:
             rows.show(truncate=False)
         return True
 
+    def _stream_writer(self, name: str) -> DataStreamWriter:
+        spark, root = self._spark, f"{self._options.root}/{name}"
+        landing = LandingInputs(spark, self._options.inputs)
+        match name:
+            case "ingest":
+                return ingest_continuously(landing.price_payloads, self._lake())
+            case "load":
+                return load_continuously(self._lake().prices, self._warehouse())
+            case "fact":
+                return restate_continuously(landing.raw_prices, Warehouse(spark, root).fact)
+            case "board":
+                return PriceBoard(spark, root).follow(landing.raw_prices)
+            case "changes":
+                return StockChangeFeed(spark, root).follow(landing.stock_extracts)
+            case "health":
+                return FetchHealth(spark, root).follow(landing.price_payloads)
+            case "unanswered":
+                alerts = UnansweredListings(spark, root)
+                return alerts.follow(landing.index_payloads, landing.price_payloads)
+            case "incidents":
+                return Incidents(spark, root).follow(landing.run_logs)
+        raise ValueError(f"there is no stream {name}")
+
     def _inputs(self) -> Inputs:
         return Inputs(self._spark, self._options.inputs)
 
@@ -132,7 +177,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     options = {
-        "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+        "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of those below"},
+        "stream": {"choices": STREAMS},
+        "--every": {"type": int, "metavar": "SECONDS", "help": "keep running at this interval"},
         "--inputs": {"required": True, "help": "folder of the input tables"},
         "--root": {"required": True, "help": "folder that holds the lake and the warehouse"},
         "--earlier": {"help": "folder with the raw_prices and ingest_ledger to carry on from"},
@@ -160,6 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
         Commands.classify: ("--inputs", *stored),
         Commands.compact: stored,
         Commands.freshness: stored,
+        Commands.follow: ("stream", "--inputs", *stored, "--every"),
         Commands.query: ("name", "--inputs", "--output"),
     }
     parser = argparse.ArgumentParser(prog="closebook", description=__doc__)
@@ -169,6 +217,11 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for name in names:
             subparser.add_argument(name, **options[name])
+    query_parser = subparsers.choices[Commands.query.__name__]
+    query_parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    query_parser.epilog = "\n".join(
+        f"{name}\n    {query.__doc__}" for name, query in named_queries().items()
+    )
     return parser
 
 

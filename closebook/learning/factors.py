@@ -1,8 +1,8 @@
 """The dominant common factor of stock returns.
 
 The stock-by-stock matrix of dot products is far too large to form, but it has the same leading
-eigenvalue as the day-by-day one, whose size depends only on the calendar. Tasks add that one up,
-and its leading eigenvector, the factor's daily path, gives each stock's loading in a second pass.
+eigenvalue as the day-by-day one, whose size depends only on the calendar. The leading eigenvector
+of that one is the factor's daily path, and gives each stock's loading in one more pass.
 """
 
 from collections.abc import Iterator
@@ -10,32 +10,28 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from closebook.analytics.vectors import calendar_of, moving_series, sum_over_batches, unit_vectors
+from closebook.analytics.vectors import moving_series, unit_vectors
 from closebook.schemas import DOUBLE, LONG, STRING, schema
 from closebook.session import checkpointed
 from closebook.sources.literals import no_rows
 
 LOADINGS = schema(symbol=STRING, observations=LONG, loading=DOUBLE, explained_share=DOUBLE)
 
+_TOLERANCE = 1e-10
+_MAX_PASSES = 200
 
-def dominant_factor(prices: DataFrame) -> DataFrame:
+
+def dominant_factor(prices: DataFrame, basis_size: int = 384) -> DataFrame:
     """Each stock's loading, signed so that they sum to more than zero, and the share explained."""
     series = checkpointed(moving_series(prices))
-    calendar = calendar_of(series)
-    if not len(calendar):
+    days = series.select(F.explode("days")).distinct().collect()
+    if not days:
         return no_rows(prices.sparkSession, LOADINGS)
-
-    def moments(batch: pa.RecordBatch) -> np.ndarray:
-        vectors = unit_vectors(batch, calendar)
-        return np.vstack([vectors.T @ vectors, vectors.sum(axis=0)])
-
-    totals = sum_over_batches(series, moments, (len(calendar) + 1, len(calendar)))
-    products, vector_sum = totals[:-1], totals[-1]
-    eigenvalues, eigenvectors = np.linalg.eigh(products)
-    strength, path = eigenvalues[-1], eigenvectors[:, -1]
-    weights = path * np.copysign(1 / np.sqrt(strength), vector_sum @ path)
-    share = strength / np.trace(products)
+    calendar = np.sort([day for (day,) in days])
+    strength, path = _leading_path(series, calendar, min(basis_size, len(calendar)))
+    share = strength / series.count()
 
     def loadings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -43,9 +39,47 @@ def dominant_factor(prices: DataFrame) -> DataFrame:
                 {
                     "symbol": batch["symbol"],
                     "observations": batch["days"].value_lengths().cast(pa.int64()),
-                    "loading": unit_vectors(batch, calendar) @ weights,
+                    "loading": unit_vectors(batch, calendar) @ path / np.sqrt(strength),
                     "explained_share": np.full(batch.num_rows, share),
                 }
             )
 
     return series.mapInArrow(loadings, LOADINGS)
+
+
+def _leading_path(series: DataFrame, calendar: np.ndarray, width: int) -> tuple[float, np.ndarray]:
+    """The leading eigenpair of the day-by-day matrix, by subspace iteration on ``width`` paths.
+
+    A calendar no longer than that is solved in the first pass. A longer one takes a few passes,
+    and no matrix is ever larger than days by ``width``.
+    """
+    image = np.random.default_rng(0).normal(size=(len(calendar), width))
+    for _ in range(_MAX_PASSES):
+        basis = np.linalg.qr(image)[0]
+        image, vector_sum = _multiply(series, calendar, basis)
+        values, mixes = np.linalg.eigh(basis.T @ image)
+        strength, path = values[-1], basis @ mixes[:, -1]
+        if np.linalg.norm(image @ mixes[:, -1] - strength * path) <= _TOLERANCE * strength:
+            return strength, np.copysign(1, vector_sum @ path) * path
+    raise ArithmeticError("no factor stands out from the next ones; try a larger basis")
+
+
+def _multiply(
+    series: DataFrame, calendar: np.ndarray, basis: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The day-by-day matrix times ``basis``, and the sum of all the stocks' vectors."""
+    shape = (len(calendar), basis.shape[1] + 1)
+
+    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            vectors = unit_vectors(batch, calendar)
+            total += vectors.T @ np.column_stack([vectors @ basis, np.ones(len(vectors))])
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
+
+    sums = series.mapInArrow(task_total, "cell long, value double").groupBy("cell").sum("value")
+    cells, values = (column.to_numpy() for column in sums.toArrow().columns)
+    matrix = np.zeros(shape)
+    matrix.flat[cells] = values
+    return matrix[:, :-1], matrix[:, -1]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.analytics.series import preceding_prices, prices_so_far
+from closebook.functions.measures import price_range
 from closebook.plans.prices import PRICE_KEY, by_symbol, returns
 from closebook.session import checkpointed
 
@@ -49,9 +50,14 @@ def forecast_volume(prices: DataFrame, split: date) -> DataFrame:
 
 
 def forecast_large_moves(prices: DataFrame, split: date) -> DataFrame:
-    """Whether each move was large, and its ``probability`` by logistic regression on past moves."""
+    """Whether each move was large, and its ``probability`` given past moves and daily ranges."""
     size = F.abs("log_return")
-    past = _past_means(F.least(size, F.lit(_MOVE_CEILING)))
+    day_range = F.abs(price_range(F.col("high_price"), F.col("low_price"))) / F.col("close_price")
+    past = {
+        f"{name}_{span}": mean
+        for name, value in {"move": size, "range": F.coalesce(day_range, size)}.items()
+        for span, mean in _past_means(F.least(value, F.lit(_MOVE_CEILING))).items()
+    }
     examples = _with_full_history(returns(prices), large_move=size > LARGE_MOVE, **past)
     features = [F.log(F.col(name) + _MOVE_FLOOR) for name in past]
     training = _training_set(examples, split, features, F.col("large_move").cast("double"))

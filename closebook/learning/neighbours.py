@@ -1,112 +1,111 @@
 """The stocks that move most like each stock, found without comparing all pairs.
 
-This is an inverted-file search (Jegou et al., 2011). Stocks are grouped into cells around centres,
-and each looks for peers only in the few cells nearest to it. Similarities are exact; what is
-approximate is that a close peer may live in a cell that was not probed.
+This is a beam search down a k-means tree (Muja and Lowe, 2014). Each stock lives in one cell and
+visits the few nearest to it. The market starts as one cell, and a crowded cell is split around
+centres, so a larger market costs more levels, not more comparisons per level. Similarities are
+exact; what is approximate is that a close peer may live in a cell that was not visited.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.analytics.vectors import calendar_of, moving_series, sum_over_batches, unit_vectors
+from closebook.analytics.vectors import in_symbol_order, moving_series, unit_vectors
 from closebook.operators.dedup import top_per_key
-from closebook.operators.joins import broadcast_if_small
+from closebook.operators.joins import join_with_hot_keys
 from closebook.session import checkpointed
 
-# Centres travel with every task, which is what limits their number.
-MAX_CELLS = 4096
-MIN_CELL_SIZE = 64
-REFINING_PASSES = 2
+# Splitting a cell costs a shuffle of its visitors, which pays only beyond this many blocks of
+# residents. A sample of that size also places the new centres.
+_CROWDED_BLOCKS = 4
+_MAX_LEVELS = 8
+_KMEANS_PASSES = 5
 
-_CANDIDATES = "symbol string, peer string, similarity double"
+_SERIES = ("cell", "symbol", "days", "returns")
+_CENTRES = "cell string, symbol string, days array<int>, returns array<double>"
+_MATCHES = "symbol string, is_home boolean, peer string, similarity double"
 
 
-def similar_stocks(
-    prices: DataFrame, count: int = 5, probes: int = 8, block_size: int = 2048
-) -> DataFrame:
-    """``count`` peers for every stock with a direction, by falling similarity."""
-    return nearest_series(checkpointed(moving_series(prices)), count, probes, block_size)
+def similar_stocks(prices: DataFrame, count: int = 5, probes: int = 8) -> DataFrame:
+    """``count`` peers for every stock whose returns vary, by falling similarity."""
+    return nearest_series(checkpointed(moving_series(prices)), count, probes)
 
 
-def nearest_series(series: DataFrame, count: int, probes: int, block_size: int) -> DataFrame:
-    """The search itself, on stored or checkpointed return series.
+def nearest_series(series: DataFrame, count: int, probes: int, block_size: int = 2048) -> DataFrame:
+    """The search itself, on stored or checkpointed return series, visiting ``probes`` cells.
 
-    A crowded or popular cell is cut into tiles of about ``block_size`` residents by ``block_size``
-    visitors, which together still compare every visitor with every resident.
+    No cell is ever empty, so visiting one more cell than ``count`` always finds enough peers.
     """
-    stocks = series.count()
-    cells = min(int(2 * math.sqrt(stocks)), stocks // MIN_CELL_SIZE, MAX_CELLS)
-    probes = max(probes, count + 1)
-    if cells > probes:
-        placed = checkpointed(_place_in_cells(series, cells, probes))
-    else:
-        placed = series.withColumn("cells", F.lit([0, 0]))
-
-    stays = placed.select(*series.columns, F.posexplode("cells").alias("stop", "cell")).withColumn(
-        "is_resident", F.col("stop") == 0
-    )
-    is_resident = F.col("is_resident")
-    grids = stays.groupBy("cell").agg(
-        F.ceil(F.count_if(is_resident) / block_size).alias("resident_blocks"),
-        F.ceil(F.count_if(~is_resident) / block_size).alias("visitor_blocks"),
+    stays = checkpointed(_in_one_cell(series, count))
+    for _ in range(_MAX_LEVELS):
+        sizes = stays.groupBy("cell").agg(F.count_if("is_home").alias("residents"))
+        crowded = sizes.where(F.col("residents") > _CROWDED_BLOCKS * block_size)
+        if crowded.isEmpty():
+            break
+        stays = checkpointed(_split(stays, crowded, series, max(probes, count + 1), block_size))
+
+    placed = stays.join(series, "symbol")
+    found = _best_matches(
+        placed.where("NOT is_home"), placed.where("is_home"), count + 1, block_size
     )
-    tiled = (
-        stays.join(broadcast_if_small(grids.where("visitor_blocks > 0"), cells), "cell")
-        .withColumn("resident_block", _own_block_or_all(is_resident, "resident_blocks"))
-        .withColumn("visitor_block", _own_block_or_all(~is_resident, "visitor_blocks"))
-    )
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _best_in_tile(tile.sort_by("symbol").combine_chunks().to_batches()[0], count)
-
-    tiles = tiled.groupBy("cell", "resident_block", "visitor_block")
-    found = tiles.applyInArrow(search, _CANDIDATES)
-    best = top_per_key(found, ["symbol"], [F.desc("similarity"), "peer"], count)
+    others = found.where(F.col("symbol") != F.col("peer"))
+    best = top_per_key(others, ["symbol"], [F.desc("similarity"), "peer"], count)
     return best.select("symbol", "place", "peer", "similarity")
 
 
-def _place_in_cells(series: DataFrame, cells: int, probes: int) -> DataFrame:
-    """Add ``cells``: first the cell that a stock lives in, then those that it visits.
+def _in_one_cell(series: DataFrame, count: int) -> DataFrame:
+    """A row per stock and cell that it visits or, with ``is_home``, lives in.
 
-    Each centre starts at a stock, which stays in that cell. So no cell is empty, and visiting
-    one cell more than the number of peers wanted always finds enough of them.
+    Ties go to the smaller symbol, so of many identical series only the first few can be anyone's
+    peers. The others need no home, and a large group of copies is never compared with itself.
     """
-    calendar = calendar_of(series)
-    founders = series.orderBy(F.xxhash64("symbol")).limit(cells).toArrow()
-    founders = founders.combine_chunks().to_batches()[0]
-    founder_symbols, centres = founders["symbol"], unit_vectors(founders, calendar)
-    for _ in range(REFINING_PASSES):
-        centres = _moved_to_members(series, centres, calendar)
+    shapes = series.select("symbol", F.xxhash64("days", "returns").alias("shape"))
+    residents = top_per_key(shapes, ["shape"], ["symbol"], count + 1)
+    stays = residents.selectExpr("symbol", "true AS is_home").union(
+        series.selectExpr("symbol", "false")
+    )
+    return stays.withColumns({"cell": F.lit(""), "similarity": F.lit(0.0)})
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            closeness = unit_vectors(batch, calendar) @ centres.T
-            founded = pc.index_in(batch["symbol"], founder_symbols).fill_null(-1).to_numpy()
-            home = np.where(founded >= 0, founded, closeness.argmax(axis=1))
-            nearest = np.argpartition(closeness, -probes, axis=1)[:, -probes:]
-            stops = pa.array(list(np.column_stack([home, nearest]).astype(np.int32)))
-            yield batch.append_column("cells", stops)
 
-    return series.mapInArrow(place, f"{series.schema.toNullable().toDDL()}, cells array<int>")
+def _split(
+    stays: DataFrame, crowded: DataFrame, series: DataFrame, probes: int, block_size: int
+) -> DataFrame:
+    """Replace the crowded cells by smaller ones, each named after a stock that lives there."""
+    moving = join_with_hot_keys(stays, crowded, ["cell"]).join(series, "symbol")
+    lot = F.pmod(F.xxhash64("symbol", "cell"), "residents")
+    sample = moving.where(F.col("is_home") & (lot < _CROWDED_BLOCKS * block_size))
+    centres = checkpointed(sample.groupBy("cell").applyInArrow(_centres_of, _CENTRES))
 
+    offers = _best_matches(moving, centres, probes, block_size).withColumnRenamed("peer", "cell")
+    founders = centres.selectExpr("symbol", "true AS is_home", "symbol AS cell", "2D AS similarity")
+    settled = join_with_hot_keys(stays, crowded, ["cell"], "left_anti")
+    choices = offers.unionByName(founders).unionByName(settled)
+    chosen = top_per_key(choices, ["symbol", "is_home"], [F.desc("similarity"), "cell"], probes)
+    return chosen.where("NOT is_home OR place = 1").drop("place")
 
-def _moved_to_members(series: DataFrame, centres: np.ndarray, calendar: np.ndarray) -> np.ndarray:
-    """One pass of k-means on the sphere."""
 
-    def member_sums(batch: pa.RecordBatch) -> np.ndarray:
-        vectors, sums = unit_vectors(batch, calendar), np.zeros_like(centres)
-        np.add.at(sums, (vectors @ centres.T).argmax(axis=1), vectors)
-        return sums
+def _best_matches(seekers: DataFrame, targets: DataFrame, count: int, block_size: int) -> DataFrame:
+    """Candidates that include each seeker's best ``count`` among all the targets of its cell.
 
-    sums = sum_over_batches(series, member_sums, centres.shape)
-    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-    return np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
+    A cell is cut into tiles of about ``block_size`` seekers by ``block_size`` targets, so a large
+    or popular one spreads over many tasks.
+    """
+    rows = seekers.select(*_SERIES, "is_home").unionByName(targets.select(*_SERIES), True)
+    is_target = F.isnull("is_home")
+    grids = rows.groupBy("cell").agg(
+        F.ceil(F.count_if(is_target) / block_size).alias("target_blocks"),
+        F.ceil(F.count_if(~is_target) / block_size).alias("seeker_blocks"),
+    )
+    return (
+        join_with_hot_keys(rows, grids.where("target_blocks * seeker_blocks > 0"), ["cell"])
+        .withColumn("target_block", _own_block_or_all(is_target, "target_blocks"))
+        .withColumn("seeker_block", _own_block_or_all(~is_target, "seeker_blocks"))
+        .groupBy("cell", "target_block", "seeker_block")
+        .applyInArrow(lambda tile: _best_in_tile(tile, count), _MATCHES)
+    )
 
 
 def _own_block_or_all(is_own_side: Column, blocks: str) -> Column:
@@ -114,26 +113,47 @@ def _own_block_or_all(is_own_side: Column, blocks: str) -> Column:
     return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(blocks) - 1)))
 
 
-def _best_in_tile(tile: pa.RecordBatch, count: int) -> pa.Table:
-    """Each visitor's best residents. Rows are sorted by symbol, so ties go to the smaller one."""
-    is_resident = tile["is_resident"].to_numpy(zero_copy_only=False)
-    residents, visitors = np.flatnonzero(is_resident), np.flatnonzero(~is_resident)
-    vectors, stock = unit_vectors(tile), tile["symbol"].dictionary_encode().indices.to_numpy()
-    similarity = vectors[visitors] @ vectors[residents].T
-    similarity[stock[visitors, None] == stock[None, residents]] = -np.inf
-
-    rows = np.arange(len(visitors))
-    peers = np.zeros((min(count, len(residents)), len(visitors)), dtype=int)
-    scores = np.zeros(peers.shape)
-    for place in range(len(peers)):
-        peers[place] = similarity.argmax(axis=1)
-        scores[place] = similarity[rows, peers[place]]
-        similarity[rows, peers[place]] = -np.inf
-    found = np.isfinite(scores)
+def _centres_of(sample: pa.Table) -> pa.Table:
+    """K-means on the sphere over a sample of a cell, each centre named after a member."""
+    rows = in_symbol_order(sample)
+    vectors, days = unit_vectors(rows), np.unique(rows["days"].flatten())
+    wanted = min(2 * math.isqrt(rows["residents"][0].as_py()), math.ceil(len(vectors) / 16))
+    centres = np.random.default_rng(0).choice(vectors, wanted, replace=False)
+    for _ in range(_KMEANS_PASSES):
+        nearest = (vectors @ centres.T).argmax(axis=1)
+        used, founders = np.unique(nearest, return_index=True)
+        sums = (used[:, None] == nearest) @ vectors
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return pa.table(
+        {
+            "cell": rows["cell"].take(founders),
+            "symbol": rows["symbol"].take(founders),
+            "days": [days] * len(centres),
+            "returns": list(centres),
+        }
+    )
+
+
+def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
+    """Each seeker's best targets, ties going to the smaller symbol."""
+    rows = in_symbol_order(tile)
+    is_target = rows["is_home"].is_null().to_numpy(zero_copy_only=False)
+    targets, seekers = np.flatnonzero(is_target), np.flatnonzero(~is_target)
+    vectors = unit_vectors(rows)
+    similarity = vectors[seekers] @ vectors[targets].T
+
+    each_seeker, peers, scores = np.arange(len(seekers)), [], []
+    for _ in range(min(count, len(targets))):
+        best = similarity.argmax(axis=1)
+        peers.append(targets[best])
+        scores.append(similarity[each_seeker, best])
+        similarity[each_seeker, best] = -np.inf
+    askers = np.tile(seekers, len(peers))
     return pa.table(
         {
-            "symbol": tile["symbol"].take(visitors[found.nonzero()[1]]),
-            "peer": tile["symbol"].take(residents[peers[found]]),
-            "similarity": scores[found],
+            "symbol": rows["symbol"].take(askers),
+            "is_home": rows["is_home"].take(askers),
+            "peer": rows["symbol"].take(np.concatenate(peers)),
+            "similarity": np.concatenate(scores),
         }
     )

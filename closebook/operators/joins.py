@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def per_day(rows: DataFrame) -> DataFrame:

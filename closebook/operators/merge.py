@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.dedup import latest_per_key
+from closebook.operators.joins import broadcast_if_small
 from closebook.session import checkpointed
 from closebook.sources.tables import Table
 
@@ -39,13 +40,13 @@ def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
 
 
 def replace_keys(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
-    """Make the source's rows the only stored rows of their keys, which may have many rows each.
+    """An upsert without the safeguards, for a source that is unique by construction.
 
     ``source`` is read several times, so it should be a stored or checkpointed DataFrame.
     """
-    kept = table.read_partitions_of(source).join(
-        source.select(*keys).distinct(), list(keys), "left_anti"
-    )
+    touched = table.rows_per_folder(source)
+    replaced = broadcast_if_small(source.select(*keys), sum(touched.values()))
+    kept = table.read(touched).join(replaced, list(keys), "left_anti")
     table.overwrite_partitions(kept.unionByName(source))
 
 

@@ -1,8 +1,8 @@
 """The rows by which a stored fact changes, found without rebuilding it.
 
 A new row needs one thing from the past: its symbol's preceding close, which may be arbitrarily
-old. Both plans read the past through a few columns only and reduce it to that one row per symbol
-before shuffling, so the shuffle grows with the change and not with the history.
+old. Both plans read the past through a few columns only and reduce it to that one row per symbol,
+so whole rows are shuffled only for the dates that change.
 """
 
 from collections.abc import Sequence
@@ -79,22 +79,14 @@ def rows_beyond_marks(raw: DataFrame, marks: Sequence[date | None], step: Column
     )
 
 
-def restated_rows(fact: DataFrame, arrivals: DataFrame, first_date: date) -> DataFrame:
+def restated_rows(fact: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The fact rows to store so that ``arrivals`` count, each with its ``change_type``.
 
-    ``arrivals`` has one version per symbol and date, none dated before ``first_date``. A version
-    replaces the stored one only if it is newer. The row after a changed close is repaired too.
+    ``arrivals`` is stored or checkpointed, with one version per symbol and date. A version replaces
+    the stored one only if it is newer. The row after a changed close is repaired too.
     """
-    since = arrivals.groupBy("symbol").agg(F.min("price_date").alias("since"))
-    history = fact.join(since, "symbol").withColumn("is_stored", F.lit(True))
-    is_affected = F.col("price_date") >= F.col("since")
-    in_affected_year = F.col("price_year") >= first_date.year
-    affected = history.where(is_affected & in_affected_year & (F.col("price_date") >= first_date))
-    seeds = latest_per_key(history.where(~is_affected), ["symbol"], ["price_date"])
-    candidates = (
-        arrivals.select(*PRICE_COLUMNS, F.lit(False).alias("is_stored"))
-        .unionByName(affected.select(*PRICE_COLUMNS, "is_stored", "prev_close_price"), True)
-        .unionByName(seeds.select(*PRICE_KEY, "close_price"), True)
+    candidates = arrivals.select(*PRICE_COLUMNS, F.lit(False).alias("is_stored")).unionByName(
+        _stored_context(fact, arrivals), allowMissingColumns=True
     )
 
     # A date has at most two candidates. The stored one wins a tie, so a replay changes nothing.
@@ -140,3 +132,24 @@ def _possible_predecessors(versions: DataFrame, is_new: Column, mark: date | Non
         versions.where(~is_recent), broadcast_if_small(unsettled, count), ["symbol"], "left_semi"
     )
     return recent.where(~is_new).unionByName(older)
+
+
+def _stored_context(fact: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each arriving symbol's stored rows from its earliest arrival on, and the close before those.
+
+    The former have ``is_stored`` true. The latter only lends its close and has it null.
+    """
+    day = F.col("price_date")
+    since = arrivals.groupBy("symbol").agg(F.min(day).alias("since"))
+    symbols, earliest = since.agg(F.count("*"), F.min("since")).first()
+    history = fact.join(broadcast_if_small(since, symbols), "symbol")
+    in_reach = F.make_date(*schemas.MONTH.names, F.lit(1)) >= F.trunc(F.lit(earliest), "month")
+    affected = history.where(in_reach & (day >= F.col("since"))).select(
+        *PRICE_COLUMNS, "prev_close_price", F.lit(True).alias("is_stored")
+    )
+    preceding = (
+        history.where(day < F.col("since"))
+        .groupBy("symbol")
+        .agg(F.max_by("close_price", day).alias("close_price"), F.max(day).alias("price_date"))
+    )
+    return affected.unionByName(preceding, allowMissingColumns=True)

@@ -127,12 +127,13 @@ class Table:
             return no_rows(self.spark, self.schema)
         return rows.selectExpr(*self.schema.names)
 
+    def rows_per_folder(self, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` belong in each folder."""
+        return dict(rows.groupBy(self.partition_folder()).count().collect())
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with any of ``rows``."""
-        if not self.partition_by or not self.exists():
-            return self.read()
-        touched = rows.select(self.partition_folder()).distinct().collect()
-        return self.read(folder for (folder,) in touched)
+        return self.read(self.rows_per_folder(rows) if self.exists() else None)
 
     def require_stored_schema(self, offered: StructType) -> None:
         """Raise unless these are the columns of the files, which older code may have written."""

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from closebook.sources.inputs import Inputs
 from closebook.sources.tables import Table
 from closebook.streaming.sinks import drain
 
@@ -22,6 +24,13 @@ def landing_stream(table: Table) -> DataFrame:
     return reader.parquet(table.path)
 
 
+class LandingInputs(Inputs):
+    """The input tables as streams. Each of them is a folder in which files land."""
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return landing_stream(Table(self.spark, self.folder, f"{table}.parquet", schema))
+
+
 class Replay:
     """Lands stored rows again, unchanged, in deliveries that span equal ranges of ``arrival``.
 

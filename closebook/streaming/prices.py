@@ -3,8 +3,6 @@
 None of them has a watermark: a price or a correction counts however late it lands.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -50,13 +48,10 @@ def load_continuously(lake: Table, warehouse: Warehouse) -> DataStreamWriter:
 
     This shares the record of loaded files with the bulk load, so the two can be used in turn.
     """
-    rows = landing_stream(lake).select(*schemas.RAW_PRICES.names, *file_identity())
-
-    def load(batch: DataFrame) -> None:
-        files = batch.drop(*schemas.RAW_RECORD.names).distinct()
-        load_files(warehouse, lake, files, lambda _: batch, str(uuid.uuid4()))
-
-    return each_batch(rows, warehouse.raw, load)
+    files = landing_stream(lake).select("run_date", *file_identity())
+    return each_batch(
+        files, warehouse.raw, lambda batch: load_files(warehouse, lake, batch.distinct())
+    )
 
 
 def restate_continuously(raw: DataFrame, fact: Table) -> DataStreamWriter:

@@ -54,8 +54,7 @@ def restate_fact(fact: Table, raw_arrivals: DataFrame) -> DataFrame:
         return fact.read().select(*PRICE_KEY, F.lit("inserted").alias("change_type"))
     fact.require_stored_schema(schemas.VERSIONED_FACT)
     arrivals = checkpointed(current_prices(raw_arrivals).select(*increments.PRICE_COLUMNS))
-    first_date = arrivals.agg(F.min("price_date")).first()[0] or date.max
-    changes = checkpointed(increments.restated_rows(fact.read(), arrivals, first_date))
+    changes = checkpointed(increments.restated_rows(fact.read(), arrivals))
     replace_keys(fact, changes.drop("change_type"), PRICE_KEY)
     return changes.select(*PRICE_KEY, "change_type")
 

@@ -5,13 +5,14 @@ instance on a file with a wrongly typed column, adds neither. Lake files are nev
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook import schemas
+from closebook.functions.dates import on_run_dates
 from closebook.operators.joins import broadcast_if_small, join_with_hot_keys
 from closebook.session import checkpointed
 from closebook.sources.files import FILE_IDENTITY, data_files, file_identity
@@ -24,51 +25,44 @@ _FILE = [*FILE_IDENTITY.names, "run_date"]
 
 def load_lake(warehouse: Warehouse, lake: Table, run_dates: Sequence[date] | None = None) -> str:
     """Load the new files of some run dates' folders, or of all, and return the load's id."""
-    load_id, folders = str(uuid.uuid4()), lake.folders_for(run_dates)
+    return load_files(warehouse, lake, data_files(lake, lake.folders_for(run_dates)))
 
-    def rows_in(new_folders: list[str]) -> DataFrame:
-        return lake.scan(new_folders).select(*schemas.RAW_PRICES.names, *file_identity())
 
-    load_files(warehouse, lake, data_files(lake, folders), rows_in, load_id)
-    return load_id
-
-
-def load_files(
-    warehouse: Warehouse,
-    lake: Table,
-    offered: DataFrame,
-    rows_in: Callable[[list[str]], DataFrame],
-    load_id: str,
-) -> None:
-    """Append the rows of those ``offered`` lake files that were not loaded before.
-
-    ``rows_in`` is given the folders of those files, and returns at least their rows.
+def load_files(warehouse: Warehouse, lake: Table, offered: DataFrame) -> str:
+    """Append the rows of those ``offered`` lake files that are new, and return the load's id.
 
     A folder that has lost a loaded file was rewritten, by a re-ingest or by compaction, and its new
-    files repeat rows under new names. Of those, only what the raw table lacks is taken.
+    files repeat rows under new names. Of those, only what the raw table lacks is taken. All other
+    rows are copied without a shuffle, since the lake is already laid out by run date.
     """
-    loaded = warehouse.loaded_files.read()
+    load_id, loaded = str(uuid.uuid4()), warehouse.loaded_files.read()
     new_files = checkpointed(offered.select(*_FILE).join(loaded, _FILE, "left_anti"))
-    files_per_date = dict(new_files.groupBy("run_date").count().collect())
-    if not files_per_date:
-        return
-    new_paths = broadcast_if_small(new_files.select("file_path"), sum(files_per_date.values()))
+    run_dates, file_count, oldest = new_files.agg(
+        F.collect_set("run_date"), F.count("*"), F.min(_modified_micros())
+    ).first()
+    if not run_dates:
+        return load_id
+
+    # Spark applies the filter on the time to the listing, so that older files are not opened.
+    recent = lake.scan(lake.folders_for(run_dates)).select("*", *file_identity())
+    new_paths = broadcast_if_small(new_files.select("file_path"), file_count)
     added = join_with_hot_keys(
-        rows_in(lake.folders_for(files_per_date)), new_paths, ["file_path"], "left_semi"
+        recent.where(_modified_micros() >= oldest), new_paths, ["file_path"], "left_semi"
     ).selectExpr(*schemas.RAW_PRICES.names)
 
-    if rewritten := _rewritten_dates(lake, loaded.where(F.col("run_date").isin(*files_per_date))):
-        suspect = F.col("run_date").isin(rewritten)
+    if rewritten := _rewritten_dates(lake, loaded.where(on_run_dates(run_dates))):
+        suspect = on_run_dates(rewritten)
         held = warehouse.raw.read(warehouse.raw.folders_for(rewritten)).drop("load_id")
         added = added.where(~suspect).unionByName(added.where(suspect).exceptAll(held))
 
     stamp = F.lit(load_id)
     write_together(
         [
-            Write(warehouse.raw, Mode.APPEND, added.withColumn("load_id", stamp)),
+            Write(warehouse.raw.as_distributed(), Mode.APPEND, added.withColumn("load_id", stamp)),
             Write(warehouse.loaded_files, Mode.APPEND, new_files.withColumn("load_id", stamp)),
         ]
     )
+    return load_id
 
 
 def load_history(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
@@ -86,6 +80,10 @@ def load_history(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
     return file_counts.join(rows, keys, "left").fillna(0, "rows")
 
 
+def _modified_micros() -> Column:
+    return F.unix_micros("file_modification_time")
+
+
 def _rewritten_dates(lake: Table, loaded: DataFrame) -> list[date]:
     """The run dates of those ``loaded`` files that the lake no longer has."""
     if not (known := _dates_of(loaded)):

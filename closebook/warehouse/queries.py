@@ -122,7 +122,9 @@ def materialize_layers(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each layer after all models were built and published by name."""
     warehouse, database = _warehouse(spark, folder), f"closebook_{uuid.uuid4().hex}"
     models.build_models(warehouse, database, BUILT_AT)
-    return models.layer_sizes(warehouse, database)
+    sizes = checkpointed(models.layer_sizes(warehouse, database))
+    spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": database})
+    return sizes
 
 
 def promote_lake_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,9 +241,7 @@ def backfill(
 def rerun_with_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after every landed run date was forced through, corrections and late prices too."""
     refresher = _refresher(spark, folder)
-    first, last = refresher.payloads.indexes.agg(F.min("run_date"), F.max("run_date")).first()
-    if first:
-        refresher.rerun(first, last, scheduled_time(last))
+    refresher.rerun(date.min, date.max, scheduled_time(LAST_LANDED_RUN))
     return published_columns(refresher.warehouse.fact.read())
 
 

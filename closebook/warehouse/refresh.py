@@ -11,7 +11,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.dates import days_between, weekdays_between
+from closebook.functions.dates import weekdays_between
 from closebook.ingest.job import IngestRun, ingest
 from closebook.ingest.lake import Lake
 from closebook.session import side_by_side
@@ -56,8 +56,10 @@ class Refresher:
         return self._run(weekdays_between(first, last), as_of, force=False)
 
     def rerun(self, first: date, last: date, as_of: datetime | None = None) -> Report:
-        """Ingest every date of a range again, done or not, and let its prices restate the fact."""
-        return self._run(days_between(first, last), as_of, force=True)
+        """Ingest a range's landed dates again, done or not, and let them restate the fact."""
+        indexes = self.payloads.indexes.where(F.col("run_date").between(str(first), str(last)))
+        landed = [row.run_date for row in indexes.select("run_date").distinct().collect()]
+        return self._run(landed, as_of, force=True)
 
     def _run(self, run_dates: Sequence[date], as_of: datetime | None, force: bool) -> Report:
         warehouse, as_of = self.warehouse, as_of or datetime.now(UTC)

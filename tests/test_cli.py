@@ -4,10 +4,11 @@ import json
 
 import pytest
 
+from closebook import schemas
 from closebook.cli import main
 from closebook.sources.files import file_counts
 from closebook.warehouse.layout import Warehouse
-from tests.building import extract_lines, write_inputs
+from tests.building import extract_lines, frame, write_inputs
 from tests.comparing import tuples
 from tests.test_refresh import EARLIER, FRIDAY, INDEXES, MONDAY, PRICES
 
@@ -60,6 +61,17 @@ def test_an_unknown_index_and_a_stale_table_fail(inputs, run):
     assert (code, age["status"]) == (1, "error")
 
 
+def test_payloads_are_followed_into_the_raw_table(spark, inputs, run):
+    landing = f"{inputs}/landing"
+    for payload in PRICES[:2]:
+        rows = frame(spark, schemas.PRICE_PAYLOADS, [payload])
+        rows.write.mode("append").parquet(f"{landing}/price_payloads.parquet")
+        for stream in ("ingest", "load"):
+            assert run("follow", stream, "--inputs", landing) == (0, [])
+    loaded = Warehouse(spark, f"{inputs}/root/warehouse").raw.read()
+    assert tuples(loaded, "close_px") == [(8.0,), (12.0,), (16.0,)]
+
+
 def test_a_query_is_run_by_name(spark, inputs):
     assert main(["query", "distinct_symbols", "--inputs", inputs, "--output", f"{inputs}/out"]) == 0
     assert tuples(spark.read.parquet(f"{inputs}/out")) == [("AAA",)]

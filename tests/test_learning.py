@@ -13,6 +13,7 @@ from closebook.functions.dates import weekdays_between
 from closebook.ingest.indexes import current_members
 from closebook.learning import queries
 from closebook.learning.anomalies import anomaly_scores
+from closebook.learning.factors import dominant_factor
 from closebook.learning.forecasts import forecast_large_moves, forecast_volume
 from closebook.learning.neighbours import nearest_series
 from closebook.learning.profiles import suggest_sectors
@@ -77,10 +78,12 @@ def test_a_model_needs_neither_rows_nor_a_second_stock(spark, empty, tmp_path, m
     assert np.isfinite(rows.select_dtypes("number")).all(axis=None)
 
 
-def test_loadings_are_the_leading_eigenvector(spark, folder):
+@pytest.mark.parametrize("basis_size", [384, 20])
+def test_loadings_are_the_leading_eigenvector(spark, folder, basis_size):
     products = dot_products(log_returns(folder))
     values, vectors = np.linalg.eigh(products)
-    found = queries.market_factor_loadings(spark, folder).toPandas().sort_values("symbol")
+    prices = sound_prices(Inputs(spark, folder).raw_prices)
+    found = dominant_factor(prices, basis_size).toPandas().sort_values("symbol")
     assert list(found.symbol) == list(products.index)
     assert list(found.observations) == list(log_returns(folder).count(axis=1)[products.index])
     assert np.allclose(found.loading, vectors[:, -1] * np.sign(vectors[:, -1].sum()), atol=1e-9)
@@ -92,11 +95,14 @@ def test_similar_stocks_are_near_the_true_best(spark, folder):
     assert_good_peers(found, dot_products(log_returns(folder)))
 
 
-def test_the_search_holds_when_a_third_of_a_large_market_is_one_stock(spark):
+@pytest.mark.parametrize(
+    ("spread", "block_size"), [(0, 400), (0.2, 30)], ids=["copies", "near copies"]
+)
+def test_the_search_holds_when_a_third_of_a_large_market_moves_as_one(spark, spread, block_size):
     chance = np.random.default_rng(0)
     sectors = chance.normal(size=(8, 120))
     returns = chance.normal(size=(3000, 120)) + sectors[chance.integers(8, size=3000)]
-    returns[::3] = returns[0]
+    returns[::3] = returns[0] + spread * returns[::3]
     symbols = [f"S{number:04}" for number in range(3000)]
     series = spark.createDataFrame(
         pd.DataFrame(
@@ -104,7 +110,7 @@ def test_the_search_holds_when_a_third_of_a_large_market_is_one_stock(spark):
         ),
         "symbol string, days array<int>, returns array<double>",
     )
-    found = nearest_series(checkpointed(series), count=5, probes=8, block_size=400)
+    found = nearest_series(checkpointed(series), count=5, probes=8, block_size=block_size)
     assert_good_peers(found.toPandas(), dot_products(pd.DataFrame(returns, symbols)))
 
 
@@ -245,3 +251,13 @@ def test_a_misplaced_decimal_point_is_suspect_and_a_split_is_not(spark):
         (DAYS[20], "reverted_jump"),
         (DAYS[-1], "close_off_average_price"),
     ]
+
+
+def test_closes_far_from_the_last_trade_are_found_without_being_shown_it(spark, large_market):
+    prices = sound_prices(Inputs(spark, large_market).raw_prices)
+    wrong = tuples(prices.where("close_price > 5 * ltp"), "symbol", "price_date")
+    suspects = tuples(
+        anomaly_scores(prices.drop("ltp")).where("is_suspect"), "symbol", "price_date"
+    )
+    assert set() < set(wrong) <= set(suspects)
+    assert len(suspects) < prices.count() / 500
