@@ -11,7 +11,7 @@ from closebook.catalog import named_queries
 from closebook.ingest.job import IngestRun, ingest
 from closebook.ingest.lake import Lake
 from closebook.quality.suite import raw_freshness
-from closebook.session import build_session, checkpointed
+from closebook.session import build_session, checkpointed, small_state_session
 from closebook.sources.files import compact
 from closebook.sources.inputs import Inputs
 from closebook.streaming.landing import LandingInputs
@@ -146,6 +146,7 @@ class Commands:
             case "changes":
                 return StockChangeFeed(spark, root).follow(landing.stock_extracts)
             case "health":
+                landing = LandingInputs(small_state_session(spark), landing.folder)
                 return FetchHealth(spark, root).follow(landing.price_payloads)
             case "unanswered":
                 alerts = UnansweredListings(spark, root)
@@ -169,8 +170,13 @@ class Commands:
         return Warehouse(self._spark, root, earlier and earlier.raw_prices)
 
     def _refresher(self) -> Refresher:
-        payloads = self._inputs().payloads
-        return Refresher(payloads, self._lake(), self._warehouse(), self._options.index)
+        return Refresher(
+            self._inputs().payloads,
+            self._lake(),
+            self._warehouse(),
+            self._options.index,
+            self._options.quarantine,
+        )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -198,9 +204,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = {
         Commands.ingest: (*fed, "--run-date", "--force", "--dry-run"),
         Commands.load: (*stored, "--run-date"),
-        Commands.refresh: (*fed, "--run-date"),
-        Commands.backfill: (*fed, "--first", "--last"),
-        Commands.rerun: (*fed, "--first", "--last"),
+        Commands.refresh: (*fed, "--run-date", "--quarantine"),
+        Commands.backfill: (*fed, "--first", "--last", "--quarantine"),
+        Commands.rerun: (*fed, "--first", "--last", "--quarantine"),
         Commands.rebuild: (*stored, "--quarantine"),
         Commands.publish: (*stored, "--database"),
         Commands.promote: stored,

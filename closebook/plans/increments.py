@@ -29,6 +29,9 @@ PRICE_COLUMNS = (*PRICE_KEY, *schemas.MEASURES.names, *VERSION)
 # How far behind the mark to look first for a previous close. It affects speed, never the result.
 _RECENT = timedelta(days=14)
 
+# The part that a row plays in a restatement. Of two equal versions, the greater part wins.
+_LENDS_CLOSE, _ARRIVED, _STORED = range(3)
+
 
 def marks_before_steps(
     raw: DataFrame, mark: date | None, step: Column, step_count: int
@@ -54,7 +57,7 @@ def rows_beyond_marks(raw: DataFrame, marks: Sequence[date | None], step: Column
     In order of run and date, a row's previous close is thus the running greatest date and version.
     """
     versions = equity_versions(raw).withColumn("step", step)
-    mark = F.array(*(F.lit(mark).cast("date") for mark in marks))[F.col("step")]
+    mark = F.array(*(F.lit(value).cast("date") for value in marks))[F.col("step")]
     is_new = mark.isNull() | (F.col("price_date") > mark)
 
     new = latest_per_key(
@@ -85,15 +88,15 @@ def restated_rows(fact: DataFrame, arrivals: DataFrame) -> DataFrame:
     ``arrivals`` is stored or checkpointed, with one version per symbol and date. A version replaces
     the stored one only if it is newer. The row after a changed close is repaired too.
     """
-    candidates = arrivals.select(*PRICE_COLUMNS, F.lit(False).alias("is_stored")).unionByName(
+    candidates = arrivals.select(*PRICE_COLUMNS, F.lit(_ARRIVED).alias("part")).unionByName(
         _stored_context(fact, arrivals), allowMissingColumns=True
     )
 
     # A date has at most two candidates. The stored one wins a tie, so a replay changes nothing.
-    in_order = Window.partitionBy("symbol").orderBy("price_date", *VERSION, "is_stored")
-    day = F.col("price_date")
+    in_order = Window.partitionBy("symbol").orderBy("price_date", *VERSION, "part")
+    day, is_stored = F.col("price_date"), F.col("part") == _STORED
     visible = F.struct(*schemas.MEASURES.names, *schemas.LINEAGE.names, "prev_close_price")
-    before = F.when(F.col("is_stored"), visible).when(
+    before = F.when(is_stored, visible).when(
         F.lag(day).over(in_order) == day, F.lag(visible).over(in_order)
     )
     winners = candidates.withColumns(
@@ -105,9 +108,7 @@ def restated_rows(fact: DataFrame, arrivals: DataFrame) -> DataFrame:
         .when(F.col("before") != visible, "updated")
         .otherwise("unchanged")
     )
-    must_store = F.when(F.col("is_stored"), F.col("change_type") == "updated").otherwise(
-        F.col("is_stored").isNotNull()
-    )
+    must_store = (F.col("part") == _ARRIVED) | (is_stored & (F.col("change_type") == "updated"))
     changed = with_previous_close(winners).withColumn("change_type", change_type).where(must_store)
     return as_fact_rows(changed, "change_type")
 
@@ -135,21 +136,19 @@ def _possible_predecessors(versions: DataFrame, is_new: Column, mark: date | Non
 
 
 def _stored_context(fact: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each arriving symbol's stored rows from its earliest arrival on, and the close before those.
-
-    The former have ``is_stored`` true. The latter only lends its close and has it null.
-    """
+    """Each arriving symbol's stored rows from its first arrival on, and the close before those."""
     day = F.col("price_date")
     since = arrivals.groupBy("symbol").agg(F.min(day).alias("since"))
     symbols, earliest = since.agg(F.count("*"), F.min("since")).first()
     history = fact.join(broadcast_if_small(since, symbols), "symbol")
     in_reach = F.make_date(*schemas.MONTH.names, F.lit(1)) >= F.trunc(F.lit(earliest), "month")
     affected = history.where(in_reach & (day >= F.col("since"))).select(
-        *PRICE_COLUMNS, "prev_close_price", F.lit(True).alias("is_stored")
+        *PRICE_COLUMNS, "prev_close_price", F.lit(_STORED).alias("part")
     )
     preceding = (
         history.where(day < F.col("since"))
         .groupBy("symbol")
         .agg(F.max_by("close_price", day).alias("close_price"), F.max(day).alias("price_date"))
+        .withColumn("part", F.lit(_LENDS_CLOSE))
     )
     return affected.unionByName(preceding, allowMissingColumns=True)

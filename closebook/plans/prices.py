@@ -59,11 +59,10 @@ def staged_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def as_raw_rows(versions: DataFrame, *extra: str) -> DataFrame:
+def as_raw_rows(versions: DataFrame) -> DataFrame:
     """The raw rows that staged versions came from."""
-    return versions.selectExpr(
-        *(f"{_STAGED_NAMES.get(name, name)} AS {name}" for name in schemas.RAW_PRICES.names), *extra
-    )
+    raw_names = {staged: raw for raw, staged in _STAGED_NAMES.items()}
+    return versions.drop("symbol", "series").withColumnsRenamed(raw_names)
 
 
 def staged_prices(raw: DataFrame) -> DataFrame:

@@ -60,12 +60,10 @@ def check_layers(raw: DataFrame, fact: DataFrame, dimension: DataFrame) -> DataF
 
 def offending_rows(raw: DataFrame) -> DataFrame:
     """Each raw row, once per raw or staged check that it fails, with that check's labels."""
-    labels = CHECK_LABELS.names
+    raw = raw.select(*schemas.RAW_PRICES.names)
     in_raw = checks.failing_rows(raw, RAW_CHECKS).withColumn("layer", F.lit("raw"))
-    in_staged = checks.failing_rows(staged_versions(raw), STAGED_CHECKS)
-    return in_raw.select(*schemas.RAW_PRICES.names, *labels).unionByName(
-        as_raw_rows(in_staged.withColumn("layer", F.lit("staged")), *labels)
-    )
+    in_staged = as_raw_rows(checks.failing_rows(staged_versions(raw), STAGED_CHECKS))
+    return in_raw.unionByName(in_staged.withColumn("layer", F.lit("staged")))
 
 
 def passing_rows(raw: DataFrame) -> DataFrame:

@@ -37,6 +37,17 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def small_state_session(spark: SparkSession, partitions: int = 4) -> SparkSession:
+    """A session in which to read a stream that keeps little state.
+
+    A stream gets one state store per shuffle partition, for good, and commits them all in every
+    micro-batch. The thousands that suit a large batch job would only slow such a stream down.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -21,10 +21,11 @@ class Location:
 
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> Self:
-        """Resolve ``path`` with the session's Hadoop settings."""
+        """Make ``path`` absolute, on the file system that the session's settings give it."""
         path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        resolved = path_class(path)
-        return cls(path_class, resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved)
+        given = path_class(path)
+        file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        return cls(path_class, file_system, file_system.makeQualified(given))
 
     def __truediv__(self, name: str) -> Self:
         return self._at(self._path_class(self._path, name)) if name else self

@@ -43,7 +43,7 @@ class FetchHealth:
         self._totals = Table(spark, root, "fetch_health", self._TOTALS, ["day"])
 
     def follow(self, payloads: DataFrame) -> DataStreamWriter:
-        """Update the totals from a stream of price payloads."""
+        """Update the totals from a stream of price payloads, best read in a small-state session."""
         status = F.col("http_status")
         counts = {
             "requests": F.count("*"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.ingest.lake import Lake
 from closebook.plans.prices import published_columns
-from closebook.session import scratch_folder
+from closebook.session import scratch_folder, small_state_session
 from closebook.sources.inputs import Inputs
 from closebook.streaming import monitors, prices, stocks
 from closebook.streaming.landing import Replay, play
@@ -62,8 +62,8 @@ def stream_stock_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """Throttling and failures of price requests in sliding windows."""
-    root = scratch_folder(spark)
-    payloads = Replay(Inputs(spark, folder).price_payloads, "payload_id", root, "payloads")
+    root, inputs = scratch_folder(spark), Inputs(small_state_session(spark), folder)
+    payloads = Replay(inputs.price_payloads, "payload_id", root, "payloads")
     health = monitors.FetchHealth(spark, root)
     play(health.follow(payloads.stream()), payloads)
     return health.read()

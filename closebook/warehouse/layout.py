@@ -25,7 +25,6 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, earlier_raw: DataFrame | None = None):
         self.spark = spark
-        self.root = root
         self._earlier_raw = earlier_raw
 
         def table(name: str, columns: StructType) -> Table:

@@ -34,6 +34,12 @@ def rebuild_described_dimension(
     )
 
 
+def quarantine_write(warehouse: Warehouse, raw: DataFrame, as_of: datetime) -> Write:
+    """The write that records which raw rows fail a check on the day of ``as_of``."""
+    set_aside = offending_rows(raw).withColumn("set_aside_on", utc_date(F.lit(as_of)))
+    return Write(warehouse.quarantine, Mode.OVERWRITE_PARTITIONS, set_aside)
+
+
 def full_refresh(warehouse: Warehouse, as_of: datetime, *, quarantine: bool = False) -> Gate:
     """Rebuild fact and dimension from the whole raw table, check them, and snapshot if they pass.
 
@@ -42,8 +48,7 @@ def full_refresh(warehouse: Warehouse, as_of: datetime, *, quarantine: bool = Fa
     """
     raw, writes = warehouse.raw_prices(), []
     if quarantine:
-        set_aside = offending_rows(raw).withColumn("set_aside_on", utc_date(F.lit(as_of)))
-        writes.append(Write(warehouse.quarantine, Mode.OVERWRITE_PARTITIONS, set_aside))
+        writes.append(quarantine_write(warehouse, raw, as_of))
         raw = passing_rows(raw)
     writes.append(Write(warehouse.fact, Mode.OVERWRITE, prices.daily_fact(raw)))
     writes.append(Write(warehouse.dimension, Mode.OVERWRITE, stocks.stock_dimension(raw, as_of)))
@@ -78,7 +83,7 @@ def build_models(warehouse: Warehouse, database: str, built_at: datetime) -> Non
     )
     warehouse.spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :root",
-        {"name": database, "root": warehouse.root},
+        {"name": database, "root": str(warehouse.fact.root_location)},
     )
     for table in (warehouse.fact, warehouse.dimension):
         _register(table, f"{database}.{table.name}")
@@ -116,7 +121,7 @@ def _register(table: Table, name: str) -> None:
         table.spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({table.schema.toDDL()}) USING parquet {layout} "
             "LOCATION :path",
-            {"name": name, "path": table.path},
+            {"name": name, "path": str(table.location)},
         )
     if table.partition_by:
         table.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})

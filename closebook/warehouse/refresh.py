@@ -7,6 +7,7 @@ After a stop at any point, run the same job again: nothing is lost and nothing i
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from closebook.functions.dates import weekdays_between
 from closebook.ingest.job import IngestRun, ingest
 from closebook.ingest.lake import Lake
+from closebook.quality.suite import passing_rows
 from closebook.session import side_by_side
 from closebook.sources.inputs import Payloads
+from closebook.sources.tables import write_together
 from closebook.warehouse.fact import extend_fact_run_by_run, restate_fact
 from closebook.warehouse.layout import Warehouse
 from closebook.warehouse.loading import load_lake
-from closebook.warehouse.models import rebuild_dimension
+from closebook.warehouse.models import quarantine_write, rebuild_dimension
 from closebook.warehouse.snapshots import Gate, snapshot_if_checks_pass
 
 
@@ -36,13 +39,15 @@ class Report:
 class Refresher:
     """Carries landed payloads, of one index or of all, through a lake into a warehouse.
 
-    ``as_of`` stamps the dimension, the checks and the snapshot. It defaults to the present.
+    ``as_of`` stamps the dimension, the checks and the snapshot. It defaults to the present. With
+    ``quarantine``, raw rows that fail a check are set aside, so that they don't block the snapshot.
     """
 
     payloads: Payloads
     lake: Lake
     warehouse: Warehouse
     index_name: str | None = None
+    quarantine: bool = False
 
     def refresh(self, run_date: date, as_of: datetime | None = None) -> Report:
         """The daily job. The fact gains the dates beyond its high-water mark."""
@@ -65,19 +70,26 @@ class Refresher:
         warehouse, as_of = self.warehouse, as_of or datetime.now(UTC)
         run = ingest(self.lake, self.payloads, run_dates, self.index_name, force=force)
         load_id = load_lake(warehouse, self.lake.prices, run_dates)
-        raw = warehouse.raw_prices()
-        update_fact = self._restate_fact if force else self._extend_fact
-        side_by_side(
-            warehouse.spark,
-            [lambda: update_fact(raw, run_dates), lambda: rebuild_dimension(warehouse, raw, as_of)],
-        )
+        loaded = warehouse.raw_prices()
+        raw = self._usable(loaded)
+        steps = [
+            partial(self._restate_fact if force else self._extend_fact, raw, run_dates),
+            partial(rebuild_dimension, warehouse, raw, as_of),
+        ]
+        if self.quarantine:
+            steps.append(partial(write_together, [quarantine_write(warehouse, loaded, as_of)]))
+        side_by_side(warehouse.spark, steps)
         return Report(run, load_id, snapshot_if_checks_pass(warehouse, raw, as_of))
 
+    def _usable(self, raw: DataFrame) -> DataFrame:
+        return passing_rows(raw) if self.quarantine else raw
+
     def _extend_fact(self, raw: DataFrame, run_dates: Sequence[date]) -> None:
         arrives_with = F.when(F.isnotnull("load_id"), F.col("run_date"))
         extend_fact_run_by_run(self.warehouse.fact, raw, run_dates, arrives_with)
 
     def _restate_fact(self, raw: DataFrame, run_dates: Sequence[date]) -> None:
         """Apply all that these dates ever loaded, in case an attempt stopped after its load."""
-        fact, loaded = self.warehouse.fact, self.warehouse.raw
-        restate_fact(fact, loaded.read(loaded.folders_for(run_dates)) if fact.exists() else raw)
+        fact, table = self.warehouse.fact, self.warehouse.raw
+        arrivals = self._usable(table.read(table.folders_for(run_dates)))
+        restate_fact(fact, arrivals if fact.exists() else raw)

@@ -1,5 +1,7 @@
 """The end-to-end jobs: repeated, stopped at every stage, and compared with each other."""
 
+from dataclasses import replace
+
 import pytest
 
 from closebook.functions.dates import scheduled_time, weekdays_between
@@ -63,12 +65,17 @@ def test_a_refresh_that_stops_at_every_stage_in_turn_doubles_nothing(new_refresh
         assert tuples(refresher.warehouse.history.read(), "symbol", "valid_to") == [("AAA", None)]
 
 
-def test_a_failed_check_rolls_nothing_back(new_refresher):
+def test_a_failed_check_rolls_nothing_back_and_quarantine_gets_past_it(new_refresher):
     refresher = new_refresher([*EARLIER, price(None, THURSDAY, 1.0)])
     assert not refresher.refresh(day(FRIDAY)).gate.passed
     assert closes(refresher) == [(None, 10.0), (8.0, 12.0)]
     assert not refresher.warehouse.history.exists()
 
+    assert replace(refresher, quarantine=True).backfill(day(FRIDAY), day(MONDAY)).gate.passed
+    assert closes(refresher) == [(None, 10.0), (8.0, 12.0), (12.0, 24.0), (1.0, 2.0)]
+    assert tuples(refresher.warehouse.quarantine.read(), "column_name") == [("symbol",)]
+    assert tuples(refresher.warehouse.history.read(), "symbol") == [("AAA",), ("NEW",)]
+
 
 def test_a_backfill_equals_the_daily_jobs_and_a_rerun_then_corrects_it(new_refresher):
     daily, catch_up = new_refresher(), new_refresher()

@@ -1,5 +1,7 @@
 """Type-2 histories worked by hand, and the gate in front of them."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ VERSIONS = [
 
 @pytest.fixture
 def warehouse_of(spark, tmp_path):
-    return lambda *raw: Warehouse(spark, str(tmp_path), raw_frame(spark, raw))
+    """Warehouses with different raw rows in one folder, which is named by a relative path."""
+    return lambda *raw: Warehouse(spark, os.path.relpath(tmp_path), raw_frame(spark, raw))
 
 
 def test_extracts_merged_one_by_one_with_stops_and_repeats(spark, warehouse_of):

@@ -142,7 +142,7 @@ def test_compaction_spreads_a_large_folder_of_equal_rows_over_several_files(spar
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
-    assert Path(scratch_folder(spark)).parent == Path(spark.conf.get(CHECKPOINT_SETTING))
+    assert scratch_folder(spark).startswith(f"file:{spark.conf.get(CHECKPOINT_SETTING)}/")
 
 
 def test_a_cluster_must_name_its_shared_folder():
