@@ -54,8 +54,9 @@ def peer_correlations(
     joined to each other.
     """
     members = checkpointed(members)
-    sizes = members.groupBy("index_name").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = join_with_hot_keys(members, sizes, ["index_name"])
+    sizes = members.groupBy("index_name").count().where("count > 1")
+    grids = sizes.select("index_name", F.ceil(F.col("count") / block_size).alias("blocks"))
+    sized = join_with_hot_keys(members, grids, ["index_name"])
     tiled = (
         join_with_hot_keys(sized, return_series(prices, min_days), ["symbol"])
         .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))

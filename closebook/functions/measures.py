@@ -18,9 +18,16 @@ def percent_change(value: Column, base: Column) -> Column:
     return F.try_divide(value - base, base) * 100
 
 
+def to_places(value: Column, places: int) -> Column:
+    """The same as Spark's ``round``, which goes through text and is needed only near a half."""
+    scaled = value * 10**places
+    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.49) & (F.abs(scaled) < 1e12)
+    return F.when(is_clear, F.rint(scaled) / 10**places + 0.0).otherwise(F.round(value, places))
+
+
 def daily_return(close: Column, previous_close: Column) -> Column:
     """The published daily return: percent, to four places, halves away from zero."""
-    return F.round(percent_change(close, previous_close), 4)
+    return to_places(percent_change(close, previous_close), 4)
 
 
 def price_range(high: Column, low: Column) -> Column:

@@ -45,7 +45,7 @@ def snapshot_extracts(warehouse: Warehouse, extracts: DataFrame) -> None:
 def snapshot_dimension(warehouse: Warehouse, as_of: datetime) -> None:
     """Record the stored dimension as the complete list of stocks at ``as_of``."""
     times = literal_rows(warehouse.spark, schemas.schema(snapshot_at=schemas.TIMESTAMP), [[as_of]])
-    stocks = warehouse.dimension.read().withColumn("snapshot_at", F.lit(as_of))
+    stocks = warehouse.dimension.read().withColumn("snapshot_at", times.scalar())
     merge_snapshots(warehouse.history, stocks, times)
 
 

@@ -39,8 +39,8 @@ UNREADABLE_BODIES = [
 BODIES_WITHOUT_ENTRIES = ["{}", '{"data": null}', '\n {"data": [ ]} \n', '{"DATA": [{"a": 1}]}']
 
 
-def tables() -> dict[str, list[dict]]:
-    chance = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    chance = random.Random(seed)
     return {
         "raw_prices": _raw_prices(chance),
         "price_payloads": _price_payloads(chance),

@@ -109,6 +109,14 @@ def test_a_daily_return_needs_a_previous_close_other_than_zero(assert_maps):
     assert_maps(lambda previous: measures.daily_return(F.lit(100.0), previous), cases, DOUBLE)
 
 
+def test_the_shortcut_to_four_places_never_differs_from_spark(spark):
+    number = F.col("id")
+    values = [number / 20_000, number / 7e5, F.sinh(number / 5000), number * 1e304]
+    rows = spark.range(-200_000, 200_000).select(F.explode(F.array(*values, F.lit(float("nan")))))
+    quick, plain = measures.to_places(F.col("col"), 4), F.round("col", 4)
+    assert rows.where(quick.cast("string") != plain.cast("string")).count() == 0
+
+
 def test_a_request_reaches_365_days_back_even_across_a_leap_day(assert_maps):
     cases = {date(2024, 1, 15): "15-01-2023", date(2024, 4, 1): "02-04-2023"}
     assert_maps(lambda run_date: dates.request_window(run_date)["from_date"], cases, DATE)
