@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from closebook.functions.measures import is_finite
 from closebook.operators.dedup import top_per_key
 from closebook.operators.joins import per_day
-from closebook.operators.ranking import daily_median, with_position
+from closebook.operators.ranking import median_by_position, with_position
 from closebook.plans.prices import returns, with_returns
 from closebook.plans.stocks import with_classification
-from closebook.session import checkpointed
 
 UNCLASSIFIED = "Unclassified"
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -44,26 +43,23 @@ def leader_boards(prices: DataFrame, places: int = 10) -> DataFrame:
 
 def breadth(prices: DataFrame) -> DataFrame:
     """Each day's advancers, decliners and exact median return, and the advance-decline line."""
-    moves = checkpointed(with_returns(prices).select("price_date", "return_pct", "traded_value"))
     change = F.col("return_pct")
-    days = moves.groupBy("price_date").agg(
-        F.count("*").alias("stocks"),
-        F.count_if(change > 0).alias("advancers"),
-        F.count_if(change < 0).alias("decliners"),
-        F.count_if(change == 0).alias("unchanged"),
-        F.sum("traded_value").alias("traded_value"),
+    moves = with_returns(prices).select(
+        "price_date", "symbol", change, "traded_value", change.isNull().alias("is_first")
     )
     net_advances = F.sum(F.col("advancers") - F.col("decliners")).over(Window.orderBy("price_date"))
-    medians = daily_median(moves, "price_date", "return_pct")
-    return days.join(per_day(medians), "price_date", "left").select(
-        "price_date",
-        "stocks",
-        "advancers",
-        "decliners",
-        "unchanged",
-        F.col("median").alias("median_return_pct"),
-        "traded_value",
-        net_advances.alias("advance_decline_line"),
+    return (
+        with_position(moves, ["price_date", "is_first"], ["return_pct", "symbol"])
+        .groupBy("price_date")
+        .agg(
+            F.count("*").alias("stocks"),
+            F.count_if(change > 0).alias("advancers"),
+            F.count_if(change < 0).alias("decliners"),
+            F.count_if(change == 0).alias("unchanged"),
+            median_by_position("return_pct").alias("median_return_pct"),
+            F.sum("traded_value").alias("traded_value"),
+        )
+        .withColumn("advance_decline_line", net_advances)
     )
 
 
@@ -104,7 +100,7 @@ def momentum_groups(prices: DataFrame) -> DataFrame:
     )
     quintile = F.expr("CAST(5 * position DIV group_size + 1 AS INT)")
     return (
-        with_position(months, "month_start", "prior_return", "symbol")
+        with_position(months, ["month_start"], ["prior_return", "symbol"])
         .groupBy("month_start", quintile.alias("quintile"))
         .agg(
             F.count("*").alias("stocks"),

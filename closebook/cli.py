@@ -1,6 +1,7 @@
 """The jobs as commands for a scheduler. Reports are JSON lines; exit code 1 asks for attention."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -234,6 +235,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     return 0 if options.command(Commands(build_session(), options)) else 1
 
 

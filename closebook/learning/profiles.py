@@ -15,7 +15,7 @@ from closebook.plans.prices import PRICE_KEY, returns, with_returns
 from closebook.session import checkpointed, side_by_side
 
 
-def trading_profiles(prices: DataFrame, clusters: int = 4, starts: int = 6) -> DataFrame:
+def trading_profiles(prices: DataFrame, clusters: int = 4, starts: int = 10) -> DataFrame:
     """Each stock's movement, liquidity and delivery share, and its k-means cluster on those.
 
     K-means can settle in a poor optimum, so the best of several ``starts`` is kept.

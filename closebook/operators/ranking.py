@@ -1,64 +1,49 @@
-"""Exact order statistics for groups too large for one task.
+"""Exact order statistics for few, huge groups, such as all stocks on one date.
 
-A window or ``median`` per group would gather the group in one place. Both operators here suit few,
-huge groups, such as all stocks on one date.
+A window or ``median`` per group would gather each group in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import per_day
+from closebook.operators.joins import broadcast_if_small
 from closebook.session import checkpointed
 
 
-def with_position(rows: DataFrame, group: str, *order: str) -> DataFrame:
+def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``.
 
     Rows are sorted across all tasks, numbered within each task, and shifted by the number of
-    their group's rows in the tasks before. ``order`` must leave no ties.
+    their group's rows in the tasks before. ``order`` should leave no ties, since equal rows cannot
+    be spread over tasks, and ``group`` must not be null.
     """
     numbered = checkpointed(
-        rows.repartitionByRange(group, *order)
-        .sortWithinPartitions(group, *order)
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    whole_group = Window.partitionBy(group)
+    whole_group = Window.partitionBy(*group)
     rows_before = F.sum("_rows").over(whole_group.orderBy("_slice")) - F.col("_rows")
-    slices = (
-        numbered.groupBy(group, "_slice")
+    slices = checkpointed(
+        numbered.groupBy(*group, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
         .select(
-            group,
+            *group,
             "_slice",
             (rows_before - F.col("_first_id")).alias("_shift"),
             F.sum("_rows").over(whole_group).alias("group_size"),
         )
     )
     return (
-        numbered.join(slices, [group, "_slice"])
+        numbered.join(broadcast_if_small(slices, slices.count()), [*group, "_slice"])
         .withColumn("position", F.col("_id") + F.col("_shift"))
         .drop("_slice", "_id", "_shift")
     )
 
 
-def daily_median(rows: DataFrame, day: str, value: str, accuracy: int = 10_000) -> DataFrame:
-    """The exact ``median`` of the non-null values of each date in column ``day``.
-
-    A quantile sketch, whose rank error is at most 1 / ``accuracy``, brackets the middle with room
-    to spare. Clamping every value into the bracket leaves the median as it is, and leaves so few
-    distinct values that they can be counted before the shuffle and walked in order.
-    """
-    values = rows.select(day, F.col(value).alias("_value")).where(F.isnotnull("_value"))
-    margin = min(4 / accuracy, 0.5)
-    brackets = values.groupBy(day).agg(
-        F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket")
-    )
-    clamped = F.least(F.greatest("_value", F.col("_bracket")[0]), F.col("_bracket")[1])
-    counts = values.join(per_day(brackets), day).groupBy(day, clamped.alias("_value")).count()
-
-    whole_day = Window.partitionBy(day)
-    through = F.sum("count").over(whole_day.orderBy("_value"))
-    walked = counts.withColumn("_past_half", 2 * through - F.sum("count").over(whole_day))
-    lower = F.min(F.when(F.col("_past_half") >= 0, F.col("_value")))
-    upper = F.min(F.when(F.col("_past_half") > 0, F.col("_value")))
-    return walked.groupBy(day).agg(((lower + upper) / 2).alias("median"))
+def median_by_position(value: str) -> Column:
+    """An aggregate for the median of rows that were positioned in the order of ``value``."""
+    is_in_middle = F.abs(2 * F.col("position") + 1 - F.col("group_size")) <= 1
+    return F.avg(F.when(is_in_middle, F.col(value)))

@@ -9,6 +9,7 @@ Files that a write supersedes are kept under ``_superseded``, from where the wri
 A root folder has one writing application at a time.
 """
 
+import logging
 import threading
 import uuid
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ _WRITTEN = "_WRITTEN"
 _CLEARED = "_CLEARED"
 _PUBLISHED = "_PUBLISHED"
 
+_log = logging.getLogger(__name__)
 _publishing = threading.Lock()
 
 
@@ -41,11 +43,7 @@ def pending_folder(root: Location) -> Iterator[Location]:
     """A folder to write ``<mode>/<table>`` into; all of it is published when the block ends."""
     finish_interrupted(root)
     pending = root / PENDING / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-    def half_published() -> bool:
-        return (pending / _WRITTEN).exists() or (pending / _CLEARED).exists()
-
-    with pending.as_workspace(still_needed=half_published):
+    with pending.as_workspace(still_needed=lambda: _is_half_published(pending)):
         yield pending
         with _publishing:
             (pending / _WRITTEN).touch()
@@ -56,7 +54,13 @@ def finish_interrupted(root: Location) -> None:
     """Publish the writes that were complete when an earlier application stopped."""
     with _publishing:
         for pending in sorted((root / PENDING).children(), key=str):
-            _publish(pending, root)
+            if _is_half_published(pending):
+                _log.warning("finishing the interrupted write %s", pending)
+                _publish(pending, root)
+
+
+def _is_half_published(pending: Location) -> bool:
+    return (pending / _WRITTEN).exists() or (pending / _CLEARED).exists()
 
 
 def _publish(pending: Location, root: Location) -> None:

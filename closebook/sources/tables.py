@@ -1,5 +1,6 @@
 """Stored tables: Snappy Parquet in Hive-style folders, with a declared schema."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -16,6 +17,8 @@ from closebook.sources.publishing import Mode, finish_interrupted, pending_folde
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_log = logging.getLogger(__name__)
+
 
 class SchemaChangeError(ValueError):
     """Rows were offered to a table whose columns differ from theirs."""
@@ -202,6 +205,8 @@ def write_together(writes: Sequence[Write], receipt: str | None = None) -> None:
         )
         if receipt:
             (pending / f"{Mode.APPEND}/{receipt}").touch()
+    for table, mode, _ in writes:
+        _log.info("published %s to %s", mode, table.path)
 
 
 def has_receipt(table: Table, receipt: str) -> bool:

@@ -6,6 +6,7 @@ touches. Only the window totals, a few hundred a day, live in Spark's state stor
 """
 
 from datetime import datetime, timedelta
+from http import HTTPStatus
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,9 +23,6 @@ from closebook.sources.publishing import Mode
 from closebook.sources.tables import Table, Write
 from closebook.streaming.sinks import each_batch, publish_each_batch
 
-HTTP_OK = 200
-HTTP_THROTTLED = 429
-
 
 class FetchHealth:
     """Price requests and their failures in windows of 15 minutes that start every 5."""
@@ -44,12 +42,12 @@ class FetchHealth:
 
     def follow(self, payloads: DataFrame) -> DataStreamWriter:
         """Update the totals from a stream of price payloads, best read in a small-state session."""
-        status = F.col("http_status")
+        status, throttled = F.col("http_status"), HTTPStatus.TOO_MANY_REQUESTS.value
         counts = {
             "requests": F.count("*"),
-            "throttled": F.count_if(status == HTTP_THROTTLED),
+            "throttled": F.count_if(status == throttled),
             "timeouts": F.count_if(status.isNull()),
-            "other_errors": F.count_if(~status.isin(HTTP_OK, HTTP_THROTTLED)),
+            "other_errors": F.count_if(~status.isin(HTTPStatus.OK.value, throttled)),
         }
         totals = (
             payloads.groupBy(F.window("fetched_at", "15 minutes", "5 minutes"))
@@ -93,7 +91,7 @@ class UnansweredListings:
         listings = index_payloads.select(
             "payload_id", "index_name", "run_date", "fetched_at", F.explode(symbols).alias("symbol")
         )
-        answers = price_payloads.where(F.col("http_status") == HTTP_OK).select(
+        answers = price_payloads.where(F.col("http_status") == HTTPStatus.OK.value).select(
             "run_date", "fetched_at", F.col("requested_symbol").alias("symbol")
         )
         events = listings.unionByName(answers, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """Three ways to bring the stored fact up to date: rebuild it, extend it, or restate it."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -13,6 +14,8 @@ from closebook.plans.prices import PRICE_KEY, current_prices, daily_fact
 from closebook.session import checkpointed
 from closebook.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 def rebuild_fact(fact: Table, raw: DataFrame) -> None:
     """Replace the fact by a full build."""
@@ -63,5 +66,6 @@ def _extend(fact: Table, raw: DataFrame, step: Column, step_count: int) -> None:
     """Every key beyond the mark is new, so merging them is an append that rewrites no file."""
     fact.require_stored_schema(schemas.VERSIONED_FACT)
     mark = high_water_mark(fact.read([fact.last_folder()]), "price_date") if fact.exists() else None
+    _log.info("extending %s beyond its high-water mark %s", fact.name, mark)
     marks = increments.marks_before_steps(raw, mark, step, step_count)
     fact.append(increments.rows_beyond_marks(raw, marks, step))

@@ -4,6 +4,7 @@ The rows of a load and the record of its files are published together. A load th
 instance on a file with a wrongly typed column, adds neither. Lake files are never changed.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import date
@@ -22,6 +23,8 @@ from closebook.warehouse.layout import Warehouse
 
 _FILE = [*FILE_IDENTITY.names, "run_date"]
 
+_log = logging.getLogger(__name__)
+
 
 def load_lake(warehouse: Warehouse, lake: Table, run_dates: Sequence[date] | None = None) -> str:
     """Load the new files of some run dates' folders, or of all, and return the load's id."""
@@ -40,6 +43,7 @@ def load_files(warehouse: Warehouse, lake: Table, offered: DataFrame) -> str:
     run_dates, file_count, oldest = new_files.agg(
         F.collect_set("run_date"), F.count("*"), F.min(_modified_micros())
     ).first()
+    _log.info("load %s found %d new files in %d folders", load_id, file_count, len(run_dates))
     if not run_dates:
         return load_id
 

@@ -1,5 +1,6 @@
 """Keeping type-2 histories of stocks, and the gate that decides whether a snapshot is taken."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,6 +14,8 @@ from closebook.sources.literals import literal_rows
 from closebook.sources.tables import Table
 from closebook.warehouse.layout import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Gate:
@@ -33,7 +36,9 @@ def merge_snapshots(history: Table, stocks: DataFrame, times: DataFrame) -> None
     if last_change is not None:
         is_new = F.col("snapshot_at") > F.timestamp_micros(F.lit(last_change))
         stocks, times = stocks.where(is_new), times.where(is_new)
-    if not times.isEmpty():
+    if times.isEmpty():
+        _log.info("%s already covers every snapshot offered", history.name)
+    else:
         history.overwrite(as_history_rows(STOCK_TRACKING.advance(stored, stocks, times)))
 
 
@@ -61,7 +66,8 @@ def snapshot_if_checks_pass(warehouse: Warehouse, raw: DataFrame, as_of: datetim
     warehouse.check_results.overwrite(
         other_times.unionByName(results.coalesce(1).withColumn("checked_at", F.lit(as_of)))
     )
-    passed = all(outcome.failures == 0 for outcome in outcomes)
-    if passed:
+    failed = sum(outcome.failures > 0 for outcome in outcomes)
+    _log.info("%d of %d checks failed", failed, len(outcomes))
+    if not failed:
         snapshot_dimension(warehouse, as_of)
-    return Gate(results, passed)
+    return Gate(results, passed=not failed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebook.operators import checks
 from closebook.operators.components import connected_components
 from closebook.operators.history import Tracking
-from closebook.operators.ranking import daily_median, with_position
+from closebook.operators.ranking import median_by_position, with_position
 from closebook.operators.windows import trailing_extremes
 from closebook.schemas import DATE, DOUBLE, INT, STRING, TIMESTAMP, schema
 from closebook.session import checkpointed
@@ -27,23 +27,18 @@ def many_tasks(spark):
         yield
 
 
-@pytest.mark.parametrize("accuracy", [4, 20, 100, 10_000])
-def test_the_median_is_exact_however_coarse_the_sketch(spark, accuracy):
-    chance = random.Random(accuracy)
-    groups = {
-        START + timedelta(number): [
-            0.0 if chance.random() < tied else chance.gauss(0.3, 1) for _ in range(size)
-        ]
-        for number, (size, tied) in enumerate(
-            (size, tied)
-            for size in (1, 2, 3, 4, 9, 10, 25, 26, 2000, 2001)
-            for tied in (0, 0.35, 1)
-        )
-    }
-    values = [(day, value) for day, group in groups.items() for value in (*group, None)]
-    rows = literal_rows(spark, schema(day=DATE, value=DOUBLE), values).repartition(7)
-    expected = [(day, statistics.median(group)) for day, group in groups.items()]
-    assert tuples(daily_median(rows, "day", "value", accuracy)) == expected
+def test_the_median_is_exact_whatever_the_size_and_the_ties(spark):
+    chance = random.Random(0)
+    groups = [
+        [0.0 if chance.random() < tied else chance.gauss(0.3, 1) for _ in range(size)]
+        for size in (1, 2, 3, 4, 9, 10, 25, 26, 2000, 2001)
+        for tied in (0, 0.35, 1)
+    ]
+    values = [(number, *item) for number, group in enumerate(groups) for item in enumerate(group)]
+    rows = literal_rows(spark, schema(group=INT, id=INT, value=DOUBLE), values)
+    ranked = with_position(rows, ["group"], ["value", "id"])
+    medians = ranked.groupBy("group").agg(median_by_position("value"))
+    assert tuples(medians) == list(enumerate(map(statistics.median, groups)))
 
 
 def test_positions_run_on_across_tasks(spark):
@@ -52,7 +47,7 @@ def test_positions_run_on_across_tasks(spark):
     rows = literal_rows(spark, schema(group=STRING, value=INT, id=INT), values)
     groups = [sorted(row for row in values if row[0] == name) for name in "abc"]
     expected = [(*row, place, len(group)) for group in groups for place, row in enumerate(group)]
-    ranked = with_position(rows, "group", "value", "id")
+    ranked = with_position(rows, ["group"], ["value", "id"])
     assert tuples(ranked, "group", "value", "id", "position", "group_size") == expected
 
 
