@@ -102,10 +102,12 @@ def ingest(
     Batches that are done are skipped unless ``force`` is set, so a stopped run is resumed by
     calling this again. A dry run judges and counts every batch but writes nothing to the lake.
     """
+    if dry_run:
+        return IngestRun(lake, payloads, run_dates, index_name, force)
+    lake.ledger.recover()
     run = IngestRun(lake, payloads, run_dates, index_name, force)
-    if not dry_run:
-        run.write_rows()
-        run.record_outcome()
+    run.write_rows()
+    run.record_outcome()
     return run
 
 

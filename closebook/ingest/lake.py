@@ -58,6 +58,7 @@ class Lake:
 
         New batches become new files. A folder is rewritten only if it holds a batch to replace.
         """
+        self.prices.recover()
         accepted = verdicts.where(F.col("outcome") == ACCEPTED)
         rows, batches = lake_rows(accepted), accepted.select(*BATCH_KEY)
         stored = self.prices.read_partitions_of(batches)

@@ -33,6 +33,7 @@ def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
     A source with other columns than the table, or with null or repeated keys, is refused before
     anything is written.
     """
+    table.recover()
     table.require_stored_schema(source.schema)
     source = checkpointed(source)
     require_unique_keys(source, keys)
@@ -44,6 +45,7 @@ def replace_keys(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
 
     ``source`` is read several times, so it should be a stored or checkpointed DataFrame.
     """
+    table.recover()
     touched = table.rows_per_folder(source)
     replaced = broadcast_if_small(source.select(*keys), sum(touched.values()))
     kept = table.read(touched).join(replaced, list(keys), "left_anti")
@@ -52,6 +54,7 @@ def replace_keys(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
 
 def fold_into(table: Table, source: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
     """Store ``fold`` of the stored and the new rows. An idempotent fold makes replays harmless."""
+    table.recover()
     table.overwrite_partitions(fold(table.read_partitions_of(source).unionByName(source)))
 
 

@@ -1,6 +1,7 @@
 """A table's files as rows, and rewriting folders that have too many."""
 
 from collections.abc import Iterable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,17 +46,21 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     Each folder's rows are dealt to as many slots as it needs files, so a large folder is written
     by many tasks and a small one by one. Folders that are already compact are not read.
     """
+    table.recover()
     needed = F.ceil(F.col("bytes") / target_file_bytes)
     crowded = file_counts(table).where(F.col("files") > needed)
     slots = dict(crowded.select(table.partition_folder(), needed).collect())
     rows = table.scan(slots)
     if rows is None:
         return
-    folders = literal_rows(table.spark, schema(_folder=STRING, _slots=LONG), slots.items())
+    columns = schema(_folder=STRING, _slots=LONG, _last_slot=LONG)
+    shares = zip(slots, slots.values(), accumulate(slots.values()), strict=True)
+    folders = literal_rows(table.spark, columns, shares)
+    slot = F.col("_last_slot") - F.pmod("_origin", "_slots")
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     dealt = (
         rows.withColumns({"_folder": table.partition_folder(), "_origin": origin})
         .join(broadcast_if_small(folders, len(slots)), "_folder")
-        .repartition(sum(slots.values()), "_folder", F.pmod("_origin", "_slots"))
+        .repartitionById(sum(slots.values()), slot.cast("int"))
     )
     table.as_distributed().overwrite_partitions(dealt.select(*table.schema.names))

@@ -1,4 +1,4 @@
-"""The tables that the pipeline is given, each read with its declared schema."""
+"""The tables that the jobs are given, each read with its declared schema."""
 
 from dataclasses import dataclass
 

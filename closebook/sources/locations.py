@@ -1,7 +1,6 @@
 """Paths on whatever file system the session can write to: local, HDFS or an object store."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -89,15 +88,10 @@ class Location:
         self._make_new()
         self._file_system.deleteOnExit(self._path)
 
-    @contextmanager
-    def as_workspace(self, still_needed: Callable[[], bool]) -> Iterator[None]:
-        """Create a folder that goes away when the block ends, unless it is ``still_needed``."""
+    def make_discardable(self) -> Callable[[], object]:
+        """Create a folder, and return the function that removes it again."""
         self._make_new()
-        try:
-            yield
-        finally:
-            if not still_needed():
-                self._file_system.delete(self._path, True)
+        return lambda: self._file_system.delete(self._path, True)
 
     def _make_new(self) -> None:
         if self.exists():

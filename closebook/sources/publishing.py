@@ -3,10 +3,10 @@
 Spark's own overwrite deletes before it writes, cannot replace a table that the same query reads,
 and makes several folders visible one by one. So jobs write into a pending folder beside the
 tables, mark it complete, and only then move its files into place. A stop before the mark leaves
-the tables untouched; after the mark, the next reader or writer finishes the moves.
+the tables untouched; after the mark, the next writer finishes the moves.
 
 Files that a write supersedes are kept under ``_superseded``, from where the write can be undone.
-A root folder has one writing application at a time.
+A root folder has one writing application at a time. Readers never move anything.
 """
 
 import logging
@@ -30,6 +30,10 @@ _log = logging.getLogger(__name__)
 _publishing = threading.Lock()
 
 
+class HalfPublishedError(RuntimeError):
+    """Files are being moved into place, or were when their writer stopped."""
+
+
 class Mode(StrEnum):
     """What newly written rows do to those that the table already has."""
 
@@ -43,52 +47,59 @@ def pending_folder(root: Location) -> Iterator[Location]:
     """A folder to write ``<mode>/<table>`` into; all of it is published when the block ends."""
     finish_interrupted(root)
     pending = root / PENDING / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    with pending.as_workspace(still_needed=lambda: _is_half_published(pending)):
+    discard = pending.make_discardable()
+    try:
         yield pending
-        with _publishing:
-            (pending / _WRITTEN).touch()
-            _publish(pending, root)
+    except BaseException:
+        discard()
+        raise
+    with _publishing:
+        (pending / _WRITTEN).touch()
+        _publish(pending, root)
+        discard()
 
 
 def finish_interrupted(root: Location) -> None:
-    """Publish the writes that were complete when an earlier application stopped."""
+    """Publish the writes that were complete when an earlier writer stopped."""
+    with _publishing:
+        for pending in filter(_is_half_published, (root / PENDING).children()):
+            _log.warning("finishing the interrupted write %s", pending)
+            _publish(pending, root)
+
+
+def require_settled(root: Location) -> None:
+    """Raise rather than let anyone read tables whose files are partly moved."""
     with _publishing:
-        for pending in sorted((root / PENDING).children(), key=str):
-            if _is_half_published(pending):
-                _log.warning("finishing the interrupted write %s", pending)
-                _publish(pending, root)
+        if pending := next(filter(_is_half_published, (root / PENDING).children()), None):
+            raise HalfPublishedError(f"wait for the job that writes {pending}, or run it again")
 
 
 def _is_half_published(pending: Location) -> bool:
-    return (pending / _WRITTEN).exists() or (pending / _CLEARED).exists()
+    return not (pending / _PUBLISHED).exists() and (pending / _WRITTEN).exists()
 
 
 def _publish(pending: Location, root: Location) -> None:
-    """Take a pending write through its remaining steps. Its one marker says which is next."""
-    if (pending / _WRITTEN).exists():
+    """Clear the way and move the new files in. Either step can be repeated until it is marked."""
+    if not (pending / _CLEARED).exists():
         for path in _replaced_paths(pending):
             if (root / path).exists():
                 (root / path).merge_into(root / SUPERSEDED / pending.name / path)
-        (pending / _WRITTEN).merge_into(pending / _CLEARED)
-    if (pending / _CLEARED).exists():
-        for tables in pending.children():
-            tables.merge_into(root)
-        (pending / _CLEARED).merge_into(pending / _PUBLISHED)
+        (pending / _CLEARED).touch()
+    for tables in pending.children():
+        tables.merge_into(root)
+    (pending / _PUBLISHED).touch()
 
 
 def _replaced_paths(pending: Location) -> Iterator[str]:
     for table in (pending / Mode.OVERWRITE.value).children():
         yield table.name
     for table in (pending / Mode.OVERWRITE_PARTITIONS.value).children():
-        yield from _partition_paths(table, table.name)
+        yield from _folders_with_files(table, table.name)
 
 
-def _partition_paths(folder: Location, prefix: str) -> list[str]:
-    """The innermost partition folders below ``folder``."""
-    paths = []
+def _folders_with_files(folder: Location, path: str) -> Iterator[str]:
     for child in folder.children():
-        if "=" not in child.name:
-            break
-        path = f"{prefix}/{child.name}"
-        paths += _partition_paths(child, path) or [path]
-    return paths
+        if not child.is_folder():
+            yield path
+            return
+        yield from _folders_with_files(child, f"{path}/{child.name}")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from closebook.session import side_by_side
 from closebook.sources.literals import no_rows
 from closebook.sources.locations import Location
-from closebook.sources.publishing import Mode, finish_interrupted, pending_folder
+from closebook.sources.publishing import Mode, finish_interrupted, pending_folder, require_settled
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -73,9 +73,13 @@ class Table:
         """The table's folder on its file system."""
         return self.root_location / self.name
 
+    def recover(self) -> None:
+        """Finish any interrupted write under the root. A writer does this before it reads."""
+        finish_interrupted(self.root_location)
+
     def exists(self) -> bool:
         """Whether any data file has been published."""
-        finish_interrupted(self.root_location)
+        require_settled(self.root_location)
         return self.location.first_file() is not None
 
     def partition_folder(self) -> Column:
@@ -211,5 +215,5 @@ def write_together(writes: Sequence[Write], receipt: str | None = None) -> None:
 
 def has_receipt(table: Table, receipt: str) -> bool:
     """Whether a write with this receipt was published under the table's root folder."""
-    finish_interrupted(table.root_location)
+    require_settled(table.root_location)
     return (table.root_location / receipt).exists()

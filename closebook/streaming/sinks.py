@@ -21,7 +21,7 @@ def each_batch(
 
     The stream's progress is kept under the root folder of ``table``, its main output.
     """
-    return _writer(stream, table).foreachBatch(lambda batch, _: apply(batch))
+    return _writer(stream, table, lambda batch, _: apply(batch))
 
 
 def publish_each_batch(
@@ -34,7 +34,7 @@ def publish_each_batch(
         if not has_receipt(table, receipt):
             write_together(writes_for(batch), receipt)
 
-    return _writer(stream, table).foreachBatch(publish)
+    return _writer(stream, table, publish)
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -42,5 +42,12 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _writer(stream: DataFrame, table: Table) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{table.root}/{_STREAMS}/{table.name}")
+def _writer(
+    stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    def recover_and_apply(batch: DataFrame, batch_id: int) -> None:
+        table.recover()
+        apply(batch, batch_id)
+
+    progress = f"{table.root}/{_STREAMS}/{table.name}"
+    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(recover_and_apply)

@@ -27,6 +27,7 @@ def extend_fact(fact: Table, raw: DataFrame) -> None:
 
     Stored rows never change, so late and corrected prices stay out. ``restate_fact`` takes them in.
     """
+    fact.recover()
     if fact.exists():
         _extend(fact, raw, F.lit(0), step_count=1)
     else:
@@ -41,6 +42,7 @@ def extend_fact_run_by_run(
     ``arrives_with`` gives the run date that brings a raw row. A row for which it is none of
     ``run_dates`` is seen by all the runs.
     """
+    fact.recover()
     dates = sorted(set(run_dates))
     position = F.array_position(F.lit(dates).cast("array<date>"), arrives_with)
     _extend(fact, raw, F.greatest(position - 1, F.lit(0)).cast("int"), len(dates))
@@ -52,6 +54,7 @@ def restate_fact(fact: Table, raw_arrivals: DataFrame) -> DataFrame:
     The order and repetition of arrivals don't matter. Returns the ``change_type`` of each symbol
     and date that was written.
     """
+    fact.recover()
     if not fact.exists():
         rebuild_fact(fact, raw_arrivals)
         return fact.read().select(*PRICE_KEY, F.lit("inserted").alias("change_type"))

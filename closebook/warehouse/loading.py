@@ -28,6 +28,7 @@ _log = logging.getLogger(__name__)
 
 def load_lake(warehouse: Warehouse, lake: Table, run_dates: Sequence[date] | None = None) -> str:
     """Load the new files of some run dates' folders, or of all, and return the load's id."""
+    warehouse.raw.recover()
     return load_files(warehouse, lake, data_files(lake, lake.folders_for(run_dates)))
 
 

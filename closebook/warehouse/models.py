@@ -29,6 +29,7 @@ def rebuild_described_dimension(
     warehouse: Warehouse, extracts: DataFrame, built_at: datetime, build_id: str
 ) -> None:
     """Replace the dimension that carries the attributes of the newest extract."""
+    warehouse.raw.recover()
     warehouse.described_dimension.overwrite(
         stocks.described_dimension(warehouse.raw_prices(), extracts, built_at, build_id)
     )
@@ -46,6 +47,7 @@ def full_refresh(warehouse: Warehouse, as_of: datetime, *, quarantine: bool = Fa
     With ``quarantine``, rows that fail a check are stored aside and left out of the models and
     the checks, which unblocks a gate that a few bad rows keep shut.
     """
+    warehouse.raw.recover()
     raw, writes = warehouse.raw_prices(), []
     if quarantine:
         writes.append(quarantine_write(warehouse, raw, as_of))
@@ -58,6 +60,7 @@ def full_refresh(warehouse: Warehouse, as_of: datetime, *, quarantine: bool = Fa
 
 def promote_layers(warehouse: Warehouse) -> None:
     """Store the staged prices without repeats and, from those, the enriched equity prices."""
+    warehouse.raw.recover()
     staged = prices.current_by_series(warehouse.raw_prices())
     warehouse.staging.overwrite(staged.withColumns(year_and_month("price_date")))
     warehouse.curated.overwrite(
@@ -71,6 +74,7 @@ def build_models(warehouse: Warehouse, database: str, built_at: datetime) -> Non
     The staged and enriched prices become views of the session. The fact is extended, the dimension
     replaced, and both are registered as tables of ``database``.
     """
+    warehouse.raw.recover()
     raw = warehouse.raw_prices()
     prices.staged_prices(raw).createOrReplaceTempView(STAGED_VIEW)
     prices.enriched_prices(prices.current_prices(raw)).createOrReplaceTempView(ENRICHED_VIEW)

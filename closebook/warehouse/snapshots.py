@@ -31,6 +31,7 @@ def merge_snapshots(history: Table, stocks: DataFrame, times: DataFrame) -> None
     ``times`` lists each ``snapshot_at``. A history only moves forward: snapshots that are not
     later than its last change are passed over, so applying one again changes nothing.
     """
+    history.recover()
     stored = history.read()
     last_change = stored.agg(F.max(F.unix_micros(F.coalesce("valid_to", "valid_from")))).first()[0]
     if last_change is not None:

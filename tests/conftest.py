@@ -34,7 +34,7 @@ def market() -> str:
 
 @pytest.fixture(scope="session")
 def large_market() -> str:
-    """Input tables with enough stocks to judge the fitted models by."""
+    """Input tables with enough stocks to score the fitted models by."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

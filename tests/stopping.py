@@ -6,6 +6,7 @@ from itertools import count
 from unittest.mock import patch
 
 from closebook.sources.locations import Location
+from closebook.sources.publishing import PENDING
 from closebook.sources.tables import Table
 
 
@@ -24,6 +25,11 @@ def stop_at_table(name: str) -> AbstractContextManager:
     return _stop_when(Table, "write_files", lambda table: table.name == name)
 
 
+def stop_while_publishing(name: str) -> AbstractContextManager:
+    """Stop when the files written for the table of this name are about to be moved in."""
+    return _stop_when(Location, "merge_into", lambda it: it.name == name and PENDING in str(it))
+
+
 @contextmanager
 def _stop_when(owner: type, method: str, is_due) -> Iterator[None]:
     original = getattr(owner, method)

@@ -11,7 +11,7 @@ from closebook.warehouse.layout import Warehouse
 from closebook.warehouse.refresh import Refresher
 from tests.building import day, index_payload, landed, price, price_payload, raw_frame, record
 from tests.comparing import assert_same, tuples
-from tests.stopping import Stop, stop_at_table
+from tests.stopping import Stop, stop_at_table, stop_while_publishing
 
 THURSDAY, FRIDAY, SATURDAY, MONDAY = "2024-04-04", "2024-04-05", "2024-04-06", "2024-04-08"
 EARLIER = [price("AAA", THURSDAY, 10.0)]
@@ -43,7 +43,8 @@ def closes(refresher):
     return [row[2:] for row in tuples(refresher.warehouse.fact.read(), *columns)]
 
 
-def test_a_refresh_that_stops_at_every_stage_in_turn_doubles_nothing(new_refresher):
+@pytest.mark.parametrize("stop_at", [stop_at_table, stop_while_publishing])
+def test_a_refresh_that_stops_at_every_stage_in_turn_doubles_nothing(new_refresher, stop_at):
     refresher = new_refresher()
     stages = [
         "prices",
@@ -55,7 +56,7 @@ def test_a_refresh_that_stops_at_every_stage_in_turn_doubles_nothing(new_refresh
         "stock_history",
     ]
     for table in stages:
-        with pytest.raises(Stop), stop_at_table(table):
+        with pytest.raises(Stop), stop_at(table):
             refresher.refresh(day(FRIDAY))
     for _ in range(2):
         assert refresher.refresh(day(FRIDAY)).gate.passed

@@ -12,7 +12,7 @@ from closebook.schemas import INT, LONG, STRING, schema
 from closebook.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from closebook.sources.files import compact, file_counts
 from closebook.sources.literals import literal_rows
-from closebook.sources.publishing import PENDING, SUPERSEDED, Mode
+from closebook.sources.publishing import PENDING, SUPERSEDED, HalfPublishedError, Mode
 from closebook.sources.tables import SchemaChangeError, Table, Write, has_receipt, write_together
 from tests.building import files_in
 from tests.comparing import tuples
@@ -98,7 +98,9 @@ def test_a_write_that_fails_changes_no_table_and_leaves_nothing_behind(table, ro
     ("mode", "kept"),
     [(Mode.APPEND, STORED), (Mode.OVERWRITE, []), (Mode.OVERWRITE_PARTITIONS, STORED[3:])],
 )
-def test_a_stop_at_any_move_is_finished_by_the_next_reader(spark, tmp_path, rows, mode, kept):
+def test_a_stop_at_any_move_is_refused_by_readers_and_finished_by_a_writer(
+    spark, tmp_path, rows, mode, kept
+):
     new = [(1, "x", 7), (2, "y", 8), (5, "z", 9)]
     for moves in count():
         root = str(tmp_path / str(moves))
@@ -113,6 +115,9 @@ def test_a_stop_at_any_move_is_finished_by_the_next_reader(spark, tmp_path, rows
                 )
         except Stop:
             stopped = True
+            with pytest.raises(HalfPublishedError):
+                table.read()
+            table.recover()
         assert tuples(table.read()) == sorted(kept + new)
         assert tuples(log.read()) == new
         assert has_receipt(table, "done/1")
@@ -121,6 +126,16 @@ def test_a_stop_at_any_move_is_finished_by_the_next_reader(spark, tmp_path, rows
     assert moves > 5
 
 
+def test_the_remains_of_a_published_write_replace_nothing(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), "values", COLUMNS, ["month", "value"])
+    table.append(rows(*STORED))
+    remains = tmp_path / PENDING / "partly-removed"
+    (remains / Mode.OVERWRITE_PARTITIONS / table.name / "month=1").mkdir(parents=True)
+    (remains / "_WRITTEN").touch()
+    table.recover()
+    assert tuples(table.read()) == STORED
+
+
 def test_compaction_keeps_every_row_and_spares_compact_folders(table, rows):
     table.append(rows((1, "a", 1), (1, None, None), (2, "c", 3)))
     before, spared = tuples(table.read()), files_in(f"{table.path}/month=3")
