@@ -4,7 +4,7 @@ A null fails only ``not_null``; every other check lets it pass.
 """
 
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -21,6 +21,7 @@ class RowCheck:
     name: str
     column: str
     offends: Callable[[Column], Column]
+    layer: str = ""
 
     def fails(self) -> Column:
         """True for an offending row, otherwise false."""
@@ -33,6 +34,7 @@ class UniqueCheck:
 
     column: str
     name: str = "unique"
+    layer: str = ""
 
 
 Check = RowCheck | UniqueCheck
@@ -63,13 +65,18 @@ def unique(column: str) -> UniqueCheck:
     return UniqueCheck(column)
 
 
+def of_layer(layer: str, *checks: Check) -> tuple[Check, ...]:
+    """The checks, labelled with the layer that they are declared on."""
+    return tuple(replace(check, layer=layer) for check in checks)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)
 
 
 def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: ``column_name``, ``check_name`` and its number of ``failures``."""
+    """One row per check: ``layer``, ``column_name``, ``check_name`` and its ``failures``."""
 
     def counted(source: DataFrame, conditions: Sequence[tuple[Check, Column]]) -> DataFrame:
         results = [
@@ -86,20 +93,15 @@ def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return union_all(parts)
 
 
-def failed_checks(checks: Sequence[RowCheck]) -> Column:
-    """An array of the ``column_name`` and ``check_name`` of every check that a row fails."""
-    outcomes = (F.when(check.fails(), F.struct(*_labels(check))) for check in checks)
-    return F.array_compact(F.array(*outcomes))
-
-
 def fails_any(checks: Sequence[RowCheck]) -> Column:
     """True for a row that fails at least one check."""
     return reduce(lambda left, right: left | right, (check.fails() for check in checks))
 
 
 def failing_rows(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    """Each offending row, once per check that it fails."""
-    return rows.where(fails_any(checks)).select("*", F.inline(failed_checks(checks)))
+    """Each offending row, once per check that it fails, with that check's labels."""
+    failed = F.array(*(F.when(check.fails(), F.struct(*_labels(check))) for check in checks))
+    return rows.where(fails_any(checks)).select("*", F.inline(F.array_compact(failed)))
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -144,5 +146,6 @@ def freshness(
     )
 
 
-def _labels(check: Check) -> tuple[Column, Column]:
-    return F.lit(check.column).alias("column_name"), F.lit(check.name).alias("check_name")
+def _labels(check: Check) -> list[Column]:
+    labels = {"layer": check.layer, "column_name": check.column, "check_name": check.name}
+    return [F.lit(value).alias(name) for name, value in labels.items()]

@@ -6,7 +6,7 @@ in each task. From there on a symbol has at most one row per calendar day, which
 windows by symbol in this library safe at any size.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook import schemas
@@ -27,16 +27,16 @@ PRICE_KEY = ("symbol", "price_date")
 # Of two versions of a price, the one that is greater in these columns counts.
 VERSION = ("ingested_at", "run_date", "run_id", "sent_symbol")
 
-_STAGED_NAMES = {
-    "symbol": "sent_symbol",
-    "series": "sent_series",
-    "trade_date": "price_date",
-    "open_px": "open_price",
-    "high_px": "high_price",
-    "low_px": "low_price",
-    "prev_close": "feed_prev_close",
-    "close_px": "close_price",
-    "turnover": "traded_value",
+_RAW_NAMES = {
+    "sent_symbol": "symbol",
+    "sent_series": "series",
+    "price_date": "trade_date",
+    "open_price": "open_px",
+    "high_price": "high_px",
+    "low_price": "low_px",
+    "feed_prev_close": "prev_close",
+    "close_price": "close_px",
+    "traded_value": "turnover",
 }
 
 
@@ -45,24 +45,22 @@ def by_symbol() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("price_date")
 
 
-def complete_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows that have a symbol, a date and a close. A blank symbol and a NaN close count."""
-    return raw.where("symbol IS NOT NULL AND trade_date IS NOT NULL AND close_px IS NOT NULL")
+def is_complete() -> Column:
+    """Whether a raw row has a symbol, a date and a close. A blank symbol and a NaN close count."""
+    return F.isnotnull("symbol") & F.isnotnull("trade_date") & F.isnotnull("close_px")
 
 
-def staged_versions(raw: DataFrame) -> DataFrame:
-    """Complete rows under their staged names, with the raw-only columns still attached."""
-    return (
-        complete_rows(raw)
-        .withColumnsRenamed(_STAGED_NAMES)
-        .withColumns({"symbol": normalize_symbol("sent_symbol"), "series": F.trim("sent_series")})
-    )
+def staged_value(column: str) -> Column:
+    """A staged column's value, from a raw row."""
+    if column == "symbol":
+        return normalize_symbol(column)
+    return F.trim(column) if column == "series" else F.col(_RAW_NAMES.get(column, column))
 
 
-def as_raw_rows(versions: DataFrame) -> DataFrame:
-    """The raw rows that staged versions came from."""
-    raw_names = {staged: raw for raw, staged in _STAGED_NAMES.items()}
-    return versions.drop("symbol", "series").withColumnsRenamed(raw_names)
+def staged_versions(raw: DataFrame) -> DataFrame:
+    """Complete rows with their staged columns, and the raw-only ones still attached."""
+    columns = ("symbol", "series", *_RAW_NAMES)
+    return raw.where(is_complete()).withColumns({name: staged_value(name) for name in columns})
 
 
 def staged_prices(raw: DataFrame) -> DataFrame:
@@ -128,10 +126,15 @@ def published_columns(fact: DataFrame) -> DataFrame:
     return fact.selectExpr(*schemas.FACT.names)
 
 
-def sound_prices(raw: DataFrame) -> DataFrame:
-    """Current prices fit for analysis: the symbol is not blank and the close is believable."""
+def sound_only(prices: DataFrame) -> DataFrame:
+    """The prices fit for analysis: the symbol is not blank and the close is believable."""
     believable = F.col("close_price").between(LOWEST_CLOSE, HIGHEST_CLOSE)
-    return current_prices(raw).where((F.col("symbol") != "") & believable)
+    return prices.where((F.col("symbol") != "") & believable)
+
+
+def sound_prices(raw: DataFrame) -> DataFrame:
+    """Sound current prices straight from raw rows. ``sound_only`` of a stored fact is cheaper."""
+    return sound_only(current_prices(raw))
 
 
 def with_returns(prices: DataFrame) -> DataFrame:

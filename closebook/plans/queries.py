@@ -19,7 +19,7 @@ BUILD_ID = "build-1"
 
 def drop_missing_required(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows that staging accepts: those with a symbol, a date and a close."""
-    return prices.complete_rows(Inputs(spark, folder).raw_prices)
+    return Inputs(spark, folder).raw_prices.where(prices.is_complete())
 
 
 def stage_prices(spark: SparkSession, folder: str) -> DataFrame:

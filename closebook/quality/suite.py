@@ -1,6 +1,7 @@
 """The checks declared on each layer of the warehouse."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,27 +11,40 @@ from closebook import schemas
 from closebook.functions.keys import normalize_symbol
 from closebook.functions.measures import HIGHEST_CLOSE, LOWEST_CLOSE
 from closebook.operators import checks
-from closebook.operators.checks import between, not_empty, not_null, union_all, unique
-from closebook.plans.prices import PRICE_KEY, as_raw_rows, equity_only, staged_versions
+from closebook.operators.checks import (
+    RowCheck,
+    between,
+    not_empty,
+    not_null,
+    of_layer,
+    union_all,
+    unique,
+)
+from closebook.plans.prices import (
+    PRICE_KEY,
+    equity_only,
+    is_complete,
+    staged_value,
+    staged_versions,
+)
 
-RAW_CHECKS = tuple(map(not_null, ("symbol", "trade_date", "close_px", "run_id")))
+RAW_CHECKS = of_layer("raw", *map(not_null, ("symbol", "trade_date", "close_px", "run_id")))
 
-STAGED_CHECKS = (
+STAGED_CHECKS = of_layer(
+    "staged",
     *map(not_null, ("symbol", "price_date", "close_price", "run_id")),
     not_empty("symbol"),
     between("close_price", LOWEST_CLOSE, HIGHEST_CLOSE),
 )
 
-FACT_CHECKS = (
+FACT_CHECKS = of_layer(
+    "fact",
     *map(not_null, ("price_key", "symbol", "price_date", "close_price", "run_id")),
     unique("price_key"),
 )
 
-DIMENSION_CHECKS = (
-    not_null("stock_key"),
-    not_null("symbol"),
-    unique("stock_key"),
-    unique("symbol"),
+DIMENSION_CHECKS = of_layer(
+    "dimension", not_null("stock_key"), not_null("symbol"), unique("stock_key"), unique("symbol")
 )
 
 ACCEPTED_SERIES = ("EQ", "BE", "SM")
@@ -45,31 +59,19 @@ CHECK_RESULTS = schemas.schema(CHECK_LABELS, failures=schemas.LONG, status=schem
 
 def check_layers(raw: DataFrame, fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """The result of every declared check. All of them run, whichever fail."""
-    layers = {
-        "raw": (raw, RAW_CHECKS),
-        "staged": (staged_versions(raw), STAGED_CHECKS),
-        "fact": (fact, FACT_CHECKS),
-        "dimension": (dimension, DIMENSION_CHECKS),
-    }
-    counts = union_all(
-        checks.count_failures(rows, declared).select(F.lit(layer).alias("layer"), "*")
-        for layer, (rows, declared) in layers.items()
-    )
+    declared = [(raw, _checks_of_raw_rows()), (fact, FACT_CHECKS), (dimension, DIMENSION_CHECKS)]
+    counts = union_all(checks.count_failures(rows, its_checks) for rows, its_checks in declared)
     return counts.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
 def offending_rows(raw: DataFrame) -> DataFrame:
     """Each raw row, once per raw or staged check that it fails, with that check's labels."""
-    raw = raw.select(*schemas.RAW_PRICES.names)
-    in_raw = checks.failing_rows(raw, RAW_CHECKS).withColumn("layer", F.lit("raw"))
-    in_staged = as_raw_rows(checks.failing_rows(staged_versions(raw), STAGED_CHECKS))
-    return in_raw.unionByName(in_staged.withColumn("layer", F.lit("staged")))
+    return checks.failing_rows(raw.select(*schemas.RAW_PRICES.names), _checks_of_raw_rows())
 
 
 def passing_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that fail no raw or staged check."""
-    staged = staged_versions(raw.where(~checks.fails_any(RAW_CHECKS)))
-    return as_raw_rows(staged.where(~checks.fails_any(STAGED_CHECKS)))
+    return raw.where(~checks.fails_any(_checks_of_raw_rows()))
 
 
 def failure_trace(raw: DataFrame) -> DataFrame:
@@ -130,3 +132,13 @@ def broken_relationships(raw: DataFrame, extracts: DataFrame, ledger: DataFrame)
         checks.orphans(children, parents, "symbol").select(F.lit(name).alias("relationship"), "*")
         for name, (children, parents) in relationships.items()
     )
+
+
+def _checks_of_raw_rows() -> list[RowCheck]:
+    """The raw checks, and the staged ones put in terms of raw rows, so one scan serves both."""
+
+    def before_staging(check: RowCheck) -> RowCheck:
+        offends = is_complete() & check.offends(staged_value(check.column))
+        return replace(check, offends=lambda _: offends)
+
+    return [*RAW_CHECKS, *map(before_staging, STAGED_CHECKS)]

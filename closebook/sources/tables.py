@@ -112,10 +112,10 @@ class Table:
             return None
         if folders is None:
             return reader.load(self.path)
-        paths = [
-            f"{self.path}/{f}" for f in sorted(set(folders)) if (self.location / f).first_file()
-        ]
-        return reader.option("basePath", self.path).load(paths) if paths else None
+        present = [name for name in sorted(set(folders)) if (self.location / name).exists()]
+        if not any((self.location / name).first_file() for name in present):
+            return None
+        return reader.load([f"{self.path}/{name}" for name in present], basePath=self.path)
 
     def scan(self, folders: Iterable[str] | None = None) -> DataFrame | None:
         """The stored rows with their files' ``_metadata``; None if there is no file.
