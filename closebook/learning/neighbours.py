@@ -80,6 +80,7 @@ def _split(
     centres = checkpointed(sample.groupBy("cell").applyInArrow(_centres_of, _CENTRES))
 
     offers = _best_matches(moving, centres, probes, block_size).withColumnRenamed("peer", "cell")
+    # No real similarity exceeds 1, so each founder makes its home in the cell named after it.
     founders = centres.selectExpr("symbol", "true AS is_home", "symbol AS cell", "2D AS similarity")
     settled = join_with_hot_keys(stays, crowded, ["cell"], "left_anti")
     choices = offers.unionByName(founders).unionByName(settled)
@@ -93,7 +94,9 @@ def _best_matches(seekers: DataFrame, targets: DataFrame, count: int, block_size
     A cell is cut into tiles of about ``block_size`` seekers by ``block_size`` targets, so a large
     or popular one spreads over many tasks.
     """
-    rows = seekers.select(*_SERIES, "is_home").unionByName(targets.select(*_SERIES), True)
+    rows = seekers.select(*_SERIES, "is_home").unionByName(
+        targets.select(*_SERIES), allowMissingColumns=True
+    )
     is_target = F.isnull("is_home")
     grids = rows.groupBy("cell").agg(
         F.ceil(F.count_if(is_target) / block_size).alias("target_blocks"),

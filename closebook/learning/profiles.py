@@ -49,8 +49,9 @@ def suggest_sectors(prices: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each stock's most likely sector, next to the one it has in ``sectors``, if any.
 
     A sector's signature is how its training stocks moved each day beyond the market, and a stock
-    gets the sector whose signature its own moves follow best. Three sixteenths of the classified
-    stocks, chosen by a hash of the symbol, are held out so that the result can be scored.
+    gets the sector whose signature best explains its own moves. A sector's size is its prior, so a
+    rare misspelling loses to the usual name. Three sixteenths of the classified stocks, chosen by
+    a hash of the symbol, are held out so that the result can be scored.
     """
     whole_history = Window.partitionBy("symbol")
     usual_size = F.avg(F.abs("log_return")).over(whole_history)
@@ -70,7 +71,10 @@ def suggest_sectors(prices: DataFrame, sectors: DataFrame) -> DataFrame:
         )
     )
     signatures = checkpointed(_sector_signatures(moves))
-    fit = F.sum((F.col("move") - F.col("market")) * F.col("weight"))
+    excess = F.col("move") - F.col("market")
+    agreement = F.sum(excess * F.col("weight"))
+    log_likelihood = F.try_divide(agreement * F.abs(agreement), 2 * F.avg(excess * excess))
+    fit = log_likelihood + F.log(F.max("stocks"))
     commonest = signatures.agg(F.max_by("sector", F.struct("stocks", "sector"))).scalar()
     stock = ["symbol", "known_sector", "data_split"]
     return (

@@ -27,14 +27,12 @@ def sketch_table(spark: SparkSession, root: str) -> Table:
 
 def store_sketches(table: Table, raw: DataFrame) -> None:
     """Store the sketches of the run dates in ``raw``, replacing any that those dates had."""
-    sketches = staged_versions(raw).groupBy("run_date").agg(
-        F.count("*").alias("staged_rows"),
-        *(
-            F.hll_sketch_agg(F.xxhash64(*key), _PRECISION).alias(name)
-            for name, key in _COUNTED.items()
-        ),
+    sketches = (
+        F.hll_sketch_agg(F.xxhash64(*key), _PRECISION).alias(name) for name, key in _COUNTED.items()
     )
-    replace_keys(table, checkpointed(sketches), ["run_date"])
+    by_run_date = staged_versions(raw).groupBy("run_date")
+    summaries = by_run_date.agg(F.count("*").alias("staged_rows"), *sketches)
+    replace_keys(table, checkpointed(summaries), ["run_date"])
 
 
 def running_estimates(sketches: DataFrame) -> DataFrame:

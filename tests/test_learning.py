@@ -203,6 +203,26 @@ def test_held_out_sectors_are_predicted_without_their_labels(spark, large_market
     assert_same(blind.drop("known_sector"), suggested.drop("known_sector"))
 
 
+def test_a_rare_spelling_of_a_sector_does_not_draw_its_stocks(spark):
+    chance, stocks = np.random.default_rng(2), np.arange(1500)
+    moves = chance.normal(0, 0.01, (3, len(DAYS)))[stocks % 3]
+    closes = np.exp((moves + chance.normal(0, 0.015, moves.shape)).cumsum(axis=1))
+    symbols = stocks.astype(str)
+    prices = pd.DataFrame(
+        closes, pd.Index(symbols, name="symbol"), pd.Index(DAYS, name="price_date")
+    )
+    names = pd.Series(np.array(["Banks", "Energy", "Metals"])[stocks % 3])
+    sectors = pd.DataFrame(
+        {"symbol": symbols, "sector": names.mask(stocks < 120, names.str.upper())}
+    )
+    suggested = suggest_sectors(
+        spark.createDataFrame(prices.stack().reset_index(name="close_price")),
+        spark.createDataFrame(sectors),
+    ).toPandas()
+    usual_names = names.to_numpy()[suggested.symbol.astype(int)]
+    assert np.mean(suggested.predicted_sector == usual_names) > 0.95
+
+
 @pytest.mark.parametrize("inputs", ["market", "awkward"])
 def test_variance_weights_are_the_best_of_the_grid(request, spark, inputs):
     def walk(returns, alpha, beta):
