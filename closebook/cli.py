@@ -12,9 +12,13 @@ from closebook.catalog import named_queries
 from closebook.ingest.job import IngestRun, ingest
 from closebook.ingest.lake import Lake
 from closebook.quality.suite import raw_freshness
+from closebook.schemas import STRING, schema
 from closebook.session import build_session, checkpointed, small_state_session
 from closebook.sources.files import compact
 from closebook.sources.inputs import Inputs
+from closebook.sources.literals import literal_rows
+from closebook.sources.locations import Location
+from closebook.sources.tables import Table
 from closebook.streaming.landing import LandingInputs
 from closebook.streaming.monitors import FetchHealth, Incidents, UnansweredListings
 from closebook.streaming.prices import (
@@ -33,6 +37,8 @@ from closebook.warehouse.snapshots import Gate, snapshot_extracts
 
 STREAMS = ("ingest", "load", "fact", "board", "changes", "health", "unanswered", "incidents")
 
+_ADOPTION = schema(folder=STRING)
+
 
 class Commands:
     """One method per command. Each returns whether all went well."""
@@ -42,6 +48,15 @@ class Commands:
         self._options = options
         self._now = datetime.now(UTC)
 
+    def adopt(self) -> bool:
+        """Make an existing raw table and ledger the start of this root's own, without copying."""
+        folder = Location.of(self._spark, self._options.inputs)
+        for table in ("raw_prices", "ingest_ledger"):
+            if not (folder / f"{table}.parquet").exists():
+                raise FileNotFoundError(f"{folder} has no {table}.parquet")
+        self._adoption().overwrite(literal_rows(self._spark, _ADOPTION, [[str(folder)]]))
+        return True
+
     def ingest(self) -> bool:
         """Ingest one run date's payloads into the lake."""
         options = self._options
@@ -159,8 +174,12 @@ class Commands:
     def _inputs(self) -> Inputs:
         return Inputs(self._spark, self._options.inputs)
 
+    def _adoption(self) -> Table:
+        return Table(self._spark, self._options.root, "adopted", _ADOPTION)
+
     def _earlier(self) -> Inputs | None:
-        return Inputs(self._spark, self._options.earlier) if self._options.earlier else None
+        adopted = self._adoption().read().first()
+        return Inputs(self._spark, adopted.folder) if adopted else None
 
     def _lake(self) -> Lake:
         earlier = self._earlier()
@@ -189,7 +208,6 @@ def build_parser() -> argparse.ArgumentParser:
         "--every": {"type": int, "metavar": "SECONDS", "help": "keep running at this interval"},
         "--inputs": {"required": True, "help": "folder of the input tables"},
         "--root": {"required": True, "help": "folder that holds the lake and the warehouse"},
-        "--earlier": {"help": "folder with the raw_prices and ingest_ledger to carry on from"},
         "--run-date": {**day, "help": "the run's date"},
         "--first": {**day, "required": True, "help": "the first run date"},
         "--last": {**day, "required": True, "help": "the last run date"},
@@ -200,21 +218,21 @@ def build_parser() -> argparse.ArgumentParser:
         "--database": {"default": "closebook", "help": "the catalog database"},
         "--output": {"help": "new folder for the whole result; otherwise a few rows are shown"},
     }
-    stored = ("--root", "--earlier")
-    fed = ("--inputs", *stored, "--index")
+    fed = ("--inputs", "--root", "--index")
     commands = {
+        Commands.adopt: ("--inputs", "--root"),
         Commands.ingest: (*fed, "--run-date", "--force", "--dry-run"),
-        Commands.load: (*stored, "--run-date"),
+        Commands.load: ("--root", "--run-date"),
         Commands.refresh: (*fed, "--run-date", "--quarantine"),
         Commands.backfill: (*fed, "--first", "--last", "--quarantine"),
         Commands.rerun: (*fed, "--first", "--last", "--quarantine"),
-        Commands.rebuild: (*stored, "--quarantine"),
-        Commands.publish: (*stored, "--database"),
-        Commands.promote: stored,
-        Commands.classify: ("--inputs", *stored),
-        Commands.compact: stored,
-        Commands.freshness: stored,
-        Commands.follow: ("stream", "--inputs", *stored, "--every"),
+        Commands.rebuild: ("--root", "--quarantine"),
+        Commands.publish: ("--root", "--database"),
+        Commands.promote: ("--root",),
+        Commands.classify: ("--inputs", "--root"),
+        Commands.compact: ("--root",),
+        Commands.freshness: ("--root",),
+        Commands.follow: ("stream", "--inputs", "--root", "--every"),
         Commands.query: ("name", "--inputs", "--output"),
     }
     parser = argparse.ArgumentParser(prog="closebook", description=__doc__)

@@ -27,9 +27,10 @@ def inputs(tmp_path):
 @pytest.fixture
 def run(spark, capsys, inputs):
     def run_command(*arguments):
-        code = main([*arguments, "--root", f"{inputs}/root", "--earlier", inputs])
+        code = main([*arguments, "--root", f"{inputs}/root"])
         return code, [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
+    assert run_command("adopt", "--inputs", inputs) == (0, [])
     return run_command
 
 

@@ -1,6 +1,7 @@
 """Column expressions, case by case. The malformed texts are made up."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +43,17 @@ def test_decimal_text_becomes_a_double(assert_maps):
     assert_maps(parsing.parse_double, {**numbers, **dict.fromkeys(others)})
 
 
+def test_every_short_text_of_number_characters_reads_as_it_does_in_python(assert_maps):
+    def as_number(text):
+        try:
+            return float(text)
+        except ValueError:
+            return None
+
+    texts = ["".join(letters) for size in range(5) for letters in product("07.+-e dx", repeat=size)]
+    assert_maps(parsing.parse_double, {text: as_number(text) for text in texts})
+
+
 def test_counts_are_truncated_toward_zero_and_never_wrap(assert_maps):
     numbers = {"1000000": 10**6, "1.5e6": 1_500_000, "-1.9": -1, "-9223372036854775808": -(2**63)}
     others = ["-", None, "1e30", "-1e30", "9223372036854775808", "-1e400"]
