@@ -12,9 +12,8 @@ from closebook.functions.dates import on_run_dates
 from closebook.ingest.batches import RUN_TOTALS
 from closebook.ingest.ledger import LEDGER_KEY, ledger_state
 from closebook.ingest.verdicts import ACCEPTED, BATCH_KEY, QUARANTINE, lake_rows, quarantine_rows
-from closebook.operators.merge import fold_into, upsert_latest
-from closebook.sources.publishing import Mode
-from closebook.sources.tables import Table, Write, write_together
+from closebook.operators.merge import fold_into, replace_keys, upsert_latest
+from closebook.sources.tables import Table
 
 RUN_SUMMARIES = schemas.schema(
     RUN_TOTALS, ingest_id=schemas.STRING, duration_seconds=schemas.DOUBLE
@@ -54,26 +53,6 @@ class Lake:
         fold_into(self.quarantine, quarantine_rows(verdicts), lambda rows: rows.distinct())
 
     def store_batches(self, verdicts: DataFrame) -> None:
-        """Store the accepted payloads, at most one per batch, each replacing its batch whole.
-
-        New batches become new files. A folder is rewritten only if it holds a batch to replace.
-        """
-        self.prices.recover()
+        """Store the accepted payloads, at most one per batch, each replacing its batch whole."""
         accepted = verdicts.where(F.col("outcome") == ACCEPTED)
-        rows, batches = lake_rows(accepted), accepted.select(*BATCH_KEY)
-        stored = self.prices.read_partitions_of(batches)
-        replaced = stored.select(*BATCH_KEY).distinct().join(batches, list(BATCH_KEY), "left_semi")
-        dates = [row.run_date for row in replaced.select("run_date").distinct().collect()]
-        if not dates:
-            self.prices.append(rows)
-            return
-        rewritten = F.col("run_date").isin(dates)
-        kept = stored.join(batches, list(BATCH_KEY), "left_anti")
-        write_together(
-            [
-                Write(
-                    self.prices, Mode.OVERWRITE_PARTITIONS, kept.unionByName(rows).where(rewritten)
-                ),
-                Write(self.prices, Mode.APPEND, rows.where(~rewritten)),
-            ]
-        )
+        replace_keys(self.prices, lake_rows(accepted), BATCH_KEY, source_keys=accepted)

@@ -1,4 +1,4 @@
-"""Keyed maintenance of stored tables. Only the partitions that a source touches are rewritten.
+"""Keyed maintenance of stored tables. Only the partitions that a source touches are opened.
 
 A table's partition columns must follow from the merge keys, so that a key never changes folder.
 """
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from closebook.operators.dedup import latest_per_key
 from closebook.operators.joins import broadcast_if_small
 from closebook.session import checkpointed
-from closebook.sources.tables import Table
+from closebook.sources.publishing import Mode
+from closebook.sources.tables import Table, Write, write_together
 
 
 class MergeKeyError(ValueError):
@@ -40,16 +41,33 @@ def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
     replace_keys(table, source, keys)
 
 
-def replace_keys(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
-    """An upsert without the safeguards, for a source that is unique by construction.
+def replace_keys(
+    table: Table, source: DataFrame, keys: Sequence[str], source_keys: DataFrame | None = None
+) -> None:
+    """Make the source's rows the only stored rows of their keys, without an upsert's safeguards.
 
-    ``source`` is read several times, so it should be a stored or checkpointed DataFrame.
+    A partition is rewritten only if it holds a row to replace; the others just gain a file.
+    ``source`` is read several times, so it should be stored or checkpointed. If it has many rows
+    per key, ``source_keys`` gives each key once, with its partition columns.
     """
     table.recover()
-    touched = table.rows_per_folder(source)
-    replaced = broadcast_if_small(source.select(*keys), sum(touched.values()))
-    kept = table.read(touched).join(replaced, list(keys), "left_anti")
-    table.overwrite_partitions(kept.unionByName(source))
+    if not table.exists():
+        table.append(source)
+        return
+    source_keys = source if source_keys is None else source_keys
+    touched = table.rows_per_folder(source_keys)
+    incoming = broadcast_if_small(source_keys.select(*keys), sum(touched.values()))
+    rewritten = table.rows_per_folder(table.read(touched).join(incoming, list(keys), "left_semi"))
+
+    is_rewritten, writes = table.partition_folder().isin(list(rewritten)), []
+    if rewritten:
+        kept = table.read(rewritten).join(incoming, list(keys), "left_anti")
+        merged = kept.unionByName(source.where(is_rewritten))
+        writes.append(Write(table, Mode.OVERWRITE_PARTITIONS, merged))
+    if len(rewritten) < len(touched):
+        writes.append(Write(table, Mode.APPEND, source.where(~is_rewritten)))
+    if writes:
+        write_together(writes)
 
 
 def fold_into(table: Table, source: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:

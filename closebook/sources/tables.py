@@ -165,8 +165,7 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into; an unpartitioned table is one."""
-        mode = Mode.OVERWRITE_PARTITIONS if self.partition_by else Mode.OVERWRITE
-        write_together([Write(self, mode, rows)])
+        write_together([Write(self, Mode.OVERWRITE_PARTITIONS, rows)])
 
     def write_files(self, rows: DataFrame, path: str) -> None:
         """Write ``rows`` to a new folder in this table's layout.

@@ -10,7 +10,7 @@ from closebook.sources.files import file_counts
 from closebook.warehouse.layout import Warehouse
 from tests.building import extract_lines, frame, write_inputs
 from tests.comparing import tuples
-from tests.test_refresh import EARLIER, FRIDAY, INDEXES, MONDAY, PRICES
+from tests.small_feed import EARLIER, FRIDAY, INDEXES, MONDAY, PRICES
 
 
 @pytest.fixture

@@ -98,6 +98,14 @@ def test_restating_repairs_the_next_row_in_another_month_and_no_other_month(spar
     assert files_in(f"{fact.path}/price_year=2023/price_month=10") == october
 
 
+def test_the_late_history_of_a_new_symbol_rewrites_no_file(spark, fact):
+    files = files_in(fact.path)
+    closes = {"2023-10-02": 4.0, "2024-01-02": 5.0}
+    restate_fact(fact, raw_frame(spark, [price("NEW", *item) for item in closes.items()]))
+    assert returns(fact.read())[-2:] == [("NEW", "2023-10-02", None), ("NEW", "2024-01-02", 25.0)]
+    assert files < files_in(fact.path)
+
+
 def test_replayed_and_outdated_arrivals_rewrite_nothing(spark, fact):
     files = files_in(fact.path)
     outdated = price("AAA", "2024-01-08", 1.0, run="2024-01-07")

@@ -9,23 +9,11 @@ from closebook.ingest.lake import Lake
 from closebook.warehouse.fact import rebuild_fact
 from closebook.warehouse.layout import Warehouse
 from closebook.warehouse.refresh import Refresher
-from tests.building import day, index_payload, landed, price, price_payload, raw_frame, record
+from tests.building import day, landed, price, raw_frame
 from tests.comparing import assert_same, tuples
+from tests.small_feed import EARLIER, FRIDAY, INDEXES, MONDAY, PRICES, SATURDAY, THURSDAY
 from tests.stopping import Stop, stop_at_table, stop_while_publishing
 
-THURSDAY, FRIDAY, SATURDAY, MONDAY = "2024-04-04", "2024-04-05", "2024-04-06", "2024-04-08"
-EARLIER = [price("AAA", THURSDAY, 10.0)]
-INDEXES = [
-    index_payload(n, run, "MAIN", ["AAA", "NEW"])
-    for n, run in enumerate([FRIDAY, SATURDAY, MONDAY])
-]
-PRICES = [
-    price_payload(1, FRIDAY, "AAA", [record("AAA", THURSDAY, "8"), record("AAA", FRIDAY, "12")]),
-    price_payload(2, SATURDAY, "AAA", [record("AAA", FRIDAY, "16")]),
-    price_payload(3, MONDAY, "AAA", [record("AAA", MONDAY, "24")]),
-    price_payload(4, MONDAY, "NEW", [record("NEW", FRIDAY, "1"), record("NEW", MONDAY, "2")]),
-]
-
 
 @pytest.fixture
 def new_refresher(spark, tmp_path_factory):
