@@ -11,6 +11,7 @@ A root folder has one writing application at a time. Readers never move anything
 
 import logging
 import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ from closebook.sources.locations import Location
 
 PENDING = "_pending"
 SUPERSEDED = "_superseded"
+PATIENCE_SECONDS = 60
 
 _WRITTEN = "_WRITTEN"
 _CLEARED = "_CLEARED"
@@ -68,10 +70,16 @@ def finish_interrupted(root: Location) -> None:
 
 
 def require_settled(root: Location) -> None:
-    """Raise rather than let anyone read tables whose files are partly moved."""
-    with _publishing:
-        if pending := next(filter(_is_half_published, (root / PENDING).children()), None):
+    """Wait for another application's moves to end, and raise rather than read during them."""
+    deadline = time.monotonic() + PATIENCE_SECONDS
+    while True:
+        with _publishing:
+            pending = next(filter(_is_half_published, (root / PENDING).children()), None)
+        if pending is None:
+            return
+        if time.monotonic() >= deadline:
             raise HalfPublishedError(f"wait for the job that writes {pending}, or run it again")
+        time.sleep(0.2)
 
 
 def _is_half_published(pending: Location) -> bool:

@@ -18,9 +18,14 @@ _NEVER_TOO_OLD = "36500d"
 
 
 def landing_stream(table: Table) -> DataFrame:
-    """The rows of the files in a table's folder, present and future, read with its schema."""
+    """The rows of the files in a table's folder, present and future, read with its schema.
+
+    Partition columns are declared last. That is where Spark puts them once it has seen a partition,
+    and a stream that starts on an empty folder would otherwise mix its columns up.
+    """
     table.location.make_folder()
-    reader = table.spark.readStream.schema(table.schema).option("maxFileAge", _NEVER_TOO_OLD)
+    columns = StructType(sorted(table.schema, key=lambda field: field.name in table.partition_by))
+    reader = table.spark.readStream.schema(columns).option("maxFileAge", _NEVER_TOO_OLD)
     return reader.parquet(table.path)
 
 

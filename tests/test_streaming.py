@@ -9,18 +9,25 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from closebook import schemas
+from closebook.ingest.job import ingest
 from closebook.ingest.lake import Lake
 from closebook.plans.prices import published_columns
 from closebook.sources.inputs import Inputs
 from closebook.sources.tables import Table
 from closebook.streaming.landing import Replay, landing_stream
 from closebook.streaming.monitors import FetchHealth, Incidents, UnansweredListings
-from closebook.streaming.prices import PriceBoard, ingest_continuously, restate_continuously
+from closebook.streaming.prices import (
+    PriceBoard,
+    ingest_continuously,
+    load_continuously,
+    restate_continuously,
+)
 from closebook.streaming.sinks import drain
 from closebook.streaming.stocks import StockChangeFeed
 from closebook.warehouse.layout import Warehouse
-from tests.building import at, frame, index_payload, price_payload
+from tests.building import at, day, frame, index_payload, landed, price_payload
 from tests.comparing import assert_same, stated, tuples
+from tests.small_feed import FRIDAY, INDEXES, MONDAY, PRICES
 from tests.stopping import stop_at_move
 
 
@@ -61,6 +68,21 @@ def test_payloads_are_stored_or_quarantined_once(spark, inputs, root):
     assert tuples(lake.quarantine.read().where("reason <> ''"), "payload_id") == sorted(failed)
 
 
+def test_a_load_left_running_on_an_empty_lake_takes_in_later_ingests(spark, root):
+    lake, warehouse = Lake(spark, f"{root}/lake"), Warehouse(spark, f"{root}/warehouse")
+    running = load_continuously(lake.prices, warehouse).start()
+    try:
+        for run_date in (FRIDAY, MONDAY):
+            ingest(lake, landed(spark, INDEXES, PRICES), [day(run_date)])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    drain(load_continuously(lake.prices, warehouse))
+    loaded = warehouse.raw.read().drop("load_id")
+    assert loaded.count() == 5
+    assert_same(loaded, lake.prices.read().select(*loaded.columns))
+
+
 def test_the_streamed_fact_equals_a_full_build(spark, inputs, root):
     replay, fact = shuffled(inputs.raw_prices, root), Warehouse(spark, root).fact
     play_with_a_crash(restate_continuously(replay.stream(), fact), replay)

@@ -2,7 +2,9 @@
 
 from itertools import count
 from pathlib import Path
+from threading import Timer
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from closebook.operators.merge import MergeKeyError, upsert, upsert_latest
 from closebook.schemas import INT, LONG, STRING, schema
 from closebook.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from closebook.sources import publishing
 from closebook.sources.files import compact, file_counts
 from closebook.sources.literals import literal_rows
 from closebook.sources.publishing import PENDING, SUPERSEDED, HalfPublishedError, Mode
@@ -115,7 +118,7 @@ def test_a_stop_at_any_move_is_refused_by_readers_and_finished_by_a_writer(
                 )
         except Stop:
             stopped = True
-            with pytest.raises(HalfPublishedError):
+            with pytest.raises(HalfPublishedError), patch.object(publishing, "PATIENCE_SECONDS", 0):
                 table.read()
             table.recover()
         assert tuples(table.read()) == sorted(kept + new)
@@ -126,6 +129,13 @@ def test_a_stop_at_any_move_is_refused_by_readers_and_finished_by_a_writer(
     assert moves > 5
 
 
+def test_a_reader_waits_for_moves_that_are_under_way(table, rows):
+    with pytest.raises(Stop), stop_at_move(1):
+        table.overwrite(rows((1, "x", 7)))
+    Timer(0.5, table.recover).start()
+    assert tuples(table.read()) == [(1, "x", 7)]
+
+
 def test_the_remains_of_a_published_write_replace_nothing(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), "values", COLUMNS, ["month", "value"])
     table.append(rows(*STORED))
