@@ -1,5 +1,6 @@
 """Loading lake files into the raw table, and compacting the lake."""
 
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -74,6 +75,19 @@ def test_a_bad_file_aborts_the_load_until_it_is_mended(lake, warehouse):
     assert symbols(warehouse) == ["A", "B"]
 
 
+def test_an_older_file_in_the_folder_is_not_opened_again(lake, warehouse):
+    land(lake, "first", symbol=["A"])
+    (first,) = Path(lake.path).rglob("first.parquet")
+    os.utime(first, (1000, 1000))
+    load_lake(warehouse, lake)
+    # Made-up damage that keeps size and time, so that only opening the file would reveal it.
+    first.write_bytes(bytes(first.stat().st_size))
+    os.utime(first, (1000, 1000))
+    land(lake, "second", symbol=["B"])
+    load_lake(warehouse, lake)
+    assert symbols(warehouse) == ["A", "B"]
+
+
 def test_a_load_can_be_kept_to_one_run_date(lake, warehouse):
     land(lake, "data", symbol=["A"])
     land(lake, "data", "2024-01-03", symbol=["B"])
