@@ -41,7 +41,7 @@ class PieceModel:
             raise ValueError(f"{path} is not a plain unigram or BPE model")
         self._adds_space = normaliser.add_dummy_prefix
         self._squeezes_spaces = normaliser.remove_extra_whitespaces
-        self._character_map = model.SerializeToString() if normaliser.precompiled_charsmap else None
+        self._character_map = _only_mapping(normaliser.precompiled_charsmap)
 
         ids, bytes_ids, unknown_ids, surfaces = {}, {}, [], []
         for piece_id, piece in enumerate(model.pieces):
@@ -105,6 +105,10 @@ class PieceModel:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
         data, id_bounds = bytes_of(self._surfaces.take(ids))
         bounds = id_bounds[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
+        # A control id shows as nothing, but the bytes on its two sides make no character together.
+        data, after_control = data.copy(), id_bounds[:-1][np.diff(id_bounds) == 0]
+        after_control = after_control[after_control < len(data)]
+        data[after_control[data[after_control] & 0xC0 == 0x80]] = 0xFF
         if self._adds_space:
             starts = bounds[:-1][np.diff(bounds) > 0]
             added = starts[self._opens_word[ids[np.searchsorted(id_bounds, starts, "right") - 1]]]
@@ -158,5 +162,16 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
+def _only_mapping(character_map: bytes) -> bytes | None:
+    """A model that applies a compiled character map, if there is one, and leaves spaces alone."""
+    if not character_map:
+        return None
+    model = sentencepiece_model_pb2.ModelProto()
+    spec = model.normalizer_spec
+    spec.precompiled_charsmap = character_map
+    spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = False
+    return model.SerializeToString()
+
+
 def _repaired(data: bytes) -> str:
-    return re.sub("[\udc80-\udcff]", "�", data.decode(errors="surrogateescape"))
+    return re.sub("[\udc80-\udcff]", "\ufffd", data.decode(errors="surrogateescape"))
