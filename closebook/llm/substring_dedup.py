@@ -35,7 +35,7 @@ _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
 
 
 class _Found(NamedTuple):
-    """The units of a batch, by text: each one's range of words, its digest and each text's units."""
+    """The units of a batch: each one's range of words and digest, and each text's units."""
 
     firsts: np.ndarray
     ends: np.ndarray
@@ -51,8 +51,8 @@ class Units:
 
     A passage that was pasted into the middle of a line is no line of its own. So that any repeat of
     ``passage_words`` words is caught, windows of four fifths of that length are units as well. They
-    are chosen by their content (winnowing: Schleimer et al., SIGMOD 2003), and so alike wherever the
-    passage occurs; up to a fifth at either end of it may stay. ``None`` turns this off.
+    are chosen by their content (winnowing: Schleimer et al., SIGMOD 2003), and so alike wherever
+    the passage occurs; up to a fifth at either end of it may stay. ``None`` turns this off.
     """
 
     kind: Literal["line", "paragraph"] = "line"
@@ -155,15 +155,20 @@ class _RangeDigests:
 
 
 def _winnowed(digest: _RangeDigests, bounds: np.ndarray, length: int, passage: int) -> np.ndarray:
-    """The first word of the window with the least digest in every run of ``passage`` words."""
-    runs = ranges(bounds[:-1], np.maximum(np.diff(bounds) - passage + 1, 0))
+    """The first word of the window with the least digest in every run of ``passage`` words.
+
+    A text's first and last windows are chosen too, so that a whole copy leaves no stumps.
+    """
+    runs_per_text = np.maximum(np.diff(bounds) - passage + 1, 0)
+    runs, is_long = ranges(bounds[:-1], runs_per_text), runs_per_text > 0
     if not len(runs):
         return runs
     choices = np.lib.stride_tricks.sliding_window_view(
         digest.of_windows(length), passage - length + 1
     )
     chosen = runs + choices.argmin(axis=1)[runs]
-    return chosen[np.diff(chosen, prepend=-1) > 0]
+    chosen = chosen[np.diff(chosen, prepend=-1) > 0]
+    return np.concatenate([bounds[:-1][is_long], chosen, bounds[1:][is_long] - length])
 
 
 def _without_losers(texts: pa.Array, winners: pa.Array, units: Units) -> pa.Array:
