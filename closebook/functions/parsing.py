@@ -21,6 +21,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    "maxNumLen": str(2**31 - 1),
 }
 
 
@@ -62,22 +63,31 @@ def parse_instant(text: Column) -> Column:
 def parse_object(text: Column, fields: str) -> Column:
     """``text`` as a struct of ``fields``, or null unless it is exactly one fitting JSON object.
 
-    ``from_json`` stops at the first closing brace and ignores what follows. Parsing the text
-    inside an envelope exposes trailing junk without a second pass over a long body.
+    ``from_json`` stops at the first closing brace and ignores what follows. So the text is parsed
+    as the middle of a list between two seals, which exposes junk without a second pass. A seal
+    holds the text's own hash, so a text that closes the list itself cannot supply one.
     """
+    mark = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), mark, F.lit('"}'))
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}')),
-        f"documents array<struct<{fields}>>, closed boolean, corrupt string",
+        F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}")),
+        f"parts array<struct<{fields}, _seal: string>>, corrupt string",
         _STRICT_JSON,
     )
 
     def only_document(parsed: Column) -> Column:
-        sound = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["documents"]) == 1)
-        return F.when(sound, parsed["documents"][0])
+        first, document, last = (F.get(parsed["parts"], place) for place in range(3))
+        is_sealed = (first["_seal"] == mark) & (last["_seal"] == first["_seal"])
+        return F.when(parsed["corrupt"].isNull() & is_sealed, document.dropFields("_seal"))
 
     return let(envelope, only_document)
 
 
+def json_member(text: Column, key: str) -> Column:
+    """A key's last value, as text, in the text of a JSON object; null for any other text."""
+    return F.from_json(text, f"`{key}` string", _STRICT_JSON)[key]
+
+
 def data_entries(document: Column) -> Column:
     """The objects in a parsed body's ``data``: none if absent, null if the body is unsound."""
 

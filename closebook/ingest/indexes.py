@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from closebook.functions.keys import normalize_symbol
 from closebook.functions.parsing import (
     data_entries,
+    json_member,
     json_number,
+    let,
     parse_date_of_time,
     parse_double,
     parse_long,
@@ -55,25 +57,31 @@ def constituents(payloads: DataFrame) -> DataFrame:
 
 
 def member_quotes(payloads: DataFrame) -> DataFrame:
-    """The members' typed quotes in each run's last payload, with the level of the index."""
+    """The members' typed quotes in each run's last payload, with the level of the index.
+
+    Bodies are cut down to the quoted fields before the last payload is chosen.
+    """
     texts = ", ".join(f"{key}: string" for key, _ in _QUOTE_FIELDS.values())
     document = parse_object(
         F.col("body"),
-        "metadata: variant, "
+        "metadata: string, "
         f"data: array<struct<priority: variant, symbol: string, series: string, {texts}>>",
     )
-    level = F.try_variant_get(F.col("document.metadata"), "$.last", "string")
+
+    def level_and_members(parsed: Column) -> Column:
+        members = F.transform(
+            data_entries(parsed),
+            lambda entry: F.when(_member_symbol(entry).isNotNull(), entry.dropFields("priority")),
+        )
+        level = let(json_member(parsed["metadata"], "last"), parse_double)
+        return F.struct(level.alias("index_last"), members.alias("members"))
+
+    quoted = payloads.select(*RUN_KEY, "payload_id", let(document, level_and_members).alias("of"))
     entry = F.col("entry")
     return (
-        latest_per_key(payloads, RUN_KEY, ["payload_id"])
-        .select(*RUN_KEY, document.alias("document"))
-        .withColumn("index_last", parse_double(level))
-        .select(
-            *RUN_KEY,
-            "index_last",
-            F.posexplode(data_entries(F.col("document"))).alias("pos", "entry"),
-        )
-        .where(_member_symbol(entry).isNotNull())
+        latest_per_key(quoted, RUN_KEY, ["payload_id"])
+        .select(*RUN_KEY, "of.index_last", F.posexplode("of.members").alias("pos", "entry"))
+        .where(entry.isNotNull())
         .select(
             *RUN_KEY,
             "pos",

@@ -78,13 +78,12 @@ class IngestRun:
         )
 
     def _done_marks(self) -> DataFrame:
-        prices = self._lake.prices
         return self.batches.where(F.col("outcome") == ACCEPTED).select(
             (F.coalesce("seq", F.lit(0)) + 1).alias("seq"),
             "run_date",
             F.col("requested_symbol").alias("symbol"),
             F.lit(DONE).alias("status"),
-            F.concat(F.lit(f"{prices.path}/"), prices.partition_folder()).alias("lake_path"),
+            self._lake.batch_folder(),
         )
 
 

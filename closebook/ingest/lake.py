@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,8 +11,15 @@ from closebook import schemas
 from closebook.functions.dates import on_run_dates
 from closebook.ingest.batches import RUN_TOTALS
 from closebook.ingest.ledger import LEDGER_KEY, ledger_state
-from closebook.ingest.verdicts import ACCEPTED, BATCH_KEY, QUARANTINE, lake_rows, quarantine_rows
-from closebook.operators.merge import fold_into, replace_keys, upsert_latest
+from closebook.ingest.verdicts import (
+    ACCEPTED,
+    BATCH_KEY,
+    QUARANTINE,
+    lake_rows,
+    quarantine_rows,
+    with_resolutions,
+)
+from closebook.operators.merge import replace_keys, upsert_latest
 from closebook.sources.tables import Table
 
 RUN_SUMMARIES = schemas.schema(
@@ -37,6 +44,11 @@ class Lake:
         self.run_summaries = Table(spark, root, "run_summaries", RUN_SUMMARIES)
         self._earlier_ledger = earlier_ledger
 
+    def batch_folder(self) -> Column:
+        """``lake_path``: the folder that holds the batches of a row's run date."""
+        folder = self.prices.partition_folder()
+        return F.concat(F.lit(f"{self.prices.path}/"), folder).alias("lake_path")
+
     def progress(self, run_dates: Sequence[date] | None = None) -> DataFrame:
         """The current state of each symbol on some run dates, or on all; empty without a ledger."""
         entries = self.ledger.read(self.ledger.folders_for(run_dates))
@@ -49,8 +61,11 @@ class Lake:
         upsert_latest(self.ledger, entries, LEDGER_KEY, ["seq"])
 
     def record_failures(self, verdicts: DataFrame) -> None:
-        """Keep the failed payloads with their reasons, each once however often it is tried."""
-        fold_into(self.quarantine, quarantine_rows(verdicts), lambda rows: rows.distinct())
+        """Keep each failed payload once, with its reason, and note the failures now made good."""
+        self.quarantine.recover()
+        stored = self.quarantine.read_partitions_of(verdicts)
+        failures = stored.unionByName(quarantine_rows(verdicts))
+        self.quarantine.overwrite_partitions(with_resolutions(failures, verdicts))
 
     def store_batches(self, verdicts: DataFrame) -> None:
         """Store the accepted payloads, at most one per batch, each replacing its batch whole."""

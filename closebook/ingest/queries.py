@@ -35,12 +35,12 @@ def index_membership_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookback_window(spark: SparkSession, folder: str) -> DataFrame:
     """The dates that the feed is asked for, per run date and member."""
-    return _fetch_requests(spark, folder).drop("lake_path")
+    return ledger.fetch_requests(_due_batches(spark, folder)).drop("lake_path")
 
 
-def partition_location(spark: SparkSession, folder: str) -> DataFrame:
-    """Where in the lake each run date and member belongs."""
-    return _fetch_requests(spark, folder).select(*LEDGER_KEY, "lake_path")
+def partition_location(spark: SparkSession, folder: str, lake_root: str = "raw") -> DataFrame:
+    """The lake folder in which an ingest stores each run date and member, as its ledger says."""
+    return _due_batches(spark, folder).select(*LEDGER_KEY, Lake(spark, lake_root).batch_folder())
 
 
 def pending_symbols(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,9 +64,8 @@ def ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_history_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's records for the requested year and series, still as the text that was sent."""
-    due = ledger.due_batches(index_constituents(spark, folder))
     sent = records.sent_records(
-        batches.with_last_payload(due, Inputs(spark, folder).price_payloads)
+        batches.with_last_payload(_due_batches(spark, folder), Inputs(spark, folder).price_payloads)
     )
     day, series = (records.typed_field(F.col("record"), name) for name in ("trade_date", "series"))
     return sent.where(verdicts.was_requested(day, series)).select(*BATCH_KEY, "pos", "record.*")
@@ -118,9 +117,9 @@ def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symbol_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per run date and symbol, the rows of its last payload before and after dropping repeats."""
+    """The outcome of each batch's last payload, and its rows before and after dropping repeats."""
     last = latest_per_key(_verdicts(spark, folder), BATCH_KEY, ["payload_id"])
-    return last.select(*BATCH_KEY, "rows_read", "rows_kept")
+    return last.select(*BATCH_KEY, "outcome", "rows_read", "distinct_rows")
 
 
 def lake_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,8 +194,8 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return batches.run_totals(inputs.index_payloads, members, judged)
 
 
-def _fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.fetch_requests(ledger.due_batches(index_constituents(spark, folder)))
+def _due_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.due_batches(index_constituents(spark, folder))
 
 
 def _columns_of_type(spark: SparkSession, folder: str, *kinds: DataType) -> DataFrame:

@@ -1,3 +1,2 @@
-SELECT DISTINCT
-    run_date, symbol, 'raw/prices/run_date=' || run_date || '/symbol=' || symbol AS lake_path
+SELECT DISTINCT run_date, symbol, 'raw/prices/run_date=' || run_date AS lake_path
 FROM $index_constituents

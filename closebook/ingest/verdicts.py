@@ -29,6 +29,7 @@ QUARANTINE = schemas.schema(
     requested_symbol=schemas.STRING,
     outcome=schemas.STRING,
     reason=schemas.STRING,
+    resolved_by=schemas.LONG,
 )
 
 
@@ -42,7 +43,8 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
     """Replace each payload's body by its ``outcome``, its counts and the records to be ``kept``.
 
     One requested record without symbol, date or close rejects the payload. Of an accepted payload
-    the first record of each symbol and date is kept.
+    the first record of each symbol and date is kept. ``distinct_rows`` counts those first records
+    whatever the outcome.
     """
     verdict = let(
         records_of(F.col("body")),
@@ -63,7 +65,7 @@ def lake_rows(verdicts: DataFrame) -> DataFrame:
 
 
 def quarantine_rows(verdicts: DataFrame) -> DataFrame:
-    """The failed payloads, each with a reason that a person can act on."""
+    """The failed payloads, each with a reason that a person can act on, and not yet resolved."""
     outcome = F.col("outcome")
     status = F.coalesce(F.col("http_status").cast("string"), F.lit("none"))
     incomplete = "%d of %d records lack a symbol, a date or a close"
@@ -73,7 +75,27 @@ def quarantine_rows(verdicts: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit("the body is no JSON list of records; HTTP status "), status))
     )
     return verdicts.where(outcome.isin(*FAILURES)).select(
-        "payload_id", *BATCH_KEY, "outcome", reason.alias("reason")
+        "payload_id",
+        *BATCH_KEY,
+        "outcome",
+        reason.alias("reason"),
+        F.lit(None).cast("long").alias("resolved_by"),
+    )
+
+
+def with_resolutions(failures: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each failure once, ``resolved_by`` a later payload of its batch if one did not fail."""
+    sound = (
+        verdicts.where(~F.col("outcome").isin(*FAILURES))
+        .groupBy(*BATCH_KEY)
+        .agg(F.max("payload_id").alias("sound_id"))
+    )
+    is_later = F.isnull("payload_id") | (F.col("sound_id") > F.col("payload_id"))
+    resolution = F.coalesce(F.min("resolved_by"), F.min(F.when(is_later, F.col("sound_id"))))
+    return (
+        failures.join(sound, list(BATCH_KEY), "left")
+        .groupBy("payload_id", *BATCH_KEY, "outcome", "reason")
+        .agg(resolution.alias("resolved_by"))
     )
 
 
@@ -107,7 +129,8 @@ def _verdict(records: Column, keys: Column) -> Column:
         return F.coalesce(F.array_size(items), F.lit(0)).cast("long")
 
     bad_rows = count(F.filter(keys, is_incomplete))
-    firsts = F.when(bad_rows == 0, F.filter(keys, is_first))
+    distinct = F.filter(keys, is_first)
+    firsts = F.when(bad_rows == 0, distinct)
     outcome = (
         F.when(records.isNull(), UNREADABLE)
         .when(count(keys) == 0, EMPTY)
@@ -119,6 +142,7 @@ def _verdict(records: Column, keys: Column) -> Column:
         count(records).alias("records_sent"),
         count(keys).alias("rows_read"),
         bad_rows.alias("bad_rows"),
+        count(distinct).alias("distinct_rows"),
         count(firsts).alias("rows_kept"),
         F.transform(firsts, with_record).alias("kept"),
     )

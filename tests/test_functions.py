@@ -97,6 +97,15 @@ def test_only_strict_json_objects_are_parsed(assert_maps):
     assert_maps(lambda text: parsing.parse_object(text, "a: string")["a"], cases)
 
 
+def test_a_text_cannot_close_the_envelope_that_it_is_parsed_in(assert_maps):
+    endings = [
+        *['],"x":[1', '],"closed":true} <html>', ',{"a": 2}', '],"parts":[{},{"a": 2}'],
+        ',{"_seal":"1"}]} <html>',
+    ]
+    cases = {'{"a": 1, "_seal": []}': "1", **{'{"a": 1}' + ending: None for ending in endings}}
+    assert_maps(lambda text: parsing.parse_object(text, "a: string")["a"], cases)
+
+
 def test_symbols_lose_spaces_only_and_take_full_unicode_upper_case(assert_maps):
     cases = {
         " m&m ": "M&M",

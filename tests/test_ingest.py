@@ -1,5 +1,6 @@
 """The ingest job on a few payloads. The broken ones are made up."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,16 @@ from closebook.ingest.lake import Lake
 from closebook.ingest.records import NUMBER_KEYS, typed_records
 from closebook.ingest.verdicts import judge_payloads, lake_rows
 from closebook.quality.drift import key_usage
-from tests.building import day, files_in, frame, index_payload, landed, price_payload, record
+from tests.building import (
+    day,
+    files_in,
+    frame,
+    index_payload,
+    landed,
+    price_payload,
+    record,
+    write_inputs,
+)
 from tests.comparing import assert_same, stated, tuples
 from tests.stopping import Stop, stop_at_table
 
@@ -109,6 +119,50 @@ def test_a_dry_run_counts_but_writes_nothing(lake, payloads, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_an_overlong_number_is_null_and_spoils_nothing_else(spark):
+    body = json.dumps({"data": [record("A", RUN, "2", VWAP=10**1200)]})
+    verdicts = judge_payloads(landed(spark, [], [price_payload(1, RUN, "A", body)]).prices)
+    assert tuples(lake_rows(verdicts), "close_px", "vwap") == [(2.0, None)]
+
+
+def test_odd_metadata_costs_no_quote(spark, tmp_path):
+    members = '"data": [{"priority": 0, "symbol": "A", "lastPrice": 3}]'
+    odd = ['{"last": "1", "last": "2"}', '[{"last": 1}]', '"-"']
+    payloads = [
+        index_payload(n, RUN, f"I{n}", f'{{"metadata": {metadata}, {members}}}')
+        for n, metadata in enumerate(odd)
+    ]
+    quotes = queries.index_quotes(spark, write_inputs(tmp_path, index_payloads=payloads))
+    found = tuples(quotes, "index_name", "last_price", "index_last")
+    assert found == [("I0", 3.0, 2.0), ("I1", 3.0, None), ("I2", 3.0, None)]
+
+
+def test_rejected_rows_do_not_count_as_repeats(spark, tmp_path):
+    counts = queries.symbol_row_counts(spark, write_inputs(tmp_path, price_payloads=PRICES[:2]))
+    found = tuples(counts.drop("run_date"))
+    assert found == [("BAD", "rejected", 2, 2), ("GOOD", "accepted", 3, 2)]
+
+
+def test_the_stated_location_is_the_one_that_the_ledger_stores(spark, lake, payloads, tmp_path):
+    ingest(lake, payloads)
+    inputs = write_inputs(tmp_path, index_payloads=INDEXES)
+    locations = queries.partition_location(spark, inputs, lake.root)
+    marks = tuples(lake.progress(), *locations.columns)
+    assert len(marks) == 3 and set(marks) < set(tuples(locations))
+
+
+def test_a_failure_is_resolved_by_the_payload_that_makes_it_good(spark, lake, payloads):
+    ingest(lake, payloads)
+    late = [
+        price_payload(payload_id, RUN, symbol, [record(symbol, RUN, "1")])
+        for payload_id, symbol in ((8, "ABSENT"), (9, "BUSY"))
+    ]
+    for _ in range(2):
+        ingest(lake, landed(spark, INDEXES, [*PRICES, *late]))
+        failures = tuples(lake.quarantine.read(), "requested_symbol", "resolved_by")
+        assert failures == [("ABSENT", 8), ("BAD", None), ("BUSY", 9)]
+
+
 def test_running_again_touches_no_lake_file(lake, payloads):
     ingest(lake, payloads)
     files = files_in(lake.prices.path)
