@@ -12,7 +12,6 @@ from closebook.analytics.vectors import (
     in_symbol_order,
     return_series,
 )
-from closebook.operators.dedup import earliest_per_key
 from closebook.operators.history import valid_at
 from closebook.operators.joins import join_with_hot_keys
 from closebook.plans.prices import returns
@@ -20,10 +19,7 @@ from closebook.session import checkpointed
 
 BASE_LEVEL = 100
 
-_PAIRS = (
-    "symbol_a string, symbol_b string, common_days long, covariance double, correlation double, "
-    "index_name string"
-)
+_PAIRS = "symbol_a string, symbol_b string, common_days long, covariance double, correlation double"
 
 # A sum of squares that shrinks by this factor when the mean is taken out has lost its digits.
 _CANCELLATION = 1e-6
@@ -51,14 +47,18 @@ def peer_correlations(
     The result is each index's correlation matrix, so it grows with the square of the index. It is
     computed in tiles: members are hashed into blocks of about ``block_size``, and one task
     multiplies two blocks. A broad index thus spreads over many tasks, and daily rows are never
-    joined to each other.
+    joined to each other. A pair comes only from the first index that has it, so the result is never
+    shuffled. For broad indexes prefer ``similar_members``, whose cost grows with the members alone.
     """
     members = checkpointed(members)
     sizes = members.groupBy("index_name").count().where("count > 1")
     grids = sizes.select("index_name", F.ceil(F.col("count") / block_size).alias("blocks"))
     sized = join_with_hot_keys(members, grids, ["index_name"])
+    lists = members.groupBy("symbol").agg(F.collect_list(F.xxhash64("index_name")).alias("lists"))
+    series = return_series(prices, min_days).join(lists, "symbol")
     tiled = (
-        join_with_hot_keys(sized, return_series(prices, min_days), ["symbol"])
+        join_with_hot_keys(sized, series, ["symbol"])
+        .withColumn("lists", F.filter("lists", lambda other: other < F.xxhash64("index_name")))
         .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -67,8 +67,7 @@ def peer_correlations(
     def correlate(tile: pa.Table) -> pa.Table:
         return _correlate_tile(in_symbol_order(tile), min_days)
 
-    pairs = tiled.groupBy("index_name", "low", "high").applyInArrow(correlate, _PAIRS)
-    return earliest_per_key(pairs, ["symbol_a", "symbol_b"], ["index_name"]).drop("index_name")
+    return tiled.groupBy("index_name", "low", "high").applyInArrow(correlate, _PAIRS)
 
 
 def _correlate_tile(tile: pa.RecordBatch, min_days: int) -> pa.Table:
@@ -77,7 +76,10 @@ def _correlate_tile(tile: pa.RecordBatch, min_days: int) -> pa.Table:
     values, present = centred(matrix), (~np.isnan(matrix)).astype(float)
     common = present @ present.T
     belongs = tile["other"].to_numpy()[:, None] == tile["block"].to_numpy()[None, :]
-    a, b = np.nonzero(np.triu(belongs & (common >= min_days), k=1))
+    earlier, columns = np.unique(tile["lists"].flatten(), return_inverse=True)
+    listed = np.zeros((len(tile), len(earlier)), np.float32)
+    listed[tile["lists"].value_parent_indices(), columns] = 1
+    a, b = np.nonzero(np.triu(belongs & (common >= min_days) & (listed @ listed.T == 0), k=1))
 
     days, sums, squares = common[a, b], values @ present.T, values**2 @ present.T
     product = (values @ values.T)[a, b] - sums[a, b] * sums[b, a] / days
@@ -99,6 +101,5 @@ def _correlate_tile(tile: pa.RecordBatch, min_days: int) -> pa.Table:
             "common_days": days.astype(np.int64),
             "covariance": product / (days - 1),
             "correlation": pa.array(product / np.where(scale > 0, scale, 1), mask=scale == 0),
-            "index_name": tile["index_name"].take(a),
         }
     )

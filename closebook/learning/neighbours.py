@@ -1,162 +1,188 @@
 """The stocks that move most like each stock, found without comparing all pairs.
 
 This is a beam search down a k-means tree (Muja and Lowe, 2014). Each stock lives in one cell and
-visits the few nearest to it. The market starts as one cell, and a crowded cell is split around
-centres, so a larger market costs more levels, not more comparisons per level. Similarities are
-exact; what is approximate is that a close peer may live in a cell that was not visited.
+visits the few nearest to it. A cell with more residents than a leaf may have is split by k-means
+over all of them, until none is left, so a larger market costs more levels and not more comparisons
+per level. Every step works on blocks of bounded size. Similarities are exact; what is approximate
+is that a close peer may live in a cell that was not visited.
 """
 
-import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.analytics.vectors import in_symbol_order, moving_series, unit_vectors
+from closebook.analytics.vectors import centred, dense_returns, in_symbol_order, moving_series
 from closebook.operators.dedup import top_per_key
 from closebook.operators.joins import join_with_hot_keys
 from closebook.session import checkpointed
 
-# Splitting a cell costs a shuffle of its visitors, which pays only beyond this many blocks of
-# residents. A sample of that size also places the new centres.
-_CROWDED_BLOCKS = 4
-_MAX_LEVELS = 8
-_KMEANS_PASSES = 5
+_CELL = ["scope", "cell"]
+_SERIES = [*_CELL, "blocks", "symbol", "days", "returns"]
+_SUMS = "scope string, cell string, blocks long, symbol string, day int, total double"
+_MATCHES = "scope string, symbol string, is_home boolean, peer string, similarity double"
 
-_SERIES = ("cell", "symbol", "days", "returns")
-_CENTRES = "cell string, symbol string, days array<int>, returns array<double>"
-_MATCHES = "symbol string, is_home boolean, peer string, similarity double"
 
+@dataclass(frozen=True)
+class Tree:
+    """The shape of the search, the same for a market of any size.
 
-def similar_stocks(prices: DataFrame, count: int = 5, probes: int = 8) -> DataFrame:
-    """``count`` peers for every stock whose returns vary, by falling similarity."""
-    return nearest_series(checkpointed(moving_series(prices)), count, probes)
+    A leaf has at most ``leaf_size`` residents, a split makes at most ``branches`` cells in
+    ``passes`` passes of k-means, a stock visits ``probes`` cells, and a block has about
+    ``block_size`` stocks.
+    """
 
+    leaf_size: int = 128
+    branches: int = 32
+    passes: int = 2
+    probes: int = 12
+    block_size: int = 256
 
-def nearest_series(series: DataFrame, count: int, probes: int, block_size: int = 2048) -> DataFrame:
-    """The search itself, on stored or checkpointed return series, visiting ``probes`` cells.
 
-    No cell is ever empty, so visiting one more cell than ``count`` always finds enough peers.
-    """
-    stays = checkpointed(_in_one_cell(series, count))
-    for _ in range(_MAX_LEVELS):
-        sizes = stays.groupBy("cell").agg(F.count_if("is_home").alias("residents"))
-        crowded = sizes.where(F.col("residents") > _CROWDED_BLOCKS * block_size)
-        if crowded.isEmpty():
-            break
-        stays = checkpointed(_split(stays, crowded, series, max(probes, count + 1), block_size))
+def similar_stocks(prices: DataFrame, count: int = 5) -> DataFrame:
+    """``count`` peers in the whole market for every stock whose returns vary."""
+    return nearest_series(checkpointed(moving_series(prices)), count).drop("scope")
 
-    placed = stays.join(series, "symbol")
-    found = _best_matches(
-        placed.where("NOT is_home"), placed.where("is_home"), count + 1, block_size
-    )
-    others = found.where(F.col("symbol") != F.col("peer"))
-    best = top_per_key(others, ["symbol"], [F.desc("similarity"), "peer"], count)
-    return best.select("symbol", "place", "peer", "similarity")
+
+def similar_members(prices: DataFrame, members: DataFrame, count: int = 5) -> DataFrame:
+    """``count`` peers within each of its indexes for every member whose returns vary."""
+    scopes = members.select(F.col("index_name").alias("scope"), "symbol")
+    found = nearest_series(checkpointed(moving_series(prices)), count, scopes)
+    return found.withColumnRenamed("scope", "index_name")
 
 
-def _in_one_cell(series: DataFrame, count: int) -> DataFrame:
+def nearest_series(
+    series: DataFrame, count: int, scopes: DataFrame | None = None, tree: Tree | None = None
+) -> DataFrame:
+    """Per ``scope`` and ``symbol``, each ``peer`` with its ``place`` by falling ``similarity``.
+
+    ``series`` is stored or checkpointed. ``scopes`` lists the symbols to search among; by default
+    all are one scope. No cell is ever empty, so one more cell than ``count`` has enough peers.
+    """
+    tree = tree or Tree()
+    stays = checkpointed(_at_the_root(series, scopes, count))
+    while True:
+        cells = stays.groupBy(*_CELL).agg(
+            F.count_if("is_home").alias("residents"),
+            F.ceil(F.count("*") / tree.block_size).alias("blocks"),
+        )
+        is_crowded = F.col("residents") > tree.leaf_size
+        sized = join_with_hot_keys(stays, cells, _CELL)
+        if cells.where(is_crowded).isEmpty():
+            break
+        moving = checkpointed(join_with_hot_keys(sized.where(is_crowded), series, ["symbol"]))
+        probes = max(tree.probes, count + 1)
+        settled = sized.where(~is_crowded).select(*stays.columns)
+        choices = _offers(moving, tree, probes).unionByName(settled)
+        stay = ["scope", "symbol", "is_home"]
+        chosen = top_per_key(choices, stay, [F.desc("similarity"), "cell"], probes)
+        stays = checkpointed(chosen.where("NOT is_home OR place = 1").drop("place"))
+
+    placed = join_with_hot_keys(sized, series, ["symbol"])
+    found = _in_blocks(
+        placed.where("NOT is_home"),
+        placed.where("is_home"),
+        lambda block: _Block(block).best(count + 1),
+        _MATCHES,
+    ).where("symbol != peer")
+    best = top_per_key(found, ["scope", "symbol"], [F.desc("similarity"), "peer"], count)
+    return best.select("scope", "symbol", "place", "peer", "similarity")
+
+
+def _at_the_root(series: DataFrame, scopes: DataFrame | None, count: int) -> DataFrame:
     """A row per stock and cell that it visits or, with ``is_home``, lives in.
 
     Ties go to the smaller symbol, so of many identical series only the first few can be anyone's
     peers. The others need no home, and a large group of copies is never compared with itself.
     """
     shapes = series.select("symbol", F.xxhash64("days", "returns").alias("shape"))
-    residents = top_per_key(shapes, ["shape"], ["symbol"], count + 1)
-    stays = residents.selectExpr("symbol", "true AS is_home").union(
-        series.selectExpr("symbol", "false")
+    if scopes is None:
+        shapes = shapes.withColumn("scope", F.lit(""))
+    else:
+        shapes = join_with_hot_keys(scopes, shapes, ["symbol"])
+    residents = top_per_key(shapes, ["scope", "shape"], ["symbol"], count + 1)
+    stays = residents.selectExpr("scope", "symbol", "true AS is_home").union(
+        shapes.selectExpr("scope", "symbol", "false")
     )
-    return stays.withColumns({"cell": F.lit(""), "similarity": F.lit(0.0)})
+    return stays.withColumns({"cell": F.col("scope"), "similarity": F.lit(0.0)})
 
 
-def _split(
-    stays: DataFrame, crowded: DataFrame, series: DataFrame, probes: int, block_size: int
-) -> DataFrame:
-    """Replace the crowded cells by smaller ones, each named after a stock that lives there."""
-    moving = join_with_hot_keys(stays, crowded, ["cell"]).join(series, "symbol")
-    lot = F.pmod(F.xxhash64("symbol", "cell"), "residents")
-    sample = moving.where(F.col("is_home") & (lot < _CROWDED_BLOCKS * block_size))
-    centres = checkpointed(sample.groupBy("cell").applyInArrow(_centres_of, _CENTRES))
-
-    offers = _best_matches(moving, centres, probes, block_size).withColumnRenamed("peer", "cell")
-    # No real similarity exceeds 1, so each founder makes its home in the cell named after it.
-    founders = centres.selectExpr("symbol", "true AS is_home", "symbol AS cell", "2D AS similarity")
-    settled = join_with_hot_keys(stays, crowded, ["cell"], "left_anti")
-    choices = offers.unionByName(founders).unionByName(settled)
-    chosen = top_per_key(choices, ["symbol", "is_home"], [F.desc("similarity"), "cell"], probes)
-    return chosen.where("NOT is_home OR place = 1").drop("place")
-
-
-def _best_matches(seekers: DataFrame, targets: DataFrame, count: int, block_size: int) -> DataFrame:
-    """Candidates that include each seeker's best ``count`` among all the targets of its cell.
-
-    A cell is cut into tiles of about ``block_size`` seekers by ``block_size`` targets, so a large
-    or popular one spreads over many tasks.
-    """
-    rows = seekers.select(*_SERIES, "is_home").unionByName(
-        targets.select(*_SERIES), allowMissingColumns=True
-    )
-    is_target = F.isnull("is_home")
-    grids = rows.groupBy("cell").agg(
-        F.ceil(F.count_if(is_target) / block_size).alias("target_blocks"),
-        F.ceil(F.count_if(~is_target) / block_size).alias("seeker_blocks"),
-    )
-    return (
-        join_with_hot_keys(rows, grids.where("target_blocks * seeker_blocks > 0"), ["cell"])
-        .withColumn("target_block", _own_block_or_all(is_target, "target_blocks"))
-        .withColumn("seeker_block", _own_block_or_all(~is_target, "seeker_blocks"))
-        .groupBy("cell", "target_block", "seeker_block")
-        .applyInArrow(lambda tile: _best_in_tile(tile, count), _MATCHES)
-    )
-
-
-def _own_block_or_all(is_own_side: Column, blocks: str) -> Column:
-    own = F.array(F.pmod(F.xxhash64("symbol"), blocks))
-    return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(blocks) - 1)))
-
-
-def _centres_of(sample: pa.Table) -> pa.Table:
-    """K-means on the sphere over a sample of a cell, each centre named after a member."""
-    rows = in_symbol_order(sample)
-    vectors, days = unit_vectors(rows), np.unique(rows["days"].flatten())
-    wanted = min(2 * math.isqrt(rows["residents"][0].as_py()), math.ceil(len(vectors) / 16))
-    centres = np.random.default_rng(0).choice(vectors, wanted, replace=False)
-    for _ in range(_KMEANS_PASSES):
-        nearest = (vectors @ centres.T).argmax(axis=1)
-        used, founders = np.unique(nearest, return_index=True)
-        sums = (used[:, None] == nearest) @ vectors
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return pa.table(
-        {
-            "cell": rows["cell"].take(founders),
-            "symbol": rows["symbol"].take(founders),
-            "days": [days] * len(centres),
-            "returns": list(centres),
-        }
-    )
-
+def _offers(moving: DataFrame, tree: Tree, probes: int) -> DataFrame:
+    """The nearest of the smaller cells that replace crowded ones, for each of their stays.
 
-def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
-    """Each seeker's best targets, ties going to the smaller symbol."""
-    rows = in_symbol_order(tile)
-    is_target = rows["is_home"].is_null().to_numpy(zero_copy_only=False)
-    targets, seekers = np.flatnonzero(is_target), np.flatnonzero(~is_target)
-    vectors = unit_vectors(rows)
-    similarity = vectors[seekers] @ vectors[targets].T
-
-    each_seeker, peers, scores = np.arange(len(seekers)), [], []
-    for _ in range(min(count, len(targets))):
-        best = similarity.argmax(axis=1)
-        peers.append(targets[best])
-        scores.append(similarity[each_seeker, best])
-        similarity[each_seeker, best] = -np.inf
-    askers = np.tile(seekers, len(peers))
-    return pa.table(
-        {
-            "symbol": rows["symbol"].take(askers),
-            "is_home": rows["is_home"].take(askers),
-            "peer": rows["symbol"].take(np.concatenate(peers)),
-            "similarity": np.concatenate(scores),
-        }
-    )
+    A new cell is named after the resident that seeds it. In each pass, every block sums its
+    residents by their nearest centre, and Spark adds up the blocks.
+    """
+    residents = moving.where("is_home")
+    seeds = top_per_key(residents, _CELL, [F.xxhash64("symbol", "cell"), "symbol"], tree.branches)
+    centres = seeds.where(F.col("place") <= 4 * F.col("residents") / tree.leaf_size)
+    for _ in range(tree.passes):
+        centre = F.sort_array(F.collect_list(F.struct("day", "total")))
+        centres = (
+            _in_blocks(residents, centres, lambda block: _Block(block).sums(), _SUMS)
+            .groupBy(*_CELL, "blocks", "symbol", "day")
+            .agg(F.sum("total").alias("total"))
+            .groupBy(*_CELL, "blocks", "symbol")
+            .agg(centre["day"].alias("days"), centre["total"].alias("returns"))
+        )
+    offers = _in_blocks(moving, centres, lambda block: _Block(block).homes(probes), _MATCHES)
+    return offers.withColumnRenamed("peer", "cell")
+
+
+def _in_blocks(
+    seekers: DataFrame, targets: DataFrame, compare: Callable[[pa.Table], pa.Table], columns: str
+) -> DataFrame:
+    """Deal each cell's seekers out to blocks, and give every block the cell's few targets."""
+    own, every = F.pmod(F.xxhash64("symbol"), "blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    dealt = seekers.select(*_SERIES, own.alias("block"), "is_home")
+    copied = targets.select(*_SERIES, F.explode(every), F.lit(None))
+    return dealt.union(copied).groupBy(*_CELL, "block").applyInArrow(compare, columns)
+
+
+class _Block:
+    """The similarity of each seeker in a block to each target."""
+
+    def __init__(self, block: pa.Table):
+        self._rows = in_symbol_order(block)
+        is_target = self._rows["is_home"].is_null().to_numpy(zero_copy_only=False)
+        self._targets, self._seekers = np.flatnonzero(is_target), np.flatnonzero(~is_target)
+        vectors = centred(dense_returns(self._rows))
+        self._vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-300)
+        self._similarity = self._vectors[self._seekers] @ self._vectors[self._targets].T
+
+    def best(self, count: int) -> pa.Table:
+        """Each seeker's best targets, ties going to the smaller symbol."""
+        order = np.argsort(-self._similarity, axis=1, kind="stable")[:, :count]
+        found = self._rows.select(["scope", "symbol", "is_home"])
+        return (
+            pa.table(found.take(np.repeat(self._seekers, order.shape[1])))
+            .append_column("peer", self._rows["symbol"].take(self._targets[order.ravel()]))
+            .append_column("similarity", [np.take_along_axis(self._similarity, order, 1).ravel()])
+        )
+
+    def homes(self, count: int) -> pa.Table:
+        """The same for targets that are centres."""
+        self._favour_founders()
+        return self.best(count)
+
+    def sums(self) -> pa.Table:
+        """Per centre and day, the total over the seekers that are nearest to it."""
+        self._favour_founders()
+        is_nearest = np.arange(len(self._targets))[:, None] == self._similarity.argmax(axis=1)
+        totals = is_nearest @ self._vectors[self._seekers]
+        days = np.unique(self._rows["days"].flatten())
+        centres = self._rows.select([*_CELL, "blocks", "symbol"])
+        return (
+            pa.table(centres.take(np.repeat(self._targets, len(days))))
+            .append_column("day", [np.tile(days, len(totals))])
+            .append_column("total", [totals.ravel()])
+        )
+
+    def _favour_founders(self) -> None:
+        """Keep each founder in its own cell and scatter ties, so that every split makes headway."""
+        symbols = self._rows["symbol"].to_numpy(zero_copy_only=False)
+        self._similarity += 1e-9 * np.random.default_rng(0).random(self._similarity.shape)
+        self._similarity[symbols[self._seekers, None] == symbols[self._targets]] = 2

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.ingest.indexes import current_members
 from closebook.learning import anomalies, factors, forecasts, neighbours, profiles, variance
 from closebook.plans.prices import sound_prices
 from closebook.plans.stocks import listed_stocks, newest_extract
@@ -22,6 +23,12 @@ def approx_similar_stocks(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.similar_stocks(_prices(spark, folder))
 
 
+def index_top_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each current member of each index, the five fellow members that move most alike."""
+    members = current_members(Inputs(spark, folder).index_payloads)
+    return neighbours.similar_members(_prices(spark, folder), members)
+
+
 def volume_forecast(spark: SparkSession, folder: str, split: date = FIRST_TEST_DATE) -> DataFrame:
     """Forecast and actual log volume on the dates that the model was not trained on."""
     return forecasts.forecast_volume(_prices(spark, folder), split)

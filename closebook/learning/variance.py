@@ -11,6 +11,7 @@ MIN_RETURNS = 100
 
 # Weights are multiples of 1 / _STEPS and sum to less than 1.
 _STEPS = 100
+_STOCKS = 32
 _COLUMNS = ("base_variance", "alpha", "beta", "next_variance")
 
 
@@ -31,26 +32,34 @@ def fit_variance_models(prices: DataFrame) -> DataFrame:
 
 
 def _fit_batch(histories: pa.Array) -> pa.Array:
-    fits = np.array([_fit(history.values.to_numpy()) for history in histories])
-    return pa.StructArray.from_arrays(list(fits.reshape(-1, len(_COLUMNS)).T), _COLUMNS)
+    groups = (histories[first : first + _STOCKS] for first in range(0, len(histories), _STOCKS))
+    return pa.StructArray.from_arrays(list(np.hstack(list(map(_fit, groups)))), _COLUMNS)
 
 
-def _fit(returns: np.ndarray) -> tuple[float, float, float, float]:
+def _fit(histories: pa.Array) -> np.ndarray:
     """Search the whole grid, because outliers give the likelihood several peaks.
 
     In units of the base variance, the variance is 1 + alpha * shock, where shock is a running sum
-    that depends on beta alone. So the recurrence is run once per beta, not once per pair.
+    that depends on beta alone. All stocks and all pairs of weights advance a day at a time.
+    Histories are aligned at their ends, and before its first return a stock has no shock and learns
+    nothing.
     """
-    base = float(np.mean(returns**2))
-    squares, grid = returns**2 / base, np.arange(_STEPS) / _STEPS
-    shocks = np.zeros((len(squares) + 1, _STEPS))
-    for day, square in enumerate(squares):
-        shocks[day + 1] = grid * shocks[day] + (square - 1)
-
-    past, observed = np.ascontiguousarray(shocks[:-1].T, np.float32), squares.astype(np.float32)
-    losses = np.full((_STEPS, _STEPS), np.inf)
-    for step in range(_STEPS):
-        variance = 1 + np.float32(grid[step]) * past[: _STEPS - step]
-        losses[step, : _STEPS - step] = (np.log(variance) + observed / variance).sum(axis=1)
-    alpha, beta = np.unravel_index(losses.argmin(), losses.shape)
-    return base, grid[alpha], grid[beta], base * (1 + grid[alpha] * shocks[-1, beta])
+    lengths = histories.value_lengths().to_numpy()
+    has_return = np.arange(lengths.max()) >= lengths.max() - lengths[:, None]
+    squares = np.zeros(has_return.shape)
+    squares[has_return] = histories.flatten().to_numpy() ** 2
+    base = squares.sum(axis=1) / lengths
+    squares = np.where(has_return, squares / base[:, None], 1)
+
+    steps = np.arange(_STEPS)
+    betas, alphas = np.nonzero(steps[:, None] + steps < _STEPS)
+    grid, pairs_per_beta = steps / _STEPS, _STEPS - steps
+    shocks, losses = np.zeros((len(lengths), _STEPS)), np.zeros((len(lengths), len(alphas)))
+    for square in squares.T[:, :, None]:
+        variance = np.repeat(shocks.astype(np.float32), pairs_per_beta, axis=1)
+        variance = 1 + variance * grid[alphas].astype(np.float32)
+        losses += np.log(variance) + square.astype(np.float32) / variance
+        shocks = grid * shocks + (square - 1)
+    best = losses.argmin(axis=1)
+    alpha, last_shock = grid[alphas[best]], shocks[np.arange(len(best)), betas[best]]
+    return np.array([base, alpha, grid[betas[best]], base * (1 + alpha * last_shock)])

@@ -95,10 +95,21 @@ def test_similar_stocks_are_near_the_true_best(spark, folder):
     assert_good_peers(found, dot_products(log_returns(folder)))
 
 
-@pytest.mark.parametrize(
-    ("spread", "block_size"), [(0, 400), (0.2, 30)], ids=["copies", "near copies"]
-)
-def test_the_search_holds_when_a_third_of_a_large_market_moves_as_one(spark, spread, block_size):
+def test_top_peers_are_near_the_true_best_of_each_index(spark, large_market):
+    found = queries.index_top_peers(spark, large_market).toPandas()
+    products = dot_products(log_returns(large_market))
+    members = current_members(Inputs(spark, large_market).index_payloads).toPandas()
+    for name, listed in members.groupby("index_name"):
+        symbols, rows = products.index.intersection(listed.symbol), found[found.index_name == name]
+        if len(symbols) > 5:
+            assert_good_peers(rows, products.loc[symbols, symbols])
+        else:
+            pairs = [(one, other) for one in symbols for other in symbols if one != other]
+            assert sorted(zip(rows.symbol, rows.peer, strict=True)) == pairs
+
+
+@pytest.mark.parametrize("spread", [0, 1e-14, 0.2], ids=["copies", "all but copies", "near copies"])
+def test_the_search_holds_when_a_third_of_a_large_market_moves_as_one(spark, spread):
     chance = np.random.default_rng(0)
     sectors = chance.normal(size=(8, 120))
     returns = chance.normal(size=(3000, 120)) + sectors[chance.integers(8, size=3000)]
@@ -110,7 +121,7 @@ def test_the_search_holds_when_a_third_of_a_large_market_moves_as_one(spark, spr
         ),
         "symbol string, days array<int>, returns array<double>",
     )
-    found = nearest_series(checkpointed(series), count=5, probes=8, block_size=block_size)
+    found = nearest_series(checkpointed(series), count=5)
     assert_good_peers(found.toPandas(), dot_products(pd.DataFrame(returns, symbols)))
 
 
