@@ -14,7 +14,8 @@ from closebook.ingest.lake import Lake
 from closebook.quality.suite import raw_freshness
 from closebook.schemas import STRING, schema
 from closebook.session import build_session, checkpointed, small_state_session
-from closebook.sources.files import compact
+from closebook.sources.files import compact, superseded_writes
+from closebook.sources.imports import import_responses
 from closebook.sources.inputs import Inputs
 from closebook.sources.literals import literal_rows
 from closebook.sources.locations import Location
@@ -29,11 +30,13 @@ from closebook.streaming.prices import (
 )
 from closebook.streaming.sinks import drain
 from closebook.streaming.stocks import StockChangeFeed
-from closebook.warehouse import models
+from closebook.warehouse import models, views
+from closebook.warehouse.fact import reprocess_fact
 from closebook.warehouse.layout import Warehouse
-from closebook.warehouse.loading import load_history, load_lake
-from closebook.warehouse.refresh import Refresher, Report
+from closebook.warehouse.loading import import_lake, load_history, load_lake
+from closebook.warehouse.refresh import IngestFailedError, Refresher, Report
 from closebook.warehouse.snapshots import Gate, snapshot_extracts
+from closebook.warehouse.summary import forget_summary
 
 STREAMS = ("ingest", "load", "fact", "board", "changes", "health", "unanswered", "incidents")
 
@@ -55,6 +58,20 @@ class Commands:
             if not (folder / f"{table}.parquet").exists():
                 raise FileNotFoundError(f"{folder} has no {table}.parquet")
         self._adoption().overwrite(literal_rows(self._spark, _ADOPTION, [[str(folder)]]))
+        forget_summary(self._warehouse())
+        return True
+
+    def import_responses(self) -> bool:
+        """Add responses that were saved as one JSON file each to the payload tables."""
+        run_id = self._spark.sparkContext.applicationId
+        import_responses(self._spark, self._options.folder, self._options.inputs, run_id)
+        return True
+
+    def import_lake(self) -> bool:
+        """Load a lake with a folder per run date and symbol, and rebuild the fact."""
+        warehouse = self._warehouse()
+        load_id = import_lake(warehouse, self._options.folder, self._options.run_date)
+        _print(load_history(warehouse, load_id))
         return True
 
     def ingest(self) -> bool:
@@ -79,7 +96,12 @@ class Commands:
 
     def refresh(self) -> bool:
         """Carry one run date from its payloads to the stock history."""
-        return _report(self._refresher().refresh(self._options.run_date or self._now.date()))
+        try:
+            return _report(self._refresher().refresh(self._options.run_date or self._now.date()))
+        except IngestFailedError as error:
+            logging.getLogger(__name__).error("%s", error)
+            _report_ingest(error.ingest)
+            return False
 
     def backfill(self) -> bool:
         """Catch up on the weekdays of a range."""
@@ -96,11 +118,16 @@ class Commands:
             models.full_refresh(self._warehouse(), self._now, quarantine=quarantine)
         )
 
+    def reprocess(self) -> bool:
+        """Replace the fact by a full build, and store a report of where it had drifted."""
+        _print(reprocess_fact(self._warehouse(), self._now).groupBy("difference").count())
+        return True
+
     def publish(self) -> bool:
-        """Build the models and register them in the session's catalog."""
+        """Build the models, and publish them as views and tables of a database."""
         warehouse, database = self._warehouse(), self._options.database
         models.build_models(warehouse, database, self._now)
-        _print(models.layer_sizes(warehouse, database))
+        _print(views.layer_sizes(self._spark, database))
         return True
 
     def promote(self) -> bool:
@@ -109,9 +136,10 @@ class Commands:
         return True
 
     def classify(self) -> bool:
-        """Take in the stock extracts: their history, and the dimension with attributes."""
+        """Take in the stock extracts: their histories, and the dimension with attributes."""
         warehouse, extracts = self._warehouse(), self._inputs().stock_extracts
-        snapshot_extracts(warehouse, extracts)
+        for history in (warehouse.classification_history, warehouse.name_history):
+            snapshot_extracts(history, extracts)
         build_id = self._spark.sparkContext.applicationId
         models.rebuild_described_dimension(warehouse, extracts, self._now, build_id)
         return True
@@ -123,6 +151,13 @@ class Commands:
             compact(table)
         return True
 
+    def superseded(self) -> bool:
+        """Report the files that writes have set aside, and which are safe to expire."""
+        root = Location.of(self._spark, self._options.root)
+        for folder in (root, *root.children()):
+            _print(superseded_writes(self._spark, str(folder)))
+        return True
+
     def freshness(self) -> bool:
         """Report the age of the newest raw row, and fail if it is over three days."""
         age = checkpointed(raw_freshness(self._warehouse().raw_prices(), [self._now]))
@@ -187,7 +222,7 @@ class Commands:
 
     def _warehouse(self) -> Warehouse:
         earlier, root = self._earlier(), f"{self._options.root}/warehouse"
-        return Warehouse(self._spark, root, earlier and earlier.raw_prices)
+        return Warehouse(self._spark, root, earlier and earlier.path("raw_prices"))
 
     def _refresher(self) -> Refresher:
         return Refresher(
@@ -204,6 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     options = {
         "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of those below"},
+        "folder": {"help": "the folder to import from"},
         "stream": {"choices": STREAMS},
         "--every": {"type": int, "metavar": "SECONDS", "help": "keep running at this interval"},
         "--inputs": {"required": True, "help": "folder of the input tables"},
@@ -221,16 +257,20 @@ def build_parser() -> argparse.ArgumentParser:
     fed = ("--inputs", "--root", "--index")
     commands = {
         Commands.adopt: ("--inputs", "--root"),
+        Commands.import_responses: ("folder", "--inputs"),
+        Commands.import_lake: ("folder", "--root", "--run-date"),
         Commands.ingest: (*fed, "--run-date", "--force", "--dry-run"),
         Commands.load: ("--root", "--run-date"),
         Commands.refresh: (*fed, "--run-date", "--quarantine"),
         Commands.backfill: (*fed, "--first", "--last", "--quarantine"),
         Commands.rerun: (*fed, "--first", "--last", "--quarantine"),
         Commands.rebuild: ("--root", "--quarantine"),
+        Commands.reprocess: ("--root",),
         Commands.publish: ("--root", "--database"),
         Commands.promote: ("--root",),
         Commands.classify: ("--inputs", "--root"),
         Commands.compact: ("--root",),
+        Commands.superseded: ("--root",),
         Commands.freshness: ("--root",),
         Commands.follow: ("stream", "--inputs", "--root", "--every"),
         Commands.query: ("name", "--inputs", "--output"),
@@ -238,7 +278,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="closebook", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, names in commands.items():
-        subparser = subparsers.add_parser(command.__name__, help=command.__doc__)
+        subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         subparser.set_defaults(command=command)
         for name in names:
             subparser.add_argument(name, **options[name])
@@ -259,7 +299,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _report(report: Report) -> bool:
-    return all([_report_ingest(report.ingest), _report_gate(report.gate)])
+    went_well = all([_report_ingest(report.ingest), _report_gate(report.gate)])
+    _print(report.left_out().groupBy("run_date").count().withColumnRenamed("count", "left_out"))
+    return went_well
 
 
 def _report_ingest(run: IngestRun) -> bool:

@@ -75,21 +75,27 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: ``layer``, ``column_name``, ``check_name`` and its ``failures``."""
+def count_failures(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+    """One row per check: ``layer``, ``column_name``, ``check_name`` and its ``failures``.
+
+    With ``by``, they are counted per value of those columns; a repeated value counts under the
+    greatest that its rows have.
+    """
 
     def counted(source: DataFrame, conditions: Sequence[tuple[Check, Column]]) -> DataFrame:
         results = [
             F.struct(*_labels(check), F.count_if(fails).alias("failures"))
             for check, fails in conditions
         ]
-        return source.agg(F.array(*results).alias("results")).select(F.inline("results"))
+        totals = source.groupBy(*by).agg(F.array(*results).alias("results"))
+        return totals.select(*by, F.inline("results"))
 
     per_row = [(check, check.fails()) for check in checks if isinstance(check, RowCheck)]
     parts = [counted(rows, per_row)] if per_row else []
     for check in checks:
         if isinstance(check, UniqueCheck):
-            parts.append(counted(repeated_keys(rows, [check.column]), [(check, F.lit(True))]))
+            repeats = repeated_keys(rows, [check.column], *(F.max(key).alias(key) for key in by))
+            parts.append(counted(repeats, [(check, F.lit(True))]))
     return union_all(parts)
 
 
@@ -115,12 +121,16 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> Da
     )
 
 
-def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def orphans(
+    children: DataFrame, parents: DataFrame, key: str, rows: Column | str | None = None
+) -> DataFrame:
     """Values of ``key`` that children use and no parent has, with their ``child_rows``.
 
-    Both sides are reduced to one row per value first, so a common value is no burden on the join.
+    ``rows`` says how many rows a child stands for, if not one. Both sides are reduced to one row
+    per value first, so a common value is no burden on the join.
     """
-    used = children.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("child_rows"))
+    count = F.count("*") if rows is None else F.sum(rows)
+    used = children.where(F.isnotnull(key)).groupBy(key).agg(count.alias("child_rows"))
     return used.join(parents.select(key).distinct(), key, "left_anti")
 
 

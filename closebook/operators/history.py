@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import join_with_hot_keys
+from closebook.operators.joins import join_with_hot_keys, per_day
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,9 @@ class Tracking:
             .withColumn("_next", F.lead(self.at).over(self._in_time_order(self.scope)))
         )
         observed = rows.select(*self.keys, *self.tracked, self.at)
-        return join_with_hot_keys(observed, calendar, [*self.scope, self.at])
+        if self.scope:
+            return join_with_hot_keys(observed, calendar, [*self.scope, self.at])
+        return observed.join(per_day(calendar), self.at)
 
     def _until_first(self, rows: DataFrame, times: DataFrame) -> DataFrame:
         first = F.min(self.at).alias("_next")

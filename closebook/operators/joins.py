@@ -9,7 +9,7 @@ BROADCAST_ROW_LIMIT = 500_000
 
 
 def per_day(rows: DataFrame) -> DataFrame:
-    """Broadcast a table of one short row per date: a century of them is under 40,000 rows."""
+    """Broadcast a table of one short row per date or run: a century has under 40,000 days."""
     return F.broadcast(rows)
 
 

@@ -1,36 +1,36 @@
 """The rows by which a stored fact changes, found without rebuilding it.
 
-A new row needs one thing from the past: its symbol's preceding close, which may be arbitrarily
-old. Both plans read the past through a few columns only and reduce it to that one row per symbol,
-so whole rows are shuffled only for the dates that change.
+A new row needs one thing from the past: its symbol's preceding close, which may be arbitrarily old.
+An extension reduces whatever past it is given to that one row per symbol, before the shuffle. A
+restatement is given only the months in which a symbol has an arrival or a neighbour of one.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook import schemas
 from closebook.operators.dedup import latest_per_key
-from closebook.operators.joins import broadcast_if_small, join_with_hot_keys
 from closebook.operators.merge import beyond_mark
 from closebook.plans.prices import (
     PRICE_KEY,
     VERSION,
     as_fact_rows,
+    by_symbol,
     equity_versions,
     with_previous_close,
 )
-from closebook.session import checkpointed
 
 PRICE_COLUMNS = (*PRICE_KEY, *schemas.MEASURES.names, *VERSION)
+SYMBOL_MONTH = ["symbol", *schemas.MONTH.names]
 
-# How far behind the mark to look first for a previous close. It affects speed, never the result.
-_RECENT = timedelta(days=14)
 
-# The part that a row plays in a restatement. Of two equal versions, the greater part wins.
-_LENDS_CLOSE, _ARRIVED, _STORED = range(3)
+def step_of(run_dates: Sequence[date], arrives_with: Column) -> Column:
+    """The place of ``arrives_with`` in the ascending ``run_dates``; 0 if it is none of them."""
+    position = F.array_position(F.lit(list(run_dates)).cast("array<date>"), arrives_with)
+    return F.greatest(position - 1, F.lit(0)).cast("int")
 
 
 def marks_before_steps(
@@ -64,9 +64,7 @@ def rows_beyond_marks(raw: DataFrame, marks: Sequence[date | None], step: Column
         beyond_mark(versions, "price_date", marks[0]).where(is_new), PRICE_KEY, VERSION
     ).select(*PRICE_COLUMNS, "step", F.lit(True).alias("is_new"))
     newest_passed = latest_per_key(
-        _possible_predecessors(versions, is_new, marks[0]),
-        ["symbol", "step"],
-        ["price_date", *VERSION],
+        versions.where(~is_new), ["symbol", "step"], ["price_date", *VERSION]
     ).select(*PRICE_KEY, *VERSION, "close_price", "step")
 
     earlier = (
@@ -82,19 +80,53 @@ def rows_beyond_marks(raw: DataFrame, marks: Sequence[date | None], step: Column
     )
 
 
-def restated_rows(fact: DataFrame, arrivals: DataFrame) -> DataFrame:
+def arrival_months(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each symbol and month with an arrival, and whether it ``looks_back`` and ``looks_ahead``.
+
+    It does unless its ``stored`` rows include one before the first arrival, and after the last.
+    """
+    day, arrived = F.col("price_date"), F.col("arrived")
+    own, held = F.when(arrived, day), F.when(~arrived, day)
+    return (
+        arrivals.select(*SYMBOL_MONTH, day, F.lit(True).alias("arrived"))
+        .union(stored.select(*SYMBOL_MONTH, day, F.lit(False)))
+        .groupBy(*SYMBOL_MONTH)
+        .agg(
+            F.coalesce(F.min(held) >= F.min(own), F.lit(True)).alias("looks_back"),
+            F.coalesce(F.max(held) <= F.max(own), F.lit(True)).alias("looks_ahead"),
+            F.max(own).alias("last_arrival"),
+        )
+        .where(F.isnotnull("last_arrival"))
+    )
+
+
+def with_neighbouring_months(touched: DataFrame, months_by_symbol: DataFrame) -> DataFrame:
+    """The ``touched`` months, and the symbol's nearest stored month on each side they look to."""
+    own = F.struct(*schemas.MONTH.names)
+    wanted = F.array(
+        own,
+        F.when(F.col("looks_back"), F.array_max(F.filter("months", lambda month: month < own))),
+        F.when(F.col("looks_ahead"), F.array_min(F.filter("months", lambda month: month > own))),
+    )
+    known = touched.join(months_by_symbol, "symbol", "left")
+    return known.select("symbol", F.inline(F.array_compact(wanted))).distinct()
+
+
+def restated_rows(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The fact rows to store so that ``arrivals`` count, each with its ``change_type``.
 
-    ``arrivals`` is stored or checkpointed, with one version per symbol and date. A version replaces
-    the stored one only if it is newer. The row after a changed close is repaired too.
+    ``arrivals`` has one version per symbol and date. ``stored`` has at least the fact rows on, just
+    before and just after those dates. A version replaces the stored one only if it is newer, and
+    the row after it then gets its new previous close.
     """
-    candidates = arrivals.select(*PRICE_COLUMNS, F.lit(_ARRIVED).alias("part")).unionByName(
-        _stored_context(fact, arrivals), allowMissingColumns=True
+    candidates = arrivals.select(*PRICE_COLUMNS, F.lit(False).alias("is_stored")).unionByName(
+        stored.select(*PRICE_COLUMNS, "prev_close_price", F.lit(True).alias("is_stored")),
+        allowMissingColumns=True,
     )
 
     # A date has at most two candidates. The stored one wins a tie, so a replay changes nothing.
-    in_order = Window.partitionBy("symbol").orderBy("price_date", *VERSION, "part")
-    day, is_stored = F.col("price_date"), F.col("part") == _STORED
+    in_order = Window.partitionBy("symbol").orderBy("price_date", *VERSION, "is_stored")
+    day, is_stored = F.col("price_date"), F.col("is_stored")
     visible = F.struct(*schemas.MEASURES.names, *schemas.LINEAGE.names, "prev_close_price")
     before = F.when(is_stored, visible).when(
         F.lag(day).over(in_order) == day, F.lag(visible).over(in_order)
@@ -108,47 +140,35 @@ def restated_rows(fact: DataFrame, arrivals: DataFrame) -> DataFrame:
         .when(F.col("before") != visible, "updated")
         .otherwise("unchanged")
     )
-    must_store = (F.col("part") == _ARRIVED) | (is_stored & (F.col("change_type") == "updated"))
-    changed = with_previous_close(winners).withColumn("change_type", change_type).where(must_store)
+    changed = (
+        with_previous_close(winners)
+        .withColumn("follows_arrival", ~F.lag(is_stored).over(by_symbol()))
+        .withColumn("change_type", change_type)
+        .where("NOT is_stored OR (follows_arrival AND change_type = 'updated')")
+    )
     return as_fact_rows(changed, "change_type")
 
 
-def _possible_predecessors(versions: DataFrame, is_new: Column, mark: date | None) -> DataFrame:
-    """The versions that are not new and may hold a new row's previous close.
+def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The keys at which two facts differ: 'missing' from ``stored``, 'surplus' in it, or 'changed'.
 
-    For nearly every symbol those are in the last few days. The rest of the history is searched
-    only for the symbols, new or long suspended, that have nothing there, and not at all if none do.
+    Values compare exactly, with null equal to null and NaN to NaN.
     """
-    if mark is None:
-        return versions.where(~is_new)
-    is_recent = F.col("price_date") >= mark - _RECENT
-    recent = versions.where(is_recent)
-    is_unsettled = F.bool_or(is_new) & ~F.bool_or(~is_new & (F.col("step") == 0))
-    unsettled = checkpointed(
-        recent.groupBy("symbol").agg(is_unsettled.alias("search")).where("search").select("symbol")
-    )
-    if not (count := unsettled.count()):
-        return recent.where(~is_new)
-    older = join_with_hot_keys(
-        versions.where(~is_recent), broadcast_if_small(unsettled, count), ["symbol"], "left_semi"
-    )
-    return recent.where(~is_new).unionByName(older)
-
-
-def _stored_context(fact: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each arriving symbol's stored rows from its first arrival on, and the close before those."""
-    day = F.col("price_date")
-    since = arrivals.groupBy("symbol").agg(F.min(day).alias("since"))
-    symbols, earliest = since.agg(F.count("*"), F.min("since")).first()
-    history = fact.join(broadcast_if_small(since, symbols), "symbol")
-    in_reach = F.make_date(*schemas.MONTH.names, F.lit(1)) >= F.trunc(F.lit(earliest), "month")
-    affected = history.where(in_reach & (day >= F.col("since"))).select(
-        *PRICE_COLUMNS, "prev_close_price", F.lit(_STORED).alias("part")
-    )
-    preceding = (
-        history.where(day < F.col("since"))
-        .groupBy("symbol")
-        .agg(F.max_by("close_price", day).alias("close_price"), F.max(day).alias("price_date"))
-        .withColumn("part", F.lit(_LENDS_CLOSE))
+    compared = sorted(set(schemas.FACT.names) - set(PRICE_KEY))
+    old, new = F.col("old"), F.col("new")
+    names = F.concat_ws(",", *(F.when(~old[n].eqNullSafe(new[n]), n) for n in compared))
+    absence = F.when(old.isNull(), "missing").when(new.isNull(), "surplus")
+    return (
+        stored.select(*PRICE_KEY, F.struct(*compared).alias("old"))
+        .join(rebuilt.select(*PRICE_KEY, F.struct(*compared).alias("new")), list(PRICE_KEY), "full")
+        .where(~old.eqNullSafe(new))
+        .select(
+            *PRICE_KEY,
+            absence.otherwise("changed").alias("difference"),
+            F.when(absence.isNull(), names).alias("changed_columns"),
+            old["close_price"].alias("stored_close"),
+            new["close_price"].alias("rebuilt_close"),
+            old["daily_return_pct"].alias("stored_return_pct"),
+            new["daily_return_pct"].alias("rebuilt_return_pct"),
+        )
     )
-    return affected.unionByName(preceding, allowMissingColumns=True)

@@ -79,8 +79,12 @@ def equity_versions(raw: DataFrame) -> DataFrame:
 
 
 def current_prices(raw: DataFrame) -> DataFrame:
-    """The latest version of each symbol's equity price on each date."""
-    return latest_per_key(equity_versions(raw), PRICE_KEY, VERSION)
+    """The latest version of each symbol's equity price on each date.
+
+    Of imported rows that are equal in version, the one from the greater ``folder_symbol`` counts.
+    """
+    ranking = [*VERSION, *{"folder_symbol"}.intersection(raw.columns)]
+    return latest_per_key(equity_versions(raw), PRICE_KEY, ranking)
 
 
 def current_by_series(raw: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from closebook import schemas
 from closebook.functions.dates import scheduled_time, year_and_month
 from closebook.functions.keys import audit_stamps, surrogate_key
-from closebook.operators.merge import beyond_mark, high_water_mark
+from closebook.operators.merge import high_water_mark
 from closebook.plans import prices, stocks
+from closebook.plans.increments import rows_beyond_marks
 from closebook.plans.prices import PRICE_KEY
 from closebook.sources.inputs import Inputs
 
@@ -89,9 +90,10 @@ def high_water_mark_filter(
     spark: SparkSession, folder: str, loaded_through: date = date(2024, 2, 29)
 ) -> DataFrame:
     """The enriched prices dated after everything that the runs through a date had brought."""
-    loaded = Inputs(spark, folder).raw_prices.where(F.col("run_date") <= loaded_through)
-    mark = high_water_mark(prices.equity_versions(loaded), "price_date")
-    return beyond_mark(enrich_prices(spark, folder), "price_date", mark)
+    raw = Inputs(spark, folder).raw_prices
+    loaded = prices.equity_versions(raw.where(F.col("run_date") <= loaded_through))
+    added = rows_beyond_marks(raw, [high_water_mark(loaded, "price_date")], step=F.lit(0))
+    return added.withColumn("series", F.lit(prices.EQUITY_SERIES)).select(*schemas.ENRICHED.names)
 
 
 def point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from closebook.session import checkpointed
 
 ATTRIBUTES = tuple(schemas.STOCK_ATTRIBUTES.names)
 STOCK_TRACKING = Tracking(keys=["symbol"], at="snapshot_at", tracked=ATTRIBUTES)
+NAME_TRACKING = Tracking(keys=["symbol"], at="snapshot_at", tracked=["company_name"])
 
 
 def staged_symbols(raw: DataFrame) -> DataFrame:
@@ -78,6 +79,21 @@ def departures(versions: DataFrame) -> DataFrame:
     )
 
 
+def name_changes(versions: DataFrame) -> DataFrame:
+    """Versions of company names, each with the name before it and the reason that it ended."""
+    in_order = Window.partitionBy("symbol").orderBy("valid_from")
+    is_succeeded = F.lead("valid_from").over(in_order) == F.col("valid_to")
+    reason = F.when(is_succeeded, "renamed").when(F.isnotnull("valid_to"), "removed")
+    return versions.select(
+        "symbol",
+        "company_name",
+        F.lag("company_name").over(in_order).alias("previous_name"),
+        "valid_from",
+        "valid_to",
+        reason.alias("end_reason"),
+    )
+
+
 def as_history_rows(versions: DataFrame) -> DataFrame:
     """Versions in the columns of the stored history. A version's id is the same in every run."""
     opened = F.col("valid_from")

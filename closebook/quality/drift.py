@@ -7,6 +7,7 @@ from closebook.functions.parsing import data_entries, parse_object
 from closebook.ingest.records import KNOWN_KEYS
 from closebook.operators.joins import per_day
 from closebook.session import checkpointed
+from closebook.sources.inputs import Payloads
 
 
 def key_usage(payloads: DataFrame) -> DataFrame:
@@ -48,3 +49,22 @@ def _without_repeated_keys(record: Column) -> Column:
     )
     is_plain = F.size(F.array_distinct(keys)) == size
     return F.when(is_plain, record).otherwise(F.map_from_entries(last_entries))
+
+
+def payload_inventory(payloads: Payloads) -> DataFrame:
+    """Each payload's request, its body's size and digest, and its ``entries`` if it is readable."""
+    indexes = payloads.indexes.selectExpr("*", "'index' AS feed", "index_name AS requested")
+    prices = payloads.prices.selectExpr("*", "'price' AS feed", "requested_symbol AS requested")
+    entries = data_entries(parse_object(F.col("body"), "data: array<struct<symbol: string>>"))
+    return indexes.unionByName(prices, allowMissingColumns=True).select(
+        "feed",
+        "payload_id",
+        "run_date",
+        "requested",
+        "run_id",
+        "fetched_at",
+        "http_status",
+        F.octet_length("body").cast("long").alias("body_bytes"),
+        F.md5("body").alias("body_md5"),
+        F.array_size(entries).cast("long").alias("entries"),
+    )

@@ -1,5 +1,6 @@
 """The checks declared on each layer of the warehouse."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -21,12 +22,13 @@ from closebook.operators.checks import (
     unique,
 )
 from closebook.plans.prices import (
+    EQUITY_SERIES,
     PRICE_KEY,
-    equity_only,
     is_complete,
     staged_value,
     staged_versions,
 )
+from closebook.session import checkpointed
 
 RAW_CHECKS = of_layer("raw", *map(not_null, ("symbol", "trade_date", "close_px", "run_id")))
 
@@ -56,22 +58,29 @@ CHECK_LABELS = schemas.schema(
 )
 CHECK_RESULTS = schemas.schema(CHECK_LABELS, failures=schemas.LONG, status=schemas.STRING)
 
+DECLARED = tuple(
+    (check.layer, check.column, check.name)
+    for check in (*RAW_CHECKS, *STAGED_CHECKS, *FACT_CHECKS, *DIMENSION_CHECKS)
+)
+
+Failures = Counter[tuple[str, str, str]]
+
 
-def check_layers(raw: DataFrame, fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The result of every declared check. All of them run, whichever fail."""
-    declared = [(raw, _checks_of_raw_rows()), (fact, FACT_CHECKS), (dimension, DIMENSION_CHECKS)]
+def check_layers(raw: DataFrame, fact: DataFrame, dimension: DataFrame) -> Failures:
+    """The failures of every declared check, by layer, column and name. All run, whichever fail."""
+    declared = [(raw, checks_of_raw_rows()), (fact, FACT_CHECKS), (dimension, DIMENSION_CHECKS)]
     counts = union_all(checks.count_failures(rows, its_checks) for rows, its_checks in declared)
-    return counts.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    return Counter({tuple(label): failures for *label, failures in counts.collect()})
 
 
 def offending_rows(raw: DataFrame) -> DataFrame:
     """Each raw row, once per raw or staged check that it fails, with that check's labels."""
-    return checks.failing_rows(raw.select(*schemas.RAW_PRICES.names), _checks_of_raw_rows())
+    return checks.failing_rows(raw.select(*schemas.RAW_PRICES.names), checks_of_raw_rows())
 
 
 def passing_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that fail no raw or staged check."""
-    return raw.where(~checks.fails_any(_checks_of_raw_rows()))
+    return raw.where(~checks.fails_any(checks_of_raw_rows()))
 
 
 def failure_trace(raw: DataFrame) -> DataFrame:
@@ -120,21 +129,20 @@ def unknown_series(raw: DataFrame) -> DataFrame:
 
 def broken_relationships(raw: DataFrame, extracts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Symbols that the fact or the ledger uses and the dimension or the extracts lack."""
-    staged = staged_versions(raw)
-    fact = equity_only(staged).select(*PRICE_KEY).distinct()
-    symbol = normalize_symbol("symbol").alias("symbol")
+    equity_dates = F.count_distinct(F.when(F.col("series") == EQUITY_SERIES, F.col("price_date")))
+    dimension = checkpointed(staged_versions(raw).groupBy("symbol").agg(equity_dates.alias("rows")))
+    fact, symbol = dimension.where("rows > 0"), normalize_symbol("symbol").alias("symbol")
     relationships = {
-        "fact_to_dimension": (fact, staged),
-        "fact_to_extracts": (fact, extracts.select(symbol)),
-        "ledger_to_dimension": (ledger.select(symbol), staged),
+        "fact_to_dimension": checks.orphans(fact, dimension, "symbol", "rows"),
+        "fact_to_extracts": checks.orphans(fact, extracts.select(symbol), "symbol", "rows"),
+        "ledger_to_dimension": checks.orphans(ledger.select(symbol), dimension, "symbol"),
     }
     return union_all(
-        checks.orphans(children, parents, "symbol").select(F.lit(name).alias("relationship"), "*")
-        for name, (children, parents) in relationships.items()
+        rows.select(F.lit(name).alias("relationship"), "*") for name, rows in relationships.items()
     )
 
 
-def _checks_of_raw_rows() -> list[RowCheck]:
+def checks_of_raw_rows() -> list[RowCheck]:
     """The raw checks, and the staged ones put in terms of raw rows, so one scan serves both."""
 
     def before_staging(check: RowCheck) -> RowCheck:

@@ -149,3 +149,16 @@ STOCK_HISTORY = schema(
     valid_from=TIMESTAMP,
     valid_to=TIMESTAMP,
 )
+
+NAME_HISTORY = schema(symbol=STRING, company_name=STRING, valid_from=TIMESTAMP, valid_to=TIMESTAMP)
+
+FACT_DRIFT = schema(
+    symbol=STRING,
+    price_date=DATE,
+    difference=STRING,
+    changed_columns=STRING,
+    stored_close=DOUBLE,
+    rebuilt_close=DOUBLE,
+    stored_return_pct=DOUBLE,
+    rebuilt_return_pct=DOUBLE,
+)

@@ -1,25 +1,38 @@
 """A table's files as rows, and rewriting folders that have too many."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import broadcast_if_small
-from closebook.schemas import LONG, STRING, TIMESTAMP, schema
+from closebook.operators.joins import broadcast_if_small, join_with_hot_keys
+from closebook.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema
+from closebook.session import checkpointed
 from closebook.sources.literals import literal_rows, no_rows
+from closebook.sources.locations import Location
+from closebook.sources.publishing import SUPERSEDED, Mode, half_published, pending_folder
 from closebook.sources.tables import Table
 
 FILE_IDENTITY = schema(file_path=STRING, file_size=LONG, file_modification_time=TIMESTAMP)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+_SUPERSEDED_WRITES = schema(
+    folder=STRING, table=STRING, files=LONG, bytes=LONG, safe_to_expire=BOOLEAN
+)
+
 
 def file_identity() -> list[Column]:
     """What tells a scanned row's file from every other, and from an older one of the same name."""
     return [F.col(f"_metadata.{name}") for name in FILE_IDENTITY.names]
 
 
+def file_name() -> Column:
+    """The last part of ``file_path``, which a file keeps when it is published."""
+    return F.substring_index("file_path", "/", -1).alias("file_name")
+
+
 def data_files(table: Table, folders: Iterable[str] | None = None) -> DataFrame:
     """One row per data file of a table, or of some folders, with its partition. None is opened."""
     partitions = {name: table.schema[name].dataType for name in table.partition_by}
@@ -40,11 +53,46 @@ def file_counts(table: Table) -> DataFrame:
     )
 
 
+def folder_versions(table: Table) -> dict[str, int]:
+    """For each folder of a table, a number that changes whenever its files do. None is opened."""
+    version = F.bit_xor(F.xxhash64(*FILE_IDENTITY.names))
+    return dict(data_files(table).groupBy(table.partition_folder()).agg(version).collect())
+
+
+class ChosenFiles:
+    """Some of the files of a listing, fixed once, and the way to read just those."""
+
+    def __init__(self, files: DataFrame):
+        self.files = checkpointed(files)
+        self._modified = F.unix_micros("file_modification_time")
+        self.count, self._oldest = self.files.agg(F.count("*"), F.min(self._modified)).first()
+
+    def rows_in(self, scanned: DataFrame) -> DataFrame:
+        """The rows, of a scan with the columns of ``file_identity``, that come from these files.
+
+        Spark applies the filter on the time to the listing, so that older files are not opened.
+        """
+        paths = broadcast_if_small(self.files.select("file_path"), self.count)
+        recent = scanned.where(self._modified >= self._oldest)
+        return join_with_hot_keys(recent, paths, ["file_path"], "left_semi")
+
+
+def compaction_log(table: Table) -> Table:
+    """Every file that a compaction of the table replaced and, with ``is_output``, that it wrote.
+
+    The path of an output is the one it had before it was published.
+    """
+    partitions = {name: table.schema[name].dataType for name in table.partition_by}
+    columns = schema(FILE_IDENTITY, **partitions, is_output=BOOLEAN)
+    return Table(table.spark, table.root, f"{table.name}_compactions", columns)
+
+
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite every folder that has more files than its bytes call for, keeping all its rows.
 
     Each folder's rows are dealt to as many slots as it needs files, so a large folder is written
-    by many tasks and a small one by one. Folders that are already compact are not read.
+    by many tasks and a small one by one. Folders that are already compact are not read. The new
+    files are published together with their entries in the ``compaction_log``.
     """
     table.recover()
     needed = F.ceil(F.col("bytes") / target_file_bytes)
@@ -63,4 +111,31 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         .join(broadcast_if_small(folders, len(slots)), "_folder")
         .repartitionById(sum(slots.values()), slot.cast("int"))
     )
-    table.as_distributed().overwrite_partitions(dealt.select(*table.schema.names))
+    log = compaction_log(table)
+    with pending_folder(table.root_location) as pending:
+        staged = replace(table, root=str(pending / Mode.OVERWRITE_PARTITIONS.value))
+        staged.as_distributed().write_files(dealt.select(*table.schema.names), staged.path)
+        replaced = data_files(table, slots).withColumn("is_output", F.lit(False))
+        written = data_files(staged).withColumn("is_output", F.lit(True))
+        log.write_files(replaced.unionByName(written), str(pending / f"{Mode.APPEND}/{log.name}"))
+
+
+def superseded_writes(spark: SparkSession, root: str) -> DataFrame:
+    """The ``files`` and ``bytes`` of each ``table`` that a write set aside, by the write's folder.
+
+    No job reads them again. A folder is ``safe_to_expire`` once its write is fully published.
+    """
+    location = Location.of(spark, root)
+    kept = location / SUPERSEDED
+    if not kept.first_file():
+        return no_rows(spark, _SUPERSEDED_WRITES)
+    unfinished = [pending.name for pending in half_published(location)]
+    write, table = (F.regexp_extract("path", f".*/{SUPERSEDED}/(.+?)/(.+?)/", n) for n in (1, 2))
+    return (
+        spark.read.load(str(kept), "binaryFile", recursiveFileLookup=True)
+        .groupBy(write.alias("write"), table.alias("table"))
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        .withColumn("folder", F.concat(F.lit(f"{kept}/"), "write"))
+        .withColumn("safe_to_expire", ~F.col("write").isin(unfinished))
+        .select(*_SUPERSEDED_WRITES.names)
+    )

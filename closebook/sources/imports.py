@@ -1,11 +1,21 @@
-"""Making input tables out of what a simple fetcher leaves behind: one small file per request."""
+"""Taking in what a simple fetcher leaves behind: one small file per request.
 
+Files are only ever read. A name in a path may be written as it is or with ``%`` escapes.
+"""
+
+from collections.abc import Callable
+from datetime import date
 from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook import schemas
+from closebook.sources.files import FILE_IDENTITY, ChosenFiles, file_identity
+from closebook.sources.literals import no_rows
+from closebook.sources.locations import Location
+from closebook.sources.publishing import Mode
+from closebook.sources.tables import Table, Write, write_together
 
 # What per-symbol price files call the raw columns that have a safer name here.
 PLAIN_NAMES = {
@@ -20,54 +30,111 @@ PLAIN_NAMES = {
 }
 
 
-def index_payload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Index payloads from responses saved as ``run_date=<date>/index=<name>/<payload id>.json``."""
-    responses = _responses(spark, folder).withColumn("index_name", _folder_value("index"))
-    return responses.select(*schemas.INDEX_PAYLOADS.names)
+def import_responses(spark: SparkSession, folder: str, inputs: str, run_id: str) -> None:
+    """Add the responses saved below ``folder`` to the two payload tables in ``inputs``.
+
+    They lie in ``indexes/run_date=<date>/index=<name>/`` and ``prices/run_date=<date>/symbol=<s>/``
+    as ``<payload id>.json``. After the id, a name may state ``;fetched_at=<microseconds>``,
+    ``;http_status=<code or nothing>`` and ``;run_id=<id>``. Otherwise the file's time, 200 and
+    ``run_id`` are taken. A text is kept whole whatever it holds, so that the ingest can quarantine
+    it. An id that is stored already is passed over.
+    """
+    feeds = {
+        "indexes": ("index_payloads", schemas.INDEX_PAYLOADS),
+        "prices": ("price_payloads", schemas.PRICE_PAYLOADS),
+    }
+    request = {
+        "payload_id": _path_part(r"/(-?\d+)(?:;[^/]*)?\.json$", "a payload id").cast("long"),
+        "run_date": _named("run_date").cast("date"),
+        "index_name": _named("index"),
+        "requested_symbol": _named("symbol"),
+        "run_id": _stated("run_id", lambda text: text, F.lit(run_id)),
+        "fetched_at": _stated(
+            "fetched_at",
+            lambda text: F.timestamp_micros(text.cast("long")),
+            F.col("file_modification_time"),
+        ),
+        "http_status": _stated(
+            "http_status", lambda text: text.try_cast("int"), F.lit(HTTPStatus.OK.value)
+        ),
+        "body": F.make_valid_utf8(F.col("content").cast("string")),
+    }
+    writes = []
+    for feed, (name, columns) in feeds.items():
+        table = Table(spark, inputs, f"{name}.parquet", columns)
+        table.recover()
+        rows = None if table.exists() else no_rows(spark, columns)
+        if (files := _files_below(spark, f"{folder}/{feed}", "*.json")) is not None:
+            listed = files.select(*FILE_IDENTITY.names, request["payload_id"].alias("payload_id"))
+            new = ChosenFiles(listed.join(table.read(), "payload_id", "left_anti"))
+            if new.count:
+                rows = new.rows_in(files).withColumns(request).select(*columns.names)
+        if rows is not None:
+            writes.append(Write(table, Mode.APPEND, rows.hint("rebalance")))
+    if writes:
+        write_together(writes)
+
+
+class SymbolLake:
+    """Parquet files of raw prices under ``price_date=<run date>/symbol=<requested symbol>``.
+
+    With ``run_date``, only that date's folder is looked at.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, run_date: date | None = None):
+        self._spark = spark
+        self._folder = f"{root}/price_date={run_date}" if run_date else root
+        self._run_date = _named("price_date").cast("date").alias("run_date")
 
+    def files(self) -> DataFrame:
+        """Each file's identity and run date."""
+        files = _files_below(self._spark, self._folder, "*")
+        if files is None:
+            return no_rows(self._spark, schemas.schema(FILE_IDENTITY, run_date=schemas.DATE))
+        return files.select(*FILE_IDENTITY.names, self._run_date)
 
-def price_payload_files(spark: SparkSession, folder: str, run_id: str) -> DataFrame:
-    """Price payloads from responses saved as ``run_date=<date>/symbol=<s>/<payload id>.json``."""
-    request = {"requested_symbol": _folder_value("symbol"), "run_id": F.lit(run_id)}
-    return _responses(spark, folder).withColumns(request).select(*schemas.PRICE_PAYLOADS.names)
+    def rows_of(self, files: ChosenFiles) -> DataFrame:
+        """The raw prices in some files. ``symbol`` is the row's own, not the folder's."""
+        in_file = {name: PLAIN_NAMES.get(name, name) for name in schemas.RAW_RECORD.names}
+        declared = schemas.schema(**{in_file[f.name]: f.dataType for f in schemas.RAW_RECORD})
+        scanned = (
+            self._spark.read.schema(declared)
+            .options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+            .parquet(self._folder)
+        )
+        return files.rows_in(scanned.select("*", *file_identity())).select(
+            *(F.col(f"`{plain}`").alias(name) for name, plain in in_file.items()),
+            self._run_date,
+            _named("symbol").alias("folder_symbol"),
+        )
 
 
-def per_symbol_price_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw prices from Parquet files under ``price_date=<run date>/symbol=<s>``.
+def _files_below(spark: SparkSession, folder: str, pattern: str) -> DataFrame | None:
+    """Each file's identity and ``content``, which is read only if used; None without files."""
+    if not Location.of(spark, folder).first_file():
+        return None
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select(*file_identity(), "content")
 
-    The symbol is taken from the rows, as it was sent, and not from the folder's name.
-    """
-    in_file = {field.name: PLAIN_NAMES.get(field.name, field.name) for field in schemas.RAW_RECORD}
-    declared = schemas.schema(**{in_file[f.name]: f.dataType for f in schemas.RAW_RECORD})
-    files = spark.read.schema(declared).parquet(folder, recursiveFileLookup=True)
-    return files.select(
-        *(F.col(f"`{plain}`").alias(name) for name, plain in in_file.items()),
-        _folder_value("price_date").cast("date").alias("run_date"),
-    )
-
-
-def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file as one row. Its text is kept as it is, so that a broken one can be quarantined."""
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.json")
-    return files.withColumns(
-        {
-            "payload_id": _path_part(r"/(\d+)\.json$", "a payload id").cast("long"),
-            "run_date": _folder_value("run_date").cast("date"),
-            "fetched_at": F.col("modificationTime"),
-            "http_status": F.lit(HTTPStatus.OK.value),
-            "body": F.make_valid_utf8(F.col("content").cast("string")),
-        }
-    )
-
-
-def _folder_value(key: str) -> Column:
-    return _path_part(f".*/{key}=([^/]+)/", f"a folder {key}=")
+
+def _named(key: str) -> Column:
+    return _path_part(f".*/{key}=([^/]*)/", f"a folder {key}=")
+
+
+def _stated(key: str, parse: Callable[[Column], Column], default: Column) -> Column:
+    pattern = rf";{key}=([^;/]*)[^/]*\.json$"
+    value = parse(_unescaped(F.regexp_extract("file_path", pattern, 1)))
+    return F.when(F.col("file_path").rlike(pattern), value).otherwise(default)
 
 
 def _path_part(pattern: str, meaning: str) -> Column:
     """Part of the path of a row's file. A file that is out of place fails the job."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    part = F.regexp_extract(path, pattern, 1)
-    complaint = F.concat(path, F.lit(f" lacks {meaning}"))
-    return F.when(part != "", part).otherwise(F.raise_error(complaint))
+    part = _unescaped(F.regexp_extract("file_path", pattern, 1))
+    complaint = F.concat("file_path", F.lit(f" lacks {meaning}"))
+    return F.when(F.col("file_path").rlike(pattern), part).otherwise(F.raise_error(complaint))
+
+
+def _unescaped(part: Column) -> Column:
+    """Undo the escapes of Spark's URI, and then those that the name itself may have."""
+    name = F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

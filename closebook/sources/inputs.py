@@ -58,5 +58,9 @@ class Inputs:
         """The fetcher's log, one JSON object per line."""
         return self._read("run_logs", schemas.RUN_LOGS)
 
+    def path(self, table: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{table}.parquet"
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(self.path(table))

@@ -1,11 +1,15 @@
 """Paths on whatever file system the session can write to: local, HDFS or an object store."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 16
+
 
 @dataclass(frozen=True)
 class Location:
@@ -32,7 +36,7 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
-    @property
+    @cached_property
     def name(self) -> str:
         """The last part of the path."""
         return self._path.getName()
@@ -67,17 +71,22 @@ class Location:
     def merge_into(self, target: Self) -> None:
         """Move everything here to ``target``, which keeps what it has.
 
-        This is safe to repeat after a stop, even on a store that moves a file by copying it.
+        A folder that the target lacks is moved whole, and many moves are made side by side. This is
+        safe to repeat after a stop, even on a store that moves a file by copying it.
         """
-        if not target.exists():
-            self._file_system.mkdirs(target._path.getParent())
-            if not self._file_system.rename(self._path, target._path):
-                raise OSError(f"could not move {self} to {target}")
-        elif self.is_folder():
-            for child in self.children():
-                child.merge_into(target / child.name)
-        elif self._size() != target._size():
-            raise FileExistsError(f"{target} is not a copy of {self}")
+        moves = list(self._moves_into(target)) if target.exists() else [(self, target)]
+        if len(moves) < _PARALLEL_MOVES:
+            for source, place in moves:
+                source.move_to(place)
+        else:
+            with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+                list(pool.map(Location.move_to, *zip(*moves, strict=True)))
+
+    def move_to(self, target: Self) -> None:
+        """Rename this file or folder to a path that is free."""
+        self._file_system.mkdirs(target._path.getParent())
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
 
     def make_folder(self) -> None:
         """Create a folder here unless there is one."""
@@ -93,6 +102,16 @@ class Location:
         self._make_new()
         return lambda: self._file_system.delete(self._path, True)
 
+    def _moves_into(self, target: Self) -> Iterator[tuple[Self, Self]]:
+        """What an existing ``target`` lacks, each with the place where it belongs."""
+        if self.is_folder():
+            taken = {child.name for child in target.children()}
+            for child in self.children():
+                place = target / child.name
+                yield from child._moves_into(place) if child.name in taken else [(child, place)]
+        elif self._size() != target._size():
+            raise FileExistsError(f"{target} is not a copy of {self}")
+
     def _make_new(self) -> None:
         if self.exists():
             raise FileExistsError(str(self))

@@ -29,7 +29,7 @@ _CLEARED = "_CLEARED"
 _PUBLISHED = "_PUBLISHED"
 
 _log = logging.getLogger(__name__)
-_publishing = threading.Lock()
+_locks: dict[str, threading.Lock] = {}
 
 
 class HalfPublishedError(RuntimeError):
@@ -55,7 +55,7 @@ def pending_folder(root: Location) -> Iterator[Location]:
     except BaseException:
         discard()
         raise
-    with _publishing:
+    with _lock_of(root):
         (pending / _WRITTEN).touch()
         _publish(pending, root)
         discard()
@@ -63,8 +63,8 @@ def pending_folder(root: Location) -> Iterator[Location]:
 
 def finish_interrupted(root: Location) -> None:
     """Publish the writes that were complete when an earlier writer stopped."""
-    with _publishing:
-        for pending in filter(_is_half_published, (root / PENDING).children()):
+    with _lock_of(root):
+        for pending in half_published(root):
             _log.warning("finishing the interrupted write %s", pending)
             _publish(pending, root)
 
@@ -73,8 +73,8 @@ def require_settled(root: Location) -> None:
     """Wait for another application's moves to end, and raise rather than read during them."""
     deadline = time.monotonic() + PATIENCE_SECONDS
     while True:
-        with _publishing:
-            pending = next(filter(_is_half_published, (root / PENDING).children()), None)
+        with _lock_of(root):
+            pending = next(half_published(root), None)
         if pending is None:
             return
         if time.monotonic() >= deadline:
@@ -82,8 +82,15 @@ def require_settled(root: Location) -> None:
         time.sleep(0.2)
 
 
-def _is_half_published(pending: Location) -> bool:
-    return not (pending / _PUBLISHED).exists() and (pending / _WRITTEN).exists()
+def half_published(root: Location) -> Iterator[Location]:
+    """The pending folders of the writes that are complete but not yet all moved into place."""
+    for pending in (root / PENDING).children():
+        if not (pending / _PUBLISHED).exists() and (pending / _WRITTEN).exists():
+            yield pending
+
+
+def _lock_of(root: Location) -> threading.Lock:
+    return _locks.setdefault(str(root), threading.Lock())
 
 
 def _publish(pending: Location, root: Location) -> None:

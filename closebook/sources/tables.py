@@ -146,7 +146,8 @@ class Table:
         """Raise unless these are the columns of the files, which older code may have written."""
         stored = self.schema
         if self.exists():
-            in_file = self.spark.read.parquet(str(self.location.first_file())).schema
+            newest = (self.location / self.last_folder()).first_file()
+            in_file = self.spark.read.parquet(str(newest)).schema
             stored = StructType([*in_file, *(self.schema[name] for name in self.partition_by)])
         if changes := schema_changes(stored, offered):
             raise SchemaChangeError(self.name, changes)

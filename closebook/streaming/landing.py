@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from closebook.sources.files import file_identity
 from closebook.sources.inputs import Inputs
 from closebook.sources.tables import Table
 from closebook.streaming.sinks import drain
@@ -15,6 +16,7 @@ DELIVERIES = 3
 
 # Spark would otherwise ignore a file that is a week older than the newest one it has seen.
 _NEVER_TOO_OLD = "36500d"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
 def landing_stream(table: Table) -> DataFrame:
@@ -29,6 +31,15 @@ def landing_stream(table: Table) -> DataFrame:
     return reader.parquet(table.path)
 
 
+def landing_files(table: Table) -> DataFrame:
+    """One row per file of a table, present and future, with its partition. None is opened."""
+    table.location.make_folder()
+    partitions = [table.schema[name] for name in table.partition_by]
+    columns = StructType([*StructType.fromDDL(_FILE_COLUMNS), *partitions])
+    reader = table.spark.readStream.schema(columns).option("maxFileAge", _NEVER_TOO_OLD)
+    return reader.load(table.path, "binaryFile").select(*file_identity(), *table.partition_by)
+
+
 class LandingInputs(Inputs):
     """The input tables as streams. Each of them is a folder in which files land."""
 

@@ -20,10 +20,9 @@ from closebook.plans.prices import (
     with_previous_close,
 )
 from closebook.session import checkpointed
-from closebook.sources.files import file_identity
 from closebook.sources.publishing import Mode
 from closebook.sources.tables import Table, Write
-from closebook.streaming.landing import landing_stream
+from closebook.streaming.landing import landing_files
 from closebook.streaming.sinks import each_batch, publish_each_batch
 from closebook.warehouse.fact import restate_fact
 from closebook.warehouse.layout import Warehouse
@@ -48,9 +47,8 @@ def load_continuously(lake: Table, warehouse: Warehouse) -> DataStreamWriter:
 
     This shares the record of loaded files with the bulk load, so the two can be used in turn.
     """
-    files = landing_stream(lake).select("run_date", *file_identity())
     return each_batch(
-        files, warehouse.raw, lambda batch: load_files(warehouse, lake, batch.distinct())
+        landing_files(lake), warehouse.raw, lambda files: load_files(warehouse, lake, files)
     )
 
 

@@ -6,6 +6,7 @@ between them. Each query returns the job's stored output at the end.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook import schemas
 from closebook.ingest.lake import Lake
 from closebook.plans.prices import published_columns
 from closebook.session import scratch_folder, small_state_session
@@ -21,7 +22,7 @@ def continuous_load(spark: SparkSession, folder: str) -> DataFrame:
     lake = Replay(Inputs(spark, folder).raw_prices, "ingested_at", root, "lake", ["run_date"])
     warehouse = Warehouse(spark, root)
     play(prices.load_continuously(lake.landing, warehouse), lake)
-    return warehouse.raw.read().drop("load_id")
+    return warehouse.raw.read().select(*schemas.RAW_PRICES.names)
 
 
 def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,51 +1,101 @@
-"""Three ways to bring the stored fact up to date: rebuild it, extend it, or restate it."""
+"""The ways to bring the stored fact up to date: rebuild it, extend it, or restate it."""
 
 import logging
-from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from closebook import schemas
+from closebook.functions.dates import year_and_month
+from closebook.operators.joins import broadcast_if_small
 from closebook.operators.merge import high_water_mark, replace_keys
 from closebook.plans import increments
-from closebook.plans.prices import PRICE_KEY, current_prices, daily_fact
+from closebook.plans.increments import PRICE_COLUMNS, SYMBOL_MONTH
+from closebook.plans.prices import PRICE_KEY, VERSION, current_prices, daily_fact, equity_versions
+from closebook.schemas import LONG, STRING, schema
 from closebook.session import checkpointed
-from closebook.sources.tables import Table
+from closebook.sources.files import folder_versions
+from closebook.sources.literals import literal_rows
+from closebook.sources.publishing import Mode
+from closebook.sources.tables import Table, Write, write_together
+from closebook.warehouse.layout import Warehouse
+from closebook.warehouse.summary import newest_rows
+
+_MONTHS_BY_SYMBOL = schema(symbol=STRING, months=ArrayType(schemas.MONTH))
+_FOLDER_VERSIONS = schema(folder=STRING, version=LONG)
 
 _log = logging.getLogger(__name__)
 
 
+def newest_date(fact: Table) -> date | None:
+    """The fact's high-water mark, from its last month alone; None if it has no rows."""
+    return high_water_mark(fact.read([fact.last_folder()]), "price_date") if fact.exists() else None
+
+
+def traced_fact(warehouse: Warehouse) -> DataFrame:
+    """The fact with the lake folder that each row was imported from, and its symbol as sent."""
+    version = F.struct("price_date", *VERSION).alias("version")
+    folders = (
+        equity_versions(warehouse.raw.read())
+        .groupBy(version)
+        .agg(F.max("folder_symbol").alias("folder_symbol"))
+    )
+    return (
+        warehouse.fact.read()
+        .select("*", version)
+        .join(folders, "version", "left")
+        .selectExpr(*schemas.FACT.names, "run_date", "folder_symbol", "sent_symbol AS file_symbol")
+    )
+
+
 def rebuild_fact(fact: Table, raw: DataFrame) -> None:
     """Replace the fact by a full build."""
     fact.overwrite(daily_fact(raw))
 
 
+def reprocess_fact(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Replace the fact by a full build, and with it store and return where the two differed."""
+    fact, report = warehouse.fact, warehouse.fact_drift
+    fact.recover()
+    rebuilt = checkpointed(daily_fact(warehouse.raw_prices()))
+    drift = increments.fact_drift(fact.read(), rebuilt).withColumn("found_at", F.lit(as_of))
+    write_together([Write(fact, Mode.OVERWRITE, rebuilt), Write(report, Mode.APPEND, drift)])
+    return report.read().where(F.col("found_at") == as_of).drop("found_at")
+
+
 def extend_fact(fact: Table, raw: DataFrame) -> None:
     """Add the prices dated after the newest stored date; build in full if there is none.
 
     Stored rows never change, so late and corrected prices stay out. ``restate_fact`` takes them in.
     """
     fact.recover()
-    if fact.exists():
-        _extend(fact, raw, F.lit(0), step_count=1)
-    else:
-        rebuild_fact(fact, raw)
+    fact.append(_extension(fact, raw, F.lit(0), step_count=1))
+
+
+def extend_fact_with(warehouse: Warehouse, arrivals: DataFrame) -> None:
+    """The same as ``extend_fact`` over all rows that ever arrived, given only the latest.
+
+    Previous closes come from each symbol's newest earlier row, which is published with the fact.
+    """
+    warehouse.fact.recover()
+    raw = warehouse.newest_raw.read().unionByName(arrivals, allowMissingColumns=True)
+    write_together(
+        [
+            Write(warehouse.fact, Mode.APPEND, _extension(warehouse.fact, raw, F.lit(0), 1)),
+            Write(warehouse.newest_raw, Mode.OVERWRITE, newest_rows(raw)),
+        ]
+    )
 
 
-def extend_fact_run_by_run(
-    fact: Table, raw: DataFrame, run_dates: Sequence[date], arrives_with: Column
-) -> None:
-    """Leave the fact as ``extend_fact`` after each of ``run_dates`` would, but in one pass.
+def extend_fact_run_by_run(fact: Table, raw: DataFrame, step: Column, step_count: int) -> None:
+    """Leave the fact as ``extend_fact`` in each of several runs would, but in one pass.
 
-    ``arrives_with`` gives the run date that brings a raw row. A row for which it is none of
-    ``run_dates`` is seen by all the runs.
+    ``step`` numbers, from 0, the first run that sees a raw row.
     """
     fact.recover()
-    dates = sorted(set(run_dates))
-    position = F.array_position(F.lit(dates).cast("array<date>"), arrives_with)
-    _extend(fact, raw, F.greatest(position - 1, F.lit(0)).cast("int"), len(dates))
+    fact.append(_extension(fact, raw, step, step_count))
 
 
 def restate_fact(fact: Table, raw_arrivals: DataFrame) -> DataFrame:
@@ -59,16 +109,57 @@ def restate_fact(fact: Table, raw_arrivals: DataFrame) -> DataFrame:
         rebuild_fact(fact, raw_arrivals)
         return fact.read().select(*PRICE_KEY, F.lit("inserted").alias("change_type"))
     fact.require_stored_schema(schemas.VERSIONED_FACT)
-    arrivals = checkpointed(current_prices(raw_arrivals).select(*increments.PRICE_COLUMNS))
-    changes = checkpointed(increments.restated_rows(fact.read(), arrivals))
+    arrivals = current_prices(raw_arrivals).select(*PRICE_COLUMNS)
+    arrivals = checkpointed(arrivals.withColumns(year_and_month("price_date")))
+    changes = checkpointed(increments.restated_rows(_rows_around(fact, arrivals), arrivals))
     replace_keys(fact, changes.drop("change_type"), PRICE_KEY)
     return changes.select(*PRICE_KEY, "change_type")
 
 
-def _extend(fact: Table, raw: DataFrame, step: Column, step_count: int) -> None:
+def _extension(fact: Table, raw: DataFrame, step: Column, step_count: int) -> DataFrame:
     """Every key beyond the mark is new, so merging them is an append that rewrites no file."""
     fact.require_stored_schema(schemas.VERSIONED_FACT)
-    mark = high_water_mark(fact.read([fact.last_folder()]), "price_date") if fact.exists() else None
+    mark = newest_date(fact)
     _log.info("extending %s beyond its high-water mark %s", fact.name, mark)
+    if mark is None and step_count == 1:
+        return daily_fact(raw)
     marks = increments.marks_before_steps(raw, mark, step, step_count)
-    fact.append(increments.rows_beyond_marks(raw, marks, step))
+    return increments.rows_beyond_marks(raw, marks, step)
+
+
+def _rows_around(fact: Table, arrivals: DataFrame) -> DataFrame:
+    """Each symbol's stored rows in the months of its arrivals, and of their neighbours."""
+    own_months = fact.read_partitions_of(arrivals)
+    has_later_month = F.last_day("last_arrival") < newest_date(fact)
+    months = checkpointed(
+        increments.arrival_months(arrivals, own_months).withColumn(
+            "looks_ahead", F.col("looks_ahead") & has_later_month
+        )
+    )
+    if not months.where("looks_back OR looks_ahead").isEmpty():
+        months = checkpointed(increments.with_neighbouring_months(months, _months_by_symbol(fact)))
+    folders = fact.rows_per_folder(months)
+    wanted = broadcast_if_small(months, sum(folders.values()))
+    return fact.read(folders).join(wanted, SYMBOL_MONTH, "left_semi")
+
+
+def _months_by_symbol(fact: Table) -> DataFrame:
+    """The ``months`` in which the fact has each ``symbol``.
+
+    The answer is kept beside the fact. Only months that changed since it was last asked for are
+    read.
+    """
+    index = Table(fact.spark, fact.root, f"{fact.name}_months", _MONTHS_BY_SYMBOL)
+    indexed = Table(fact.spark, fact.root, f"{fact.name}_months_seen", _FOLDER_VERSIONS)
+    versions = folder_versions(fact)
+    current = [f for f, version in indexed.read().collect() if versions.get(f) == version]
+    known = index.read().select("symbol", F.inline("months"))
+    months = (
+        known.where(fact.partition_folder().isin(current))
+        .unionByName(fact.read(versions.keys() - current).select(*SYMBOL_MONTH))
+        .groupBy("symbol")
+        .agg(F.collect_set(F.struct(*schemas.MONTH.names)).alias("months"))
+    )
+    seen = literal_rows(fact.spark, indexed.schema, versions.items()).coalesce(1)
+    write_together([Write(index, Mode.OVERWRITE, months), Write(indexed, Mode.OVERWRITE, seen)])
+    return index.read()

@@ -1,59 +1,86 @@
 """The warehouse's tables and how each is laid out."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from closebook import schemas
 from closebook.plans.prices import PRICE_KEY
+from closebook.plans.stocks import NAME_TRACKING, STOCK_TRACKING, as_history_rows
 from closebook.quality.suite import CHECK_LABELS, CHECK_RESULTS
-from closebook.schemas import DATE, STRING, TIMESTAMP, schema
+from closebook.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, schema
 from closebook.sources.files import FILE_IDENTITY
 from closebook.sources.tables import Table
+from closebook.warehouse.histories import History
 
 
 def monthly_table(spark: SparkSession, root: str, name: str, columns: StructType) -> Table:
-    """Prices in folders by year and month, sorted so that a scan for one symbol skips the rest."""
+    """Prices in folders by year and month, each file sorted by symbol and date."""
     return Table(spark, root, name, columns, schemas.MONTH.names, PRICE_KEY)
 
 
 class Warehouse:
     """The tables under one root folder.
 
-    ``earlier_raw`` holds raw rows loaded before this warehouse existed. They are part of the raw
-    table, but are read where they lie, so that taking over a large history copies nothing.
+    ``earlier_raw`` holds raw rows loaded before this warehouse existed, or is the path of their
+    Parquet files. They are part of the raw table, but are read where they lie, so that taking over
+    a large history copies nothing. The daily job reads them once, and takes them not to change.
     """
 
-    def __init__(self, spark: SparkSession, root: str, earlier_raw: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, earlier_raw: DataFrame | str | None = None):
         self.spark = spark
-        self._earlier_raw = earlier_raw
+        self._earlier = earlier_raw
+        self.earlier_path = earlier_raw if isinstance(earlier_raw, str) else None
 
         def table(name: str, columns: StructType) -> Table:
             return Table(spark, root, name, columns)
 
-        raw = schema(schemas.RAW_PRICES, load_id=STRING)
+        def stock_history(name: str) -> History:
+            return History(
+                spark, root, name, STOCK_TRACKING, schemas.STOCK_HISTORY, as_history_rows
+            )
+
+        raw = schema(schemas.RAW_PRICES, load_id=STRING, folder_symbol=STRING)
         self.raw = Table(spark, root, "raw_prices", raw, ["run_date"], ["trade_date", "symbol"])
         self.loaded_files = table(
             "loaded_files", schema(FILE_IDENTITY, run_date=DATE, load_id=STRING)
         )
+        self.newest_raw = table("newest_raw_prices", schemas.RAW_PRICES)
 
         self.staging = monthly_table(
             spark, root, "staging_prices", schema(schemas.STAGED, schemas.MONTH)
         )
         self.curated = monthly_table(spark, root, "curated_prices", schemas.ENRICHED)
         self.fact = monthly_table(spark, root, "daily_prices", schemas.VERSIONED_FACT)
+        self.fact_drift = table("fact_drift", schema(schemas.FACT_DRIFT, found_at=TIMESTAMP))
 
         self.dimension = table("stocks", schemas.DIMENSION)
         self.described_dimension = table("described_stocks", schemas.DESCRIBED_DIMENSION)
-        self.history = table("stock_history", schemas.STOCK_HISTORY)
-        self.classification_history = table("classification_history", schemas.STOCK_HISTORY)
+        self.history = stock_history("stock_history")
+        self.classification_history = stock_history("classification_history")
+        self.name_history = History(
+            spark, root, "name_history", NAME_TRACKING, schemas.NAME_HISTORY
+        )
 
         self.check_results = table("check_results", schema(CHECK_RESULTS, checked_at=TIMESTAMP))
+        part = schema(part=STRING, version=LONG)
+        self.check_tallies = table(
+            "check_tallies", schema(part, CHECK_LABELS, failures=LONG, set_aside=BOOLEAN)
+        )
         set_aside = schema(schemas.RAW_PRICES, CHECK_LABELS, set_aside_on=DATE)
         self.quarantine = Table(spark, root, "quarantined_prices", set_aside, ["set_aside_on"])
 
+    @cached_property
+    def earlier_raw(self) -> DataFrame | None:
+        """The rows that were there from the start, if any."""
+        if self.earlier_path:
+            return self.spark.read.schema(schemas.RAW_PRICES).parquet(self.earlier_path)
+        return self._earlier
+
     def raw_prices(self) -> DataFrame:
         """The whole raw table. ``load_id`` is null for the rows that were there from the start."""
         loaded = self.raw.read()
-        if self._earlier_raw is None:
+        if self.earlier_raw is None:
             return loaded
-        return loaded.unionByName(self._earlier_raw, allowMissingColumns=True)
+        return loaded.unionByName(self.earlier_raw, allowMissingColumns=True)

@@ -9,19 +9,27 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook import schemas
 from closebook.functions.dates import on_run_dates
-from closebook.operators.joins import broadcast_if_small, join_with_hot_keys
-from closebook.session import checkpointed
-from closebook.sources.files import FILE_IDENTITY, data_files, file_identity
+from closebook.sources.files import (
+    FILE_IDENTITY,
+    ChosenFiles,
+    compaction_log,
+    data_files,
+    file_identity,
+    file_name,
+)
+from closebook.sources.imports import SymbolLake
 from closebook.sources.publishing import Mode
 from closebook.sources.tables import Table, Write, write_together
+from closebook.warehouse.fact import rebuild_fact
 from closebook.warehouse.layout import Warehouse
 
 _FILE = [*FILE_IDENTITY.names, "run_date"]
+_NAME = ["run_date", "file_name"]
 
 _log = logging.getLogger(__name__)
 
@@ -35,38 +43,44 @@ def load_lake(warehouse: Warehouse, lake: Table, run_dates: Sequence[date] | Non
 def load_files(warehouse: Warehouse, lake: Table, offered: DataFrame) -> str:
     """Append the rows of those ``offered`` lake files that are new, and return the load's id.
 
-    A folder that has lost a loaded file was rewritten, by a re-ingest or by compaction, and its new
-    files repeat rows under new names. Of those, only what the raw table lacks is taken. All other
-    rows are copied without a shuffle, since the lake is already laid out by run date.
+    Rows are copied without a shuffle, since the lake is already laid out by run date. What
+    compaction made of loaded files counts as loaded, and is not opened. A folder that has lost a
+    loaded file in any other way was rewritten, and its new files repeat rows under new names. Of
+    those, only what the raw table lacks is taken.
     """
-    load_id, loaded = str(uuid.uuid4()), warehouse.loaded_files.read()
-    new_files = checkpointed(offered.select(*_FILE).join(loaded, _FILE, "left_anti"))
-    run_dates, file_count, oldest = new_files.agg(
-        F.collect_set("run_date"), F.count("*"), F.min(_modified_micros())
-    ).first()
-    _log.info("load %s found %d new files in %d folders", load_id, file_count, len(run_dates))
-    if not run_dates:
+    load_id, loaded = str(uuid.uuid4()), warehouse.loaded_files.read().select(*_FILE)
+    if compaction_log(lake).exists():
+        loaded = _after_compactions(lake, loaded)
+    new = ChosenFiles(offered.select(*_FILE).join(loaded, _FILE, "left_anti"))
+    _log.info("load %s found %d new files", load_id, new.count)
+    if not new.count:
         return load_id
 
-    # Spark applies the filter on the time to the listing, so that older files are not opened.
-    recent = lake.scan(lake.folders_for(run_dates)).select("*", *file_identity())
-    new_paths = broadcast_if_small(new_files.select("file_path"), file_count)
-    added = join_with_hot_keys(
-        recent.where(_modified_micros() >= oldest), new_paths, ["file_path"], "left_semi"
-    ).selectExpr(*schemas.RAW_PRICES.names)
-
+    run_dates = _dates_of(new.files)
+    scanned = lake.scan(lake.folders_for(run_dates)).select("*", *file_identity())
+    added = new.rows_in(scanned).selectExpr(*schemas.RAW_PRICES.names)
     if rewritten := _rewritten_dates(lake, loaded.where(on_run_dates(run_dates))):
         suspect = on_run_dates(rewritten)
-        held = warehouse.raw.read(warehouse.raw.folders_for(rewritten)).drop("load_id")
+        held = warehouse.raw.read(warehouse.raw.folders_for(rewritten)).select(*added.columns)
         added = added.where(~suspect).unionByName(added.where(suspect).exceptAll(held))
+    rows = added.withColumn("folder_symbol", F.lit(None).cast("string"))
+    _publish(warehouse, warehouse.raw.as_distributed(), rows, new.files, load_id)
+    return load_id
 
-    stamp = F.lit(load_id)
-    write_together(
-        [
-            Write(warehouse.raw.as_distributed(), Mode.APPEND, added.withColumn("load_id", stamp)),
-            Write(warehouse.loaded_files, Mode.APPEND, new_files.withColumn("load_id", stamp)),
-        ]
-    )
+
+def import_lake(warehouse: Warehouse, root: str, run_date: date | None = None) -> str:
+    """Load the new files of a lake with a folder per run date and symbol, and rebuild the fact.
+
+    Every row is taken, with the run date and the ``folder_symbol`` of its folder. Returns the
+    load's id.
+    """
+    warehouse.raw.recover()
+    load_id, lake = str(uuid.uuid4()), SymbolLake(warehouse.spark, root, run_date)
+    new = ChosenFiles(lake.files().join(warehouse.loaded_files.read(), _FILE, "left_anti"))
+    _log.info("load %s found %d new files", load_id, new.count)
+    if new.count:
+        _publish(warehouse, warehouse.raw, lake.rows_of(new), new.files, load_id)
+    rebuild_fact(warehouse.fact, warehouse.raw_prices())
     return load_id
 
 
@@ -85,8 +99,32 @@ def load_history(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
     return file_counts.join(rows, keys, "left").fillna(0, "rows")
 
 
-def _modified_micros() -> Column:
-    return F.unix_micros("file_modification_time")
+def _publish(
+    warehouse: Warehouse, raw: Table, rows: DataFrame, files: DataFrame, load_id: str
+) -> None:
+    stamp = F.lit(load_id)
+    write_together(
+        [
+            Write(raw, Mode.APPEND, rows.withColumn("load_id", stamp)),
+            Write(warehouse.loaded_files, Mode.APPEND, files.withColumn("load_id", stamp)),
+        ]
+    )
+
+
+def _after_compactions(lake: Table, loaded: DataFrame) -> DataFrame:
+    """The ``loaded`` files, with compaction's outputs for its inputs where all were loaded.
+
+    An output that has since gone is there with a null identity, and so counts as lost.
+    """
+    log = compaction_log(lake).read().select("*", file_name())
+    outputs, replaced = log.where("is_output").select(*_NAME), log.where("NOT is_output")
+    unloaded = replaced.join(outputs, _NAME, "left_anti").join(loaded, _FILE, "left_anti")
+    is_settled = ~on_run_dates(_dates_of(unloaded))
+    last_outputs = outputs.where(is_settled).join(replaced, _NAME, "left_anti")
+    present = data_files(lake, lake.folders_for(_dates_of(last_outputs))).select("*", file_name())
+    standing = last_outputs.join(present, _NAME, "left")
+    kept = loaded.join(replaced.where(is_settled), _FILE, "left_anti")
+    return kept.unionByName(standing.select(*_FILE))
 
 
 def _rewritten_dates(lake: Table, loaded: DataFrame) -> list[date]:

@@ -1,23 +1,20 @@
-"""Building the stored models from the raw table, and giving them names in the catalog."""
+"""Building the stored models from the whole raw table."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from closebook.functions.dates import utc_date, year_and_month
-from closebook.operators.checks import union_all
+from closebook.functions.dates import year_and_month
 from closebook.plans import prices, stocks
-from closebook.quality.suite import offending_rows, passing_rows
+from closebook.quality.suite import passing_rows
 from closebook.session import side_by_side
 from closebook.sources.publishing import Mode
-from closebook.sources.tables import Table, Write, write_together
+from closebook.sources.tables import Write, write_together
 from closebook.warehouse.fact import extend_fact
 from closebook.warehouse.layout import Warehouse
 from closebook.warehouse.snapshots import Gate, snapshot_if_checks_pass
-
-STAGED_VIEW = "staged_prices"
-ENRICHED_VIEW = "enriched_prices"
+from closebook.warehouse.summary import quarantine_write
+from closebook.warehouse.views import publish
 
 
 def rebuild_dimension(warehouse: Warehouse, raw: DataFrame, built_at: datetime) -> None:
@@ -35,12 +32,6 @@ def rebuild_described_dimension(
     )
 
 
-def quarantine_write(warehouse: Warehouse, raw: DataFrame, as_of: datetime) -> Write:
-    """The write that records which raw rows fail a check on the day of ``as_of``."""
-    set_aside = offending_rows(raw).withColumn("set_aside_on", utc_date(F.lit(as_of)))
-    return Write(warehouse.quarantine, Mode.OVERWRITE_PARTITIONS, set_aside)
-
-
 def full_refresh(warehouse: Warehouse, as_of: datetime, *, quarantine: bool = False) -> Gate:
     """Rebuild fact and dimension from the whole raw table, check them, and snapshot if they pass.
 
@@ -69,15 +60,9 @@ def promote_layers(warehouse: Warehouse) -> None:
 
 
 def build_models(warehouse: Warehouse, database: str, built_at: datetime) -> None:
-    """Build every model in dependency order and make each readable by name.
-
-    The staged and enriched prices become views of the session. The fact is extended, the dimension
-    replaced, and both are registered as tables of ``database``.
-    """
+    """Extend the fact, replace the dimension, and publish every layer in ``database``."""
     warehouse.raw.recover()
     raw = warehouse.raw_prices()
-    prices.staged_prices(raw).createOrReplaceTempView(STAGED_VIEW)
-    prices.enriched_prices(prices.current_prices(raw)).createOrReplaceTempView(ENRICHED_VIEW)
     side_by_side(
         warehouse.spark,
         [
@@ -85,48 +70,4 @@ def build_models(warehouse: Warehouse, database: str, built_at: datetime) -> Non
             lambda: rebuild_dimension(warehouse, raw, built_at),
         ],
     )
-    warehouse.spark.sql(
-        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :root",
-        {"name": database, "root": str(warehouse.fact.root_location)},
-    )
-    for table in (warehouse.fact, warehouse.dimension):
-        _register(table, f"{database}.{table.name}")
-
-
-def layer_sizes(warehouse: Warehouse, database: str) -> DataFrame:
-    """Rows, symbols and date range of each layer, read under the names it was published with."""
-    named = warehouse.spark.table
-    dimension = named(f"{database}.{warehouse.dimension.name}")
-    layers = [
-        ("raw", "table", warehouse.raw_prices().withColumnRenamed("trade_date", "price_date")),
-        ("staged", "view", named(STAGED_VIEW)),
-        ("enriched", "view", named(ENRICHED_VIEW)),
-        ("fact", "table", named(f"{database}.{warehouse.fact.name}")),
-        ("dimension", "table", dimension.withColumn("price_date", F.lit(None).cast("date"))),
-    ]
-    return union_all(
-        rows.agg(
-            F.lit(layer).alias("layer"),
-            F.lit(kind).alias("kind"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("symbol").alias("symbols"),
-            F.min("price_date").alias("first_date"),
-            F.max("price_date").alias("last_date"),
-        )
-        for layer, kind, rows in layers
-    )
-
-
-def _register(table: Table, name: str) -> None:
-    """Point an external catalog table at the folder, or refresh the one that does."""
-    catalog = table.spark.catalog
-    if not catalog.tableExists(name):
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        table.spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({table.schema.toDDL()}) USING parquet {layout} "
-            "LOCATION :path",
-            {"name": name, "path": str(table.location)},
-        )
-    if table.partition_by:
-        table.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
-    catalog.refreshTable(name)
+    publish(warehouse, database)

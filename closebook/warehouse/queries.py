@@ -6,36 +6,49 @@ shows a job's effect without touching any table in use.
 
 import uuid
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook import schemas
 from closebook.functions.dates import scheduled_time, year_and_month
+from closebook.ingest.job import ingest
 from closebook.ingest.lake import Lake
 from closebook.operators.merge import merge_actions, upsert
 from closebook.plans.prices import PRICE_KEY, current_prices, published_columns
 from closebook.plans.queries import BUILD_ID, BUILT_AT
-from closebook.plans.stocks import newest_extract
-from closebook.session import checkpointed, scratch_folder
+from closebook.plans.stocks import name_changes, newest_extract
+from closebook.session import checkpointed, scratch_folder, side_by_side
 from closebook.sources.files import compact, file_counts
 from closebook.sources.inputs import Inputs
+from closebook.sources.literals import literal_rows
 from closebook.sources.tables import Table
-from closebook.warehouse import models
-from closebook.warehouse.fact import extend_fact, rebuild_fact, restate_fact
+from closebook.warehouse import models, views
+from closebook.warehouse.fact import extend_fact_with, rebuild_fact, reprocess_fact, restate_fact
+from closebook.warehouse.histories import History
 from closebook.warehouse.layout import Warehouse, monthly_table
 from closebook.warehouse.loading import load_history, load_lake
-from closebook.warehouse.refresh import Refresher
+from closebook.warehouse.refresh import IngestFailedError, Refresher
 from closebook.warehouse.snapshots import snapshot_extracts
 
 END_OF_JANUARY = date(2024, 1, 31)
 END_OF_FEBRUARY = date(2024, 2, 29)
+INCREMENTAL_RUNS = (END_OF_JANUARY, END_OF_FEBRUARY, date.max)
 FIRST_LANDED_RUN = date(2024, 4, 1)
 LAST_LANDED_RUN = date(2024, 4, 9)
 FIRST_LOAD_AT = datetime(2024, 2, 29, 14, tzinfo=UTC)
 FIRST_BUILD_AT = datetime(2024, 3, 1, tzinfo=UTC)
 
+_STAGE_REPORT = schemas.schema(
+    run_no=schemas.INT,
+    run_date=schemas.DATE,
+    stage=schemas.STRING,
+    status=schemas.STRING,
+    rows_after=schemas.LONG,
+)
+
 
 def fact_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact after a full build: one row per stock and trading day."""
@@ -44,9 +57,15 @@ def fact_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """What each month's folder of the stored fact holds: all that a scan of that month reads."""
+    fact = _warehouse_with_fact(spark, folder).fact
+    path = F.col("_metadata.file_path") if fact.exists() else F.lit(None).cast("string")
+    folders = (
+        F.regexp_extract(path, rf".*/{name}=(\d+)/", 1).cast("int").alias(name)
+        for name in schemas.MONTH.names
+    )
     return (
-        fact_daily_prices(spark, folder)
-        .groupBy(*schemas.MONTH.names)
+        fact.read()
+        .groupBy(*folders)
         .agg(
             F.count("*").alias("row_count"),
             F.min("price_date").alias("first_date"),
@@ -56,15 +75,15 @@ def cluster_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_incremental_merge(
-    spark: SparkSession,
-    folder: str,
-    run_dates: Sequence[date] = (END_OF_JANUARY, END_OF_FEBRUARY, date.max),
+    spark: SparkSession, folder: str, run_dates: Sequence[date] = INCREMENTAL_RUNS
 ) -> DataFrame:
     """The fact after incremental runs, each seeing the raw rows through its run date."""
-    warehouse = _warehouse(spark, folder)
-    for run_date in run_dates:
-        extend_fact(warehouse.fact, warehouse.raw_prices().where(F.col("run_date") <= run_date))
-    return published_columns(warehouse.fact.read())
+    return published_columns(_warehouse_after_runs(spark, folder, run_dates).fact.read())
+
+
+def reprocess_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a fact that was kept by incremental runs differs from the rebuild that replaces it."""
+    return reprocess_fact(_warehouse_after_runs(spark, folder, INCREMENTAL_RUNS), BUILT_AT)
 
 
 def restate_late_data(
@@ -94,8 +113,13 @@ def merge_upsert(
     def prices_of(rows: DataFrame) -> DataFrame:
         return current_prices(rows).withColumns(year_and_month("price_date")).select(*columns.names)
 
-    target, source = prices_of(raw.where(is_stored)), prices_of(raw.where(~is_stored))
-    table.overwrite(target)
+    _, source = side_by_side(
+        spark,
+        [
+            lambda: table.overwrite(prices_of(raw.where(is_stored))),
+            lambda: checkpointed(prices_of(raw.where(~is_stored))),
+        ],
+    )
     actions = checkpointed(merge_actions(table.read(), source, PRICE_KEY))
     upsert(table, source, PRICE_KEY)
     merged = table.read().select(*schemas.PRICE.names)
@@ -120,11 +144,23 @@ def dim_stock_attributes(
 
 def materialize_layers(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each layer after all models were built and published by name."""
-    warehouse, database = _warehouse(spark, folder), f"closebook_{uuid.uuid4().hex}"
+    database = _new_database()
+    models.build_models(_warehouse(spark, folder), database, BUILT_AT)
+    return views.layer_sizes(spark, database)
+
+
+def publish_lasting_views(
+    spark: SparkSession, folder: str, published_through: date = END_OF_FEBRUARY
+) -> DataFrame:
+    """What another session reads of each symbol when more rows were loaded after publishing."""
+    (warehouse, lake), database = _empty_warehouse_and_lake(spark), _new_database()
+    raw, lands_first = Inputs(spark, folder).raw_prices, F.col("run_date") <= published_through
+    lake.append(raw.where(lands_first))
+    load_lake(warehouse, lake)
     models.build_models(warehouse, database, BUILT_AT)
-    sizes = checkpointed(models.layer_sizes(warehouse, database))
-    spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": database})
-    return sizes
+    lake.append(raw.where(~lands_first))
+    load_lake(warehouse, lake)
+    return views.layers_by_symbol(spark.newSession(), database)
 
 
 def promote_lake_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,10 +198,13 @@ def gated_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def scd2_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history of the earlier extracts, after the newest one was merged into it."""
     warehouse, extracts = _warehouse(spark, folder), Inputs(spark, folder).stock_extracts
-    is_earlier = F.col("snapshot_at") < extracts.agg(F.max("snapshot_at")).scalar()
-    snapshot_extracts(warehouse, extracts.where(is_earlier))
-    snapshot_extracts(warehouse, newest_extract(extracts))
-    return warehouse.classification_history.read()
+    return _merged_in_two_steps(warehouse.classification_history, extracts)
+
+
+def company_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history of company names, with each name's predecessor and why it ended."""
+    warehouse, extracts = _warehouse(spark, folder), Inputs(spark, folder).stock_extracts
+    return name_changes(_merged_in_two_steps(warehouse.name_history, extracts))
 
 
 def bulk_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +230,8 @@ def bulk_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_new_files_only(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that a second load of the whole lake adds: those of the files that landed since."""
     warehouse, _, load_ids = _load_in_two_deliveries(spark, folder)
-    return warehouse.raw.read().where(F.col("load_id") == load_ids[-1]).drop("load_id")
+    added = warehouse.raw.read().where(F.col("load_id") == load_ids[-1])
+    return added.select(*schemas.RAW_PRICES.names)
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,16 +265,37 @@ def compact_lake(spark: SparkSession, folder: str, fragments: int = 3) -> DataFr
 def daily_refresh(spark: SparkSession, folder: str, run_date: date = FIRST_LANDED_RUN) -> DataFrame:
     """The fact after the daily job has carried one run date from its payloads to the history."""
     refresher = _refresher(spark, folder)
-    refresher.refresh(run_date, scheduled_time(run_date))
+    _stages_of_refresh(refresher, run_date)
     return published_columns(refresher.warehouse.fact.read())
 
 
+def refresh_stop_on_failure(
+    spark: SparkSession, folder: str, unknown_index: str = "NO SUCH INDEX"
+) -> DataFrame:
+    """Each stage's status and stored rows in three refreshes, the second for an unknown index."""
+    root, next_day = scratch_folder(spark), FIRST_LANDED_RUN + timedelta(days=1)
+    lake, warehouse = Lake(spark, f"{root}/lake"), Warehouse(spark, f"{root}/warehouse")
+    everything = Refresher(Inputs(spark, folder).payloads, lake, warehouse)
+    stores = lake.prices, warehouse.raw, warehouse.fact, warehouse.check_results, warehouse.history
+
+    def run(number: int, refresher: Refresher, run_date: date) -> list[tuple]:
+        stages = _stages_of_refresh(refresher, run_date).items()
+        sizes = side_by_side(spark, [store.read().count for store in stores])
+        return [(number, run_date, *stage, size) for stage, size in zip(stages, sizes, strict=True)]
+
+    rows = run(1, everything, FIRST_LANDED_RUN)
+    ingest(lake, everything.payloads, [next_day])
+    rows += run(2, replace(everything, index_name=unknown_index), next_day)
+    rows += run(3, everything, next_day)
+    return literal_rows(spark, _STAGE_REPORT, rows)
+
+
 def backfill(
     spark: SparkSession, folder: str, first: date = FIRST_LANDED_RUN, last: date = LAST_LANDED_RUN
 ) -> DataFrame:
     """The fact after catching up on the weekdays of a range of run dates."""
     refresher = _refresher(spark, folder)
-    refresher.backfill(first, last, scheduled_time(last))
+    refresher.backfill(first, last, scheduled_time)
     return published_columns(refresher.warehouse.fact.read())
 
 
@@ -246,7 +307,34 @@ def rerun_with_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark), Inputs(spark, folder).raw_prices)
+    return Warehouse(spark, scratch_folder(spark), Inputs(spark, folder).path("raw_prices"))
+
+
+def _new_database() -> str:
+    return f"closebook_{uuid.uuid4().hex}"
+
+
+def _warehouse_after_runs(spark: SparkSession, folder: str, run_dates: Sequence[date]) -> Warehouse:
+    warehouse, is_new = _warehouse(spark, folder), F.lit(True)
+    for run_date in run_dates:
+        is_loaded = F.col("run_date") <= run_date
+        extend_fact_with(warehouse, warehouse.earlier_raw.where(is_new & is_loaded))
+        is_new = ~is_loaded
+    return warehouse
+
+
+def _merged_in_two_steps(history: History, extracts: DataFrame) -> DataFrame:
+    is_earlier = F.col("snapshot_at") < extracts.agg(F.max("snapshot_at")).scalar()
+    snapshot_extracts(history, extracts.where(is_earlier))
+    snapshot_extracts(history, newest_extract(extracts))
+    return history.read()
+
+
+def _stages_of_refresh(refresher: Refresher, run_date: date) -> dict[str, str]:
+    try:
+        return refresher.refresh(run_date, scheduled_time(run_date)).stages
+    except IngestFailedError as error:
+        return error.stages
 
 
 def _warehouse_with_fact(spark: SparkSession, folder: str) -> Warehouse:

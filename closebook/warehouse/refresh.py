@@ -1,44 +1,79 @@
 """The end-to-end jobs: payloads, lake, raw table, fact, dimension, checks, history.
 
 Every stage publishes atomically and works out from the stored tables what is left for it to do.
-After a stop at any point, run the same job again: nothing is lost and nothing is doubled.
+After a stop at any point, run the same job again: nothing is lost and nothing is doubled. A job
+opens the raw folders and fact months that changed since the last one, and no others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.dates import weekdays_between
+from closebook.functions.dates import weekdays_between, year_and_month
 from closebook.ingest.job import IngestRun, ingest
 from closebook.ingest.lake import Lake
-from closebook.quality.suite import passing_rows
+from closebook.operators.merge import beyond_mark
+from closebook.plans.prices import PRICE_KEY, equity_versions
 from closebook.session import side_by_side
 from closebook.sources.inputs import Payloads
-from closebook.sources.tables import write_together
-from closebook.warehouse.fact import extend_fact_run_by_run, restate_fact
+from closebook.warehouse.fact import extend_fact_run_by_run, newest_date, rebuild_fact, restate_fact
 from closebook.warehouse.layout import Warehouse
 from closebook.warehouse.loading import load_lake
-from closebook.warehouse.models import quarantine_write, rebuild_dimension
-from closebook.warehouse.snapshots import Gate, snapshot_if_checks_pass
+from closebook.warehouse.models import rebuild_dimension
+from closebook.warehouse.snapshots import Gate, pass_gate
+from closebook.warehouse.summary import Increment
+
+STAGES = ("ingest", "load", "models", "checks", "snapshot")
+
+
+class IngestFailedError(RuntimeError):
+    """No member was listed for the run date, so nothing was loaded, built or snapshotted."""
+
+    def __init__(self, run: IngestRun, run_date: date, index_name: str | None):
+        self.ingest, self.stages = run, _statuses(failed="ingest")
+        indexes = "any index" if index_name is None else f"index {index_name}"
+        super().__init__(f"the ingest of {run_date} found no member of {indexes}")
 
 
 @dataclass(frozen=True)
 class Report:
-    """What a job ingested, the id under which it loaded, and what the checks said."""
+    """What a job ingested, the id under which it loaded, and what its last checks said."""
 
+    warehouse: Warehouse
+    run_dates: Sequence[date]
     ingest: IngestRun
     load_id: str
     gate: Gate
 
+    @property
+    def stages(self) -> dict[str, str]:
+        """Each stage's status: 'success', 'failed', or 'skipped' after a failed one."""
+        return _statuses(failed=None if self.gate.passed else "checks")
+
+    def left_out(self) -> DataFrame:
+        """The equity prices of the job's run dates that the fact lacks, by their ``run_date``.
+
+        They came after the high-water mark had passed them, or were set aside. A rerun of those
+        dates takes the late ones in.
+        """
+        raw, fact = self.warehouse.raw, self.warehouse.fact
+        loaded = equity_versions(raw.read(raw.folders_for(self.run_dates)))
+        stored = fact.read_partitions_of(loaded.withColumns(year_and_month("price_date")))
+        keys = loaded.select(*PRICE_KEY, "run_date").distinct()
+        return keys.join(stored, list(PRICE_KEY), "left_anti")
+
 
 @dataclass(frozen=True)
 class Refresher:
     """Carries landed payloads, of one index or of all, through a lake into a warehouse.
 
+    The high-water mark is one date for the whole market, and another index may have moved it. So a
+    job for one index restates the fact with what it loaded, instead of adding only later dates.
+
     ``as_of`` stamps the dimension, the checks and the snapshot. It defaults to the present. With
     ``quarantine``, raw rows that fail a check are set aside, so that they don't block the snapshot.
     """
@@ -50,46 +85,79 @@ class Refresher:
     quarantine: bool = False
 
     def refresh(self, run_date: date, as_of: datetime | None = None) -> Report:
-        """The daily job. The fact gains the dates beyond its high-water mark."""
-        return self._run([run_date], as_of, force=False)
-
-    def backfill(self, first: date, last: date, as_of: datetime | None = None) -> Report:
-        """Catch up on the weekdays of a range, leaving the fact that daily jobs would have left.
-
-        All dates go through each stage together, so the history is scanned once, not once a day.
+        """The daily job. It raises ``IngestFailedError`` if no member is listed for the date."""
+        run = ingest(self.lake, self.payloads, [run_date], self.index_name)
+        if run.batches.isEmpty():
+            raise IngestFailedError(run, run_date, self.index_name)
+        return self._carry_on(run, [run_date], [as_of or datetime.now(UTC)])
+
+    def backfill(
+        self, first: date, last: date, as_of: Callable[[date], datetime] | None = None
+    ) -> Report:
+        """Catch up on the weekdays of a range. A date without rows adds nothing and stops nothing.
+
+        Fact, check results and history are those that daily jobs would have left, each at the time
+        that ``as_of`` gives its date. But all dates go through each stage together.
         """
-        return self._run(weekdays_between(first, last), as_of, force=False)
+        run_dates, now = weekdays_between(first, last), datetime.now(UTC)
+        times = [
+            as_of(day) if as_of else now + timedelta(microseconds=step)
+            for step, day in enumerate(run_dates or [last])
+        ]
+        run = ingest(self.lake, self.payloads, run_dates, self.index_name)
+        return self._carry_on(run, run_dates, times)
 
     def rerun(self, first: date, last: date, as_of: datetime | None = None) -> Report:
         """Ingest a range's landed dates again, done or not, and let them restate the fact."""
         indexes = self.payloads.indexes.where(F.col("run_date").between(str(first), str(last)))
-        landed = [row.run_date for row in indexes.select("run_date").distinct().collect()]
-        return self._run(landed, as_of, force=True)
-
-    def _run(self, run_dates: Sequence[date], as_of: datetime | None, force: bool) -> Report:
-        warehouse, as_of = self.warehouse, as_of or datetime.now(UTC)
-        run = ingest(self.lake, self.payloads, run_dates, self.index_name, force=force)
+        landed = sorted(row.run_date for row in indexes.select("run_date").distinct().collect())
+        run = ingest(self.lake, self.payloads, landed, self.index_name, force=True)
+        return self._carry_on(run, landed, [as_of or datetime.now(UTC)], restate=True)
+
+    def _carry_on(
+        self,
+        run: IngestRun,
+        run_dates: Sequence[date],
+        times: Sequence[datetime],
+        restate: bool = False,
+    ) -> Report:
+        """The stages after the ingest, as one run per time. A single one covers all the dates."""
+        warehouse = self.warehouse
         load_id = load_lake(warehouse, self.lake.prices, run_dates)
-        loaded = warehouse.raw_prices()
-        raw = self._usable(loaded)
-        steps = [
-            partial(self._restate_fact if force else self._extend_fact, raw, run_dates),
-            partial(rebuild_dimension, warehouse, raw, as_of),
-        ]
-        if self.quarantine:
-            steps.append(partial(write_together, [quarantine_write(warehouse, loaded, as_of)]))
-        side_by_side(warehouse.spark, steps)
-        return Report(run, load_id, snapshot_if_checks_pass(warehouse, raw, as_of))
-
-    def _usable(self, raw: DataFrame) -> DataFrame:
-        return passing_rows(raw) if self.quarantine else raw
-
-    def _extend_fact(self, raw: DataFrame, run_dates: Sequence[date]) -> None:
-        arrives_with = F.when(F.isnotnull("load_id"), F.col("run_date"))
-        extend_fact_run_by_run(self.warehouse.fact, raw, run_dates, arrives_with)
-
-    def _restate_fact(self, raw: DataFrame, run_dates: Sequence[date]) -> None:
+        increment = Increment(warehouse, run_dates[: len(times)], self.quarantine)
+        if restate or self.index_name is not None:
+            update_fact = partial(self._restate_fact, increment, run_dates)
+        else:
+            update_fact = partial(self._extend_fact, increment, len(times))
+        update_dimension = partial(rebuild_dimension, warehouse, increment.raw, times[-1])
+        side_by_side(warehouse.spark, [update_fact, update_dimension])
+
+        failures, summary = increment.check(times[-1])
+        stocks = warehouse.dimension.read().join(increment.first_steps(), "symbol")
+        stocks = stocks.withColumn("since", F.lit(list(times))[F.col("step")])
+        gate = pass_gate(warehouse, dict(zip(times, failures, strict=True)), stocks, summary)
+        return Report(warehouse, run_dates, run, load_id, gate)
+
+    def _extend_fact(self, increment: Increment, step_count: int) -> None:
+        """The summary stands in for the past, unless the fact has fallen behind it."""
+        fact, summarised = self.warehouse.fact, increment.usable(self.warehouse.newest_raw.read())
+        raw = increment.raw
+        if not beyond_mark(equity_versions(summarised), "price_date", newest_date(fact)).isEmpty():
+            raw = increment.usable(self.warehouse.raw_prices())
+        extend_fact_run_by_run(fact, raw, increment.step, step_count)
+
+    def _restate_fact(self, increment: Increment, run_dates: Sequence[date]) -> None:
         """Apply all that these dates ever loaded, in case an attempt stopped after its load."""
-        fact, table = self.warehouse.fact, self.warehouse.raw
-        arrivals = self._usable(table.read(table.folders_for(run_dates)))
-        restate_fact(fact, arrivals if fact.exists() else raw)
+        fact, raw = self.warehouse.fact, self.warehouse.raw
+        if fact.exists():
+            restate_fact(fact, increment.usable(raw.read(raw.folders_for(run_dates))))
+        else:
+            rebuild_fact(fact, increment.usable(self.warehouse.raw_prices()))
+
+
+def _statuses(failed: str | None) -> dict[str, str]:
+    statuses, status = {}, "success"
+    for stage in STAGES:
+        statuses[stage] = "failed" if stage == failed else status
+        status = "skipped" if stage == failed else status
+    return statuses

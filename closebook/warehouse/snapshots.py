@@ -1,17 +1,19 @@
-"""Keeping type-2 histories of stocks, and the gate that decides whether a snapshot is taken."""
+"""Keeping the histories of stocks, and the gate that decides whether a snapshot is taken."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook import schemas
-from closebook.plans.stocks import STOCK_TRACKING, as_history_rows, listed_stocks
-from closebook.quality.suite import CHECK_RESULTS, check_layers
+from closebook.plans.stocks import listed_stocks
+from closebook.quality.suite import DECLARED, Failures, check_layers
 from closebook.sources.literals import literal_rows
-from closebook.sources.tables import Table
+from closebook.sources.publishing import Mode
+from closebook.sources.tables import Write, write_together
+from closebook.warehouse.histories import History
 from closebook.warehouse.layout import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -25,50 +27,47 @@ class Gate:
     passed: bool
 
 
-def merge_snapshots(history: Table, stocks: DataFrame, times: DataFrame) -> None:
-    """Apply complete snapshots of the stocks, oldest first, to a stored history.
-
-    ``times`` lists each ``snapshot_at``. A history only moves forward: snapshots that are not
-    later than its last change are passed over, so applying one again changes nothing.
-    """
-    history.recover()
-    stored = history.read()
-    last_change = stored.agg(F.max(F.unix_micros(F.coalesce("valid_to", "valid_from")))).first()[0]
-    if last_change is not None:
-        is_new = F.col("snapshot_at") > F.timestamp_micros(F.lit(last_change))
-        stocks, times = stocks.where(is_new), times.where(is_new)
-    if times.isEmpty():
-        _log.info("%s already covers every snapshot offered", history.name)
-    else:
-        history.overwrite(as_history_rows(STOCK_TRACKING.advance(stored, stocks, times)))
-
-
-def snapshot_extracts(warehouse: Warehouse, extracts: DataFrame) -> None:
-    """Bring the history of sectors, industries and security numbers up to the newest extract."""
-    merge_snapshots(warehouse.classification_history, listed_stocks(extracts), extracts)
-
-
-def snapshot_dimension(warehouse: Warehouse, as_of: datetime) -> None:
-    """Record the stored dimension as the complete list of stocks at ``as_of``."""
-    times = literal_rows(warehouse.spark, schemas.schema(snapshot_at=schemas.TIMESTAMP), [[as_of]])
-    stocks = warehouse.dimension.read().withColumn("snapshot_at", times.scalar())
-    merge_snapshots(warehouse.history, stocks, times)
+def snapshot_extracts(history: History, extracts: DataFrame) -> None:
+    """Bring a history of what the stock extracts say up to the newest of them."""
+    history.merge(listed_stocks(extracts), extracts)
 
 
 def snapshot_if_checks_pass(warehouse: Warehouse, raw: DataFrame, as_of: datetime) -> Gate:
-    """Check ``raw`` and the models as stored, record the results, and snapshot if all pass.
-
-    A failure rolls nothing back. It only keeps doubtful data out of the history, the one table
-    that cannot be rebuilt.
+    """Check all of ``raw`` and of the stored models, and pass the dimension through the gate."""
+    dimension = warehouse.dimension.read()
+    failures = check_layers(raw, warehouse.fact.read(), dimension)
+    return pass_gate(warehouse, {as_of: failures}, dimension.withColumn("since", F.lit(as_of)))
+
+
+def pass_gate(
+    warehouse: Warehouse,
+    runs: Mapping[datetime, Failures],
+    stocks: DataFrame,
+    also: Sequence[Write] = (),
+) -> Gate:
+    """Record what the checks of some runs found, and snapshot for each run in which all passed.
+
+    ``stocks`` is the dimension, with the time ``since`` which each stock is in it. A failure rolls
+    nothing back. It only keeps doubtful data out of the history, the one table that cannot be
+    rebuilt. Everything is published at once, with ``also``. Returns the gate of the last run.
     """
-    outcomes = check_layers(raw, warehouse.fact.read(), warehouse.dimension.read()).collect()
-    results = literal_rows(warehouse.spark, CHECK_RESULTS, outcomes)
-    other_times = warehouse.check_results.read().where(F.col("checked_at") != as_of)
-    warehouse.check_results.overwrite(
-        other_times.unionByName(results.coalesce(1).withColumn("checked_at", F.lit(as_of)))
+    spark, stored, last = warehouse.spark, warehouse.check_results, max(runs)
+    outcomes = (
+        (*label, failures[label], "fail" if failures[label] else "pass", time)
+        for time, failures in runs.items()
+        for label in DECLARED
     )
-    failed = sum(outcome.failures > 0 for outcome in outcomes)
-    _log.info("%d of %d checks failed", failed, len(outcomes))
-    if not failed:
-        snapshot_dimension(warehouse, as_of)
-    return Gate(results, passed=not failed)
+    results = literal_rows(spark, stored.schema, outcomes)
+    # A repeated backfill sees later dates' rows, so what its earlier runs recorded must stand.
+    standing = stored.read().where(F.col("checked_at") != last)
+    recorded = standing.unionByName(results.join(standing, "checked_at", "left_anti"))
+    writes = [*also, Write(stored, Mode.OVERWRITE, recorded.coalesce(1))]
+
+    passed = [time for time, failures in runs.items() if not failures.total()]
+    _log.info("the checks passed in %d of %d runs", len(passed), len(runs))
+    if passed:
+        listed = stocks.withColumn("snapshot_at", F.explode(F.lit(passed)))
+        times = literal_rows(spark, warehouse.history.times.schema, zip(passed))
+        writes += warehouse.history.writes_for(listed.where("snapshot_at >= since"), times)
+    write_together(writes)
+    return Gate(results.where(F.col("checked_at") == last).drop("checked_at"), last in passed)

@@ -1,6 +1,7 @@
 """Building input rows from only the values that a test is about. All of them are made up."""
 
 import json
+import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -129,6 +130,26 @@ def files_in(folder: str) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
 
 
+@contextmanager
+def unreadable(*folders: str) -> Iterator[None]:
+    """Made-up damage to Parquet files that keeps size and time, so only opening one shows it."""
+
+    def overwrite(path: Path, content: bytes) -> None:
+        modified = path.stat().st_mtime_ns
+        path.write_bytes(content)
+        os.utime(path, ns=(modified, modified))
+
+    files = {path: path.read_bytes() for top in folders for path in Path(top).rglob("*.parquet")}
+    assert files
+    for path, content in files.items():
+        overwrite(path, bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in files.items():
+            overwrite(path, content)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

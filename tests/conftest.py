@@ -30,13 +30,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def market() -> str:
     """Input tables with some sixty stocks."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_market() -> str:
     """Input tables with enough stocks to score the fitted models by."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +49,9 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Input tables without any row."""
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))

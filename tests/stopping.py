@@ -17,7 +17,7 @@ class Stop(Exception):
 def stop_at_move(number: int) -> AbstractContextManager:
     """Let so many moves of files or folders happen, and none after them."""
     calls = count()
-    return _stop_when(Location, "merge_into", lambda _: next(calls) >= number)
+    return _stop_when(Location, "move_to", lambda _: next(calls) >= number)
 
 
 def stop_at_table(name: str) -> AbstractContextManager:
@@ -27,7 +27,7 @@ def stop_at_table(name: str) -> AbstractContextManager:
 
 def stop_while_publishing(name: str) -> AbstractContextManager:
     """Stop when the files written for the table of this name are about to be moved in."""
-    return _stop_when(Location, "merge_into", lambda it: it.name == name and PENDING in str(it))
+    return _stop_when(Location, "move_to", lambda it: {PENDING, name} <= set(str(it).split("/")))
 
 
 @contextmanager

@@ -46,6 +46,8 @@ def test_from_a_dry_run_to_a_compacted_warehouse(spark, inputs, run):
     assert run("classify", "--inputs", inputs)[0] == 0
     assert run("compact")[0] == 0
     assert run("load") == (0, [])
+    code, set_aside = run("superseded")
+    assert "daily_prices" in {write["table"] for write in set_aside if write["safe_to_expire"]}
 
     warehouse = Warehouse(spark, f"{inputs}/root/warehouse")
     assert tuples(warehouse.fact.read(), "close_price") == [(2.0,), (8.0,), (12.0,), (24.0,)]
@@ -53,11 +55,13 @@ def test_from_a_dry_run_to_a_compacted_warehouse(spark, inputs, run):
         assert tuples(file_counts(table), "files") == [(1,)]
     described = tuples(warehouse.described_dimension.read(), "symbol", "sector")
     assert described == [("AAA", "Energy"), ("NEW", None)]
+    assert run("reprocess") == (0, [{"difference": "missing", "count": 1}])
 
 
 def test_an_unknown_index_and_a_stale_table_fail(inputs, run):
-    code, (summary,) = run("ingest", "--inputs", inputs, "--run-date", FRIDAY, "--index", "OTHER")
-    assert (code, summary["status"]) == (1, "failed")
+    for command in ("ingest", "refresh"):
+        code, (summary,) = run(command, "--inputs", inputs, "--run-date", FRIDAY, "--index", "ODD")
+        assert (code, summary["status"]) == (1, "failed")
     code, (age,) = run("freshness")
     assert (code, age["status"]) == (1, "error")
 

@@ -1,19 +1,28 @@
 """The fact's values worked by hand, and the three ways of keeping it."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from closebook import schemas
 from closebook.functions.dates import days_between
+from closebook.plans.increments import step_of
 from closebook.plans.prices import daily_fact, staged_prices
 from closebook.plans.stocks import staged_symbols
 from closebook.sources.tables import SchemaChangeError
-from closebook.warehouse.fact import extend_fact, extend_fact_run_by_run, rebuild_fact, restate_fact
+from closebook.warehouse.fact import (
+    extend_fact,
+    extend_fact_run_by_run,
+    rebuild_fact,
+    reprocess_fact,
+    restate_fact,
+)
 from closebook.warehouse.layout import Warehouse, monthly_table
 from tests import awkward_inputs
-from tests.building import day, files_in, price, raw_frame
+from tests.building import at, day, files_in, price, raw_frame, unreadable
 from tests.comparing import assert_same, tuples
 
 RAW = [
@@ -98,6 +107,51 @@ def test_restating_repairs_the_next_row_in_another_month_and_no_other_month(spar
     assert files_in(f"{fact.path}/price_year=2023/price_month=10") == october
 
 
+def test_a_correction_between_two_rows_of_its_month_opens_no_other_month(spark, fact):
+    with unreadable(f"{fact.path}/price_year=2023"):
+        restate_fact(fact, raw_frame(spark, [price("AAA", "2024-01-03", 50.0, run="2024-01-09")]))
+    repaired = {("AAA", "2024-01-03", -54.5455), ("AAA", "2024-01-08", 100.0)}
+    assert repaired < set(returns(fact.read()))
+
+
+def test_neighbours_a_year_away_are_found_without_opening_the_months_between(spark, fact):
+    months = [f"2023-{month:02}-02" for month in range(1, 13)]
+    raw = [*(price("BUSY", day, 1.0) for day in months), price("RARE", "2022-01-03", 4.0)]
+    rebuild_fact(fact, raw_frame(spark, raw))
+    late = [price("NEW", "2024-01-02", 1.0), price("RARE", "2024-01-03", 6.0)]
+    restate_fact(fact, raw_frame(spark, late[:1]))
+    with unreadable(f"{fact.path}/price_year=2023"):
+        restate_fact(fact, raw_frame(spark, late[1:]))
+    assert returns(fact.read())[-1] == ("RARE", "2024-01-03", 50.0)
+    with unreadable(f"{fact.path}/price_year=2023"):
+        restate_fact(fact, raw_frame(spark, [price("RARE", "2022-06-01", 5.0)]))
+    assert returns(fact.read())[-2:] == [("RARE", "2022-06-01", 25.0), ("RARE", "2024-01-03", 20.0)]
+
+
+def test_reprocessing_reports_the_drift_once(spark, fact):
+    raw = raw_frame(spark, [*RAW[:-2], CORRECTION, LATE])
+    warehouse = Warehouse(spark, fact.root, raw)
+    drift = reprocess_fact(warehouse, at("2024-02-01"))
+    corrected = "close_price,high_price,ingested_at,intraday_range,low_price,run_id"
+    assert tuples(drift.drop("price_date")) == [
+        ("", "surplus", None, 1.0, None, None, None),
+        ("AAA", "changed", corrected, 100.0, 88.0, None, None),
+        ("AAA", "changed", "daily_return_pct,prev_close_price", 110.0, 110.0, 10.0, 25.0),
+        ("BBB", "missing", None, None, 10.0, None, 100.0),
+    ]
+    assert reprocess_fact(warehouse, at("2024-02-02")).isEmpty()
+    assert_same(fact.read(), daily_fact(raw))
+
+
+def test_each_file_holds_one_month_in_order_of_symbol_and_date(fact):
+    for path in Path(fact.path).rglob("*.parquet"):
+        keys = pq.ParquetFile(path).read(["symbol", "price_date"]).to_pylist()
+        assert keys == sorted(keys, key=lambda key: list(key.values()))
+        for key in keys:
+            month = f"price_year={key['price_date'].year}/price_month={key['price_date'].month}"
+            assert path.parent == Path(fact.path, month)
+
+
 def test_the_late_history_of_a_new_symbol_rewrites_no_file(spark, fact):
     files = files_in(fact.path)
     closes = {"2023-10-02": 4.0, "2024-01-02": 5.0}
@@ -140,5 +194,5 @@ def test_many_runs_in_one_pass_equal_the_runs_one_by_one(spark, tmp_path, histor
     raw = raw_frame(spark, history + arrivals)
     for run in runs:
         extend_fact(stepwise, raw.where(F.col("run_date") <= run))
-    extend_fact_run_by_run(at_once, raw, runs, F.col("run_date"))
+    extend_fact_run_by_run(at_once, raw, step_of(runs, F.col("run_date")), len(runs))
     assert_same(at_once.read(), stepwise.read())

@@ -6,13 +6,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from closebook import schemas
+from closebook.cli import main
 from closebook.ingest.job import ingest
 from closebook.ingest.lake import Lake
-from closebook.sources import imports
-from closebook.sources.inputs import Payloads
-from closebook.sources.tables import schema_changes
-from tests.building import day, record
+from closebook.sources.imports import import_responses
+from closebook.sources.inputs import Inputs
+from closebook.warehouse.fact import traced_fact
+from closebook.warehouse.layout import Warehouse
+from closebook.warehouse.loading import import_lake
+from tests.building import at, day, record
 from tests.comparing import tuples
 
 RUN = "2024-01-15"
@@ -25,9 +27,10 @@ def new_file(path):
 
 def test_saved_responses_are_ingested(spark, tmp_path):
     members = [{"priority": 0, "symbol": symbol} for symbol in ("M&M+ 5%", "CUT")]
+    stated = ";fetched_at=1000000;http_status=429;run_id=first"
     saved = {
         f"indexes/run_date={RUN}/index=TOP 50/1.json": json.dumps({"data": members}, indent=2),
-        f"prices/run_date={RUN}/symbol=M&M+ 5%/9.json": "<html>busy</html>",
+        f"prices/run_date={RUN}/symbol=M&M+ 5%/9{stated}.json": "<html>busy</html>",
         f"prices/run_date={RUN}/symbol=M&M+ 5%/10.json": json.dumps(
             {"data": [record("M", RUN, 2)]}
         ),
@@ -35,10 +38,13 @@ def test_saved_responses_are_ingested(spark, tmp_path):
     }
     for path, text in saved.items():
         new_file(tmp_path / path).write_text(text)
-    payloads = Payloads(
-        imports.index_payload_files(spark, str(tmp_path / "indexes")),
-        imports.price_payload_files(spark, str(tmp_path / "prices"), "by-hand"),
-    )
+    for _ in range(2):
+        import_responses(spark, str(tmp_path), str(tmp_path / "inputs"), "by-hand")
+    payloads = Inputs(spark, str(tmp_path / "inputs")).payloads
+    requests = tuples(payloads.prices, "payload_id", "http_status", "run_id")
+    assert requests == [(9, 429, "first"), (10, 200, "by-hand"), (11, 200, "by-hand")]
+    assert tuples(payloads.prices, "fetched_at")[0] == (at("1970-01-01T00:00:01"),)
+
     lake = Lake(spark, str(tmp_path / "lake"))
     ingest(lake, payloads, [day(RUN)], "TOP 50")
     stored = tuples(lake.prices.read(), "requested_symbol", "close_px", "run_id")
@@ -47,15 +53,28 @@ def test_saved_responses_are_ingested(spark, tmp_path):
 
 
 def test_a_response_outside_the_layout_is_named(spark, tmp_path):
-    new_file(tmp_path / "index=A/1.json").write_text("{}")
+    new_file(tmp_path / "indexes/index=A/1.json").write_text("{}")
     with pytest.raises(Exception, match="1.json lacks a folder run_date="):
-        imports.index_payload_files(spark, str(tmp_path)).collect()
+        import_responses(spark, str(tmp_path), str(tmp_path / "inputs"), "by-hand")
+
+
+def test_a_lake_with_a_folder_per_symbol_reaches_the_fact(spark, tmp_path):
+    def save(run, folder, close):
+        columns = {"Symbol": [" m&m"], "series": ["EQ"], "date": [day("2024-01-12")]}
+        path = new_file(tmp_path / f"lake/price_date={run}/symbol={folder}/data.parquet")
+        pq.write_table(pa.table({**columns, "close": [close], "52w_high": [9.0]}), path)
 
+    save(RUN, "M&M", 2.0)
+    save(RUN, "M&M+ 5%", 3.0)
+    save("2024-01-16", "M&M", "made-up damage")
+    lake, warehouse = str(tmp_path / "lake"), Warehouse(spark, str(tmp_path / "warehouse"))
+    with pytest.raises(Exception, match="close"):
+        import_lake(warehouse, lake)
+    assert not warehouse.raw.exists()
 
-def test_per_symbol_files_read_as_raw_prices(spark, tmp_path):
-    columns = {"symbol": [" aaa"], "date": [day("2024-01-12")], "close": [2.0], "52w_high": [3.0]}
-    pq.write_table(pa.table(columns), new_file(tmp_path / f"price_date={RUN}/symbol=AAA/a.parquet"))
-    raw = imports.per_symbol_price_files(spark, str(tmp_path))
-    assert not schema_changes(schemas.RAW_PRICES, raw.schema)
-    found = tuples(raw, "symbol", "trade_date", "close_px", "high_52w", "turnover", "run_date")
-    assert found == [(" aaa", day("2024-01-12"), 2.0, 3.0, None, day(RUN))]
+    for _ in range(2):
+        assert main(["import-lake", lake, "--root", str(tmp_path), "--run-date", RUN]) == 0
+    assert tuples(warehouse.raw.read(), "high_52w", "turnover") == [(9.0, None)] * 2
+    columns = ("symbol", "price_date", "close_price", "run_date", "folder_symbol", "file_symbol")
+    found = tuples(traced_fact(warehouse), *columns)
+    assert found == [("M&M", day("2024-01-12"), 3.0, day(RUN), "M&M+ 5%", " m&m")]

@@ -16,7 +16,7 @@ from closebook.streaming.sinks import drain
 from closebook.warehouse import queries
 from closebook.warehouse.layout import Warehouse
 from closebook.warehouse.loading import load_history, load_lake
-from tests.building import day, files_in
+from tests.building import day, files_in, unreadable
 from tests.comparing import assert_same, stated, tuples
 
 
@@ -80,11 +80,9 @@ def test_an_older_file_in_the_folder_is_not_opened_again(lake, warehouse):
     (first,) = Path(lake.path).rglob("first.parquet")
     os.utime(first, (1000, 1000))
     load_lake(warehouse, lake)
-    # Made-up damage that keeps size and time, so that only opening the file would reveal it.
-    first.write_bytes(bytes(first.stat().st_size))
-    os.utime(first, (1000, 1000))
-    land(lake, "second", symbol=["B"])
-    load_lake(warehouse, lake)
+    with unreadable(lake.path):
+        land(lake, "second", symbol=["B"])
+        load_lake(warehouse, lake)
     assert symbols(warehouse) == ["A", "B"]
 
 
@@ -104,6 +102,20 @@ def test_a_compacted_folder_adds_only_what_was_not_loaded_yet(lake, warehouse, l
     assert symbols(warehouse) == ["A", "A", "A", "B"]
 
 
+def test_what_compaction_made_of_loaded_files_is_not_opened(lake, warehouse, load):
+    for name in ("first", "second", "third"):
+        land(lake, name, symbol=["A"])
+        load()
+        compact(lake)
+        with unreadable(lake.path, warehouse.raw.path):
+            load()
+    assert symbols(warehouse) == ["A", "A", "A"]
+
+    lake.overwrite(lake.read().union(lake.read().limit(1).replace("A", "B")))
+    load()
+    assert symbols(warehouse) == ["A", "A", "A", "B"]
+
+
 def test_bulk_and_streaming_loads_respect_each_other(lake, warehouse):
     land(lake, "first", symbol=["A"])
     load_lake(warehouse, lake)

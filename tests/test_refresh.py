@@ -5,11 +5,21 @@ from dataclasses import replace
 import pytest
 
 from closebook.functions.dates import scheduled_time, weekdays_between
+from closebook.ingest.job import ingest
 from closebook.ingest.lake import Lake
 from closebook.warehouse.fact import rebuild_fact
 from closebook.warehouse.layout import Warehouse
-from closebook.warehouse.refresh import Refresher
-from tests.building import day, landed, price, raw_frame
+from closebook.warehouse.refresh import IngestFailedError, Refresher
+from tests.building import (
+    day,
+    index_payload,
+    landed,
+    price,
+    price_payload,
+    raw_frame,
+    record,
+    unreadable,
+)
 from tests.comparing import assert_same, tuples
 from tests.small_feed import EARLIER, FRIDAY, INDEXES, MONDAY, PRICES, SATURDAY, THURSDAY
 from tests.stopping import Stop, stop_at_table, stop_while_publishing
@@ -17,11 +27,12 @@ from tests.stopping import Stop, stop_at_table, stop_while_publishing
 
 @pytest.fixture
 def new_refresher(spark, tmp_path_factory):
-    def create(earlier=EARLIER):
+    def create(earlier=EARLIER, indexes=INDEXES, prices=PRICES):
         root = tmp_path_factory.mktemp("refresh")
-        warehouse = Warehouse(spark, str(root / "warehouse"), raw_frame(spark, earlier))
+        raw_frame(spark, earlier).write.parquet(str(root / "earlier"))
+        warehouse = Warehouse(spark, str(root / "warehouse"), str(root / "earlier"))
         rebuild_fact(warehouse.fact, warehouse.raw_prices())
-        return Refresher(landed(spark, INDEXES, PRICES), Lake(spark, str(root / "lake")), warehouse)
+        return Refresher(landed(spark, indexes, prices), Lake(spark, str(root / "lake")), warehouse)
 
     return create
 
@@ -40,8 +51,9 @@ def test_a_refresh_that_stops_at_every_stage_in_turn_doubles_nothing(new_refresh
         "loaded_files",
         "daily_prices",
         "stocks",
+        "stock_history_open",
         "check_results",
-        "stock_history",
+        "check_tallies",
     ]
     for table in stages:
         with pytest.raises(Stop), stop_at(table):
@@ -87,3 +99,64 @@ def test_a_backfill_of_a_weekend_adds_nothing(new_refresher):
     refresher = new_refresher()
     refresher.backfill(day(SATURDAY), day(SATURDAY))
     assert closes(refresher) == [(None, 10.0)]
+
+
+@pytest.mark.parametrize("last_close", ["2", "0"], ids=["all sound", "last day bad"])
+def test_a_backfill_checks_and_snapshots_each_date_as_daily_jobs_do(new_refresher, last_close):
+    prices = [*PRICES[:3], price_payload(4, MONDAY, "NEW", [record("NEW", MONDAY, last_close)])]
+    daily, catch_up = new_refresher(prices=prices), new_refresher(prices=prices)
+    for run_date in (day(FRIDAY), day(MONDAY)):
+        daily.refresh(run_date, scheduled_time(run_date))
+    for _ in range(2):
+        catch_up.backfill(day(FRIDAY), day(MONDAY), scheduled_time)
+        assert_same(catch_up.warehouse.history.read(), daily.warehouse.history.read())
+        assert_same(catch_up.warehouse.check_results.read(), daily.warehouse.check_results.read())
+    assert catch_up.warehouse.check_results.read().count() == 40
+    opened = [("AAA", scheduled_time(day(FRIDAY))), ("NEW", scheduled_time(day(MONDAY)))]
+    versions = tuples(catch_up.warehouse.history.read(), "symbol", "valid_from")
+    assert versions == (opened if last_close == "2" else opened[:1])
+
+
+def test_a_later_refresh_opens_no_old_file_yet_knows_old_closes_and_failures(new_refresher):
+    suspended = price("OLD", "2022-01-03", 5.0, run_id=None)
+    indexes = [*INDEXES, index_payload(9, MONDAY, "SIDE", ["OLD"])]
+    prices = [*PRICES, price_payload(9, MONDAY, "OLD", [record("OLD", MONDAY, "6")])]
+    refresher = new_refresher([*EARLIER, suspended], indexes, prices)
+    refresher.refresh(day(FRIDAY))
+
+    warehouse = refresher.warehouse
+    old = (warehouse.earlier_path, warehouse.raw.path, f"{warehouse.fact.path}/price_year=2022")
+    with unreadable(*old):
+        report = refresher.refresh(day(MONDAY))
+    assert closes(refresher)[2:] == [(12.0, 24.0), (1.0, 2.0), (None, 5.0), (5.0, 6.0)]
+    assert tuples(warehouse.dimension.read(), "symbol") == [("AAA",), ("NEW",), ("OLD",)]
+    failed = tuples(report.gate.results.where("failures > 0"), "layer", "column_name", "failures")
+    assert failed == [(layer, "run_id", 1) for layer in ("fact", "raw", "staged")]
+    assert tuples(report.left_out()) == [("NEW", day(FRIDAY), day(MONDAY))]
+
+
+def test_a_fact_that_fell_behind_the_summary_catches_up(spark, new_refresher):
+    refresher = new_refresher()
+    refresher.refresh(day(FRIDAY))
+    rebuild_fact(refresher.warehouse.fact, raw_frame(spark, []))
+    refresher.refresh(day(MONDAY))
+    assert closes(refresher) == [(None, 8.0), (8.0, 12.0), (12.0, 24.0), (None, 1.0), (1.0, 2.0)]
+
+
+def test_two_indexes_refreshed_on_one_date_both_reach_the_fact(new_refresher):
+    indexes = [index_payload(1, MONDAY, "X", ["AAA"]), index_payload(2, MONDAY, "Y", ["NEW"])]
+    refresher = new_refresher(indexes=indexes)
+    for name in "XY":
+        assert replace(refresher, index_name=name).refresh(day(MONDAY)).left_out().isEmpty()
+    assert closes(refresher) == [(None, 10.0), (10.0, 24.0), (None, 1.0), (1.0, 2.0)]
+
+
+def test_nothing_follows_a_failed_ingest(new_refresher):
+    refresher = new_refresher()
+    ingest(refresher.lake, refresher.payloads, [day(FRIDAY)])
+    with pytest.raises(IngestFailedError, match=f"{FRIDAY}.*HOLLOW") as raised:
+        replace(refresher, index_name="HOLLOW").refresh(day(FRIDAY))
+    assert list(raised.value.stages.values()) == ["failed", *["skipped"] * 4]
+    warehouse = refresher.warehouse
+    stores = (warehouse.raw, warehouse.dimension, warehouse.check_results, warehouse.history)
+    assert not any(store.exists() for store in stores)

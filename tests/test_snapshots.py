@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook import schemas
-from closebook.plans.prices import current_prices
+from closebook.plans.prices import current_prices, enriched_prices, staged_prices
 from closebook.plans.stocks import with_classification
+from closebook.sources.inputs import Inputs
+from closebook.warehouse.histories import LateSnapshotError
 from closebook.warehouse.layout import Warehouse
-from closebook.warehouse.models import build_models, full_refresh, layer_sizes
+from closebook.warehouse.models import build_models, full_refresh
 from closebook.warehouse.snapshots import snapshot_extracts
+from closebook.warehouse.views import layer_sizes
 from tests.building import at, extract_lines, files_in, frame, price, raw_frame
-from tests.comparing import tuples
+from tests.comparing import assert_same, tuples
 from tests.stopping import Stop, stop_at_move
 
 JAN, FEB, MAR = "2024-01-01", "2024-02-01", "2024-03-01"
@@ -43,9 +46,9 @@ def test_extracts_merged_one_by_one_with_stops_and_repeats(spark, warehouse_of):
     for time in (JAN, FEB, MAR):
         extract = extracts.where(F.col("snapshot_at") == at(time))
         with pytest.raises(Stop), stop_at_move(1):
-            snapshot_extracts(warehouse, extract)
-        snapshot_extracts(warehouse, extract)
-    snapshot_extracts(warehouse, extracts)
+            snapshot_extracts(warehouse.classification_history, extract)
+        snapshot_extracts(warehouse.classification_history, extract)
+    snapshot_extracts(warehouse.classification_history, extracts)
 
     history = warehouse.classification_history.read()
     assert tuples(history, "symbol", "valid_from", "valid_to", "sector") == VERSIONS
@@ -57,6 +60,27 @@ def test_extracts_merged_one_by_one_with_stops_and_repeats(spark, warehouse_of):
     assert [sector for _, sector in looked_up] == [None, "Auto", None, "Auto"]
 
 
+def test_a_late_extract_is_refused_alone_and_gives_the_true_history_with_the_rest(
+    spark, warehouse_of
+):
+    lines = extract_lines((JAN, "AAA", "Tech"), (MAR, "AAA", "Tech"), (FEB, "AAA", "Food"))
+    january, march, february = (frame(spark, schemas.STOCK_EXTRACTS, [line]) for line in lines)
+    history = warehouse_of().classification_history
+    snapshot_extracts(history, january)
+    files = [files_in(table.path) for table in (history.open, history.closed)]
+    snapshot_extracts(history, march)
+    with pytest.raises(LateSnapshotError, match=FEB):
+        snapshot_extracts(history, february)
+    assert [files_in(table.path) for table in (history.open, history.closed)] == files
+
+    snapshot_extracts(history, frame(spark, schemas.STOCK_EXTRACTS, lines))
+    assert tuples(history.read(), "valid_from", "valid_to", "sector") == [
+        (at(JAN), at(FEB), "Tech"),
+        (at(FEB), at(MAR), "Food"),
+        (at(MAR), None, "Tech"),
+    ]
+
+
 def test_a_failed_check_blocks_the_snapshot_until_its_rows_are_set_aside(warehouse_of):
     assert full_refresh(warehouse_of(price("GONE", JAN, 1.0)), at(JAN)).passed
 
@@ -80,12 +104,28 @@ def test_a_failed_check_blocks_the_snapshot_until_its_rows_are_set_aside(warehou
 def test_models_stay_readable_by_name_as_they_are_rebuilt(spark, warehouse_of):
     warehouse = warehouse_of(price("AAA", JAN, 1.0))
     build_models(warehouse, "rebuilt", at(JAN))
-    sizes, files = tuples(layer_sizes(warehouse, "rebuilt")), files_in(warehouse.fact.path)
+    sizes, files = tuples(layer_sizes(spark, "rebuilt")), files_in(warehouse.fact.path)
 
     build_models(warehouse, "rebuilt", at(FEB))
-    assert tuples(layer_sizes(warehouse, "rebuilt")) == sizes
+    assert tuples(layer_sizes(spark, "rebuilt")) == sizes
     assert files_in(warehouse.fact.path) == files
     assert tuples(spark.table("rebuilt.stocks"), "created_at") == [(at(FEB),)]
 
     build_models(warehouse_of(price("AAA", JAN, 1.0), price("AAA", MAR, 2.0)), "rebuilt", at(MAR))
     assert tuples(spark.sql("SELECT max(daily_return_pct) FROM rebuilt.daily_prices")) == [(100.0,)]
+
+
+def test_another_session_reads_views_that_follow_their_own_raw_table(spark, awkward, tmp_path):
+    raw = Inputs(spark, awkward).raw_prices
+    growing = Warehouse(spark, str(tmp_path / "growing"))
+    other = Warehouse(spark, str(tmp_path / "other"), raw_frame(spark, [price("AAA", JAN, 1.0)]))
+    build_models(growing, "growing", at(JAN))
+    build_models(other, "other", at(JAN))
+    reader = spark.newSession()
+    assert tuples(layer_sizes(reader, "growing"), "row_count") == [(0,)] * 5
+
+    growing.raw.append(raw.withColumns({"load_id": F.lit("later"), "folder_symbol": F.lit("")}))
+    assert_same(reader.table("growing.staged_prices"), staged_prices(raw))
+    assert_same(reader.table("growing.enriched_prices"), enriched_prices(current_prices(raw)))
+    assert reader.table("growing.daily_prices").isEmpty()
+    assert tuples(layer_sizes(reader, "other"), "row_count") == [(1,)] * 5

@@ -13,7 +13,7 @@ from closebook.operators.merge import MergeKeyError, upsert, upsert_latest
 from closebook.schemas import INT, LONG, STRING, schema
 from closebook.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from closebook.sources import publishing
-from closebook.sources.files import compact, file_counts
+from closebook.sources.files import compact, file_counts, superseded_writes
 from closebook.sources.literals import literal_rows
 from closebook.sources.publishing import PENDING, SUPERSEDED, HalfPublishedError, Mode
 from closebook.sources.tables import SchemaChangeError, Table, Write, has_receipt, write_together
@@ -126,7 +126,27 @@ def test_a_stop_at_any_move_is_refused_by_readers_and_finished_by_a_writer(
         assert has_receipt(table, "done/1")
         if not stopped:
             break
-    assert moves > 5
+    assert moves == {Mode.APPEND: 5, Mode.OVERWRITE: 4, Mode.OVERWRITE_PARTITIONS: 7}[mode]
+
+
+def test_files_that_are_moved_side_by_side_all_arrive_despite_a_stop(table, rows):
+    new = [(month, "x", month) for month in range(1, 41)]
+    with pytest.raises(Stop), stop_at_move(10):
+        table.append(rows(*new))
+    table.recover()
+    assert tuples(table.read()) == sorted(STORED + new)
+
+
+def test_superseded_files_are_safe_to_expire_once_their_write_is_finished(spark, table, rows):
+    def report():
+        return tuples(superseded_writes(spark, table.root), "table", "files", "safe_to_expire")
+
+    assert report() == []
+    with pytest.raises(Stop), stop_at_move(1):
+        table.overwrite(rows((1, "x", 7)))
+    assert report() == [("values", 3, False)]
+    table.recover()
+    assert report() == [("values", 3, True)]
 
 
 def test_a_reader_waits_for_moves_that_are_under_way(table, rows):
