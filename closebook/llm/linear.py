@@ -77,7 +77,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def fit_logistic(
     features: Matrix, labels: np.ndarray, ridge: float, counted: np.ndarray | float = 1.0
 ) -> Logistic:
-    """Minimise the log loss of the ``counted`` rows plus a ridge penalty, by truncated Newton steps.
+    """Minimise the log loss of the ``counted`` rows plus a ridge penalty, by Newton steps.
 
     The bias has a slight penalty too, so that rows of one class, or none, give a finite model.
     """

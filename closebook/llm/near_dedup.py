@@ -1,10 +1,10 @@
 """Near-duplicate documents by a multi-index Hamming join of b-bit MinHash signatures.
 
-After Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing" (CVPR 2012), and Li and
-König, "b-Bit Minwise Hashing" (WWW 2010). A signature is split into ``m`` chunks. If two signatures
-differ in fewer than ``m * (e + 1)`` places, then by the pigeonhole principle some chunk differs in at
-most ``e``. Every chunk is indexed once for each way to leave ``e`` places out, so all such pairs meet
-in a bucket, for certain. They are then confirmed on their full sets of shingles.
+After Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing" (CVPR 2012), and Li
+and König, "b-Bit Minwise Hashing" (WWW 2010). A signature is split into ``m`` chunks. If two
+signatures differ in fewer than ``m * (e + 1)`` places, then by the pigeonhole principle some chunk
+differs in at most ``e``. Every chunk is indexed once for each way to leave ``e`` places out, so all
+such pairs meet in a bucket, for certain. They are then confirmed on their full sets of shingles.
 """
 
 import math
@@ -144,7 +144,9 @@ def _verdicts(docs: DataFrame, index: MultiIndex, tile_bytes: int) -> DataFrame:
     likeness = Likeness(index.shingles, index.threshold, index.length - index.max_distance)
     texts = docs.select(identity(), text_of().alias("text"))
     with work_tables(docs.sparkSession) as store:
-        sketches = store(texts.select("document", sketch("text").alias("of")).select("document", "of.*"))
+        sketches = store(
+            texts.select("document", sketch("text").alias("of")).select("document", "of.*")
+        )
         sets = store(
             sketches.where("n_shingles > 0")
             .groupBy("digest")

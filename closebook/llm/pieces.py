@@ -1,4 +1,4 @@
-"""Encoding and decoding with a SentencePiece model, compiled to transducers. Nothing is shuffled."""
+"""Encoding and decoding with a SentencePiece model, compiled to transducers."""
 
 import re
 from collections.abc import Callable, Iterator
@@ -67,7 +67,7 @@ class PieceModel:
         )
 
     def encoder(self) -> Callable[[pa.Array], pa.Array]:
-        """A function from non-null texts to their ids, which remembers the words that it has seen."""
+        """A function from non-null texts to their ids, which remembers the words it has seen."""
         wordwise = WordwiseEncoder(self._word_starts, self._encode_words)
         return lambda texts: pa.concat_arrays(
             [wordwise(self._normalised(part)) for part in in_slices(texts, _TEXT_BYTES_AT_ONCE)]
@@ -89,7 +89,8 @@ class PieceModel:
             texts = pc.utf8_ltrim(pc.utf8_rtrim(texts, " " + _SPACE_MARK), " ")
         texts = pc.replace_substring(texts, _SPACE_MARK, " ")
         if self._adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
         return texts
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:

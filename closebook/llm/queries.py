@@ -88,7 +88,8 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     findings = F.coalesce("findings", F.array())
 
     def listed(some: Column) -> Column:
-        return F.array_join(F.transform(some, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
+        spans = F.transform(some, lambda f: F.concat_ws(":", f.kind, f.start, f.end))
+        return F.array_join(spans, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(findings, lambda f: f.kind == kind)).cast("long").alias(f"n_{kind}")

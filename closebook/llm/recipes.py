@@ -20,7 +20,7 @@ CONTEMPT = ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "verm
 
 
 def with_quality(docs: DataFrame, corpus: Corpus) -> DataFrame:
-    """Score ``docs`` by a model of the corpus's labels. Source is the host and language the path."""
+    """Score ``docs`` by the corpus's labels, with source as the host and language as the path."""
     model = train_quality(corpus.documents, corpus.labels)
     return score_quality(docs, model, host=F.col("source"), path=F.col("lang"))
 

@@ -50,7 +50,7 @@ _RIDGE = 0.05
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """The ``categories`` in order, a model for each, and the sorted hashes of the terms they use."""
+    """The ``categories`` in order, a model for each, and the sorted hashes of their terms."""
 
     categories: tuple[str, ...]
     terms: np.ndarray
@@ -91,7 +91,7 @@ class ToxicityChain:
 
 
 def mentions(words: Sequence[str]) -> Column:
-    """Whether the text has one of these words, in any case. It narrows a broad label to a category."""
+    """Whether the text has one of these words, in any case. It narrows a label to a category."""
     return F.col("text").rlike(rf"(?iu)\b(?:{'|'.join(words)})\b")
 
 

@@ -1,14 +1,14 @@
 """A SentencePiece vocabulary as a weighted transducer from characters to piece ids.
 
 The pieces form a trie whose final states emit an id and lead back to the root; a character outside
-it takes the fallback arc. Composing that with a text gives the lattice of its segmentations, and the
-encoding is the shortest path in the tropical semiring, where weights add up and the least wins.
-
-In a unigram model an arc weighs its piece's negative score. The scores of a BPE model are only merge
-ranks, and summing them would give other ids than the model was made for. There the lattice is also
-composed with a filter that gives infinite weight to two neighbours which merging would not have left
-side by side. Exactly one path then stays finite, and it is the BPE encoding (Berglund and van der
-Merwe, "Formalizing BPE Tokenization", 2023).
+it takes the fallback arc. Composing that with a text gives the lattice of its segmentations, and
+the encoding is the shortest path in the tropical semiring, where weights add up and the least wins.
+
+In a unigram model an arc weighs its piece's negative score. The scores of a BPE model are only
+merge ranks, and summing them would give other ids than the model was made for. There the lattice is
+also composed with a filter that gives infinite weight to two neighbours which merging would not
+have left side by side. Exactly one path then stays finite, and it is the BPE encoding (Berglund and
+van der Merwe, "Formalizing BPE Tokenization", 2023).
 """
 
 from collections.abc import Mapping, Sequence
@@ -60,7 +60,7 @@ class MergeFilter:
         self._memory: np.ndarray | None = None
 
     def allows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether each ``right`` piece may follow its ``left`` one. Recent answers are remembered."""
+        """Whether each ``right`` piece may follow its ``left`` one. Recent answers are kept."""
         if self._memory is None:
             self._memory = np.full(_REMEMBERED_PAIRS, -1)
         pairs = left << _LABEL_BITS | right
@@ -102,7 +102,7 @@ class MergeFilter:
 
 
 class Transducer:
-    """The trie of the pieces ``ids``, with ``fallback`` ids for the 256 bytes or one for all else."""
+    """The trie of the pieces ``ids``, with ``fallback`` ids for each byte or one for all else."""
 
     def __init__(
         self, ids: Mapping[str, int], scores: Sequence[float], fallback: Sequence[int], is_bpe: bool
@@ -154,7 +154,8 @@ class Transducer:
         """The last piece of the best path to each character, and whether the whole path has it.
 
         No piece spans a cut, so all stretches between cuts are composed side by side, one character
-        a step. A walker is a place in the trie together with the path that led to the piece it spells.
+        a step. A walker is a place in the trie together with the path that led to the piece it
+        spells.
         """
         cuts = np.flatnonzero(is_cut)
         longest_first = np.argsort(-np.diff(cuts), kind="stable")
