@@ -2,8 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 
-Each stage takes a session, the documents that the stage before kept and the corpus's folder. All but
-the last return the columns that they were given.
+Each stage takes a session, the documents that the stage before kept and the corpus's folder. All
+but the last return the columns that they were given.
 """
 
 import argparse
