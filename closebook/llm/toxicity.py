@@ -1,9 +1,12 @@
 """Toxicity categories by a classifier chain.
 
 After Read et al., "Classifier Chains for Multi-label Classification" (Machine Learning, 2011). Each
-category has a linear model of the words present and of the probabilities of the categories before
-it. A model is trained on out-of-fold probabilities, so it trusts its predecessors only as far as
-they deserve on texts that they have not seen.
+category has a linear model of words and word stems, and of the probabilities of the categories
+before it. A model is trained on out-of-fold probabilities, so it trusts its predecessors only as
+far as they deserve on texts that they have not seen.
+
+The whole text is searched for the passage with the most telling words, and the models see that one.
+So abuse is not diluted by a long text, and stray words do not add up over one.
 """
 
 import string
@@ -18,11 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import (
+    bounds_of,
     lists_from,
     matrix_of,
     matrix_rows,
     owners,
     positions_in,
+    ranges,
     string_hashes,
     text_udf,
 )
@@ -40,11 +45,12 @@ from closebook.session import checkpointed
 
 FOLDS = 4
 MAX_TERMS = 4096
+PASSAGE_WORDS = 256
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = range(3, 8)
 _SIGNIFICANT = 10.83  # The chi-squared value that chance exceeds once in a thousand times.
-_LEAST_LIFT = 8.0
+_LEAST_LIFT = 3.0
 _RIDGE = 0.05
 
 
@@ -58,10 +64,10 @@ class ToxicityChain:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per category."""
-        present = _presence(_term_lists(texts, self.terms), len(self.terms))
+        counts = _counts(_term_lists(texts, self.terms), len(self.terms))
         earlier: list[np.ndarray] = []
         for model in self.models:
-            earlier.append(sigmoid(model.log_odds(_beside(present, earlier))))
+            earlier.append(sigmoid(model.log_odds(_beside(counts, earlier))))
         return np.column_stack(earlier)
 
     @classmethod
@@ -69,20 +75,20 @@ class ToxicityChain:
         cls,
         labels: Mapping[str, np.ndarray],
         terms: np.ndarray,
-        present: SparseMatrix,
+        counts: SparseMatrix,
         folds: np.ndarray,
         usable: np.ndarray,
     ) -> Self:
         """Train the chain. Term ``t`` may predict fold ``f`` only if ``usable[t, f]``."""
         models, earlier = [], []
         for target in labels.values():
-            models.append(fit_logistic(_beside(present, earlier), target, _RIDGE))
+            models.append(fit_logistic(_beside(counts, earlier), target, _RIDGE))
             if len(models) == len(labels):
                 break
             out_of_fold = np.zeros(len(target))
             for fold in range(usable.shape[1]):
-                is_usable = usable[present.columns, fold].astype(float)
-                seen = SparseMatrix(present.rows, present.columns, is_usable, present.shape)
+                is_usable = usable[counts.columns, fold].astype(float)
+                seen = SparseMatrix(counts.rows, counts.columns, is_usable, counts.shape)
                 features, held_out = _beside(seen, earlier), folds == fold
                 model = fit_logistic(features, target, _RIDGE, counted=~held_out)
                 out_of_fold[held_out] = sigmoid(model.log_odds(features))[held_out]
@@ -122,16 +128,16 @@ def train_toxicity(
     terms_of = text_udf(lambda texts: _term_lists(texts, terms), "array<long>")
     rows = sample.withColumn("text", terms_of("text")).toArrow().sort_by("doc_id")
     targets = rows["labels"].combine_chunks().flatten().to_numpy().reshape(-1, len(categories))
-    present = _presence(rows["text"].combine_chunks(), len(terms))
+    counts = _counts(rows["text"].combine_chunks(), len(terms))
     by_category = dict(zip(categories, targets.T, strict=True))
-    return ToxicityChain.fit(by_category, terms, present, rows["fold"].to_numpy(), usable)
+    return ToxicityChain.fit(by_category, terms, counts, rows["fold"].to_numpy(), usable)
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
     """Add ``flagged`` and a probability ``p_<category>`` per category, without any shuffle.
 
-    A document is flagged if the last category's probability exceeds ``threshold``. Terms count by
-    presence, so abuse is not diluted by a long text. An empty text scores like any harmless one.
+    A document is flagged if the last category's probability exceeds ``threshold``. A null or empty
+    text scores like any harmless one.
     """
     scores_of = text_udf(lambda texts: matrix_rows(chain.probabilities(texts)), "array<double>")
     scores = {f"p_{name}": F.col("scores")[place] for place, name in enumerate(chain.categories)}
@@ -192,13 +198,10 @@ def _terms_by_spelling(words: Words) -> np.ndarray:
     return np.column_stack([string_hashes(term) for term in terms]).view(np.int64)
 
 
-def _distinct_per_text(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct non-negative ``numbers`` of each text's spellings, and their bounds."""
-    has_any = (numbers >= 0).any(axis=1)[words.codes]
-    found = numbers[words.codes[has_any]]
-    pairs = np.sort((owners(words.bounds)[has_any, None] << 32 | found)[found >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(words.bounds)))
+def _distinct_pairs(texts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each combination of a text and a number once, in order."""
+    pairs = np.sort(texts << 32 | numbers, axis=None)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
 
 
 def _term_hashes(texts: pa.Array) -> pa.Array:
@@ -206,17 +209,31 @@ def _term_hashes(texts: pa.Array) -> pa.Array:
     words = Words.of(texts, _SEPARATORS)
     by_spelling = _terms_by_spelling(words)
     hashes, numbers = np.unique(by_spelling, return_inverse=True)
-    distinct, bounds = _distinct_per_text(words, numbers.reshape(by_spelling.shape))
-    return lists_from(hashes[distinct], bounds)
+    text, codes = _distinct_pairs(owners(words.bounds), words.codes)
+    text, numbers = _distinct_pairs(text[:, None], numbers.reshape(by_spelling.shape)[codes])
+    return lists_from(hashes[numbers], np.searchsorted(text, np.arange(len(texts) + 1)))
 
 
 def _term_lists(texts: pa.Array, terms: np.ndarray) -> pa.Array:
-    """The places in ``terms`` of each text's distinct terms."""
+    """Per text, the places in ``terms`` of each distinct word of the passage that has the most."""
     words = Words.of(texts, _SEPARATORS)
-    return lists_from(*_distinct_per_text(words, positions_in(terms, _terms_by_spelling(words))))
-
-
-def _presence(term_lists: pa.Array, width: int) -> SparseMatrix:
+    places = positions_in(terms, _terms_by_spelling(words))
+    weights = (places >= 0).sum(axis=1)[words.codes]
+    hits = np.flatnonzero(weights)
+    text = np.searchsorted(words.bounds, hits, "right") - 1
+    ends = np.searchsorted(hits, np.minimum(hits + PASSAGE_WORDS, words.bounds[text + 1]))
+    totals = bounds_of(weights[hits])
+    heaviest_first = np.lexsort((totals[:-1] - totals[ends], text))
+    best = heaviest_first[np.diff(text, prepend=-1) > 0]
+
+    chosen = ranges(best, ends[best] - best)
+    text, codes = _distinct_pairs(text[chosen], words.codes[hits[chosen]])
+    word, term = np.nonzero(places[codes] >= 0)
+    bounds = np.searchsorted(text[word], np.arange(len(texts) + 1))
+    return lists_from(places[codes[word], term], bounds)
+
+
+def _counts(term_lists: pa.Array, width: int) -> SparseMatrix:
     columns = term_lists.flatten().to_numpy()
     rows = pc.list_parent_indices(term_lists).to_numpy()
     return SparseMatrix(rows, columns, np.ones(len(columns)), (len(term_lists), width))
