@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebook.llm.arrays import in_slices
 from closebook.llm.documents import text_of
-from closebook.llm.tokenizing import text_encoder
+from closebook.llm.tokenizing import Encoder, worker_encoder
 
 ID_TYPE = np.dtype("<u4")
 
@@ -120,20 +120,21 @@ def pack_documents(
 
     A document is its ids by the ``tokenizer`` file followed by ``end_id``, so a null or empty text
     is that id alone. A repeated row is packed as often as it occurs. A piece has ``length`` of the
-    document's ``doc_tokens``, after the first ``start``, in ``ids`` as little-endian unsigned 32-bit
-    numbers. It lies at ``offset`` in sequence ``sequence_id``, which is unique but not dense.
+    document's ``doc_tokens``, after the first ``start``, in ``ids`` as little-endian unsigned
+    32-bit numbers. It lies at ``offset`` in sequence ``sequence_id``, which is unique but not
+    dense.
 
     The packing follows from the rows of each input partition, in whatever order they come, so a
     task that is run again packs alike.
     """
     harmonic = harmonic or Harmonic()
-    definition = Path(tokenizer).read_text(encoding="utf-8")
+    encoder = worker_encoder(docs.sparkSession, tokenizer)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next((batch for batch in batches if len(batch)), None)
         if first is None:
             return
-        sequences = harmonic.pack(_tokenized(chain([first], batches), definition, end_id))
+        sequences = harmonic.pack(_tokenized(chain([first], batches), encoder(), end_id))
         rows = _placed(sequences, first_id=first["partition"][0].as_py() << 32)
         while some := list(islice(rows, _PIECES_PER_BATCH)):
             yield pa.record_batch(list(zip(*some, strict=True)), schema=_PLACED)
@@ -158,8 +159,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
-def _tokenized(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Piece]:
-    encode = text_encoder(definition)
+def _tokenized(batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int) -> Iterator[Piece]:
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
         for encoded in map(encode, in_slices(batch["text"], _TEXT_BYTES_AT_ONCE)):

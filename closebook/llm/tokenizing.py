@@ -7,11 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from closebook.llm.arrays import in_slices
 from closebook.llm.words import WordwiseEncoder
 
+Encoder = Callable[[pa.Array], pa.Array]
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _PROBE = "It's  one line, isn't it?\n\tTwo: 3.14, e.g. café.\nNaïve words... end. "
@@ -25,7 +28,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-def text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+def text_encoder(definition: str) -> Encoder:
     """A function from non-null texts to their ids, without added special tokens.
 
     Most tokenizers never join a word to the next or to its punctuation, so each distinct word needs
@@ -41,6 +44,18 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     return wordwise if wordwise(probe).equals(whole(probe)) else whole
 
 
+def worker_encoder(spark: SparkSession, path: Path | str) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder, with the words of earlier tasks."""
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = text_encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 def _encode(tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
     def ids_of(part: pa.Array) -> pa.Array:
         listed = part.to_numpy(zero_copy_only=False).tolist()

@@ -74,8 +74,10 @@ class WordwiseEncoder:
         return lists_from(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        known = self._known
-        places = pc.index_in(words, known["word"]).fill_null(-1).to_numpy().copy()
+        known, places = self._known, np.full(len(words), -1)
+        # Looking the known words up among the few new ones spares a hash table of them all.
+        matches = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         is_new = places < 0
         if is_new.any():
             new = words.filter(is_new)
