@@ -6,6 +6,8 @@ by exact Jaccard similarity, union-find joins the verified ones, and one line pe
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -110,14 +112,16 @@ def remove_similar_lines(
         lines = store(
             docs.select(identity(), text_of().alias("text"))
             .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-            .where(F.col("line").rlike(r"\S"))
             .groupBy(_normalised(F.col("line")).alias("text"))
             .agg(F.min(F.struct("document", "number")).alias("first"))
             .withColumns({"node": F.monotonically_increasing_id(), "signature": signature("text")})
+            .where("text != ''")
         )
         groups = similar_groups(
             lines.select("node", F.explode("signature").alias("bucket")),
-            lambda nodes: lines.drop("first").join(broadcast_if_small(nodes, nodes.count()), "node"),
+            lambda nodes: lines.drop("first").join(
+                broadcast_if_small(nodes, nodes.count()), "node"
+            ),
             likeness,
             store,
             tile_bytes,
@@ -136,7 +140,10 @@ def remove_similar_lines(
 
 
 def _normalised(line: Column) -> Column:
-    return F.lower(F.trim(F.regexp_replace(line, r"\s\s++|[\t-\r]", " ")))
+    """Few lines have white space to squeeze, and looking for it costs a third of the pattern."""
+    is_ragged = reduce(or_, map(line.contains, ("  ", "\t", "\r", "\f", "\v")))
+    squeezed = F.when(is_ragged, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
+    return F.lower(F.trim(squeezed))
 
 
 def _keep_survivors(rows: DataFrame) -> DataFrame:

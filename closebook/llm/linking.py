@@ -8,15 +8,15 @@
    and visitors are cut into tiles of bounded size, and a tile returns a forest, not its pairs.
 3. Union-find merges the links of both steps.
 
-No link is lost, whatever the anchors are. A crowd of near copies costs one comparison a member. Only
-texts that share buckets without being alike cost more, and that work is spread over the tiles.
+No link is lost, whatever the anchors are. A crowd of near copies costs one comparison a member.
+Only texts that share buckets without being alike cost more, and that work is spread over the tiles.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import cache
-from itertools import groupby
+from functools import cache, partial
+from itertools import count, groupby, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -24,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import matrix_of
+from closebook.llm.arrays import bounds_of, matrix_of
 from closebook.llm.staging import Store, settled
 from closebook.llm.union_find import DisjointSets, union_find
 from closebook.operators.joins import broadcast_if_small, join_with_hot_keys
 
 TILE_BYTES = 1 << 19
 
+_PRECISION = 1_000_000
 _ROW_BYTES = 256
 _VISITORS_PER_RESIDENT = 2
 
@@ -40,22 +41,16 @@ class Likeness:
     """When two texts are linked.
 
     Their signatures agree in ``min_agreement`` places or more, and the Jaccard similarity of their
-    ``shingles`` is ``threshold`` or more. The threshold is taken as the decimal that it prints as.
+    ``shingles`` is ``threshold`` or more. The threshold counts to six decimal places.
     """
 
     shingles: Callable[[str], set]
     threshold: float
     min_agreement: int
 
-    def test(self) -> Callable[[set, set], bool]:
-        """The exact comparison of two sets of shingles, free of rounding."""
-        part, whole = Fraction(str(self.threshold)).as_integer_ratio()
-
-        def are_alike(one: set, other: set) -> bool:
-            shared = len(one & other)
-            return whole * shared >= part * (len(one) + len(other) - shared)
-
-        return are_alike
+    def is_reached(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether pairs of sets with these summed ``sizes`` share enough, free of rounding."""
+        return shared * _PRECISION >= round(self.threshold * _PRECISION) * (sizes - shared)
 
 
 def similar_groups(
@@ -76,9 +71,9 @@ def similar_groups(
     suspects = store(with_texts(settled(_anchors(members))))
     circles = _circles(suspects, likeness)
     tiles = _tiles(suspects, circles, settled(_visits(members, circles)), tile_bytes)
-    to_anchors = circles.where("circle.passed").select("node", F.col("circle.anchor").alias("other"))
-    in_tiles = tiles.mapInArrow(lambda batches: _forests(batches, likeness), "node long, other long")
-    return settled(union_find(settled(to_anchors.unionByName(in_tiles))))
+    to_anchors = circles.where("circle.passed").selectExpr("node", "circle.anchor AS other")
+    in_tiles = tiles.mapInArrow(partial(_forests, likeness=likeness), "node long, other long")
+    return union_find(settled(to_anchors.unionByName(in_tiles)))
 
 
 def _anchors(members: DataFrame) -> DataFrame:
@@ -96,20 +91,22 @@ def _anchors(members: DataFrame) -> DataFrame:
 
 
 def _circles(suspects: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each ``node``, its ``bytes`` and its ``circle``. Circles sort by the bytes of their members."""
+    """Each ``node``, its ``bytes`` and its ``circle``. Circles sort by their total bytes."""
 
     def passes(
         texts: pa.Array, signatures: pa.Array, anchor_texts: pa.Array, anchor_signatures: pa.Array
     ) -> pa.Array:
         agreement = (matrix_of(signatures) == matrix_of(anchor_signatures)).sum(axis=1)
-        passed, are_alike = agreement >= likeness.min_agreement, likeness.test()
-        pairs = ((row, anchor_texts[row].as_py()) for row in np.flatnonzero(passed).tolist())
+        is_close = agreement >= likeness.min_agreement
+        shared, sizes = np.zeros((2, len(texts)), np.int64)
+        pairs = ((row, anchor_texts[row].as_py()) for row in np.flatnonzero(is_close).tolist())
         for anchor_text, rows in groupby(pairs, key=lambda pair: pair[1]):
             if anchor_text is not None:
                 anchor = likeness.shingles(anchor_text)
                 for row, _ in rows:
-                    passed[row] = are_alike(likeness.shingles(texts[row].as_py()), anchor)
-        return pa.array(passed)
+                    own = likeness.shingles(texts[row].as_py())
+                    shared[row], sizes[row] = len(own & anchor), len(own) + len(anchor)
+        return pa.array(is_close & likeness.is_reached(shared, sizes))
 
     anchors = suspects.select(
         F.col("node").alias("anchor"),
@@ -149,7 +146,9 @@ def _visits(members: DataFrame, circles: DataFrame) -> DataFrame:
     return join_with_hot_keys(placed, present, ["bucket"], also=is_due).drop("bucket").distinct()
 
 
-def _tiles(suspects: DataFrame, circles: DataFrame, visits: DataFrame, tile_bytes: int) -> DataFrame:
+def _tiles(
+    suspects: DataFrame, circles: DataFrame, visits: DataFrame, tile_bytes: int
+) -> DataFrame:
     """The rows of each tile together, residents first. Each visitor meets each resident once."""
 
     def own(parts: str) -> Column:
@@ -214,27 +213,49 @@ def _forests(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[
 
 
 def _forest(tile: Iterable[_Seat], likeness: Likeness) -> DisjointSets:
-    """Link each visitor to the residents that it is like and is not yet connected to."""
-    sets, are_alike = DisjointSets(), likeness.test()
-    residents: list[_Seat] = []
-    shingles_of = cache(lambda place: likeness.shingles(residents[place].text.as_py()))
-    signatures = None
-    for seat in tile:
-        if not seat.visits:
-            residents.append(seat)
-            continue
-        if signatures is None:
-            signatures = np.array([resident.signature for resident in residents])
-        agreement = (signatures.reshape(-1, len(seat.signature)) == seat.signature).sum(axis=1)
-        places = np.flatnonzero(agreement >= likeness.min_agreement)
-        own = None
-        for place in places[np.argsort(-agreement[places], kind="stable")].tolist():
-            resident = residents[place]
-            is_same_circle = (resident.anchor, resident.passed) == (seat.anchor, seat.passed)
-            is_done = resident.node == seat.anchor or (is_same_circle and resident.node < seat.node)
-            if is_done or sets.find(resident.label) == sets.find(seat.label):
-                continue
-            own = own or likeness.shingles(seat.text.as_py())
-            if are_alike(own, shingles_of(place)):
-                sets.union(resident.label, seat.label)
+    """Link each visitor to the residents that it is like, unless it is connected to them all."""
+    sets, residents = DisjointSets(), None
+    for are_visitors, seats in groupby(tile, key=lambda seat: seat.visits):
+        if not are_visitors:
+            residents = _Residents(list(seats), likeness)
+        elif residents:
+            for seat in seats:
+                if not (residents.passed and sets.find(seat.label) == sets.find(residents.anchor)):
+                    for label in residents.labels_like(seat):
+                        sets.union(label, seat.label)
     return sets
+
+
+class _Residents:
+    """A tile's part of one circle. Shingles are numbered, so a visitor meets all at once."""
+
+    def __init__(self, seats: list[_Seat], likeness: Likeness) -> None:
+        self.anchor, self.passed, self._likeness = seats[0].anchor, seats[0].passed, likeness
+        self._nodes = np.array([seat.node for seat in seats])
+        self._labels = np.array([seat.label for seat in seats])
+        self._signatures = np.array([seat.signature for seat in seats])
+        self._numbers = numbers = defaultdict(count().__next__)
+
+        def numbered(place: int) -> np.ndarray:
+            shingles = likeness.shingles(seats[place].text.as_py())
+            return np.fromiter(map(numbers.__getitem__, shingles), np.intp, len(shingles))
+
+        self._numbered = cache(numbered)
+
+    def labels_like(self, visitor: _Seat) -> set[int]:
+        """The labels of those like the visitor, but for pairs that are compared elsewhere."""
+        agreement = (self._signatures == visitor.signature).sum(axis=1)
+        is_due = (agreement >= self._likeness.min_agreement) & (self._nodes != visitor.anchor)
+        if (visitor.anchor, visitor.passed) == (self.anchor, self.passed):
+            is_due &= self._nodes > visitor.node
+        places = np.flatnonzero(is_due)
+        if not len(places):
+            return set()
+        theirs = list(map(self._numbered, places.tolist()))
+        own = self._likeness.shingles(visitor.text.as_py())
+        is_own = np.zeros(len(self._numbers) + 1, bool)
+        is_own[np.fromiter(map(self._numbers.get, own, repeat(-1)), np.intp, len(own))] = True
+        sizes = np.array(list(map(len, theirs)))
+        shared = np.add.reduceat(is_own.take(np.concatenate(theirs)), bounds_of(sizes)[:-1])
+        is_alike = self._likeness.is_reached(shared, sizes + len(own))
+        return set(self._labels[places[is_alike]].tolist())

@@ -12,6 +12,11 @@ from closebook.sources.locations import Location
 Store = Callable[[DataFrame], DataFrame]
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_QUICK_AND_SMALL = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 @contextmanager
@@ -26,7 +31,7 @@ def work_tables(spark: SparkSession) -> Iterator[Store]:
     def store(rows: DataFrame) -> DataFrame:
         path = str(folder / uuid.uuid4().hex)
         with _shuffle_files_dropped(spark):
-            rows.write.options(compression="zstd", **{"parquet.compression.codec.zstd.level": 1}).parquet(path)
+            rows.write.options(**_QUICK_AND_SMALL).parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
     try:
@@ -43,7 +48,7 @@ def settled(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _shuffle_files_dropped(spark: SparkSession) -> Iterator[None]:
-    """Have Spark remove a query's shuffle files as it ends, not at some later garbage collection."""
+    """Have Spark remove a query's shuffle files as it ends, not at a later garbage collection."""
     before = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from closebook.operators.components import connected_components
 
 LINKS = pa.schema([("node", pa.int64()), ("other", pa.int64())])
+LINKS_PER_TASK = 500_000
 
 
 class DisjointSets:
@@ -16,6 +17,9 @@ class DisjointSets:
     def __init__(self) -> None:
         self._parents: dict[int, int] = {}
 
+    def __len__(self) -> int:
+        return len(self._parents)
+
     def find(self, node: int) -> int:
         """The root of the node's set."""
         while (parent := self._parents.get(node, node)) != node:
@@ -34,18 +38,24 @@ class DisjointSets:
         return pa.record_batch([nodes, list(map(self.find, nodes))], schema=LINKS)
 
 
-def union_find(links: DataFrame) -> DataFrame:
+def union_find(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``component``, the least node that it is linked to, for all but the least.
 
-    Each batch of links between ``node`` and ``other`` is first reduced to a flat forest. Trees that
-    share a node are then hooked together and flattened, pass by pass, with a checkpoint after each.
+    ``links`` is stored or checkpointed, and joins a ``node`` to an ``other``. Each task reduces
+    about ``links_per_task`` of them to a flat forest. Trees that share a node are then hooked
+    together and flattened, pass by pass, with a checkpoint after each.
     """
 
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = DisjointSets()
         for batch in batches:
-            sets = DisjointSets()
+            if len(sets) > links_per_task:
+                yield sets.links()
+                sets = DisjointSets()
             for link in zip(batch["node"].to_pylist(), batch["other"].to_pylist(), strict=True):
                 sets.union(*link)
-            yield sets.links()
+        yield sets.links()
 
-    return connected_components(links.mapInArrow(forests, "node long, other long"), "node", "other")
+    tasks = 1 + links.count() // links_per_task
+    trees = links.coalesce(tasks).mapInArrow(forests, "node long, other long")
+    return connected_components(trees, "node", "other")
