@@ -3,10 +3,13 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 
 Each stage takes a session, the documents that the stage before kept and the corpus's folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, with ``n_chars`` counted anew where texts may
+change. Null ids, sources and languages are values like any other, and a repeated row is kept once.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,30 +20,46 @@ from closebook.llm.credentials import redact_secrets
 from closebook.llm.line_dedup import remove_similar_lines
 from closebook.llm.near_dedup import drop_near_duplicates
 from closebook.session import build_session, scratch_folder
+from closebook.sources.locations import Location
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_OWN_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+
+def _same_columns(stage: Stage) -> Stage:
+    """Have a stage return the columns that it is given, even those named like its results."""
+
+    @wraps(stage)
+    def guarded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [n if n in _OWN_COLUMNS else f"extra_{i}" for i, n in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).select(*names).toDF(*docs.columns)
+
+    return guarded
+
+
+@_same_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and blank texts."""
-    scored = recipes.with_quality(docs.select(*COLUMNS), Corpus(spark, sf_dir))
-    return scored.where("keep").select(*COLUMNS)
+    return recipes.with_quality(docs, Corpus(spark, sf_dir)).where("keep")
 
 
+@_same_columns
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave one of each group of similar lines, and drop the documents that this leaves blank."""
-    cleaned = remove_similar_lines(docs.select(*COLUMNS), drop_emptied=True)
-    return _recounted(cleaned)
+    return _recounted(remove_similar_lines(docs, drop_emptied=True))
 
 
+@_same_columns
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group with 80 percent of five-word shingles in common."""
-    return drop_near_duplicates(docs.select(*COLUMNS))
+    return drop_near_duplicates(docs)
 
 
+@_same_columns
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the parts of credentials. Every document stays."""
-    return _recounted(redact_secrets(docs.select(*COLUMNS)))
+    return _recounted(redact_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,18 +77,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a corpus. Each result is written to the shared folder and read again."""
-    folder = scratch_folder(spark)
-    docs = Corpus(spark, sf_dir).documents
+    """Apply the stages to a corpus.
+
+    Each result is written to the shared folder, and removed once the next has been made from it.
+    """
+    folder = Location.of(spark, scratch_folder(spark))
+    docs, discard_input = Corpus(spark, sf_dir).documents, None
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        result, discard_output = stage(spark, docs, sf_dir), (folder / name).make_discardable()
+        result.write.parquet(str(folder / name), mode="append")
+        if discard_input:
+            discard_input()
+        docs = spark.read.schema(result.schema).parquet(str(folder / name))
+        discard_input = discard_output
     return docs
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
 if __name__ == "__main__":
