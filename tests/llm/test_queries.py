@@ -67,10 +67,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, large_market):
     unknown = {name: F.lit(None).cast("string") for name in ("lang", "source")}
     docs = documents(spark, rows).withColumns({**unknown, "n_chars": F.lit(None).cast("long")})
     docs, kept = with_clashing_columns(docs, "keep"), []
-    *cleaning, (_, pack) = corpus_pipeline.STAGES
+    (*cleaning, (_, pack)), given = corpus_pipeline.STAGES, docs.dtypes
     for _, stage in cleaning:
         docs = spark.createDataFrame(stage(spark, docs, large_market).toArrow())
-        assert docs.dtypes == Corpus(spark, large_market).documents.dtypes
+        assert docs.dtypes == given and set(tuples(docs, "keep")) == {("mine",)}
         kept.append([doc_id for doc_id, *_ in tuples(docs)])
     assert kept == [[None, 1, 3, 4, 5, 7, 7], [None, 1, 3, 5, 7, 7], *[[None, 1, 3, 7]] * 2]
 
