@@ -29,7 +29,8 @@ class CollisionCounting:
 
     At radius ``r`` a window reaches ``window * r`` to either side, and ``r`` grows by the factor
     ``growth``. The collision threshold lies ``margin`` standard deviations below the count that a
-    vector at distance ``r`` can expect, so 2 finds about 98 percent of those and more of the nearer.
+    vector at distance ``r`` can expect, so 2 finds about 98 percent of those and more of the
+    nearer.
     """
 
     lines: int = 128
@@ -64,7 +65,7 @@ class ShardIndex:
         spacing = 4 * (np.linalg.norm(self._lines, axis=1).max() + hashing.window * _DIAMETER)
         self._origins = spacing * np.arange(hashing.lines)
         self._sorted = (np.take_along_axis(projections, order, 1) + self._origins[:, None]).ravel()
-        self._order = order.ravel()
+        self._places = np.argsort(order, axis=1).astype(np.min_scalar_type(len(ids)))
 
     def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of all vectors verified for a query, best first, without ``own_id``.
@@ -73,17 +74,12 @@ class ShardIndex:
         """
         (query,), (norm,) = _with_norms(query[None])
         centres = self._lines @ query / norm + self._origins
-        low = high = np.searchsorted(self._sorted, centres)
-        collisions = np.zeros(len(self._ids), np.int64)
         is_unseen = self._ids != own_id
         ids, scores = self._ids[:0], np.zeros(0)
         radius, needed = 0.0, _DIAMETER
         while radius < needed:
             radius = min(needed, max(_FIRST_RADIUS, radius * self._hashing.growth))
-            reach = self._hashing.window * radius
-            lower, higher = np.searchsorted(self._sorted, [centres - reach, centres + reach])
-            collisions += self._counts(np.append(lower, high), np.append(low, higher))
-            low, high = lower, higher
+            collisions = self._collisions(centres, self._hashing.window * radius)
             threshold = self._hashing.threshold if radius < _DIAMETER else 0
             new = np.flatnonzero(is_unseen & (collisions >= threshold))
             is_unseen[new] = False
@@ -94,11 +90,15 @@ class ShardIndex:
         best_first = np.lexsort((ids, -scores))
         return ids[best_first], scores[best_first]
 
-    def _counts(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """How often each vector lies in these stretches of the sorted lines."""
-        stretches = zip(starts.tolist(), ends.tolist(), strict=True)
-        entered = np.concatenate([self._order[start:end] for start, end in stretches])
-        return np.bincount(entered, minlength=len(self._ids))
+    def _collisions(self, centres: np.ndarray, reach: float) -> np.ndarray:
+        """On how many lines each vector's place lies in the window around the centre.
+
+        Places are unsigned, so one before the window wraps around and fails the same comparison.
+        """
+        ends = np.searchsorted(self._sorted, [centres - reach, centres + reach])
+        low, high = (ends - len(self._ids) * np.arange(len(centres))).astype(self._places.dtype)
+        is_inside = self._places - low[:, None] < (high - low)[:, None]
+        return is_inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
 
 
 def nearest_neighbours(
@@ -113,9 +113,9 @@ def nearest_neighbours(
 
     Both tables have a ``vec_id`` and an ``embedding``. The score is the exact cosine in double
     precision; ties go to the smaller id. A query meets every vector of its own length but not of
-    its own id, and gets them all if there are fewer than ``k``. Rows without an id, and vectors that
-    are null, empty, zero or hold a null or non-finite number, take no part. Of rows that share an
-    id only the greatest vector counts. Empty tables give no rows.
+    its own id, and gets them all if there are fewer than ``k``. Rows without an id, and vectors
+    that are null, empty, zero or hold a null or non-finite number, take no part. Of rows that share
+    an id only the greatest vector counts. Empty tables give no rows.
     """
     hashing = hashing or CollisionCounting()
     shards = max(1, math.ceil(vectors.count() / shard_rows))
