@@ -126,13 +126,7 @@ def remove_similar_lines(
             store,
             tile_bytes,
         )
-        survivors = settled(
-            lines.join(groups, "node", "left")
-            .groupBy(F.coalesce("component", "node"))
-            .agg(F.min("first").alias("first"))
-            .groupBy("first.document")
-            .agg(F.collect_list("first.number").alias("survivors"))
-        )
+        survivors = settled(_survivors(lines.select("node", "first"), groups))
     rows = wrapped(docs).join(survivors, "document", "left")
     if drop_emptied:
         rows = rows.where(F.col("survivors").isNotNull() | ~text_of("row.text").rlike(r"\S"))
@@ -146,6 +140,21 @@ def _normalised(line: Column) -> Column:
     return F.lower(F.trim(squeezed))
 
 
+def _survivors(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per document, the numbers of the lines that are alone or the first of their group."""
+    roots = groups.select(F.col("component").alias("node"), "component").distinct()
+    members = broadcast_if_small(groups.union(roots), 2 * groups.count())
+    firsts = lines.join(members, "node").groupBy("component").agg(F.min("first").alias("first"))
+    alone = lines.join(members, "node", "left_anti")
+    return (
+        alone.select("first.*")
+        .union(firsts.select("first.*"))
+        .repartition("document")
+        .groupBy("document")
+        .agg(F.collect_list("number").alias("survivors"))
+    )
+
+
 def _keep_survivors(rows: DataFrame) -> DataFrame:
     lines = F.col("lines")
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)

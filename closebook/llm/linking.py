@@ -181,7 +181,7 @@ def _tiles(
             "signature",
             "text",
         )
-        .repartition(int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile")
+        .repartition("tile")
         .sortWithinPartitions("tile", "visits", "node")
     )
 

@@ -146,7 +146,7 @@ def test_rejected_rows_do_not_count_as_repeats(spark, tmp_path):
 def test_the_stated_location_is_the_one_that_the_ledger_stores(spark, lake, payloads, tmp_path):
     ingest(lake, payloads)
     inputs = write_inputs(tmp_path, index_payloads=INDEXES)
-    locations = queries.partition_location(spark, inputs, lake.root)
+    locations = queries.partition_location(spark, inputs, lake.prices.root)
     marks = tuples(lake.progress(), *locations.columns)
     assert len(marks) == 3 and set(marks) < set(tuples(locations))
 

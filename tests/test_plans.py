@@ -85,8 +85,10 @@ def test_each_task_keeps_only_its_own_leaders(plan_of):
     ],
 )
 def test_a_body_is_parsed_once(plan_of, name, shuffles):
+    """An index's level is then taken from the few bytes of its metadata, not from the body."""
     plan = plan_of(name)
-    assert (plan.count("from_json("), plan.count("Exchange")) == (1, shuffles)
+    parses = plan.count("from_json(") - plan.count("from_json(StructField(last,")
+    assert (parses, plan.count("Exchange")) == (1, shuffles)
 
 
 def test_a_hot_key_is_split_even_next_to_aggregates_on_it(spark, plan_of):
