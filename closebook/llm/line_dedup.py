@@ -6,19 +6,18 @@ by exact Jaccard similarity, union-find joins the verified ones, and one line pe
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import (
     bounds_of,
     bytes_of,
     code_points,
+    lists_from,
     matrix_rows,
     scrambled,
     text_udf,
@@ -108,17 +107,19 @@ def remove_similar_lines(
     minhash = minhash or LineMinHash()
     likeness = Likeness(minhash.shingles, minhash.threshold, min_agreement=1)
     signature = text_udf(minhash.band_hashes, "array<long>", slice_bytes=1 << 18)
+    lines_of = text_udf(_normalised_lines, "array<string>")
     with work_tables(docs.sparkSession) as store:
         lines = store(
-            docs.select(identity(), text_of().alias("text"))
-            .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-            .groupBy(_normalised(F.col("line")).alias("text"))
+            docs.select(identity(), lines_of(text_of()).alias("lines"))
+            .select("document", F.posexplode("lines").alias("number", "text"))
+            .groupBy("text")
             .agg(F.min(F.struct("document", "number")).alias("first"))
             .withColumns({"node": F.monotonically_increasing_id(), "signature": signature("text")})
             .where("text != ''")
         )
         groups = similar_groups(
             lines.select("node", F.explode("signature").alias("bucket")),
+            lines.count() * minhash.bands,
             lambda nodes: lines.drop("first").join(
                 broadcast_if_small(nodes, nodes.count()), "node"
             ),
@@ -133,11 +134,12 @@ def remove_similar_lines(
     return _keep_survivors(rows)
 
 
-def _normalised(line: Column) -> Column:
-    """Few lines have white space to squeeze, and looking for it costs a third of the pattern."""
-    is_ragged = reduce(or_, map(line.contains, ("  ", "\t", "\r", "\f", "\v")))
-    squeezed = F.when(is_ragged, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
-    return F.lower(F.trim(squeezed))
+def _normalised_lines(texts: pa.Array) -> pa.Array:
+    """Per text, its lines in lower case, trimmed, and with runs of white space as one space."""
+    lines = pc.split_pattern(pc.utf8_lower(texts), "\n")
+    trimmed = pc.ascii_trim_whitespace(lines.values)
+    squeezed = pc.replace_substring_regex(trimmed, r"[\t-\r ]{2,}|[\t-\r]", " ")
+    return lists_from(squeezed, lines.offsets.to_numpy())
 
 
 def _survivors(lines: DataFrame, groups: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import bounds_of, matrix_of
+from closebook.llm.counting import repeated_hashes
 from closebook.llm.staging import Store, settled
 from closebook.llm.union_find import DisjointSets, union_find
 from closebook.operators.joins import broadcast_if_small, join_with_hot_keys
@@ -55,6 +56,7 @@ class Likeness:
 
 def similar_groups(
     entries: DataFrame,
+    entry_count: int,
     with_texts: Callable[[DataFrame], DataFrame],
     likeness: Likeness,
     store: Store,
@@ -62,11 +64,12 @@ def similar_groups(
 ) -> DataFrame:
     """``node`` and ``component``, the least node of its group, for all but those least nodes.
 
-    ``entries`` has a ``node`` and a ``bucket``, both long, for every bucket of every distinct text.
-    Signatures that agree enough must share a bucket. ``with_texts`` adds ``signature`` and ``text``
-    to a table of nodes; it is asked once, for those that share a bucket.
+    ``entries`` has a ``node`` and a hashed ``bucket``, both long, for every bucket of every
+    distinct text: ``entry_count`` rows. Signatures that agree enough must share a bucket.
+    ``with_texts`` adds ``signature`` and ``text`` to a table of nodes; it is asked once, for those
+    that share a bucket.
     """
-    shared = settled(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    shared = settled(repeated_hashes(entries.select("bucket"), entry_count))
     members = settled(entries.join(broadcast_if_small(shared, shared.count()), "bucket"))
     suspects = store(with_texts(settled(_anchors(members))))
     circles = _circles(suspects, likeness)
@@ -77,16 +80,18 @@ def similar_groups(
 
 
 def _anchors(members: DataFrame) -> DataFrame:
-    weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    """Each ``node`` and its ``anchor``. Ties are broken within the weight, which spares a sort."""
+    fraction = F.xxhash64("node") / 2.0**64
+    weights = members.groupBy("node").agg((F.sum("size") + fraction).alias("weight"))
     heaviest = (
         members.join(weights, "node")
         .groupBy("bucket")
-        .agg(F.max(F.struct("weight", "node")).alias("heaviest"))
+        .agg(F.max_by("node", "weight").alias("heaviest"), F.max("weight").alias("weight"))
     )
     return (
         join_with_hot_keys(members, heaviest, ["bucket"])
         .groupBy("node")
-        .agg(F.max("heaviest")["node"].alias("anchor"))
+        .agg(F.max_by("heaviest", "weight").alias("anchor"))
     )
 
 

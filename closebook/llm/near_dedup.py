@@ -51,6 +51,11 @@ class MultiIndex:
         """The number of values in a signature."""
         return self.chunks * self.chunk_size
 
+    @property
+    def buckets(self) -> int:
+        """The number of buckets in which a signature is indexed."""
+        return self.chunks * math.comb(self.chunk_size, self.chunk_errors)
+
     @property
     def max_distance(self) -> int:
         """The Hamming distance, in values, up to which every pair of signatures is found."""
@@ -159,7 +164,8 @@ def _verdicts(docs: DataFrame, index: MultiIndex, tile_bytes: int) -> DataFrame:
             found = texts.join(broadcast_if_small(wanted, wanted.count()), "document")
             return found.drop("document").join(sets.select("node", "signature"), "node")
 
-        groups = similar_groups(index.entries(sets), with_texts, likeness, store, tile_bytes)
+        entries, entry_count = index.entries(sets), sets.count() * index.buckets
+        groups = similar_groups(entries, entry_count, with_texts, likeness, store, tile_bytes)
         grouped = sets.join(groups, "node", "left").select(
             "digest", "document", F.coalesce("component", "node").alias("group")
         )

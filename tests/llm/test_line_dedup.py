@@ -69,6 +69,12 @@ def test_odd_rows_blank_lines_and_a_line_in_every_document(spark):
     assert_passed_through(result)
 
 
+def test_lines_too_short_to_be_near_are_equal_but_for_case_and_white_space(spark):
+    rows = [(1, "a é"), (2, "A\tÉ\n\x0b a \x0c\r é \r\naé\n\x0b\n\x0b")]
+    result = remove_similar_lines(documents(spark, rows))
+    assert tuples(result) == [(1, "a é", []), (2, "aé\n\x0b\n\x0b", [0, 1])]
+
+
 def test_union_find_joins_a_chain_that_is_dealt_over_tasks(spark):
     links = spark.range(200).where("id != 99").selectExpr("id node", "id + 1 other").repartition(5)
     expected = [(node, 0 if node < 100 else 100) for node in range(201) if node not in (0, 100)]
