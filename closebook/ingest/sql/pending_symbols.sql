@@ -1,4 +1,3 @@
-SELECT *
+SELECT *, 'raw/prices/run_date=' || run_date || '/symbol=' || symbol AS lake_path
 FROM $lookback_window
-JOIN $partition_location USING (run_date, symbol)
 ANTI JOIN (FROM $ledger_upsert WHERE is_done) USING (run_date, symbol)
