@@ -79,8 +79,9 @@ def test_a_load_left_running_on_an_empty_lake_takes_in_later_ingests(spark, root
         running.stop()
     drain(load_continuously(lake.prices, warehouse))
     loaded = warehouse.raw.read().drop("load_id")
+    expected = lake.prices.read().withColumn("folder_symbol", F.lit(None).cast("string"))
     assert loaded.count() == 5
-    assert_same(loaded, lake.prices.read().select(*loaded.columns))
+    assert_same(loaded, expected.select(*loaded.columns))
 
 
 def test_the_streamed_fact_equals_a_full_build(spark, inputs, root):
