@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -83,10 +83,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent steps at once, so that one's tasks fill the slots that another leaves idle.
 
-    All steps end before the first failure is raised. They stay in the caller's job group.
+    All steps end before a failure is raised. It is the earliest in time, since the later ones may
+    only follow from it. The steps stay in the caller's job group.
     """
     if len(steps) == 1:
         return [steps[0]()]
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        for step in as_completed(running):
+            step.result()
     return [step.result() for step in running]
