@@ -5,14 +5,14 @@ category has a linear model of words and word stems, and of the probabilities of
 before it. A model is trained on out-of-fold probabilities, so it trusts its predecessors only as
 far as they deserve on texts that they have not seen.
 
-The whole text is searched for the passage with the most telling words, and the models see that one.
-So abuse is not diluted by a long text, and stray words do not add up over one.
+The chain scores the passage that starts at each telling word, and a text gets each category's
+highest probability. So abuse is not diluted by a long text, and stray words do not add up over one.
 """
 
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,7 @@ _STEM_LENGTHS = range(3, 8)
 _SIGNIFICANT = 10.83  # The chi-squared value that chance exceeds once in a thousand times.
 _LEAST_LIFT = 3.0
 _RIDGE = 0.05
+_FIXED_POINT = 2.0**32
 
 
 @dataclass(frozen=True)
@@ -63,12 +64,14 @@ class ToxicityChain:
     models: tuple[Logistic, ...]
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """One row per text and one column per category."""
-        counts = _counts(_term_lists(texts, self.terms), len(self.terms))
+        """One row per text and one column per category: the highest over all its passages."""
+        passages = _Passages.of(texts, self.terms)
         earlier: list[np.ndarray] = []
         for model in self.models:
-            earlier.append(sigmoid(model.log_odds(_beside(counts, earlier))))
-        return np.column_stack(earlier)
+            of_terms, of_earlier = np.split(model.weights, [len(self.terms)])
+            chained = sum(weight * p for weight, p in zip(of_earlier, earlier, strict=True))
+            earlier.append(sigmoid(passages.totals(of_terms) + chained + model.bias))
+        return np.maximum.reduceat(np.column_stack(earlier), passages.bounds[:-1])
 
     @classmethod
     def fit(
@@ -214,20 +217,63 @@ def _term_hashes(texts: pa.Array) -> pa.Array:
     return lists_from(hashes[numbers], np.searchsorted(text, np.arange(len(texts) + 1)))
 
 
+class _Passages(NamedTuple):
+    """The passages of a batch: one from each telling word, and an empty one for a text without.
+
+    Passage ``i`` holds the telling words from ``i`` up to ``ends[i]``. A spelling counts once in a
+    passage, so word ``i`` counts in the passages from ``since[i]`` to ``i``. The places of its
+    terms are ``places[codes[i]]``, with -1 for none.
+    """
+
+    places: np.ndarray
+    codes: np.ndarray
+    since: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, terms: np.ndarray) -> Self:
+        words = Words.of(texts, _SEPARATORS)
+        places = positions_in(terms, _terms_by_spelling(words))
+        hits = np.flatnonzero((places >= 0).any(axis=1)[words.codes])
+        hit_bounds = np.searchsorted(hits, words.bounds)
+        without = np.flatnonzero(np.diff(hit_bounds) == 0)
+        codes = np.insert(words.codes[hits], hit_bounds[without], len(places))
+        places = np.pad(places, ((0, 1), (0, 0)), constant_values=-1)
+        bounds = bounds_of(np.maximum(np.diff(hit_bounds), 1))
+
+        # Texts are set a passage apart, so that none reaches into the next.
+        starts = np.insert(hits, hit_bounds[without], words.bounds[without])
+        starts += PASSAGE_WORDS * owners(bounds)
+        since = np.searchsorted(starts, starts - PASSAGE_WORDS, "right")
+        by_code = np.argsort(codes, kind="stable")
+        again = np.flatnonzero(np.diff(codes[by_code]) == 0)
+        np.maximum.at(since, by_code[again + 1], by_code[again] + 1)
+        return cls(places, codes, since, np.searchsorted(starts, starts + PASSAGE_WORDS), bounds)
+
+    def totals(self, weights: np.ndarray) -> np.ndarray:
+        """Per passage, the sum of its terms' weights.
+
+        The running sum is in fixed point, so that no rounding carries over from other texts.
+        """
+        by_spelling = np.append(weights, 0)[self.places].sum(axis=1)
+        by_word = np.rint(by_spelling * _FIXED_POINT).astype(np.int64)[self.codes]
+        steps = np.append(0, -by_word)
+        np.add.at(steps, self.since, by_word)
+        return np.cumsum(steps[:-1]) / _FIXED_POINT
+
+
 def _term_lists(texts: pa.Array, terms: np.ndarray) -> pa.Array:
-    """Per text, the places in ``terms`` of each distinct word of the passage that has the most."""
-    words = Words.of(texts, _SEPARATORS)
-    places = positions_in(terms, _terms_by_spelling(words))
-    weights = (places >= 0).sum(axis=1)[words.codes]
-    hits = np.flatnonzero(weights)
-    text = np.searchsorted(words.bounds, hits, "right") - 1
-    ends = np.searchsorted(hits, np.minimum(hits + PASSAGE_WORDS, words.bounds[text + 1]))
-    totals = bounds_of(weights[hits])
-    heaviest_first = np.lexsort((totals[:-1] - totals[ends], text))
-    best = heaviest_first[np.diff(text, prepend=-1) > 0]
-
-    chosen = ranges(best, ends[best] - best)
-    text, codes = _distinct_pairs(text[chosen], words.codes[hits[chosen]])
+    """Per text, the places in ``terms`` of each distinct word of the passage that has the most.
+
+    A label does not say where the abuse is, so in training it is ascribed to this passage.
+    """
+    passages = _Passages.of(texts, terms)
+    text, places = owners(passages.bounds), passages.places
+    best = np.lexsort((-passages.totals(np.ones(len(terms))), text))[passages.bounds[:-1]]
+
+    chosen = ranges(best, passages.ends[best] - best)
+    text, codes = _distinct_pairs(text[chosen], passages.codes[chosen])
     word, term = np.nonzero(places[codes] >= 0)
     bounds = np.searchsorted(text[word], np.arange(len(texts) + 1))
     return lists_from(places[codes[word], term], bounds)

@@ -1,6 +1,7 @@
 """Quality and toxicity on held-out labels. The junk and the abuse here are made up for the test."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,24 @@ def test_toxicity_of_odd_rows_and_at_the_end_of_a_long_text(spark, chain):
     assert_passed_through(scored)
 
 
+@pytest.mark.parametrize("abuse", ["idiot moron", "pathetic worthless scum"])
+def test_abuse_is_found_after_long_clean_texts_of_each_language(corpus, chain, abuse):
+    long = corpus.documents.where(F.size(F.split("text", r"\s+")) >= 1000)
+    clean = score_toxicity(long, chain).where("NOT flagged")
+    # The appended abuse is made up for the test.
+    scored = score_toxicity(clean.withColumn("text", F.concat("text", F.lit(f" {abuse}"))), chain)
+    missed = dict(scored.groupBy("lang").agg(F.count_if(~F.col("flagged"))).collect())
+    assert len(missed) >= 4 and not any(missed.values()), missed
+
+
+def test_each_category_takes_its_own_worst_passage(chain):
+    # The abuse is made up for the test.
+    passages = ["los " * 200, "idiot moron", "", "pathetic worthless scum"]
+    alone = np.vstack([chain.probabilities(pa.array([passage])) for passage in passages])
+    together = chain.probabilities(pa.array([*passages, (" the" * 256 + " ").join(passages)]))
+    assert together.tolist() == [*alone.tolist(), alone.max(axis=0).tolist()]
+
+
 @pytest.mark.parametrize("generalises", [True, False])
 def test_a_later_model_trusts_an_earlier_one_only_if_it_holds_out_of_fold(generalises):
     rows = np.arange(400)
