@@ -48,6 +48,7 @@ class Units:
     """What counts as a unit: each line or each paragraph that has ``min_words`` words or more.
 
     Paragraphs end at blank lines. Units are equal if their words are, in lower case and NFKC form.
+    The whole text is a unit too, however short, so that a copy is always cut entirely.
 
     A passage that was pasted into the middle of a line is no line of its own. So that any repeat of
     ``passage_words`` words is caught, windows of four fifths of that length are units as well. They
@@ -72,13 +73,15 @@ class Units:
         opens_unit[words.bounds] = True
         cuts = np.flatnonzero(opens_unit)
         is_long = np.diff(cuts) >= self.min_words
-        firsts, ends = cuts[:-1][is_long], cuts[1:][is_long]
+        edges = np.unique(words.bounds)
+        firsts = np.append(cuts[:-1][is_long], edges[:-1])
+        ends = np.append(cuts[1:][is_long], edges[1:])
         if self.passage_words:
             length = self.passage_words - self.passage_words // 5
             windows = _winnowed(digest, words.bounds, length, self.passage_words)
             firsts, ends = np.append(firsts, windows), np.append(ends, windows + length)
-            distinct = np.sort(firsts << 32 | ends)
-            firsts, ends = np.divmod(distinct[np.diff(distinct, prepend=-1) > 0], 1 << 32)
+        distinct = np.sort(firsts << 32 | ends)
+        firsts, ends = np.divmod(distinct[np.diff(distinct, prepend=-1) > 0], 1 << 32)
         return _Found(firsts, ends, digest(firsts, ends), np.searchsorted(firsts, words.bounds))
 
 

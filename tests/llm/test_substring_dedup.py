@@ -69,6 +69,12 @@ def test_long_copied_and_circling_texts_keep_one_occurrence(spark):
     assert cleaned(spark, [long, long, "la " * 5000]) == [long, "", "la " * 40]
 
 
+def test_short_whole_copies_are_cut_entirely(spark):
+    mixed = prose("line", 25) + "\nsee you"
+    texts = ["good day", "Good  day", "good day to you", mixed, mixed]
+    assert cleaned(spark, texts) == ["good day", "", "good day to you", mixed, ""]
+
+
 def test_odd_rows_stay_as_they_are(spark):
     docs = documents(spark, [*ODD_ROWS, (None, ODD_ROWS[4][1])])
     result = remove_repeated_units(with_clashing_columns(docs, "removed_spans"), EVERY_LINE)
