@@ -4,10 +4,11 @@ A text is cut into units, and each unit is normalised and digested. The digests
 the corpus, the earliest ranked occurrence of each stays, and the others are cut out.
 
 Only the winners travel back to their documents. They are found by a partial aggregation, so a line
-that a third of the corpus shares costs one shuffled row per task.
+that a third of the corpus shares costs one shuffled row per task. The passages around repeated
+windows then compete in the same way, which finds the true ends of a repeat inside a line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -27,7 +28,7 @@ from closebook.llm.arrays import (
     strings_from,
     text_udf,
 )
-from closebook.llm.documents import identity, text_of, unwrapped, wrapped
+from closebook.llm.documents import text_of, unwrapped, wrapped
 from closebook.llm.words import Words
 
 # Odd multipliers of the two polynomial hashes that make up a unit's 128-bit digest.
@@ -35,12 +36,17 @@ _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
 
 
 class _Found(NamedTuple):
-    """The units of a batch: each one's range of words and digest, and each text's units."""
+    """The units of a batch: each one's range of words, and each text's units.
+
+    ``passages`` has the first word of every passage, and ``windows`` that of the window it chose.
+    """
 
     firsts: np.ndarray
     ends: np.ndarray
-    digests: np.ndarray
     bounds: np.ndarray
+    passages: np.ndarray
+    windows: np.ndarray
+    digest: "_RangeDigests"
 
 
 @dataclass(frozen=True)
@@ -53,7 +59,8 @@ class Units:
     A passage that was pasted into the middle of a line is no line of its own. So that any repeat of
     ``passage_words`` words is caught, windows of four fifths of that length are units as well. They
     are chosen by their content (winnowing: Schleimer et al., SIGMOD 2003), and so alike wherever
-    the passage occurs; up to a fifth at either end of it may stay. ``None`` turns this off.
+    the passage occurs. Passages whose window is repeated are then compared whole, so the cut
+    reaches both ends of the repeat. ``None`` turns this off.
     """
 
     kind: Literal["line", "paragraph"] = "line"
@@ -64,6 +71,11 @@ class Units:
         if self.kind not in ("line", "paragraph"):
             raise ValueError(f"a unit is a line or a paragraph, not a {self.kind}")
 
+    @property
+    def window_words(self) -> int:
+        """The length of a window, or 0 if there are none."""
+        return self.passage_words - self.passage_words // 5 if self.passage_words else 0
+
     def find(self, data: np.ndarray, words: Words) -> _Found:
         """The units of the texts with these bytes and words, in the order in which they start."""
         digest = _RangeDigests(words.hashes(lambda w: pc.utf8_lower(pc.utf8_normalize(w, "NFKC"))))
@@ -76,13 +88,17 @@ class Units:
         edges = np.unique(words.bounds)
         firsts = np.append(cuts[:-1][is_long], edges[:-1])
         ends = np.append(cuts[1:][is_long], edges[1:])
+        passages = chosen = np.zeros(0, np.int64)
         if self.passage_words:
-            length = self.passage_words - self.passage_words // 5
-            windows = _winnowed(digest, words.bounds, length, self.passage_words)
+            length = self.window_words
+            passages, chosen = _winnowed(digest, words.bounds, length, self.passage_words)
+            has_passage = np.diff(edges) >= self.passage_words
+            outermost = [edges[:-1][has_passage], edges[1:][has_passage] - length]
+            windows = np.concatenate([chosen[np.diff(chosen, prepend=-1) > 0], *outermost])
             firsts, ends = np.append(firsts, windows), np.append(ends, windows + length)
         distinct = np.sort(firsts << 32 | ends)
         firsts, ends = np.divmod(distinct[np.diff(distinct, prepend=-1) > 0], 1 << 32)
-        return _Found(firsts, ends, digest(firsts, ends), np.searchsorted(firsts, words.bounds))
+        return _Found(firsts, ends, np.searchsorted(firsts, words.bounds), passages, chosen, digest)
 
 
 def remove_repeated_units(
@@ -99,32 +115,53 @@ def remove_repeated_units(
 
     def digests_of(texts: pa.Array) -> pa.Array:
         found = units.find(bytes_of(texts)[0], Words.of(texts))
-        digests = pa.StructArray.from_arrays(list(found.digests), ["high", "low"])
-        return lists_from(digests, found.bounds)
+        halves = list(found.digest(found.firsts, found.ends))
+        return lists_from(pa.StructArray.from_arrays(halves, ["high", "low"]), found.bounds)
+
+    def judged(compute: Callable[..., pa.Array], result_type: str, *more: str) -> Column:
+        def over_batch(*columns: pa.Array) -> pa.Array:
+            results, done = [], 0
+            for part in in_slices(columns[0]):
+                winners, *others = (column[done : done + len(part)] for column in columns[1:])
+                results.append(compute(_Judged(part, winners, units), *others))
+                done += len(part)
+            return pa.concat_arrays(results)
 
-    def cut_out(texts: pa.Array, winners: pa.Array) -> pa.Array:
-        results, done = [], 0
-        for part in in_slices(texts):
-            results.append(_without_losers(part, winners[done : done + len(part)], units))
-            done += len(part)
-        return pa.concat_arrays(results)
+        function = F.arrow_udf(over_batch, result_type).asNondeterministic()
+        return function(text_of("row.text"), "winners", *more)
 
     digests = text_udf(digests_of, "array<struct<high: long, low: long>>")(text_of())
-    ranks = [rank.alias(f"rank_{place}") for place, rank in enumerate(rank_by)]
-    occurrences = docs.select(*ranks, identity(), digests.alias("digests"))
-    order = occurrences.columns[:-1]
+    ranks = {f"rank_{place}": rank for place, rank in enumerate(rank_by)}
+    order = [*ranks, "document"]
+    # A winner's number is doubled, and made odd if the unit occurs again.
+    winner = 2 * F.col("first.unit") + (F.col("occurrences") > 1).cast("int")
     winners = (
-        occurrences.select(*order, F.posexplode("digests").alias("unit", "digest"))
+        wrapped(docs, **ranks, digests=digests)
+        .select(*order, F.posexplode("digests").alias("unit", "digest"))
         .groupBy("digest.high", "digest.low")
-        .agg(F.min(F.struct(*order, "unit")).alias("first"))
+        .agg(F.min(F.struct(*order, "unit")).alias("first"), F.count("*").alias("occurrences"))
         .groupBy("first.document")
-        .agg(F.collect_list("first.unit").alias("winners"))
+        .agg(F.collect_list(winner).alias("winners"))
     )
-    cut = F.arrow_udf(cut_out, "text string, spans array<struct<start: long, end: long>>")
-    rows = (
-        wrapped(docs)
+    # The array stops column pruning, so that both uses of the join share one shuffle of the texts.
+    with_winners = (
+        wrapped(docs, **ranks)
         .join(winners, "document", "left")
-        .withColumn("cut", cut.asNondeterministic()(text_of("row.text"), "winners"))
+        .withColumn("whole", F.element_at(F.array(F.struct("row", "winners", *ranks)), 1))
+        .select("document", "whole.*")
+    )
+    passages = judged(_Judged.passage_digests, "array<struct<high: long, low: long>>")
+    first_passages = (
+        with_winners.select(*order, passages.alias("digests"))
+        .select(*order, F.posexplode("digests").alias("passage", "digest"))
+        .groupBy("digest.high", "digest.low")
+        .agg(F.min(F.struct(*order, "passage")).alias("first"))
+        .groupBy("first.document")
+        .agg(F.collect_list("first.passage").alias("first_passages"))
+    )
+    cut_type = "text string, spans array<struct<start: long, end: long>>"
+    rows = with_winners.join(first_passages, "document", "left").withColumn(
+        "cut", judged(_Judged.without_losers, cut_type, "first_passages")
     )
     return unwrapped(
         rows,
@@ -157,41 +194,80 @@ class _RangeDigests:
         return (self._sums[0, length:] - self._sums[0, :-length]) * self._unshift[0, :-length]
 
 
-def _winnowed(digest: _RangeDigests, bounds: np.ndarray, length: int, passage: int) -> np.ndarray:
-    """The first word of the window with the least digest in every run of ``passage`` words.
-
-    A text's first and last windows are chosen too, so that a whole copy leaves no stumps.
-    """
-    runs_per_text = np.maximum(np.diff(bounds) - passage + 1, 0)
-    runs, is_long = ranges(bounds[:-1], runs_per_text), runs_per_text > 0
+def _winnowed(
+    digest: _RangeDigests, bounds: np.ndarray, length: int, passage: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every run of ``passage`` words, and of its window with the least digest."""
+    runs = ranges(bounds[:-1], np.maximum(np.diff(bounds) - passage + 1, 0))
     if not len(runs):
-        return runs
+        return runs, runs
     choices = np.lib.stride_tricks.sliding_window_view(
         digest.of_windows(length), passage - length + 1
     )
-    chosen = runs + choices.argmin(axis=1)[runs]
-    chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-    return np.concatenate([bounds[:-1][is_long], chosen, bounds[1:][is_long] - length])
+    return runs, runs + choices.argmin(axis=1)[runs]
 
 
-def _without_losers(texts: pa.Array, winners: pa.Array, units: Units) -> pa.Array:
-    """Each text without the units whose numbers are not among its winners, and the spans cut."""
+class _Judged:
+    """A batch whose units have won or lost, and the passages that this leaves in doubt.
+
+    A passage can occur twice only if its window does. One that lies inside a losing unit is cut
+    with it and cannot be the first of its kind, so it need not compete.
+    """
+
+    def __init__(self, texts: pa.Array, winners: pa.Array, units: Units) -> None:
+        self._texts, self._words = texts, Words.of(texts)
+        self._found = found = units.find(bytes_of(texts)[0], self._words)
+        won, occurs_again = np.divmod(_in_batch(winners, 2 * found.bounds), 2)
+        self._wins = np.zeros(len(found.firsts), bool)
+        self._wins[won] = True
+        is_repeated = ~self._wins
+        is_repeated[won] = occurs_again
+
+        size = len(self._words.starts)
+        is_window = found.ends - found.firsts == units.window_words
+        opens_repeat = np.bincount(found.firsts[is_repeated & is_window], minlength=size) > 0
+        firsts = found.passages[opens_repeat[found.windows]]
+        ends = firsts + (units.passage_words or 0)
+        reach = np.maximum.accumulate(np.append(0, found.ends[~self._wins]))
+        in_doubt = ends > reach[np.searchsorted(found.firsts[~self._wins], firsts, "right")]
+        self._firsts, self._ends = firsts[in_doubt], ends[in_doubt]
+        self._bounds = np.searchsorted(self._firsts, self._words.bounds)
+
+    def passage_digests(self) -> pa.Array:
+        """The digests of each text's passages in doubt."""
+        halves = list(self._found.digest(self._firsts, self._ends))
+        return lists_from(pa.StructArray.from_arrays(halves, ["high", "low"]), self._bounds)
+
+    def without_losers(self, first_passages: pa.Array) -> pa.Array:
+        """Each text without its losing units and passages, and the spans cut."""
+        found, wins = self._found, np.zeros(len(self._firsts), bool)
+        wins[_in_batch(first_passages, self._bounds)] = True
+        in_unit = self._lost_words(found.firsts, found.ends, found.bounds, self._wins)
+        in_passage = self._lost_words(self._firsts, self._ends, self._bounds, wins)
+        return _without_words(self._texts, self._words, in_unit | in_passage)
+
+    def _lost_words(
+        self, firsts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, wins: np.ndarray
+    ) -> np.ndarray:
+        # A text that goes in circles repeats a range before it ends. The cut follows the winner.
+        keys = self._found.digest(firsts, ends)[0] + owners(bounds)
+        _, earliest, back = np.unique(keys, return_index=True, return_inverse=True)
+        firsts = np.maximum(firsts, np.where(wins[earliest], ends[earliest], 0)[back])
+        size = len(self._words.starts) + 1
+        opened = np.bincount(firsts[~wins], minlength=size)
+        return np.cumsum(opened - np.bincount(ends[~wins], minlength=size))[:-1] > 0
+
+
+def _in_batch(numbers: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """Lists of numbers that count from each text's bound, as places in the whole batch."""
+    counts = pc.list_value_length(numbers).fill_null(0).to_numpy()
+    return np.repeat(bounds[:-1], counts) + numbers.flatten().to_numpy()
+
+
+def _without_words(texts: pa.Array, words: Words, is_cut: np.ndarray) -> pa.Array:
+    """Each text without the marked words, and the spans cut."""
     data, bounds = bytes_of(texts)
-    words = Words.of(texts)
-    found = units.find(data, words)
-    wins = np.zeros(len(found.firsts), bool)
-    counts = pc.list_value_length(winners).fill_null(0).to_numpy()
-    wins[np.repeat(found.bounds[:-1], counts) + winners.flatten().to_numpy()] = True
-
-    # A text that goes in circles repeats a window before it ends. The cut begins after the winner.
-    keys = found.digests[0] + owners(found.bounds)
-    _, earliest, back = np.unique(keys, return_index=True, return_inverse=True)
-    firsts = np.maximum(found.firsts, np.where(wins[earliest], found.ends[earliest], 0)[back])
-    size = len(words.starts) + 1
-    opened = np.bincount(firsts[~wins], minlength=size)
-    is_cut = np.cumsum(opened - np.bincount(found.ends[~wins], minlength=size))[:-1] > 0
-
-    joins_next = np.zeros(size, bool)
+    joins_next = np.zeros(len(is_cut) + 1, bool)
     joins_next[1:-1] = is_cut[1:] & is_cut[:-1]
     joins_next[words.bounds] = False
     first_words = np.flatnonzero(is_cut & ~joins_next[:-1])

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from closebook.llm.corpus import Corpus
 from closebook.llm.substring_dedup import Units, remove_repeated_units
 from tests.comparing import tuples
 from tests.llm.samples import (
@@ -64,6 +65,17 @@ def test_every_passage_of_fifty_words_is_caught_inside_a_line_and_nothing_else(s
         assert len(text.split()) <= 62 + 10
 
 
+def test_a_repeat_is_cut_to_its_ends_even_if_a_shorter_part_of_it_came_first(spark):
+    passages = [prose(("passage", n), 50 + n) for n in range(30)]
+    parts = [" ".join(passage.split()[2:47]) for passage in passages]
+    around = [(prose(("before", n), 30) + f" <{n} ", f"{n}> " + prose(n, 30)) for n in range(90)]
+    middles = [*parts, *passages, *passages]
+    texts = [f"{a}{middle} {b}" for middle, (a, b) in zip(middles, around, strict=True)]
+    left = cleaned(spark, texts)
+    assert left[:30] == texts[:30] and left[60:] == [a + b for a, b in around[60:]]
+    assert cleaned(spark, texts[::-1], Units(), [-F.col("doc_id")]) == left[::-1]
+
+
 def test_long_copied_and_circling_texts_keep_one_occurrence(spark):
     long = prose("long", 300_000)
     assert cleaned(spark, [long, long, "la " * 5000]) == [long, "", "la " * 40]
@@ -75,6 +87,15 @@ def test_short_whole_copies_are_cut_entirely(spark):
     assert cleaned(spark, texts) == ["good day", "", "good day to you", mixed, ""]
 
 
+def test_the_texts_are_shuffled_once(spark, market):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = remove_repeated_units(Corpus(session, market).documents).select("doc_id", "text")
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    assert plan.count("FileScan") == 2
+
+
 def test_odd_rows_stay_as_they_are(spark):
     docs = documents(spark, [*ODD_ROWS, (None, ODD_ROWS[4][1])])
     result = remove_repeated_units(with_clashing_columns(docs, "removed_spans"), EVERY_LINE)
