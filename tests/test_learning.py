@@ -125,6 +125,32 @@ def test_the_search_holds_when_a_third_of_a_large_market_moves_as_one(spark, spr
     assert_good_peers(found.toPandas(), dot_products(pd.DataFrame(returns, symbols)))
 
 
+def test_peers_are_near_the_true_best_among_fifty_thousand_stocks(spark, record_property):
+    chance = np.random.default_rng(0)
+    sectors = chance.normal(size=(8, 120))
+    returns = chance.normal(size=(50_000, 120)) + sectors[chance.integers(8, size=50_000)]
+    symbols = pd.Index([f"S{number:05}" for number in range(50_000)])
+    series = spark.createDataFrame(
+        pd.DataFrame(
+            {"symbol": symbols, "days": [list(range(120))] * 50_000, "returns": returns.tolist()}
+        ),
+        "symbol string, days array<int>, returns array<double>",
+    )
+    found = nearest_series(checkpointed(series), count=5).toPandas().sort_values("symbol")
+    assert list(found.symbol) == list(symbols.repeat(5))
+
+    vectors = returns - returns.mean(axis=1, keepdims=True)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    checked = np.arange(0, 50_000, 25)
+    products = vectors[checked] @ vectors.T
+    products[np.arange(len(checked)), checked] = -np.inf
+    peers = symbols.get_indexer(found.peer).reshape(-1, 5)[checked]
+    shortfall = np.partition(products, -5)[:, [-5]] - np.take_along_axis(products, peers, 1)
+    record_property("recall", np.mean(shortfall <= 0))
+    record_property("near_the_best", np.mean(shortfall <= 0.05))
+    assert np.mean(shortfall <= 0.05) >= 0.9
+
+
 def test_peer_correlations_do_not_depend_on_the_tiling(spark, awkward):
     inputs = Inputs(spark, awkward)
     members = current_members(inputs.index_payloads)
