@@ -3,14 +3,15 @@
 A table's partition columns must follow from the merge keys, so that a key never changes folder.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators import joins
 from closebook.operators.dedup import latest_per_key
-from closebook.operators.joins import broadcast_if_small
 from closebook.session import checkpointed
 from closebook.sources.publishing import Mode
 from closebook.sources.tables import Table, Write, write_together
@@ -46,7 +47,8 @@ def replace_keys(
 ) -> None:
     """Make the source's rows the only stored rows of their keys, without an upsert's safeguards.
 
-    A partition is rewritten only if it holds a row to replace; the others just gain a file.
+    A partition is rewritten only if it holds a row to replace; the others just gain a file. Where
+    the keys to replace are few enough to broadcast, the rows that stay are copied unshuffled.
     ``source`` is read several times, so it should be stored or checkpointed. If it has many rows
     per key, ``source_keys`` gives each key once, with its partition columns.
     """
@@ -56,14 +58,22 @@ def replace_keys(
         return
     source_keys = source if source_keys is None else source_keys
     touched = table.rows_per_folder(source_keys)
-    incoming = broadcast_if_small(source_keys.select(*keys), sum(touched.values()))
-    rewritten = table.rows_per_folder(table.read(touched).join(incoming, list(keys), "left_semi"))
+    incoming = joins.broadcast_if_small(source_keys.select(*keys), sum(touched.values()))
 
+    def replaced_in(folders: Iterable[str]) -> DataFrame:
+        return table.read(folders).join(incoming, list(keys), "left_semi")
+
+    rewritten = table.rows_per_folder(replaced_in(touched))
     is_rewritten, writes = table.partition_folder().isin(list(rewritten)), []
     if rewritten:
-        kept = table.read(rewritten).join(incoming, list(keys), "left_anti")
-        merged = kept.unionByName(source.where(is_rewritten))
-        writes.append(Write(table, Mode.OVERWRITE_PARTITIONS, merged))
+        copied, outgoing = set(rewritten), incoming
+        if sum(touched.values()) > joins.BROADCAST_ROW_LIMIT:
+            copied = _least_changed({f: min(rewritten[f], touched[f]) for f in rewritten})
+            outgoing = F.broadcast(replaced_in(copied).select(*keys).distinct())
+        kept = table.read(rewritten.keys() - copied).join(incoming, list(keys), "left_anti")
+        dealt = kept.unionByName(source.where(is_rewritten)).hint("rebalance", *table.partition_by)
+        merged = table.read(copied).join(outgoing, list(keys), "left_anti").unionByName(dealt)
+        writes.append(Write(table.as_distributed(), Mode.OVERWRITE_PARTITIONS, merged))
     if len(rewritten) < len(touched):
         writes.append(Write(table, Mode.APPEND, source.where(~is_rewritten)))
     if writes:
@@ -97,3 +107,10 @@ def high_water_mark(rows: DataFrame, column: str) -> Any:
 def beyond_mark(rows: DataFrame, column: str, mark: Any) -> DataFrame:
     """The rows strictly after ``mark``; all of them if there is no mark yet."""
     return rows if mark is None else rows.where(F.col(column) > F.lit(mark))
+
+
+def _least_changed(changes: dict[str, int]) -> set[str]:
+    """As many folders as possible whose changed keys together fit into one broadcast."""
+    folders = sorted(changes, key=changes.get)
+    totals = zip(folders, accumulate(map(changes.get, folders)), strict=True)
+    return {folder for folder, total in totals if total <= joins.BROADCAST_ROW_LIMIT}

@@ -9,6 +9,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from closebook.operators import joins
 from closebook.operators.merge import MergeKeyError, upsert, upsert_latest
 from closebook.schemas import INT, LONG, STRING, schema
 from closebook.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
@@ -19,6 +20,7 @@ from closebook.sources.publishing import PENDING, SUPERSEDED, HalfPublishedError
 from closebook.sources.tables import SchemaChangeError, Table, Write, has_receipt, write_together
 from tests.building import files_in
 from tests.comparing import tuples
+from tests.shuffles import shuffled_while_writing
 from tests.stopping import Stop, stop_at_move
 
 COLUMNS = schema(month=INT, key=STRING, value=LONG)
@@ -194,3 +196,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("limit, shuffled", [(500, 7), (3, 102), (0, 201)])
+def test_rows_beside_a_few_replaced_ones_are_not_shuffled(table, rows, limit, shuffled):
+    stored = [(month, f"{month}-{n:02}", n) for month in (1, 2) for n in range(100)]
+    changed = [(1, "1-00", -1), (1, "1-new", -1), *((2, f"2-{n:02}", -1) for n in range(5))]
+    table.overwrite(rows(*stored))
+    with patch.object(joins, "BROADCAST_ROW_LIMIT", limit), shuffled_while_writing("value") as seen:
+        upsert(table, rows(*changed), ["key"])
+    assert sum(seen) == shuffled
+    assert tuples(table.read()) == sorted({row[1]: row for row in stored + changed}.values())
