@@ -78,13 +78,17 @@ def equity_versions(raw: DataFrame) -> DataFrame:
     return equity_only(staged_versions(raw))
 
 
-def current_prices(raw: DataFrame) -> DataFrame:
-    """The latest version of each symbol's equity price on each date.
+def version_ranking(raw: DataFrame) -> list[str]:
+    """The columns by which the greatest version of a price counts.
 
     Of imported rows that are equal in version, the one from the greater ``folder_symbol`` counts.
     """
-    ranking = [*VERSION, *{"folder_symbol"}.intersection(raw.columns)]
-    return latest_per_key(equity_versions(raw), PRICE_KEY, ranking)
+    return [*VERSION, *{"folder_symbol"}.intersection(raw.columns)]
+
+
+def current_prices(raw: DataFrame) -> DataFrame:
+    """The latest version of each symbol's equity price on each date."""
+    return latest_per_key(equity_versions(raw), PRICE_KEY, version_ranking(raw))
 
 
 def current_by_series(raw: DataFrame) -> DataFrame:

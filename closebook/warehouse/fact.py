@@ -12,6 +12,7 @@ from closebook.functions.dates import year_and_month
 from closebook.operators.joins import broadcast_if_small
 from closebook.operators.merge import high_water_mark, replace_keys
 from closebook.plans import increments
+from closebook.plans.builds import daily_fact_by_month
 from closebook.plans.increments import PRICE_COLUMNS, SYMBOL_MONTH
 from closebook.plans.prices import PRICE_KEY, VERSION, current_prices, daily_fact, equity_versions
 from closebook.schemas import LONG, STRING, schema
@@ -52,7 +53,7 @@ def traced_fact(warehouse: Warehouse) -> DataFrame:
 
 def rebuild_fact(fact: Table, raw: DataFrame) -> None:
     """Replace the fact by a full build."""
-    fact.overwrite(daily_fact(raw))
+    fact.as_distributed().overwrite(daily_fact_by_month(raw))
 
 
 def reprocess_fact(warehouse: Warehouse, as_of: datetime) -> DataFrame:
