@@ -21,6 +21,7 @@ from tests.building import (
     unreadable,
 )
 from tests.comparing import assert_same, tuples
+from tests.shuffles import shuffled_while_writing
 from tests.small_feed import EARLIER, FRIDAY, INDEXES, MONDAY, PRICES, SATURDAY, THURSDAY
 from tests.stopping import Stop, stop_at_table, stop_while_publishing
 
@@ -160,3 +161,14 @@ def test_nothing_follows_a_failed_ingest(new_refresher):
     warehouse = refresher.warehouse
     stores = (warehouse.raw, warehouse.dimension, warehouse.check_results, warehouse.history)
     assert not any(store.exists() for store in stores)
+
+
+def test_a_rerun_does_not_shuffle_the_prices_that_it_leaves_as_they_are(new_refresher):
+    earlier = [price(f"S{number:03}", THURSDAY, 1.0) for number in range(200)]
+    indexes = [index_payload(1, FRIDAY, "TOP", ["S000"])]
+    prices = [price_payload(1, FRIDAY, "S000", [record("S000", THURSDAY, 2.0)])]
+    refresher = new_refresher(earlier, indexes, prices)
+    with shuffled_while_writing("intraday_range") as shuffles:
+        refresher.rerun(day(FRIDAY), day(FRIDAY))
+    assert closes(refresher) == [(None, 2.0), *[(None, 1.0)] * 199]
+    assert sum(shuffles) == 1
