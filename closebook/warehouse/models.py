@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from closebook.functions.dates import year_and_month
 from closebook.plans import prices, stocks
+from closebook.plans.builds import daily_fact_by_month
 from closebook.quality.suite import passing_rows
 from closebook.session import side_by_side
 from closebook.sources.publishing import Mode
@@ -43,7 +44,7 @@ def full_refresh(warehouse: Warehouse, as_of: datetime, *, quarantine: bool = Fa
     if quarantine:
         writes.append(quarantine_write(warehouse, raw, as_of))
         raw = passing_rows(raw)
-    writes.append(Write(warehouse.fact, Mode.OVERWRITE, prices.daily_fact(raw)))
+    writes.append(Write(warehouse.fact.as_distributed(), Mode.OVERWRITE, daily_fact_by_month(raw)))
     writes.append(Write(warehouse.dimension, Mode.OVERWRITE, stocks.stock_dimension(raw, as_of)))
     write_together(writes)
     return snapshot_if_checks_pass(warehouse, raw, as_of)

@@ -16,6 +16,7 @@ from closebook.warehouse.snapshots import snapshot_extracts
 from closebook.warehouse.views import layer_sizes
 from tests.building import at, extract_lines, files_in, frame, price, raw_frame
 from tests.comparing import assert_same, tuples
+from tests.shuffles import shuffled_while_writing
 from tests.stopping import Stop, stop_at_move
 
 JAN, FEB, MAR = "2024-01-01", "2024-02-01", "2024-03-01"
@@ -129,3 +130,13 @@ def test_another_session_reads_views_that_follow_their_own_raw_table(spark, awkw
     assert_same(reader.table("growing.enriched_prices"), enriched_prices(current_prices(raw)))
     assert reader.table("growing.daily_prices").isEmpty()
     assert tuples(layer_sizes(reader, "other"), "row_count") == [(1,)] * 5
+
+
+def test_a_full_refresh_shuffles_the_prices_once(spark, tmp_path):
+    raw = raw_frame(spark, [price("A", JAN, 1.0), price("A", FEB, 0.0), price("A", MAR, 2.0)])
+    warehouse = Warehouse(spark, str(tmp_path), raw)
+    with shuffled_while_writing("open_price") as shuffles:
+        assert full_refresh(warehouse, at(MAR), quarantine=True).passed
+    assert len(shuffles) == 1
+    found = tuples(warehouse.fact.read(), "close_price", "prev_close_price")
+    assert found == [(1.0, None), (2.0, 1.0)]
