@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook import schemas
+from closebook.functions.keys import surrogate_key
 from closebook.operators.dedup import latest_per_key
 from closebook.operators.merge import beyond_mark
 from closebook.plans.prices import (
@@ -158,9 +159,18 @@ def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     names = F.concat_ws(",", *(F.when(~old[n].eqNullSafe(new[n]), n) for n in compared))
     absence = F.when(old.isNull(), "missing").when(new.isNull(), "surplus")
+
+    # The price key is a third of a shuffled row, and says something only if it is not the due one.
+    key = F.col("price_key")
+    odd_key = F.when(~key.eqNullSafe(surrogate_key(*PRICE_KEY)), F.struct(key))
+
+    def side(fact: DataFrame, name: str) -> DataFrame:
+        values = F.struct(*compared).alias(name)
+        return fact.withColumn("price_key", odd_key).select(*PRICE_KEY, values)
+
     return (
-        stored.select(*PRICE_KEY, F.struct(*compared).alias("old"))
-        .join(rebuilt.select(*PRICE_KEY, F.struct(*compared).alias("new")), list(PRICE_KEY), "full")
+        side(stored, "old")
+        .join(side(rebuilt, "new"), list(PRICE_KEY), "full")
         .where(~old.eqNullSafe(new))
         .select(
             *PRICE_KEY,

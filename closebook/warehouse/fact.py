@@ -14,7 +14,7 @@ from closebook.operators.merge import high_water_mark, replace_keys
 from closebook.plans import increments
 from closebook.plans.builds import daily_fact_by_month
 from closebook.plans.increments import PRICE_COLUMNS, SYMBOL_MONTH
-from closebook.plans.prices import PRICE_KEY, VERSION, current_prices, daily_fact, equity_versions
+from closebook.plans.prices import PRICE_KEY, VERSION, current_prices, equity_versions
 from closebook.schemas import LONG, STRING, schema
 from closebook.session import checkpointed
 from closebook.sources.files import folder_versions
@@ -58,9 +58,9 @@ def rebuild_fact(fact: Table, raw: DataFrame) -> None:
 
 def reprocess_fact(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Replace the fact by a full build, and with it store and return where the two differed."""
-    fact, report = warehouse.fact, warehouse.fact_drift
+    fact, report = warehouse.fact.as_distributed(), warehouse.fact_drift
     fact.recover()
-    rebuilt = checkpointed(daily_fact(warehouse.raw_prices()))
+    rebuilt = checkpointed(daily_fact_by_month(warehouse.raw_prices()))
     drift = increments.fact_drift(fact.read(), rebuilt).withColumn("found_at", F.lit(as_of))
     write_together([Write(fact, Mode.OVERWRITE, rebuilt), Write(report, Mode.APPEND, drift)])
     return report.read().where(F.col("found_at") == as_of).drop("found_at")
@@ -72,7 +72,7 @@ def extend_fact(fact: Table, raw: DataFrame) -> None:
     Stored rows never change, so late and corrected prices stay out. ``restate_fact`` takes them in.
     """
     fact.recover()
-    fact.append(_extension(fact, raw, F.lit(0), step_count=1))
+    write_together([_extension(fact, raw, F.lit(0), step_count=1)])
 
 
 def extend_fact_with(warehouse: Warehouse, arrivals: DataFrame) -> None:
@@ -84,7 +84,7 @@ def extend_fact_with(warehouse: Warehouse, arrivals: DataFrame) -> None:
     raw = warehouse.newest_raw.read().unionByName(arrivals, allowMissingColumns=True)
     write_together(
         [
-            Write(warehouse.fact, Mode.APPEND, _extension(warehouse.fact, raw, F.lit(0), 1)),
+            _extension(warehouse.fact, raw, F.lit(0), step_count=1),
             Write(warehouse.newest_raw, Mode.OVERWRITE, newest_rows(raw)),
         ]
     )
@@ -96,7 +96,7 @@ def extend_fact_run_by_run(fact: Table, raw: DataFrame, step: Column, step_count
     ``step`` numbers, from 0, the first run that sees a raw row.
     """
     fact.recover()
-    fact.append(_extension(fact, raw, step, step_count))
+    write_together([_extension(fact, raw, step, step_count)])
 
 
 def restate_fact(fact: Table, raw_arrivals: DataFrame) -> DataFrame:
@@ -117,15 +117,15 @@ def restate_fact(fact: Table, raw_arrivals: DataFrame) -> DataFrame:
     return changes.select(*PRICE_KEY, "change_type")
 
 
-def _extension(fact: Table, raw: DataFrame, step: Column, step_count: int) -> DataFrame:
+def _extension(fact: Table, raw: DataFrame, step: Column, step_count: int) -> Write:
     """Every key beyond the mark is new, so merging them is an append that rewrites no file."""
     fact.require_stored_schema(schemas.VERSIONED_FACT)
     mark = newest_date(fact)
     _log.info("extending %s beyond its high-water mark %s", fact.name, mark)
     if mark is None and step_count == 1:
-        return daily_fact(raw)
+        return Write(fact.as_distributed(), Mode.APPEND, daily_fact_by_month(raw))
     marks = increments.marks_before_steps(raw, mark, step, step_count)
-    return increments.rows_beyond_marks(raw, marks, step)
+    return Write(fact, Mode.APPEND, increments.rows_beyond_marks(raw, marks, step))
 
 
 def _rows_around(fact: Table, arrivals: DataFrame) -> DataFrame:

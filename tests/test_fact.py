@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook import schemas
 from closebook.functions.dates import days_between
-from closebook.plans.increments import step_of
+from closebook.plans.increments import fact_drift, step_of
 from closebook.plans.prices import daily_fact, staged_prices
 from closebook.plans.stocks import staged_symbols
 from closebook.sources.tables import SchemaChangeError
@@ -24,6 +24,7 @@ from closebook.warehouse.layout import Warehouse, monthly_table
 from tests import awkward_inputs
 from tests.building import at, day, files_in, price, raw_frame, unreadable
 from tests.comparing import assert_same, tuples
+from tests.shuffles import shuffled_while_writing
 
 RAW = [
     price(" aaa ", "2023-12-29", 100.0, high_px=101.0, low_px=99.0),
@@ -196,3 +197,17 @@ def test_many_runs_in_one_pass_equal_the_runs_one_by_one(spark, tmp_path, histor
         extend_fact(stepwise, raw.where(F.col("run_date") <= run))
     extend_fact_run_by_run(at_once, raw, step_of(runs, F.col("run_date")), len(runs))
     assert_same(at_once.read(), stepwise.read())
+
+
+def test_the_first_extension_shuffles_the_prices_once(spark, tmp_path):
+    fact = Warehouse(spark, str(tmp_path)).fact
+    with shuffled_while_writing("vwap") as shuffles:
+        extend_fact(fact, raw_frame(spark, RAW))
+    assert len(shuffles) == 1
+    assert_same(fact.read(), daily_fact(raw_frame(spark, RAW)))
+
+
+@pytest.mark.parametrize("key", ["made-up damage", None])
+def test_a_wrong_price_key_is_drift(fact, key):
+    damaged = fact.read().withColumn("price_key", F.lit(key).cast("string"))
+    assert tuples(fact_drift(damaged, fact.read()), "changed_columns") == [("price_key",)] * 7
