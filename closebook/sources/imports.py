@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook import schemas
-from closebook.sources.files import FILE_IDENTITY, ChosenFiles, file_identity
+from closebook.sources.files import ChosenFiles
 from closebook.sources.literals import no_rows
-from closebook.sources.locations import Location
 from closebook.sources.publishing import Mode
+from closebook.sources.small_files import SmallFiles, parquet_rows
 from closebook.sources.tables import Table, Write, write_together
 
 # What per-symbol price files call the raw columns that have a safer name here.
@@ -64,11 +64,11 @@ def import_responses(spark: SparkSession, folder: str, inputs: str, run_id: str)
         table = Table(spark, inputs, f"{name}.parquet", columns)
         table.recover()
         rows = None if table.exists() else no_rows(spark, columns)
-        if (files := _files_below(spark, f"{folder}/{feed}", "*.json")) is not None:
-            listed = files.select(*FILE_IDENTITY.names, request["payload_id"].alias("payload_id"))
-            new = ChosenFiles(listed.join(table.read(), "payload_id", "left_anti"))
-            if new.count:
-                rows = new.rows_in(files).withColumns(request).select(*columns.names)
+        saved = SmallFiles(spark, f"{folder}/{feed}", ".json")
+        listed = saved.listing().withColumn("payload_id", request["payload_id"])
+        new = ChosenFiles(listed.join(table.read().hint("merge"), "payload_id", "left_anti"))
+        if new.count:
+            rows = saved.contents(new).withColumns(request).select(*columns.names)
         if rows is not None:
             writes.append(Write(table, Mode.APPEND, rows.hint("rebalance")))
     if writes:
@@ -82,41 +82,25 @@ class SymbolLake:
     """
 
     def __init__(self, spark: SparkSession, root: str, run_date: date | None = None):
-        self._spark = spark
-        self._folder = f"{root}/price_date={run_date}" if run_date else root
+        folder = f"{root}/price_date={run_date}" if run_date else root
+        self._files = SmallFiles(spark, folder, levels=1 if run_date else 2)
         self._run_date = _named("price_date").cast("date").alias("run_date")
 
     def files(self) -> DataFrame:
         """Each file's identity and run date."""
-        files = _files_below(self._spark, self._folder, "*")
-        if files is None:
-            return no_rows(self._spark, schemas.schema(FILE_IDENTITY, run_date=schemas.DATE))
-        return files.select(*FILE_IDENTITY.names, self._run_date)
+        return self._files.listing().select("*", self._run_date)
 
     def rows_of(self, files: ChosenFiles) -> DataFrame:
         """The raw prices in some files. ``symbol`` is the row's own, not the folder's."""
         in_file = {name: PLAIN_NAMES.get(name, name) for name in schemas.RAW_RECORD.names}
         declared = schemas.schema(**{in_file[f.name]: f.dataType for f in schemas.RAW_RECORD})
-        scanned = (
-            self._spark.read.schema(declared)
-            .options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
-            .parquet(self._folder)
-        )
-        return files.rows_in(scanned.select("*", *file_identity())).select(
+        return parquet_rows(self._files.contents(files), declared).select(
             *(F.col(f"`{plain}`").alias(name) for name, plain in in_file.items()),
             self._run_date,
             _named("symbol").alias("folder_symbol"),
         )
 
 
-def _files_below(spark: SparkSession, folder: str, pattern: str) -> DataFrame | None:
-    """Each file's identity and ``content``, which is read only if used; None without files."""
-    if not Location.of(spark, folder).first_file():
-        return None
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(*file_identity(), "content")
-
-
 def _named(key: str) -> Column:
     return _path_part(f".*/{key}=([^/]*)/", f"a folder {key}=")
 
