@@ -9,7 +9,8 @@ import pytest
 from closebook.cli import main
 from closebook.ingest.job import ingest
 from closebook.ingest.lake import Lake
-from closebook.sources.imports import import_responses
+from closebook.sources.files import ChosenFiles
+from closebook.sources.imports import SymbolLake, import_responses
 from closebook.sources.inputs import Inputs
 from closebook.warehouse.fact import traced_fact
 from closebook.warehouse.layout import Warehouse
@@ -78,3 +79,22 @@ def test_a_lake_with_a_folder_per_symbol_reaches_the_fact(spark, tmp_path):
     columns = ("symbol", "price_date", "close_price", "run_date", "folder_symbol", "file_symbol")
     found = tuples(traced_fact(warehouse), *columns)
     assert found == [("M&M", day("2024-01-12"), 3.0, day(RUN), "M&M+ 5%", " m&m")]
+
+
+def test_tasks_list_and_read_lake_files_of_several_shapes(spark, tmp_path):
+    shapes = {
+        "A": {"close": [1.0, 2.0], "volume": pa.array([3, 4], pa.int32()), "note": ["x", "y"]},
+        "B": {"CLOSE": pa.array([5.5], "float"), "symbol": pa.array(["b"]).dictionary_encode()},
+        "C": {"close": pa.array([], pa.float64())},
+    }
+    for name, columns in shapes.items():
+        pq.write_table(pa.table(columns), new_file(tmp_path / f"price_date={RUN}/symbol={name}/1"))
+    lake = SymbolLake(spark, str(tmp_path))
+    rows = lake.rows_of(ChosenFiles(lake.files()))
+    assert lake.files().inputFiles() == rows.inputFiles() == []
+    found = tuples(rows, "folder_symbol", "symbol", "close_px", "volume")
+    assert found == [("A", None, 1.0, 3), ("A", None, 2.0, 4), ("B", "b", 5.5, None)]
+
+    new_file(tmp_path / f"price_date={RUN}/symbol=D/1").write_text("made-up damage")
+    with pytest.raises(Exception, match="could not read .*symbol=D"):
+        lake.rows_of(ChosenFiles(lake.files())).collect()
