@@ -103,13 +103,20 @@ def raw_freshness(raw: DataFrame, check_times: Sequence[datetime]) -> DataFrame:
 
 
 def repeated_prices(raw: DataFrame) -> DataFrame:
-    """Symbols and dates staged more than once, and whether their copies agree on the close."""
-    return checks.repeated_keys(
-        staged_versions(raw),
-        PRICE_KEY,
-        F.count_distinct("ingested_at").alias("loads"),
-        F.count_distinct("close_price").alias("distinct_closes"),
+    """Symbols and dates staged more than once, and whether their copies agree on the close.
+
+    Loads and closes are counted apart: two distinct counts in one aggregation hold each row thrice.
+    """
+    staged = staged_versions(raw)
+    loads = F.count_distinct("ingested_at").alias("loads")
+    repeated = checks.repeated_keys(staged, PRICE_KEY, loads)
+    disputed = (
+        staged.groupBy(*PRICE_KEY)
+        .agg(F.count_distinct("close_price").alias("distinct_closes"))
+        .where(F.col("distinct_closes") > 1)
     )
+    both = repeated.join(disputed.hint("merge"), list(PRICE_KEY), "left")
+    return both.fillna(1, "distinct_closes")
 
 
 def unknown_series(raw: DataFrame) -> DataFrame:
