@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from closebook.analytics.vectors import centred, dense_returns, in_symbol_order, moving_series
 from closebook.operators.dedup import top_per_key
 from closebook.operators.joins import join_with_hot_keys
-from closebook.session import checkpointed
+from closebook.session import checkpointed, scratch_folder
 
 _CELL = ["scope", "cell"]
 _SERIES = [*_CELL, "blocks", "symbol", "days", "returns"]
@@ -63,25 +63,25 @@ def nearest_series(
     all are one scope. No cell is ever empty, so one more cell than ``count`` has enough peers.
     """
     tree = tree or Tree()
-    stays = checkpointed(_at_the_root(series, scopes, count))
+    stays = _stored(_at_the_root(series, scopes, count))
     while True:
         cells = stays.groupBy(*_CELL).agg(
             F.count_if("is_home").alias("residents"),
             F.ceil(F.count("*") / tree.block_size).alias("blocks"),
         )
         is_crowded = F.col("residents") > tree.leaf_size
-        sized = join_with_hot_keys(stays, cells, _CELL)
+        sized = _joined(stays, cells, _CELL)
         if cells.where(is_crowded).isEmpty():
             break
-        moving = checkpointed(join_with_hot_keys(sized.where(is_crowded), series, ["symbol"]))
+        moving = checkpointed(_joined(sized.where(is_crowded), series, ["symbol"]))
         probes = max(tree.probes, count + 1)
         settled = sized.where(~is_crowded).select(*stays.columns)
         choices = _offers(moving, tree, probes).unionByName(settled)
         stay = ["scope", "symbol", "is_home"]
         chosen = top_per_key(choices, stay, [F.desc("similarity"), "cell"], probes)
-        stays = checkpointed(chosen.where("NOT is_home OR place = 1").drop("place"))
+        stays = _stored(chosen.where("NOT is_home OR place = 1").drop("place"))
 
-    placed = join_with_hot_keys(sized, series, ["symbol"])
+    placed = _joined(sized, series, ["symbol"])
     found = _in_blocks(
         placed.where("NOT is_home"),
         placed.where("is_home"),
@@ -92,6 +92,19 @@ def nearest_series(
     return best.select("scope", "symbol", "place", "peer", "similarity")
 
 
+def _joined(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """A join that is never a broadcast: stays compress so well that millions would look small."""
+    return join_with_hot_keys(rows.hint("merge"), other.hint("merge"), keys)
+
+
+def _stored(stays: DataFrame) -> DataFrame:
+    """A level's stays as files. A checkpoint inherits a size estimate that each level squares."""
+    spark = stays.sparkSession
+    path = f"{scratch_folder(spark)}/stays"
+    stays.write.parquet(path)
+    return spark.read.schema(stays.schema).parquet(path)
+
+
 def _at_the_root(series: DataFrame, scopes: DataFrame | None, count: int) -> DataFrame:
     """A row per stock and cell that it visits or, with ``is_home``, lives in.
 
@@ -102,7 +115,7 @@ def _at_the_root(series: DataFrame, scopes: DataFrame | None, count: int) -> Dat
     if scopes is None:
         shapes = shapes.withColumn("scope", F.lit(""))
     else:
-        shapes = join_with_hot_keys(scopes, shapes, ["symbol"])
+        shapes = _joined(scopes, shapes, ["symbol"])
     residents = top_per_key(shapes, ["scope", "shape"], ["symbol"], count + 1)
     stays = residents.selectExpr("scope", "symbol", "true AS is_home").union(
         shapes.selectExpr("scope", "symbol", "false")

@@ -23,6 +23,7 @@ from closebook.session import checkpointed
 from closebook.sources.inputs import Inputs
 from tests.building import price, raw_frame, write_inputs
 from tests.comparing import assert_same, stated, tuples
+from tests.shuffles import executed_steps
 
 MODELS = [
     queries.approx_similar_stocks,
@@ -125,6 +126,15 @@ def test_the_search_holds_when_a_third_of_a_large_market_moves_as_one(spark, spr
     assert_good_peers(found.toPandas(), dot_products(pd.DataFrame(returns, symbols)))
 
 
+def test_the_search_neither_broadcasts_nor_compounds_its_size_estimates(spark):
+    returns = np.random.default_rng(0).normal(size=(300, 60)).tolist()
+    rows = [(f"S{number}", list(range(60)), its) for number, its in enumerate(returns)]
+    series = spark.createDataFrame(rows, "symbol string, days array<int>, returns array<double>")
+    found = nearest_series(checkpointed(series), count=5)
+    assert "BroadcastExchange" not in {step.nodeName() for step in executed_steps(found)}
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**128
+
+
 def test_peers_are_near_the_true_best_among_fifty_thousand_stocks(spark, record_property):
     chance = np.random.default_rng(0)
     sectors = chance.normal(size=(8, 120))
