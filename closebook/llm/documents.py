@@ -24,10 +24,18 @@ def identity() -> Column:
     ).alias("document")
 
 
-def wrapped(docs: DataFrame, **computed: Column) -> DataFrame:
+def shortest_identity(docs: DataFrame) -> Column:
+    """The id alone if every document has one of its own, else ``identity``. Reads the ids now."""
+    doc_id = F.col("doc_id").cast("long").alias("document")
+    unclear = docs.groupBy(doc_id).count().where(F.isnull("document") | (F.col("count") > 1))
+    return doc_id if unclear.isEmpty() else identity()
+
+
+def wrapped(docs: DataFrame, document: Column | None = None, **computed: Column) -> DataFrame:
     """Each ``document`` with all its columns inside ``row``, where no name can clash with them."""
     named = (column.alias(name) for name, column in computed.items())
-    return docs.select(identity(), F.struct("*").alias("row"), *named)
+    document = identity() if document is None else document
+    return docs.select(document, F.struct("*").alias("row"), *named)
 
 
 def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:

@@ -28,7 +28,7 @@ from closebook.llm.arrays import (
     strings_from,
     text_udf,
 )
-from closebook.llm.documents import text_of, unwrapped, wrapped
+from closebook.llm.documents import shortest_identity, text_of, unwrapped, wrapped
 from closebook.llm.words import Words
 
 # Odd multipliers of the two polynomial hashes that make up a unit's 128-bit digest.
@@ -112,6 +112,7 @@ def remove_repeated_units(
     A text with nothing to cut, a null one too, stays as it is; a copy may end up empty.
     """
     units = units or Units()
+    document = shortest_identity(docs)
 
     def digests_of(texts: pa.Array) -> pa.Array:
         found = units.find(bytes_of(texts)[0], Words.of(texts))
@@ -136,7 +137,7 @@ def remove_repeated_units(
     # A winner's number is doubled, and made odd if the unit occurs again.
     winner = 2 * F.col("first.unit") + (F.col("occurrences") > 1).cast("int")
     winners = (
-        wrapped(docs, **ranks, digests=digests)
+        wrapped(docs, document, **ranks, digests=digests)
         .select(*order, F.posexplode("digests").alias("unit", "digest"))
         .groupBy("digest.high", "digest.low")
         .agg(F.min(F.struct(*order, "unit")).alias("first"), F.count("*").alias("occurrences"))
@@ -145,7 +146,7 @@ def remove_repeated_units(
     )
     # The array stops column pruning, so that both uses of the join share one shuffle of the texts.
     with_winners = (
-        wrapped(docs, **ranks)
+        wrapped(docs, document, **ranks)
         .join(winners, "document", "left")
         .withColumn("whole", F.element_at(F.array(F.struct("row", "winners", *ranks)), 1))
         .select("document", "whole.*")

@@ -101,3 +101,11 @@ def test_odd_rows_stay_as_they_are(spark):
     result = remove_repeated_units(with_clashing_columns(docs, "removed_spans"), EVERY_LINE)
     assert tuples(result, "doc_id", "text") == tuples(documents(spark, [*ODD_ROWS, (None, "")]))
     assert_passed_through(result)
+
+
+def test_units_carry_a_hash_of_their_text_only_if_ids_are_shared(spark):
+    for last_id, is_hashed in ((3, False), (2, True)):
+        docs = documents(spark, [(1, "a b\nc"), (2, "a b\nd"), (last_id, "e\nc")]).checkpoint()
+        result = remove_repeated_units(docs, EVERY_LINE)
+        assert tuples(result, "doc_id", "text") == [(1, "a b\nc"), (2, "d"), (last_id, "e\n")]
+        assert ("xxhash64" in result._jdf.queryExecution().optimizedPlan().toString()) == is_hashed
