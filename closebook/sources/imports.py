@@ -91,13 +91,23 @@ class SymbolLake:
         return self._files.listing().select("*", self._run_date)
 
     def rows_of(self, files: ChosenFiles) -> DataFrame:
-        """The raw prices in some files. ``symbol`` is the row's own, not the folder's."""
+        """The raw prices in some files. ``symbol`` is the row's own, not the folder's.
+
+        Folder names are decoded once per file. One outside a symbol's folder fails if it has rows.
+        """
         in_file = {name: PLAIN_NAMES.get(name, name) for name in schemas.RAW_RECORD.names}
         declared = schemas.schema(**{in_file[f.name]: f.dataType for f in schemas.RAW_RECORD})
-        return parquet_rows(self._files.contents(files), declared).select(
-            *(F.col(f"`{plain}`").alias(name) for name, plain in in_file.items()),
+        symbol, is_in_place = _named("symbol"), F.col("file_path").rlike("/symbol=[^/]*/")
+        labelled = self._files.contents(files).select(
+            "file_path",
+            "content",
             self._run_date,
-            _named("symbol").alias("folder_symbol"),
+            F.when(is_in_place, symbol).alias("folder_symbol"),
+        )
+        return parquet_rows(labelled, declared).select(
+            *(F.col(f"`{plain}`").alias(name) for name, plain in in_file.items()),
+            "run_date",
+            F.coalesce("folder_symbol", symbol).alias("folder_symbol"),
         )
 
 

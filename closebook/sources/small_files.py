@@ -82,27 +82,27 @@ class SmallFiles:
 
 
 def parquet_rows(files: DataFrame, declared: StructType) -> DataFrame:
-    """The rows in each Parquet file's ``content``, with its ``file_path``.
+    """The rows in each Parquet file's ``content``, with its ``file_path`` and other labels.
 
     Columns match by name, ignoring case. Extra ones are dropped and absent ones are null. A damaged
     file, or a column of another kind than declared, fails the job.
     """
-    columns = to_arrow_schema(declared)
+    columns, labels = to_arrow_schema(declared), files.drop("content").schema
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parsed = map(_parsed, batch["file_path"].to_pylist(), batch["content"])
+            first = 0
             for _, alike in groupby(parsed, lambda file: file[1].schema):
                 paths, tables = zip(*alike, strict=True)
                 rows = pa.concat_tables(tables)
                 values = [_as_declared(rows, column, paths[0]) for column in columns]
                 origins = np.repeat(np.arange(len(paths)), [len(table) for table in tables])
-                yield pa.record_batch(
-                    [*values, pa.array(paths).take(origins)], [*columns.names, "file_path"]
-                )
+                values += batch.select(labels.names).take(first + origins).columns
+                yield pa.record_batch(values, [*columns.names, *labels.names])
+                first += len(paths)
 
-    contents = files.select("file_path", "content")
-    return contents.mapInArrow(parse, schema(declared, file_path=STRING))
+    return files.mapInArrow(parse, schema(declared, labels))
 
 
 class _ArrowFolder:
@@ -172,10 +172,11 @@ def _is_hidden(name: str) -> bool:
 
 
 def _parsed(path: str, content: pa.BinaryScalar) -> tuple[str, pa.Table]:
+    """Unlike ``ParquetFile``, the bare reader does not index every file's columns in Python."""
     try:
-        source = pa.BufferReader(content.as_buffer())
-        file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
-        return path, file.read(use_threads=False)
+        reader = pq.ParquetReader()
+        reader.open(pa.BufferReader(content.as_buffer()), coerce_int96_timestamp_unit="us")
+        return path, reader.read_all(use_threads=False)
     except (pa.ArrowException, OSError) as error:
         raise ValueError(f"could not read {path}: {error}") from error
 

@@ -9,9 +9,12 @@ import pytest
 from closebook.cli import main
 from closebook.ingest.job import ingest
 from closebook.ingest.lake import Lake
+from closebook.schemas import BINARY, DOUBLE, STRING, schema
 from closebook.sources.files import ChosenFiles
 from closebook.sources.imports import SymbolLake, import_responses
 from closebook.sources.inputs import Inputs
+from closebook.sources.literals import literal_rows
+from closebook.sources.small_files import parquet_rows
 from closebook.warehouse.fact import traced_fact
 from closebook.warehouse.layout import Warehouse
 from closebook.warehouse.loading import import_lake
@@ -98,3 +101,32 @@ def test_tasks_list_and_read_lake_files_of_several_shapes(spark, tmp_path):
     new_file(tmp_path / f"price_date={RUN}/symbol=D/1").write_text("made-up damage")
     with pytest.raises(Exception, match="could not read .*symbol=D"):
         lake.rows_of(ChosenFiles(lake.files())).collect()
+
+
+def test_labels_worked_out_per_file_reach_its_rows_across_shapes(spark):
+    def file(label, **columns):
+        content = pa.BufferOutputStream()
+        pq.write_table(pa.table(columns), content)
+        return f"/{label}", content.getvalue().to_pybytes(), label
+
+    files = [
+        file("a", close=[1.0, 2.0]),
+        file("b", close=pa.array([], pa.float64())),
+        file("c", CLOSE=[3.0]),
+        file("d", close=[4.0]),
+    ]
+    labelled = literal_rows(spark, schema(file_path=STRING, content=BINARY, label=STRING), files)
+    rows = parquet_rows(labelled.coalesce(1), schema(close=DOUBLE))
+    assert tuples(rows, "label", "close") == [("a", 1.0), ("a", 2.0), ("c", 3.0), ("d", 4.0)]
+
+
+def test_a_file_outside_a_symbols_folder_fails_if_it_has_rows(spark, tmp_path):
+    def rows_with(closes):
+        table = pa.table({"close": pa.array(closes, pa.float64())})
+        pq.write_table(table, new_file(tmp_path / f"price_date={RUN}/stray"))
+        lake = SymbolLake(spark, str(tmp_path))
+        return lake.rows_of(ChosenFiles(lake.files())).collect()
+
+    assert rows_with([]) == []
+    with pytest.raises(Exception, match="stray lacks a folder symbol="):
+        rows_with([1.0])
