@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import seconds_between
+from closebook.operators.joins import BROADCAST_ROW_LIMIT
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,8 @@ def count_failures(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] =
     parts = [counted(rows, per_row)] if per_row else []
     for check in checks:
         if isinstance(check, UniqueCheck):
-            repeats = repeated_keys(rows, [check.column], *(F.max(key).alias(key) for key in by))
+            greatest = (F.max(key).alias(key) for key in by)
+            repeats = repeated_keys(_maybe_repeated(rows, check.column), [check.column], *greatest)
             parts.append(counted(repeats, [(check, F.lit(True))]))
     return union_all(parts)
 
@@ -156,6 +158,17 @@ def freshness(
     )
 
 
+def _maybe_repeated(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value occurs twice, and some others, found by shuffling only hashes.
+
+    Repeated hashes are folded into a bounded number of buckets, so they can always be broadcast.
+    """
+    hashed = rows.where(F.isnotnull(column)).withColumn("_digest", F.xxhash64(column))
+    bucket = F.pmod("_digest", F.lit(BROADCAST_ROW_LIMIT))
+    suspect = repeated_keys(hashed, ["_digest"]).select(bucket.alias("_bucket")).distinct()
+    return hashed.join(F.broadcast(suspect), bucket == F.col("_bucket"), "left_semi")
+
+
 def _labels(check: Check) -> list[Column]:
     labels = {"layer": check.layer, "column_name": check.column, "check_name": check.name}
     return [F.lit(value).alias(name) for name, value in labels.items()]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators import joins
 from closebook.operators.dedup import latest_per_key
+from closebook.operators.sieve import Sieve
 from closebook.session import checkpointed
 from closebook.sources.publishing import Mode
 from closebook.sources.tables import Table, Write, write_together
@@ -49,6 +50,7 @@ def replace_keys(
 
     A partition is rewritten only if it holds a row to replace; the others just gain a file. Where
     the keys to replace are few enough to broadcast, the rows that stay are copied unshuffled.
+    Elsewhere, only the rows that a ``Sieve`` of the keys cannot rule out are shuffled.
     ``source`` is read several times, so it should be stored or checkpointed. If it has many rows
     per key, ``source_keys`` gives each key once, with its partition columns.
     """
@@ -58,21 +60,30 @@ def replace_keys(
         return
     source_keys = source if source_keys is None else source_keys
     touched = table.rows_per_folder(source_keys)
-    incoming = joins.broadcast_if_small(source_keys.select(*keys), sum(touched.values()))
+    count = sum(touched.values())
+    typed = source_keys.select(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
+    incoming = joins.broadcast_if_small(typed, count)
+    sieve = Sieve(typed, keys, count) if count > joins.BROADCAST_ROW_LIMIT else None
+
+    def candidates_in(folders: Iterable[str]) -> DataFrame:
+        return sieve.candidates(table.read(folders)) if sieve else table.read(folders)
 
     def replaced_in(folders: Iterable[str]) -> DataFrame:
-        return table.read(folders).join(incoming, list(keys), "left_semi")
+        return candidates_in(folders).join(incoming, list(keys), "left_semi")
 
     rewritten = table.rows_per_folder(replaced_in(touched))
     is_rewritten, writes = table.partition_folder().isin(list(rewritten)), []
     if rewritten:
         copied, outgoing = set(rewritten), incoming
-        if sum(touched.values()) > joins.BROADCAST_ROW_LIMIT:
+        if sieve:
             copied = _least_changed({f: min(rewritten[f], touched[f]) for f in rewritten})
             outgoing = F.broadcast(replaced_in(copied).select(*keys).distinct())
-        kept = table.read(rewritten.keys() - copied).join(incoming, list(keys), "left_anti")
+        sifted = rewritten.keys() - copied
+        kept = candidates_in(sifted).join(incoming, list(keys), "left_anti")
         dealt = kept.unionByName(source.where(is_rewritten)).hint("rebalance", *table.partition_by)
         merged = table.read(copied).join(outgoing, list(keys), "left_anti").unionByName(dealt)
+        if sifted:
+            merged = merged.unionByName(sieve.others(table.read(sifted)))
         writes.append(Write(table.as_distributed(), Mode.OVERWRITE_PARTITIONS, merged))
     if len(rewritten) < len(touched):
         writes.append(Write(table, Mode.APPEND, source.where(~is_rewritten)))

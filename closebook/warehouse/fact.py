@@ -9,8 +9,8 @@ from pyspark.sql.types import ArrayType
 
 from closebook import schemas
 from closebook.functions.dates import year_and_month
-from closebook.operators.joins import broadcast_if_small
 from closebook.operators.merge import high_water_mark, replace_keys
+from closebook.operators.sieve import rows_with_keys
 from closebook.plans import increments
 from closebook.plans.builds import daily_fact_by_month
 from closebook.plans.increments import PRICE_COLUMNS, SYMBOL_MONTH
@@ -140,8 +140,7 @@ def _rows_around(fact: Table, arrivals: DataFrame) -> DataFrame:
     if not months.where("looks_back OR looks_ahead").isEmpty():
         months = checkpointed(increments.with_neighbouring_months(months, _months_by_symbol(fact)))
     folders = fact.rows_per_folder(months)
-    wanted = broadcast_if_small(months, sum(folders.values()))
-    return fact.read(folders).join(wanted, SYMBOL_MONTH, "left_semi")
+    return rows_with_keys(fact.read(folders), months, SYMBOL_MONTH, sum(folders.values()))
 
 
 def _months_by_symbol(fact: Table) -> DataFrame:
